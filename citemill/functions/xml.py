@@ -21,9 +21,16 @@ FRAGMENTS = "_VALUE: ARRAY<STRING>"
 # turns the white space there into text that the parser keeps.
 _KEEP = "\ufdd0"
 
+# A CDATA section, a comment, a processing instruction or a tag.
+_MARKUP = r"""(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
+
 _ENVELOPE = "citemill-envelope"
-_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
-            "columnNameOfCorruptRecord": "_fault", "wildcardColName": "_siblings"}
+_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "_fault",
+    "wildcardColName": "_siblings",
+}
 
 
 def struct_of(shapes: Mapping[str, str]) -> str:
@@ -42,15 +49,23 @@ def struct_of(shapes: Mapping[str, str]) -> str:
     return f"STRUCT<{', '.join(declared)}>"
 
 
+def _has_legal_characters(xml: Column) -> Column:
+    """The rules of well-formedness that Spark's parser does not enforce, or not everywhere."""
+    stray_cdata_end = xml.contains("]]>") & F.regexp_replace(xml, _MARKUP, " ").contains("]]>")
+    forbidden = xml.contains("\ufffe") | xml.contains("\uffff")
+    return F.is_valid_utf8(xml) & ~forbidden & ~stray_cdata_end
+
+
 def parse_element(xml: Column, name: str, shape: str) -> Column:
     """Parse ``xml`` inside an envelope that exposes anything beside the element ``name``."""
-    undeclared = F.when(
-        xml.startswith("<?xml"), F.regexp_replace(xml, r"\A<\?xml\s[^>]*\?>", "")
-    ).otherwise(xml)
-    marked = F.replace(undeclared, F.lit("<"), F.lit(f"{_KEEP}<"))
-    marked = F.replace(marked, F.lit(f"{_KEEP}</"), F.lit("</"))
-    enveloped = F.concat(F.lit(f"<{_ENVELOPE}>"), marked, F.lit(f"</{_ENVELOPE}>"))
-    readable = F.is_valid_utf8(xml) & xml.contains(f"<{name}")
+    undeclared = F.regexp_replace(xml, r"\A<\?xml\s[^>]*\?>", "")
+    body = F.when(xml.startswith("<?xml"), undeclared).otherwise(xml)
+    if FRAGMENTS in shape:
+        # Two plain replacements are faster than one regular expression.
+        body = F.replace(body, F.lit("<"), F.lit(f"{_KEEP}<"))
+        body = F.replace(body, F.lit(f"{_KEEP}</"), F.lit("</"))
+    enveloped = F.concat(F.lit(f"<{_ENVELOPE}>"), body, F.lit(f"</{_ENVELOPE}>"))
+    readable = xml.contains(f"<{name}") & _has_legal_characters(xml)
     schema = f"`{name}` ARRAY<{shape}>, _siblings STRING, _VALUE ARRAY<STRING>, _fault STRING"
     return F.from_xml(F.when(readable, enveloped), schema, _OPTIONS)
 

@@ -18,9 +18,9 @@ log = logging.getLogger(__name__)
 _HOLD_OUT_EVERY = 5
 
 
-def is_held_out(pmid: str = "pmid") -> Column:
-    """Whether an article belongs to the fifth that no model learns from, so that it can test them."""
-    return F.col(pmid) % _HOLD_OUT_EVERY == 0
+def is_held_out() -> Column:
+    """Whether an article is in the fifth that the models are tested on and never learn from."""
+    return F.col("pmid") % _HOLD_OUT_EVERY == 0
 
 
 def text_words() -> Column:
@@ -46,7 +46,7 @@ def with_probability(rows: DataFrame, training: DataFrame, n_training: int) -> D
 
 @dataclass(frozen=True)
 class Estimates:
-    """A model's output rows, and its ``quality`` on held-out articles; None where there are none."""
+    """A model's output rows, and its ``quality`` on held-out articles (None without any)."""
 
     rows: DataFrame
     quality: dict[str, float | None]

@@ -15,7 +15,7 @@ from citemill.functions.citation import has, headings
 from citemill.models.common import Estimates, is_held_out, text_words
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import top_per_group
-from citemill.operators.skew import hot_keys, lookup, spread
+from citemill.operators.skew import lookup, spread
 from citemill.workspace import pin
 
 # A word predicts a heading if they meet this often, in this share of the word's articles, this
@@ -29,10 +29,6 @@ _MIN_DEVIATIONS = 3.0
 _FALLBACK_VOTE = 1e-9
 
 
-def _terms() -> Column:
-    return F.array_distinct(text_words()).alias("terms")
-
-
 def learn_votes(training: DataFrame, priors: DataFrame, commonest: list[str]) -> DataFrame:
     """(term, heading, vote) from ``training`` rows of terms and headings.
 
@@ -55,13 +51,27 @@ def learn_votes(training: DataFrame, priors: DataFrame, commonest: list[str]) ->
     excess = F.when(predicts, (F.col("count") - expected) / (F.col("n_term") + _MIN_ARTICLES))
     weight = F.sum(excess).over(Window.partitionBy("term"))
     return (
-        lookup(shares, priors, ["heading"], hot=hot_keys(pairs, ["heading"]))
+        lookup(shares, priors, ["heading"], skew_of=pairs)
         .where(predicts | F.col("heading").isin(commonest))
         .select("term", "heading", (weight * F.col("share")).alias("vote"))
         .dropna()
     )
 
 
+def count_votes(texts: DataFrame, model: DataFrame, fallback: Column, k: int) -> DataFrame:
+    """(pmid, position, heading): the ``k`` headings with the most votes from each text's terms."""
+    terms = texts.select("pmid", F.explode("terms").alias("term"))
+    votes = lookup(terms, model, ["term"], "inner").select("pmid", "heading", "vote")
+    filling = texts.select("pmid", F.posexplode(fallback).alias("rank", "heading")).select(
+        "pmid", "heading", _FALLBACK_VOTE / (F.col("rank") + 1)
+    )
+    # Dropping the last digits keeps the order of summation from deciding ties.
+    score = F.round(F.sum("vote"), 11).alias("score")
+    totals = votes.union(filling).groupBy("pmid", "heading").agg(score)
+    best = top_per_group(totals, ["pmid"], [F.desc("score"), F.asc("heading")], k)
+    return best.select("pmid", "position", "heading")
+
+
 def suggest_headings(citations: DataFrame, k: int = 5) -> Estimates:
     """The ``k`` best headings for each article with text that is unindexed or held out.
 
@@ -69,10 +79,13 @@ def suggest_headings(citations: DataFrame, k: int = 5) -> Estimates:
     always suggesting the ``k`` commonest headings.
     """
     latest = articles(citations, "title", "abstract", headings().alias("headings"))
-    texts = spread(pin(latest.where(has("title") | has("abstract")), "texts"))
-    texts = texts.select("pmid", _terms(), "headings")
+    texts = latest.where(has("title") | has("abstract")).select(
+        "pmid", F.array_distinct(text_words()).alias("terms"), "headings"
+    )
+    texts = spread(pin(texts, "texts"))
     is_indexed = F.size("headings") > 0
-    training, scored = texts.where(is_indexed & ~is_held_out()), texts.where(~is_indexed | is_held_out())
+    trains = is_indexed & ~is_held_out()
+    training, scored = texts.where(trains), texts.where(~trains)
 
     usage = training.select(F.explode("headings").alias("heading")).groupBy("heading")
     priors = pin(usage.agg((F.count("*") / training.count()).alias("prior")), "priors")
@@ -80,25 +93,15 @@ def suggest_headings(citations: DataFrame, k: int = 5) -> Estimates:
     fallback = F.lit(commonest).cast("array<string>")
 
     model = pin(learn_votes(training, priors, commonest), "votes")
-    cast = lookup(scored.select("pmid", F.explode("terms").alias("term")), model, ["term"], "inner")
-    defaults = scored.select("pmid", F.posexplode(fallback).alias("rank", "heading"))
-    votes = cast.select("pmid", "heading", "vote").union(
-        defaults.select("pmid", "heading", _FALLBACK_VOTE / (F.col("rank") + 1))
-    )
-    # Rounding keeps the order of summation from deciding ties.
-    totals = votes.groupBy("pmid", "heading").agg(F.round(F.sum("vote"), 11).alias("score"))
-    best = top_per_group(totals, ["pmid"], [F.desc("score"), F.asc("heading")], k)
-    suggestions = pin(
-        best.join(scored.select("pmid", "headings"), "pmid").select(
-            "pmid",
-            "position",
-            "heading",
-            is_indexed.alias("held_out"),
-            F.array_contains("headings", F.col("heading")).alias("hit"),
-            F.array_contains("headings", F.get(fallback, F.col("position") - 1)).alias("baseline_hit"),
-        ),
-        "suggestions",
+    judged = count_votes(scored, model, fallback, k).join(scored.drop("terms"), "pmid").select(
+        "pmid",
+        "position",
+        "heading",
+        is_indexed.alias("held_out"),
+        F.array_contains("headings", F.col("heading")).alias("hit"),
+        F.array_contains("headings", F.get(fallback, F.col("position") - 1)).alias("baseline_hit"),
     )
-    rates = [F.avg(F.col(name).cast("int")).alias(f"{name}_rate") for name in ("hit", "baseline_hit")]
-    quality = suggestions.where("held_out").agg(*rates).first().asDict()
-    return Estimates(suggestions.drop("hit", "baseline_hit"), quality).reported("heading suggestions")
+    judged, hits = pin(judged, "suggestions"), ("hit", "baseline_hit")
+    rates = [F.avg(F.col(name).cast("int")).alias(f"{name}_rate") for name in hits]
+    quality = judged.where("held_out").agg(*rates).first().asDict()
+    return Estimates(judged.drop(*hits), quality).reported("heading suggestions")

@@ -35,9 +35,13 @@ def first_revisions(citations: DataFrame) -> DataFrame:
         has("mesh").alias("indexed"),
         features.alias("features"),
     )
-    ends = citations.groupBy("pmid").agg(F.min(revision).alias("first"), F.max(revision).alias("last"))
     gained = F.when(F.col("first.recency") != F.col("last.recency"), F.col("last.indexed"))
-    return ends.where(~F.col("first.indexed")).select("pmid", gained.alias("gained"), "first.features.*")
+    return (
+        citations.groupBy("pmid")
+        .agg(F.min(revision).alias("first"), F.max(revision).alias("last"))
+        .where(~F.col("first.indexed"))
+        .select("pmid", gained.alias("gained"), "first.features.*")
+    )
 
 
 def _outcome_counts(rows: DataFrame) -> tuple[int, int]:

@@ -20,8 +20,8 @@ from citemill.operators.sequence import with_neighbours
 from citemill.operators.skew import lookup
 from citemill.workspace import pin
 
-# MinHash bands for each text, and hashes per band. Texts that share 80% of their words meet in some
-# band of one field with a chance of 79%; those that share 20%, of 0.5%.
+# MinHash bands for each text, and hashes per band. Equal texts always meet in a band; long ones
+# that share 80% of their words do with a chance of 79%, and those that share 20%, of 0.5%.
 _BANDS = 3
 _BAND_HASHES = 4
 
@@ -45,7 +45,7 @@ def _profiles(citations: DataFrame) -> DataFrame:
 
 
 def _band(text: str, number: int) -> Column:
-    """A bottom-k MinHash of a text's words under the hash function ``number``; null without words."""
+    """The least few hashes of a text's words under hash function ``number``; null without words."""
     hashes = F.sort_array(F.transform(text, lambda word: F.xxhash64(word, F.lit(number))))
     return F.when(F.size(text) > 0, F.xxhash64(F.lit(text), F.slice(hashes, 1, _BAND_HASHES)))
 
@@ -57,9 +57,10 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     per member instead of all pairs.
     """
     bands = F.array(*[_band(text, number) for text in _TEXTS for number in range(_BANDS)])
-    content = F.struct(*[F.xxhash64(F.sort_array(text)).alias(text) for text in _TEXTS], "year", "journal_issn")
-    members = profiles.select("pmid", content.alias("content"), F.explode(bands).alias("block"))
-    chained = with_neighbours(members.dropna(subset="block"), "block", ["content", "pmid"], following=F.col("pmid"))
+    digests = [F.xxhash64(F.sort_array(text)).alias(text) for text in _TEXTS]
+    content = F.struct(*digests, "year", "journal_issn").alias("content")
+    members = profiles.select("pmid", content, F.explode(F.array_compact(bands)).alias("block"))
+    chained = with_neighbours(members, "block", ["content", "pmid"], following=F.col("pmid"))
     ends = "pmid", "following"
     return (
         chained.dropna(subset="following")
@@ -72,23 +73,31 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each pair's DOIs and its similarities: positive for agreement, 0 where a value is missing."""
     a, b = F.col("a"), F.col("b")
 
+    def telling(n_words: Column) -> Column:
+        return F.least(n_words / _TELLING_WORDS, F.lit(1.0))
+
+    shared = {text: F.size(F.array_intersect(a[text], b[text])) for text in _TEXTS}
+
     def overlap(text: str) -> Column:
-        jaccard = F.try_divide(
-            F.size(F.array_intersect(a[text], b[text])), F.size(F.array_union(a[text], b[text]))
-        )
-        length = F.least(F.size(a[text]), F.size(b[text]), F.lit(_TELLING_WORDS))
-        return F.zeroifnull((2 * jaccard - 1) * length / _TELLING_WORDS)
+        sizes = F.size(a[text]), F.size(b[text])
+        jaccard = F.try_divide(shared[text], sum(sizes) - shared[text])
+        return F.zeroifnull(2 * jaccard - 1) * telling(F.least(*sizes))
 
     def agreement(field: str) -> Column:
-        return F.when(a[field] == b[field], 1.0).when(a[field] != b[field], -1.0).otherwise(0.0)
+        # Many works share a year and a journal, so these only support what the texts suggest.
+        support = telling(sum(shared.values()))
+        return F.when(a[field] == b[field], support).when(a[field] != b[field], -1.0).otherwise(0.0)
 
     sides = profiles.select("pmid", F.struct("*"))
     similarities = F.array(*map(overlap, _TEXTS), *map(agreement, ("year", "journal_issn")))
     # An article is in two pairs per band at most, so neither join is skewed.
-    return (
-        pairs.join(sides.toDF("pmid", "a"), "pmid")
-        .join(sides.toDF("other", "b"), "other")
-        .select("pmid", "other", a["doi"].alias("doi"), b["doi"].alias("other_doi"), similarities.alias("similarities"))
+    both = pairs.join(sides.toDF("pmid", "a"), "pmid").join(sides.toDF("other", "b"), "other")
+    return both.select(
+        "pmid",
+        "other",
+        a["doi"].alias("doi"),
+        b["doi"].alias("other_doi"),
+        similarities.alias("similarities"),
     )
 
 
@@ -115,9 +124,9 @@ def link_articles_without_doi(citations: DataFrame, threshold: float = 0.5) -> E
     """One row for each article without a DOI that is the same work as another article.
 
     ``linked_pmid`` is its most probable partner, ``work_pmid`` the least id of all that are linked
-    with it, and ``suggested_doi`` the least DOI among those, if any has one. The quality is taken on
-    held-out pairs with two DOIs, judged as if they had none. Its precision is a lower bound, since
-    it counts one work under two DOIs as a mistake.
+    with it, and ``suggested_doi`` the least DOI among those, if any has one. The quality is taken
+    on held-out pairs with two DOIs, judged as if they had none. Its precision is a lower bound,
+    since it counts one work under two DOIs as a mistake.
     """
     profiles = pin(_profiles(citations), "profiles")
     pairs = _scored(pin(_compared(candidate_pairs(profiles), profiles), "pairs"))

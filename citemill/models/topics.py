@@ -7,13 +7,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citemill.functions.citation import MEASURED_FIELDS, flag_totals, flags, has_all, headings
 from citemill.models.common import text_words
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import commonest
+from citemill.operators.skew import spread
 from citemill.workspace import pin, pin_measured
 
 # The area of the articles that have no word of the vocabulary.
@@ -33,6 +34,23 @@ def _vocabulary(texts: DataFrame, n_articles: int, size: int) -> dict[str, float
     return {word: float(np.log((n_articles + 1) / count)) for word, count in top}
 
 
+def _with_features(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Add ``features``, the unit TF-IDF vector of ``words``; each word counts once per text."""
+    scale = Vectors.dense(list(weights.values()))
+    for step in (
+        CountVectorizerModel.from_vocabulary(list(weights), "words", "counts", binary=True),
+        ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ):
+        texts = step.transform(texts)
+    return texts
+
+
+def _label(centre: np.ndarray, terms: list[str]) -> str:
+    strongest = np.argsort(-centre, kind="stable")[:_LABEL_TERMS]
+    return " ".join(terms[index] for index in strongest if centre[index] > 0)
+
+
 def assign_topics(
     texts: DataFrame, k: int = 24, vocabulary_size: int = 20_000, seed: int = 0
 ) -> DataFrame:
@@ -41,33 +59,19 @@ def assign_topics(
     Topics are the clusters that spherical k-means finds among TF-IDF vectors of the whole texts.
     The model is ``k`` centres of ``vocabulary_size`` numbers, whatever the number of articles.
     """
-    kept = [name for name in texts.columns if name != "words"]
     texts, n_articles = pin_measured(texts, "words", F.count("*"))
+    unplaced = texts.withColumns({"topic": F.lit(NO_TOPIC), "top_terms": F.lit("")})
     weights = _vocabulary(texts, n_articles, vocabulary_size)
-    terms = list(weights)
-
-    def labelled(rows: DataFrame, topic: Column, labels: list[str]) -> DataFrame:
-        label = F.coalesce(F.get(F.lit(labels).cast("array<string>"), topic), F.lit(""))
-        return rows.select(*kept, topic.alias("topic"), label.alias("top_terms"))
-
-    if not terms:
-        return labelled(texts, F.lit(NO_TOPIC), [])
+    if not weights:
+        return unplaced.drop("words")
 
-    # Words are letters and numbers only, so they need no escaping.
-    is_placeable = F.expr("exists(words, word -> word IN ('" + "', '".join(terms) + "'))")
-    vectorizer = Pipeline(stages=[
-        CountVectorizerModel.from_vocabulary(terms, "words", "counts", binary=True),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]).fit(texts)
-    vectors = vectorizer.transform(texts.where(is_placeable))
-    model = KMeans(k=k, seed=seed, distanceMeasure="cosine", tol=1e-3).fit(vectors)
-    labels = [
-        " ".join(terms[index] for index in np.argsort(-centre, kind="stable")[:_LABEL_TERMS] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    placed = labelled(model.transform(vectors), F.col("prediction"), labels)
-    return placed.union(labelled(texts.where(~is_placeable), F.lit(NO_TOPIC), []))
+    terms = list(weights)
+    has_terms = F.exists("words", lambda word: word.isin(terms))
+    vectors = _with_features(spread(texts).where(has_terms), weights)
+    model = KMeans(k=k, predictionCol="topic", distanceMeasure="cosine", seed=seed).fit(vectors)
+    labels = F.lit([_label(centre, terms) for centre in model.clusterCenters()])
+    placed = model.transform(vectors).withColumn("top_terms", labels[F.col("topic")])
+    return placed.select(*unplaced.columns).union(unplaced.where(~has_terms)).drop("words")
 
 
 def topic_completeness(citations: DataFrame, k: int = 24, seed: int = 0) -> DataFrame:
@@ -75,7 +79,8 @@ def topic_completeness(citations: DataFrame, k: int = 24, seed: int = 0) -> Data
 
     Every article counts in exactly one area. Headings play no part in finding the areas.
     """
-    latest = articles(citations, "title", "abstract", headings().alias("headings"), *flags(MEASURED_FIELDS))
+    measured = (headings().alias("headings"), *flags(MEASURED_FIELDS))
+    latest = articles(citations, "title", "abstract", *measured)
     texts = latest.withColumn("words", text_words()).drop("title", "abstract")
     placed = pin(assign_topics(texts, k, seed=seed), "topics")
 

@@ -35,12 +35,16 @@ def validate_citations(citations: DataFrame) -> DataFrame:
         "blank_title": ("title", matches("title", _BLANK)),
         "blank_abstract": ("abstract", matches("abstract", _BLANK)),
     }
-    findings = F.array(*[
-        F.when(has(field) & broken, F.struct(F.lit(rule).alias("rule"), F.col(field).alias("value")))
+    offending = [
+        F.when(has(field) & broken, F.col(field)).alias(rule)
         for rule, (field, broken) in rules.items()
-    ])
-    found = citations.select(*REVISION_KEY, F.inline(findings))
-    return found.where(F.col("rule").isNotNull()).distinct()
+    ]
+    return (
+        citations.select(*REVISION_KEY, *offending)
+        .unpivot(list(REVISION_KEY), list(rules), "rule", "value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+    )
 
 
 def audit_staging(citations: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citemill.functions.citation import doi_key, presence_flags
 from citemill.functions.legacy import legacy_has
 from citemill.operators.dedup import REVISION_KEY, keep_greatest
-from citemill.operators.skew import hot_keys, lookup
+from citemill.operators.skew import lookup
 from citemill.schemas import FLAGS
 
 # The greater claim is the newer. The columns after the date only make ties deterministic.
@@ -121,7 +121,7 @@ def row_fates(citations: DataFrame) -> DataFrame:
         .when(F.col("is_published"), "published")
         .otherwise("older_other_doi")
     )
-    return lookup(revisions, outcomes, ["doi"], hot=hot_keys(staged, ["doi"])).select(
+    return lookup(revisions, outcomes, ["doi"], skew_of=staged).select(
         *REVISION_KEY,
         "doi",
         "n_rows",

@@ -20,6 +20,14 @@ from citemill.schemas import FLAGS
 from citemill.workspace import pin
 
 
+def with_grand_total(counts: DataFrame, **labels: str | bool) -> DataFrame:
+    """Add the row of zeros with these ``labels`` that a rollup or cube of no rows leaves out."""
+    total = counts.sparkSession.range(0, 1, 1, 1).select(
+        *[F.lit(label).alias(name) for name, label in labels.items()]
+    )
+    return counts.join(total, list(labels), "full").fillna(0)
+
+
 def completeness_patterns(published: DataFrame) -> DataFrame:
     """The number and share of published articles with each of the 16 combinations of flags."""
     patterns = published.groupBy(*FLAGS).agg(F.count("*").alias("n_articles"))
@@ -85,7 +93,7 @@ def completeness_by_publisher(citations: DataFrame) -> DataFrame:
         *[F.sum(name).alias(name) for name in per_journal.columns[3:]],
         F.count_distinct("journal_issn").alias("n_journals"),
     )
-    return totals.fillna("all", ["prefix", "decade"])
+    return with_grand_total(totals.fillna("all", ["prefix", "decade"]), prefix="all", decade="all")
 
 
 def journal_abstract_drops(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citemill.operators.dedup import keep_greatest
-from citemill.operators.skew import hot_keys, lookup
+from citemill.operators.skew import SALT, HotKeys, lookup
 from citemill.workspace import pin, pin_measured
 
 
@@ -35,12 +35,12 @@ def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for the nodes of two-column BIGINT ``edges``, but for each least node.
+    """(node, component) for ``edges`` of two BIGINT columns.
 
-    A component is named after its least node. Edges point from the greater node to the smaller, and
-    alternating large-star and small-star steps (Kiveris et al., 2014) flatten them into stars in
-    logarithmically many passes. Before each pass, tasks merge what they can see locally, as a
-    combiner would, which settles short chains at once.
+    A component is named after its least node, which gets no row itself. Edges point from the
+    greater node to the smaller, and alternating large-star and small-star steps (Kiveris et al.,
+    2014) flatten them into stars in a polylogarithmic number of passes. Before each pass, tasks
+    merge what they can see locally, as a combiner would, which settles short chains at once.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
@@ -49,15 +49,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = pin(merged.distinct(), "links")
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component")
+        links = _small_star(pin(_large_star(links), "links"))
 
-        grandparents = _least_parents(links).toDF("parent", "least")
-        lifted = lookup(links, grandparents, ["parent"])
-        lifted = pin(lifted.select("node", F.coalesce("least", "parent").alias("parent")), "links")
 
-        sibling = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-        links = lookup(lifted, _least_parents(lifted), ["node"]).select(
-            sibling.alias("node"), F.col("least").alias("parent")
-        )
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each node from its parent to that parent's least parent."""
+    lifted = lookup(links, _least_parents(links).toDF("parent", "least"), ["parent"])
+    return lifted.select("node", F.coalesce("least", "parent").alias("parent"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Attach each node, and all its other parents, to its least parent."""
+    node, parent, least = F.col("node"), F.col("parent"), F.col("least")
+    return lookup(links, _least_parents(links), ["node"]).select(
+        F.when(parent == least, node).otherwise(parent).alias("node"), least.alias("parent")
+    )
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -92,8 +98,9 @@ def greedy_matching(
 
     An edge that is the greatest at both its ends is accepted whatever happens elsewhere, so each
     step accepts all such edges in parallel and removes their neighbours. That settles most edges at
-    once, but only one link of a long ascending chain. Steps therefore alternate with a sweep of the
-    ``sweep_edges`` greatest open edges, which depend on no others (Blelloch et al., 2012).
+    once, but only one link of a long ascending chain. When such a step leaves few edges, or hardly
+    fewer than before, the next one walks through the ``sweep_edges`` greatest of them, which depend
+    on no others (Blelloch et al., 2012).
 
     ``order`` must tell any two pairs apart.
     """
@@ -106,25 +113,23 @@ def greedy_matching(
         greatest = rows.orderBy(*[F.desc(name) for name in order]).limit(sweep_edges)
         return greatest.mapInArrow(partial(_accept_in_order, (left, right)), rows.schema)
 
-    remaining, n_open = pin_measured(keep_greatest(edges, [left, right], order), "open", F.count("*"))
-    matched = [remaining.limit(0)]
-    step, next_step = dominant, swept
+    pairs = keep_greatest(edges, [left, right], order)
+    remaining, n_open = pin_measured(pairs, "open", F.count("*"))
+    matched, sweep = remaining.limit(0), False
     while n_open:
-        accepted = pin(step(remaining), "matched")
-        matched.append(accepted)
-        if step is swept and n_open <= sweep_edges:
+        accepted = pin(swept(remaining) if sweep else dominant(remaining), "matched")
+        matched = matched.unionByName(accepted)
+        if sweep and n_open <= sweep_edges:
             break
-        free = remaining
+        free, n_before = remaining, n_open
         for side in (left, right):
-            free = lookup(free, accepted.select(side), [side], "left_anti", hot_keys(remaining, [side]))
+            free = lookup(free, accepted.select(side), [side], "left_anti", skew_of=remaining)
         remaining, n_open = pin_measured(free, "open", F.count("*"))
-        step, next_step = next_step, step
-    return reduce(lambda a, b: a.unionByName(b), matched)
+        sweep = not sweep and (n_open <= sweep_edges or n_before - n_open < sweep_edges)
+    return matched
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, hops_per_step: int = 4
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """(node, n_in, n_out, score) for distinct (source, target) ``edges``. Scores sum to 1.
 
     Every node starts with one unit, and each hop passes on the damped part of what has just
@@ -132,8 +137,8 @@ def page_rank(
     would share with everyone alike, which the normalisation accounts for. Only nodes that still
     receive anything take part in a hop, and they soon become few where edges point back in time.
 
-    If no node has more than ``tolerance`` left to pass on, no score can grow by more than that
-    fraction, which makes the stopping rule a proof of the relative error of every score.
+    Once no node has more than ``tolerance`` left to pass on, no score can grow by more than that
+    fraction, so the stopping rule bounds the relative error of every score.
     """
     edges = pin(edges.toDF("node", "target"), "edges")
     ends = edges.select(F.posexplode(F.array("node", "target")).alias("is_target", "node"))
@@ -141,22 +146,29 @@ def page_rank(
         F.sum("is_target").alias("n_in"), F.count_if(F.col("is_target") == 0).alias("n_out")
     )
     degrees = pin(degrees, "degrees")
-    hubs = hot_keys(edges, ["node"])
-    shares = lookup(edges, degrees, ["node"], "inner", hubs).select(
-        "node", "target", (damping / F.col("n_out")).alias("share")
+
+    # The edges are salted, partitioned and sorted once; each hop shuffles only the amounts.
+    hubs, key = HotKeys.of(edges, ["node"]), ["node", SALT]
+    shares = (
+        hubs.scatter(edges)
+        .repartition(hubs.partitions, *key)
+        .join(hubs.replicate(degrees), key, "left")
+        .select(*key, "target", (damping / F.col("n_out")).alias("share"))
+        .sortWithinPartitions(*key)
+        .persist()
     )
-    shares = pin(shares, "shares")
-
-    arriving, largest = degrees.select("node", F.lit(1.0).alias("amount")), 1.0
-    arrivals = [arriving]
-    while largest is not None and largest > tolerance:
-        passed = lookup(shares, arriving, ["node"], "inner", hubs)
-        amount = F.sum(F.col("amount") * F.col("share")).alias("amount")
-        arriving = passed.groupBy(F.col("target").alias("node")).agg(amount)
-        arriving, largest = pin_measured(arriving, "arrivals", F.max("amount"))
-        arrivals.append(arriving)
-
-    received = reduce(lambda a, b: a.union(b), arrivals).groupBy("node").agg(F.sum("amount").alias("amount"))
-    received, total = pin_measured(received, "received", F.sum("amount"))
-    score = (F.col("amount") / F.lit(total).cast("double")).alias("score")
-    return degrees.join(received, "node").select("node", "n_in", "n_out", score)
+    arriving = received = degrees.select("node", F.lit(1.0).alias("amount"))
+    largest = 1.0
+    try:
+        while largest is not None and largest > tolerance:
+            passed = shares.join(hubs.replicate(arriving), key).groupBy("target")
+            amounts = passed.agg(F.sum(F.col("amount") * F.col("share"))).toDF("node", "amount")
+            arriving, largest = pin_measured(amounts, "arrivals", F.max("amount"))
+            received = received.union(arriving)
+    finally:
+        shares.unpersist()
+
+    totals = received.groupBy("node").agg(F.sum("amount").alias("amount"))
+    totals, overall = pin_measured(totals, "received", F.sum("amount"))
+    score = (F.col("amount") / F.lit(overall).cast("double")).alias("score")
+    return degrees.join(totals, "node").select("node", "n_in", "n_out", score)

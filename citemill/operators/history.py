@@ -68,11 +68,11 @@ def best_known_record(citations: DataFrame) -> DataFrame:
             for name, value in values.items()
         ],
     )
-    recovered = [F.when(F.col(name)["recency"] < F.col("newest"), 1).otherwise(0) for name in values]
+    is_older = [F.col(name)["recency"] < F.col("newest") for name in values]
     return best.select(
         "pmid",
         *[or_empty(F.col(name)["value"]).alias(name) for name in values],
-        sum(recovered).alias("n_recovered"),
+        sum(F.when(older, 1).otherwise(0) for older in is_older).alias("n_recovered"),
     )
 
 
@@ -111,7 +111,7 @@ def completeness_as_of(citations: DataFrame) -> DataFrame:
 
 
 def compare_loads(legacy: DataFrame, citations: DataFrame) -> DataFrame:
-    """For each article of an all-text load, whether it is gone or which fields it lost or gained."""
+    """Whether each article of an all-text load is gone, or which fields it lost or gained."""
     before = legacy.groupBy("pmid").agg(
         F.struct(*[F.max(legacy_has(name)).alias(name) for name in MEASURED_FIELDS]).alias("old")
     )

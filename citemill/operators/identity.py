@@ -9,7 +9,7 @@ from citemill.functions.citation import doi_key, has
 from citemill.functions.text import non_empty, words
 from citemill.operators.dedup import REVISION_KEY, REVISION_ORDER, articles
 from citemill.operators.graph import connected_components, greedy_matching
-from citemill.operators.skew import hot_keys, lookup
+from citemill.operators.skew import lookup
 from citemill.workspace import pin
 
 
@@ -115,12 +115,13 @@ class KnownArticles:
         judged = rows
         for key, known in (("pmid", self._newest), ("doi", self._claimants)):
             # Narrowing the stored side first lets a small batch be broadcast to it.
-            judged = lookup(judged, known.join(rows.select(key).distinct(), key, "left_semi"), [key], hot=hot_keys(rows, [key]))
+            relevant = known.join(rows.select(key).distinct(), key, "left_semi")
+            judged = lookup(judged, relevant, [key], skew_of=rows)
         verdict = (
             F.when(F.col("newest").isNull(), "new")
             .when(F.struct(*REVISION_ORDER) > F.col("newest"), "newer")
             .otherwise("stale")
         )
         others = (F.col("min_pmid") != F.col("pmid")) | (F.col("max_pmid") != F.col("pmid"))
-        conflict = F.col("min_pmid").isNotNull() & others
-        return judged.select(*REVISION_KEY, verdict.alias("verdict"), conflict.alias("doi_conflict"))
+        conflict = (F.col("min_pmid").isNotNull() & others).alias("doi_conflict")
+        return judged.select(*REVISION_KEY, verdict.alias("verdict"), conflict)

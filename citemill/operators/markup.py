@@ -7,7 +7,7 @@ batch at a time.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -42,7 +42,7 @@ def _tree(text: str) -> Element:
     return builder.close()
 
 
-def _has_content(texts: Iterator[str | None]) -> bool:
+def _has_content(texts: Iterable[str | None]) -> bool:
     return any(text and text.strip(WHITE_SPACE) for text in texts)
 
 
@@ -93,8 +93,8 @@ def _sections(texts: pa.Array) -> pa.Array:
         full_text = "".join(section.itertext()).strip(WHITE_SPACE)
         return section.get("Label"), full_text, _has_content(nested)
 
-    trees = map(_tree, texts.to_pylist())
-    return pa.array([list(map(describe, t.iterfind(_SECTION_PATH))) for t in trees], _ARROW_SECTIONS)
+    abstracts = (_tree(text).iterfind(_SECTION_PATH) for text in texts.to_pylist())
+    return pa.array([list(map(describe, sections)) for sections in abstracts], _ARROW_SECTIONS)
 
 
 def abstract_sections(records: DataFrame) -> DataFrame:

@@ -39,16 +39,15 @@ def parse_records(records: DataFrame, fields: Mapping[str, Field] = CITATION_FIE
             element = element[step]
         values[name] = field.read(element)
 
+    well_formed = is_sole_element(F.col("parsed"), RECORD_TAG)
     reason = (
-        F.when(is_sole_element(F.col("parsed"), RECORD_TAG), F.when(values["pmid"].isNull(), BAD_PMID))
+        F.when(well_formed, F.when(F.col("pmid").isNull(), BAD_PMID))
         .when(matches(or_empty("xml"), f"[{WHITE_SPACE}]*"), EMPTY)
         .otherwise(MALFORMED_XML)
     )
-    return (
-        parsed.select(*kept, *[value.alias(name) for name, value in values.items()], reason.alias("reason"), "xml")
-        .withColumn("raw", F.when(F.col("reason").isNotNull(), F.make_valid_utf8("xml")))
-        .drop("xml")
-    )
+    raw = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("xml"))
+    judged = parsed.withColumns(values).withColumn("reason", reason)
+    return judged.select(*kept, *values, "reason", raw.alias("raw"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

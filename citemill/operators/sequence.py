@@ -1,4 +1,4 @@
-"""Ordered window results for keys that are too large for one task."""
+"""Order within groups, for groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citemill.operators.skew import shuffle_partitions
-from citemill.workspace import pin
+from citemill.session import shuffle_partitions
+from citemill.workspace import pin_measured
 
 # Bounds both broadcasts of ``with_neighbours``: this many cuts, and twice as many blocks.
 MAX_CUTS = 2048
@@ -36,34 +36,7 @@ def with_neighbours(
         "_back": F.lit(0) if preceding is None else preceding,
         "_ahead": F.lit(0) if following is None else following,
     }
-    pinned = pin(rows.withColumns(values), "sequence")
-
-    n_cuts = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
-    drawn = pinned.select(key, "_order").orderBy(F.xxhash64(key, "_order"), key, "_order")
-    cuts = drawn.limit(n_cuts).groupBy(key).agg(F.collect_list("_order").alias("_cuts"))
-    cuts_passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col("_order")))
-    blocked = pinned.join(F.broadcast(cuts), key, "left").select(
-        *pinned.columns,
-        F.when(F.col("_cuts").isNull(), -1).otherwise(cuts_passed).alias("_block"),
-    )
-
-    across = Window.partitionBy(key).orderBy("_block")
-    seams = (
-        blocked.where(F.col("_block") >= 0)
-        .groupBy(key, "_block")
-        .agg(
-            F.count("*").alias("size"),
-            F.min_by("_ahead", "_order").alias("first"),
-            F.max_by("_back", "_order").alias("last"),
-        )
-        .select(
-            key,
-            "_block",
-            (F.sum("size").over(across) - F.col("size")).alias("_offset"),
-            F.lag("last").over(across).alias("_before"),
-            F.lead("first").over(across).alias("_after"),
-        )
-    )
+    blocked = _in_blocks(rows.withColumns(values), key)
 
     within = Window.partitionBy(key, "_block").orderBy(*order)
     local = blocked.select(
@@ -80,10 +53,44 @@ def with_neighbours(
     if following is not None:
         lead = F.when(F.col("_lead").isNull(), F.col("_after")).otherwise(F.col("_lead._ahead"))
         added.append(lead.alias("following"))
-    return local.join(F.broadcast(seams), [key, "_block"], "left").select(*rows.columns, *added)
+    stitched = local.join(F.broadcast(_seams(blocked, key)), [key, "_block"], "left")
+    return stitched.select(*rows.columns, *added)
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``_block``, which rises with ``_order`` within a key; -1 for a key that stays whole."""
+    rows, n_rows = pin_measured(rows, "sequence", F.count("*"))
+    n_cuts = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+    lot = F.xxhash64(key, "_order")
+    drawn = rows.select(key, "_order").where(lot % (n_rows // n_cuts + 1) == 0)
+    cuts = drawn.orderBy(lot, key, "_order").limit(MAX_CUTS)
+    cuts = cuts.groupBy(key).agg(F.collect_list("_order").alias("_cuts"))
+
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col("_order")))
+    block = F.when(F.col("_cuts").isNull(), -1).otherwise(passed)
+    return rows.join(F.broadcast(cuts), key, "left").select(*rows.columns, block.alias("_block"))
+
+
+def _seams(blocked: DataFrame, key: str) -> DataFrame:
+    """For each block of a cut key: the rows before it, and the values just before and after it."""
+    blocks = blocked.where(F.col("_block") >= 0).groupBy(key, "_block").agg(
+        F.count("*").alias("size"),
+        F.min_by("_ahead", "_order").alias("first"),
+        F.max_by("_back", "_order").alias("last"),
+    )
+    across = Window.partitionBy(key).orderBy("_block")
+    return blocks.select(
+        key,
+        "_block",
+        (F.sum("size").over(across) - F.col("size")).alias("_offset"),
+        F.lag("last").over(across).alias("_before"),
+        F.lead("first").over(across).alias("_after"),
+    )
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered by ``position``.
 
     Spark applies the limit on both sides of the shuffle, so a task sends at most ``k`` rows of even
@@ -93,7 +100,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def commonest(value: Column | str, count: Column | str) -> Column:
+def commonest(value: str, count: str) -> Column:
     """Aggregate counted values to the commonest that is not null; ties go to the smallest."""
-    ranked = F.struct(F.negative(count).alias("rarity"), F.coalesce(value).alias("value"))
-    return F.min(F.when(F.isnotnull(value), ranked))["value"]
+    ranked = F.struct(F.negative(count).alias("rarity"), F.col(value).alias("value"))
+    return F.min(F.when(F.col(value).isNotNull(), ranked))["value"]

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from citemill.functions.citation import doi_key, has, presence_flags
 from citemill.functions.text import non_empty, or_empty
+from citemill.operators.coverage import with_grand_total
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import top_per_group
+from citemill.operators.skew import for_sketching, frequent_items
 from citemill.schemas import FLAGS
+from citemill.workspace import pin
 
 # 2**14 registers give HyperLogLog a standard error below 1%.
 _HLL_BITS = 14
@@ -23,7 +26,7 @@ _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def distinct_id_estimates(citations: DataFrame) -> DataFrame:
     """Estimated distinct articles and DOIs per year; the total merges the years' sketches."""
-    yearly = citations.groupBy(or_empty("year").alias("year")).agg(
+    yearly = for_sketching(citations).groupBy(or_empty("year").alias("year")).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("pmid", _HLL_BITS).alias("pmids"),
         F.hll_sketch_agg(non_empty(doi_key()), _HLL_BITS).alias("dois"),
@@ -34,7 +37,7 @@ def distinct_id_estimates(citations: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("pmids")).alias("approx_pmids"),
         F.hll_sketch_estimate(F.hll_union_agg("dois")).alias("approx_dois"),
     )
-    return merged.fillna("all", ["year"])
+    return with_grand_total(merged.fillna("all", ["year"]), year="all", is_total=True)
 
 
 def abstract_length_quantiles(citations: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -42,7 +45,7 @@ def abstract_length_quantiles(citations: DataFrame, rank_error: float = 0.001) -
     length = F.length("abstract")
     quantiles = F.percentile_approx(length, list(_QUANTILES.values()), math.ceil(1 / rank_error))
     journal = or_empty("journal_issn").alias("journal_issn")
-    return citations.where(has("abstract")).groupBy(journal).agg(
+    return for_sketching(citations).where(has("abstract")).groupBy(journal).agg(
         F.count("*").alias("n_abstracts"),
         F.min(length).alias("min_length"),
         *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)],
@@ -57,11 +60,10 @@ def frequent_headings(citations: DataFrame, support: float = 0.002) -> DataFrame
     quarters meets both bounds.
     """
     items = citations.select(F.explode("mesh").alias("item")).where(F.col("item") != "")
-    top = F.call_function(
-        "approx_top_k", F.col("item"), F.lit(math.ceil(2 / support)), F.lit(math.ceil(20 / support))
-    )
+    top = frequent_items(F.col("item"), math.ceil(2 / support))
     return (
-        items.agg(top.alias("top"), F.count("*").alias("n_items"))
+        for_sketching(items)
+        .agg(top.alias("top"), F.count("*").alias("n_items"))
         .select(F.inline("top").alias("heading", "approx_count"), "n_items")
         .where(F.col("approx_count") >= 0.75 * support * F.col("n_items"))
     )
@@ -72,9 +74,10 @@ def review_sample(citations: DataFrame, per_stratum: int = 25, seed: int = 0) ->
 
     Articles are ordered by a seeded hash of their id, so the draw ignores row order and repeats.
     """
-    latest = articles(citations, *presence_flags())
+    latest = pin(articles(citations, *presence_flags()), "patterns")
     sizes = latest.groupBy(*FLAGS).agg(F.count("*").alias("stratum_size"))
-    drawn = top_per_group(latest, FLAGS, [F.xxhash64(F.lit(seed), "pmid"), F.col("pmid")], per_stratum)
+    lots = [F.xxhash64(F.lit(seed), "pmid"), F.col("pmid")]
+    drawn = top_per_group(latest, FLAGS, lots, per_stratum)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return drawn.join(sizes, list(FLAGS)).select(
         "pmid", *FLAGS, "stratum_size", weight.alias("weight")

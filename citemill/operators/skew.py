@@ -7,21 +7,18 @@ cannot split a skewed partition when the other side was just aggregated on the j
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citemill.session import shuffle_partitions
+
 # A key with fewer rows never needs more than one task.
-MIN_HOT_ROWS = 1000
+MIN_HOT_ROWS = 500
 MAX_HOT_KEYS = 1000
 
-_SKETCH_ITEMS = 10 * MAX_HOT_KEYS
-_SALT = "_salt"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+SALT = "_salt"
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -30,17 +27,48 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill over half of an even shuffle partition by themselves.
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks, without a shuffle: one task has to merge a sketch from each."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
-    One pass over the key columns feeds a frequent-items sketch of fixed size.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    most = min(2 * partitions, MAX_HOT_KEYS)
-    frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(most), F.lit(_SKETCH_ITEMS))
-    total, top = rows.agg(F.count("*"), frequent).first()
-    threshold = max(total / (2 * partitions), MIN_HOT_ROWS)
-    return [key for key, count in top if count > threshold]
+
+def frequent_items(item: Column, k: int) -> Column:
+    """Aggregate to the ``k`` most frequent (item, count); counts err by under 0.4/k of all rows."""
+    return F.call_function("approx_top_k", item, F.lit(k), F.lit(10 * k))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the values of ``on`` that are too frequent for one task to join."""
+
+    on: Sequence[str]
+    hashes: Sequence[int]
+    partitions: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
+        """Find, in one pass over the key columns, the keys that would half fill a partition."""
+        partitions = shuffle_partitions(rows.sparkSession)
+        sketch = frequent_items(F.xxhash64(*on), min(4 * partitions, MAX_HOT_KEYS))
+        total, top = for_sketching(rows).agg(F.count("*"), sketch).first()
+        threshold = max(total / (2 * partitions), MIN_HOT_ROWS)
+        return cls(on, [key for key, count in top if count > threshold], partitions)
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Add ``SALT``: for a hot key, the partition that a row is in; for any other, 0.
+
+        Unlike a hash of the row, that also splits exact copies. Unlike a random number, it is the
+        same when a lost task is run again.
+        """
+        return rows.withColumn(SALT, F.spark_partition_id() % self._salts())
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every ``SALT`` that its key can have."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+
+    def _salts(self) -> Column:
+        return F.when(F.xxhash64(*self.on).isin(list(self.hashes)), self.partitions).otherwise(1)
 
 
 def lookup(
@@ -48,23 +76,17 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows for each key.
 
-    The rows of a hot key are salted with the number of the partition they come from, which splits
-    even exact copies and is the same when a task is run again. Only the table's rows for hot keys
-    are replicated. ``hot`` takes the result of ``hot_keys`` where a cheaper frame than ``rows`` has
-    the same skew; it affects the balance of the join, never its result.
+    Only hot keys are salted, so the table barely grows. They are looked for in ``skew_of`` if that
+    is given, a frame with the same skew that is cheaper to scan; this affects the balance of the
+    join, never its result. Whether to broadcast the table is left to Spark's check of its size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    hot = hot_keys(rows, on) if hot is None else hot
-    if not hot:
+    hot = HotKeys.of(rows if skew_of is None else skew_of, on)
+    if not hot.hashes:
         return rows.join(table, list(on), how)
-
-    salts = F.when(F.xxhash64(*on).isin(list(hot)), shuffle_partitions(rows.sparkSession))
-    salts = salts.otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*on, _SALT], how).drop(_SALT)
+    return hot.scatter(rows).join(hot.replicate(table), [*on, SALT], how).drop(SALT)

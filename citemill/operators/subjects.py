@@ -9,7 +9,8 @@ from citemill.functions.citation import MEASURED_FIELDS, flags, has_all, heading
 from citemill.functions.text import filled, non_empty
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import commonest, top_per_group
-from citemill.operators.skew import lookup, shuffle_partitions
+from citemill.operators.skew import lookup
+from citemill.session import shuffle_partitions
 from citemill.workspace import pin
 
 # One row pairs at most this many headings of a list with the rest of it.
@@ -32,7 +33,8 @@ def top_headings_per_year(citations: DataFrame, k: int = 10) -> DataFrame:
 
     is_total = F.col("heading").isNull()
     totals = counts.where(is_total).select("year", F.col("n_articles").alias("n_indexed"))
-    top = top_per_group(counts.where(~is_total), ["year"], [F.desc("n_articles"), F.asc("heading")], k)
+    most_used = [F.desc("n_articles"), F.asc("heading")]
+    top = top_per_group(counts.where(~is_total), ["year"], most_used, k)
     share = F.col("n_articles") / F.col("n_indexed")
     return top.join(totals, "year").select(
         "year", "position", "heading", "n_articles", share.alias("share")
@@ -49,9 +51,7 @@ def heading_cooccurrence(citations: DataFrame, min_articles: int = 3) -> DataFra
     latest = articles(citations, F.sort_array(headings()).alias("headings"))
     lists = pin(latest.where(F.size("headings") > 0).groupBy("headings").count(), "heading-lists")
     n_indexed = lists.agg(F.sum("count").cast("double")).scalar()
-    usage = (
-        lists.select(F.explode("headings").alias("heading"), "count").groupBy("heading").sum("count")
-    )
+    usage = lists.withColumn("heading", F.explode("headings")).groupBy("heading").sum("count")
 
     size = F.size("headings")
     strides = (

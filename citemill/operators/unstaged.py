@@ -11,7 +11,7 @@ from citemill.operators.graph import page_rank
 from citemill.operators.identity import doi_uses
 from citemill.operators.records import extract
 from citemill.operators.sequence import commonest
-from citemill.operators.skew import hot_keys, lookup
+from citemill.operators.skew import lookup
 from citemill.workspace import pin
 
 
@@ -28,9 +28,8 @@ def recover_missing_dois(records: DataFrame, citations: DataFrame) -> DataFrame:
     uses = lookup(doi_uses(citations), recoverable.select("doi").distinct(), ["doi"], "left_semi")
     claims = pin(uses.distinct(), "claims")
     counted = lookup(recoverable, claims.groupBy("doi").count(), ["doi"])
-    pair = ["pmid", "doi"]
-    marked = lookup(counted, claims.withColumn("own", F.lit(1)), pair, hot=hot_keys(recoverable, pair))
-    return marked.select(
+    own = claims.withColumn("own", F.lit(1))
+    return lookup(counted, own, ["pmid", "doi"], skew_of=recoverable).select(
         "record_id",
         "pmid",
         F.col("doi").alias("recovered_doi"),

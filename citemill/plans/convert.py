@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citemill.functions.fields import CITATION_FIELDS
 from citemill.operators.formats import from_legacy
 from citemill.operators.records import accepted, parse_records, rejected
+from citemill.operators.skew import SALT, HotKeys
 from citemill.schemas import ACCEPTED_RECORD, REJECTED_RECORD
 from citemill.sinks.parquet import BatchedTable
 from citemill.sinks.staging import Staging
@@ -36,8 +37,9 @@ def migrate_legacy(legacy: DataFrame, staging: Staging) -> int:
 
     The rows are counted per source file before and after; any difference raises an error.
     """
-    # Rebalancing gives a small source one file and splits a large one over many tasks.
-    staging.replace_rows(from_legacy(legacy).hint("rebalance", "source_file"))
+    # A small source is gathered into one file, and a large one is written by many tasks.
+    salted = HotKeys.of(legacy, ["source_file"]).scatter(legacy)
+    staging.replace_rows(from_legacy(salted.hint("rebalance", "source_file", SALT).drop(SALT)))
 
     before, after = (
         rows.groupBy("source_file").agg(F.count("*").alias(name))

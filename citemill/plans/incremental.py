@@ -15,9 +15,9 @@ from citemill.operators.completeness import (
     with_doi,
 )
 from citemill.operators.dedup import REVISION_ORDER, latest_per_pmid
-from citemill.operators.skew import hot_keys, lookup
+from citemill.operators.skew import lookup
 from citemill.schemas import COMPLETENESS, REVISION
-from citemill.sinks.parquet import KeyedTable
+from citemill.sinks.parquet import DELETED, KeyedTable
 from citemill.workspace import pin
 
 
@@ -87,20 +87,20 @@ class LiveCompleteness:
         version = self._published.version() + 1 if version is None else version
         held = self._holders.read(version - 1)
         contenders = one_per_doi(claims(revisions))
-        self._holders.merge(_newer_than_stored(contenders, held, "doi", CLAIM_ORDER, "pmid"), version)
+        takeovers = _newer_than_stored(contenders, held, "doi", CLAIM_ORDER, carry="pmid")
+        self._holders.merge(takeovers, version)
 
         parties = F.explode(F.array_compact(F.array("pmid", "replaces"))).alias("pmid")
         affected = self._holders.changes(version).select(parties).distinct()
-        holders = self._holders.read(version)
-        new = self._decide(lookup(holders, affected, ["pmid"], "left_semi", hot_keys(holders, ["pmid"])))
+        new = self._decide(lookup(self._holders.read(version), affected, ["pmid"], "left_semi"))
         old = self._published.read(version - 1).join(affected, "pmid", "left_semi")
-        changes = table_changes(old, new)
-        self._published.merge(changes.withColumn(KeyedTable.DELETED, F.col("change") == "delete"), version)
+        deleted = F.col("change") == "delete"
+        self._published.merge(table_changes(old, new).withColumn(DELETED, deleted), version)
         return version
 
     def changes(self, version: int) -> DataFrame:
         """The inserts, updates and deletes that ``version`` applied to the published table."""
-        return self._published.changes(version).drop(KeyedTable.DELETED)
+        return self._published.changes(version).drop(DELETED)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The published table as of ``version``, by default the latest."""

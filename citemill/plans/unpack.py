@@ -17,7 +17,9 @@ from citemill.workspace import pin
 
 _PACKED_BYTES_PER_TASK = 256 << 20
 
-_RESULT = "file_name STRING, size_bytes BIGINT, xml_name STRING, xml_bytes BIGINT, xml_sha256 STRING"
+_RESULT = (
+    "file_name STRING, size_bytes BIGINT, xml_name STRING, xml_bytes BIGINT, xml_sha256 STRING"
+)
 
 
 def _unpack(source: Folder, target: Folder, archive: dict) -> tuple[int | None, str | None]:
@@ -61,10 +63,10 @@ def unpack_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
     work = archives.select("file_name", "size_bytes", xml_name.alias("xml_name"))
 
     packed_bytes = archives.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(math.ceil(packed_bytes / _PACKED_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = math.ceil(packed_bytes / _PACKED_BYTES_PER_TASK)
     results = (
         work.join(outputs, "xml_name", "left")
-        .repartition(tasks)
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism))
         .mapInArrow(partial(_unpack_batches, *folders), _RESULT)
     )
     intact = F.col("xml_bytes").isNotNull()

@@ -5,17 +5,3 @@ named in ``citemill.sources.tables``. Whatever a query writes goes to a new fold
 ``spark.checkpoint.dir``, and the query returns it as read back. Where SQL can state a result,
 ``sql/`` holds that statement under the query's name, in DuckDB's dialect.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def sql_statements() -> dict[str, str]:
-    """The SQL statement of each query that has one, by query name."""
-    files = resources.files(__name__).joinpath("sql").iterdir()
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in sorted(files, key=lambda file: file.name)
-        if file.name.endswith(".sql")
-    }

@@ -16,7 +16,8 @@ from citemill.workspace import new_folder
 
 
 def _fields(spark: SparkSession, tables: str, *names: str) -> DataFrame:
-    return extract(inputs.records(spark, tables), citation_fields(*names)).select("record_id", *names)
+    rows = extract(inputs.records(spark, tables), citation_fields(*names))
+    return rows.select("record_id", *names)
 
 
 def extract_identifiers(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,7 +51,8 @@ def source_sequence_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def audit_staging(spark: SparkSession, tables: str) -> DataFrame:
     """Double loads, missing records and missing output files, per staged source."""
-    return audit.audit_staging(inputs.citations(spark, tables), inputs.output_listing(spark, tables))
+    outputs = inputs.output_listing(spark, tables)
+    return audit.audit_staging(inputs.citations(spark, tables), outputs)
 
 
 def validate_citations(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""A session for the command line and for tests. Library functions accept any session."""
+"""Sessions and their settings. Library functions accept any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,26 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("citemill").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, for a while, those of ``settings`` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -10,17 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citemill.operators.dedup import keep_greatest
+from citemill.session import defaults, shuffle_partitions
 from citemill.sources.folder import Folder
 from citemill.sources.tables import no_rows
 
 DEFAULT_FILES = 5
 
+# A change to a ``KeyedTable`` in which this optional column is true removes its key.
+DELETED = "deleted"
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder that counts as empty until something is written to it."""
     if not Folder.at(spark, path).exists():
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    # Spark would list each partition folder in a task of its own.
+    with defaults(spark, {_LISTING_TASKS: shuffle_partitions(spark)}):
+        return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -84,9 +92,6 @@ class KeyedTable:
     key: Sequence[str]
     compact_after: int = 16
 
-    # A change row in which this optional column is true removes its key.
-    DELETED = "deleted"
-
     def version(self) -> int:
         """The latest version; -1 for a table that was never written."""
         return max([-1, *self._marked("snapshot"), *self._marked("changes")])
@@ -115,16 +120,16 @@ class KeyedTable:
         if not merges:
             return rows
 
-        reader = self.spark.read.schema(f"{self.schema}, {self.DELETED} BOOLEAN")
+        reader = self.spark.read.schema(f"{self.schema}, {DELETED} BOOLEAN")
         layers = [
             reader.parquet(f"{self.path}/changes-{number}").withColumn("_version", F.lit(number))
             for number in merges
         ]
-        changed = reduce(lambda a, b: a.union(b), layers)
+        changed = reduce(lambda rest, layer: rest.union(layer), layers)
         if len(layers) > 1:
             changed = keep_greatest(changed, self.key, ["_version"])
         untouched = rows.join(changed, list(self.key), "left_anti").select(*rows.columns)
-        upserts = changed.where(~F.col(self.DELETED).eqNullSafe(True)).select(*rows.columns)
+        upserts = changed.where(~F.col(DELETED).eqNullSafe(True)).select(*rows.columns)
         return untouched.union(upserts)
 
     def _markers(self) -> Folder:

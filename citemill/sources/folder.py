@@ -39,6 +39,11 @@ class Folder:
         """Whether the folder has been created."""
         return self.files.get_file_info(self.path).type != fs.FileType.NotFound
 
+    def overlaps(self, other: Folder) -> bool:
+        """Whether the two are the same folder, or one lies inside the other."""
+        outer, inner = sorted((f"{folder.path.rstrip('/')}/" for folder in (self, other)), key=len)
+        return self.files.equals(other.files) and inner.startswith(outer)
+
     def create(self) -> Folder:
         """Create the folder unless it exists."""
         self.files.create_dir(self.path)

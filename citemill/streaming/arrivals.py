@@ -15,6 +15,8 @@ from citemill.plans.ingest import FINGERPRINT, IngestReport, stage_sources
 from citemill.sinks.parquet import KeyedTable
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import list_folder
+from citemill.streaming.runner import merge_batch
+from citemill.workspace import pin
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -40,10 +42,11 @@ def stage_arrivals(arrivals: DataFrame, folder: str, staging: Staging) -> DataSt
     unreported = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
 
     def stage(batch: DataFrame, _batch_id: int) -> None:
+        names = batch.distinct().withColumn("reported", F.lit(True))
         sources = choose_sources(list_folder(staging.spark, folder))
-        arrived = sources.join(batch.withColumn("arrived", F.lit(True)), "file_name", "left")
-        todo = arrived.where(F.col("arrived") | unreported).join(staging.ledger(), FINGERPRINT, "left_anti")
-        IngestReport.of(stage_sources(todo, folder, staging, clear_broken=True))
+        arrived = sources.join(names, "file_name", "left").where(F.col("reported") | unreported)
+        unread = pin(arrived.join(staging.ledger(), FINGERPRINT, "left_anti"), "sources")
+        IngestReport.of(stage_sources(unread, folder, staging, clear_broken=True))
 
     return arrivals.writeStream.foreachBatch(stage)
 
@@ -60,7 +63,7 @@ def overdue_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def track_overdue(
-    inputs: DataFrame, outputs: DataFrame, table: KeyedTable, within: timedelta = timedelta(hours=24)
+    inputs: DataFrame, outputs: DataFrame, table: KeyedTable, within: timedelta = timedelta(days=1)
 ) -> DataStreamWriter:
     """Match two streams of folder entries: XML files, and the outputs written for them in time.
 
@@ -84,6 +87,6 @@ def track_overdue(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         files = batch.groupBy("file_name", "arrived_at").agg(F.min("staged_at").alias("staged_at"))
-        table.merge(files.withColumn("overdue", F.col("staged_at").isNull()), batch_id)
+        merge_batch(table, files.withColumn("overdue", F.col("staged_at").isNull()), batch_id)
 
     return matches.unionByName(arrivals, allowMissingColumns=True).writeStream.foreachBatch(record)

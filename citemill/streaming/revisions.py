@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from citemill.operators.identity import KnownArticles
 from citemill.plans.incremental import LiveCompleteness
 from citemill.schemas import FLAGS
 from citemill.sinks.parquet import BatchedTable, KeyedTable
+from citemill.streaming.runner import merge_batch
 from citemill.workspace import pin
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
@@ -52,7 +54,7 @@ def latest_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_latest(feed: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """After each batch, upsert the latest revision so far of the articles that it mentions."""
     latest = latest_per_pmid(claims(feed, "record_no"))
-    return latest.writeStream.outputMode("update").foreachBatch(table.merge)
+    return latest.writeStream.outputMode("update").foreachBatch(partial(merge_batch, table))
 
 
 def daily_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -66,15 +68,13 @@ def track_daily_completeness(
 ) -> DataStreamWriter:
     """Count distinct revisions and their fields per UTC day of sending; late rows correct a day."""
     sent_day = F.date_from_unix_date(F.floor(F.unix_micros("sent_at") / _MICROS_PER_DAY))
-    revisions = distinct_revisions(
-        feed.select(*REVISION_KEY, sent_day.alias("sent_day"), "date_revised", *flags(MEASURED_FIELDS))
-    )
-    days = revisions.groupBy("sent_day").agg(
+    measured = (sent_day.alias("sent_day"), "date_revised", *flags(MEASURED_FIELDS))
+    days = distinct_revisions(feed.select(*REVISION_KEY, *measured)).groupBy("sent_day").agg(
         F.count("*").alias("n_revisions"),
         *flag_totals(MEASURED_FIELDS),
         F.count_if(F.datediff("sent_day", "date_revised") > old_after_days).alias("n_old"),
     )
-    return days.writeStream.outputMode("update").foreachBatch(table.merge)
+    return days.writeStream.outputMode("update").foreachBatch(partial(merge_batch, table))
 
 
 def track_completeness(feed: DataFrame, table: LiveCompleteness) -> DataStreamWriter:
@@ -88,11 +88,13 @@ def track_completeness(feed: DataFrame, table: LiveCompleteness) -> DataStreamWr
 
 def verdict_table(spark: SparkSession, path: str) -> BatchedTable:
     """The table that ``classify_updates`` appends to."""
-    schema = "pmid BIGINT, source_file STRING, record_no BIGINT, verdict STRING, doi_conflict BOOLEAN"
-    return BatchedTable(spark, path, schema)
+    revision = "pmid BIGINT, source_file STRING, record_no BIGINT"
+    return BatchedTable(spark, path, f"{revision}, verdict STRING, doi_conflict BOOLEAN")
 
 
-def classify_updates(feed: DataFrame, known: KnownArticles, table: BatchedTable) -> DataStreamWriter:
+def classify_updates(
+    feed: DataFrame, known: KnownArticles, table: BatchedTable
+) -> DataStreamWriter:
     """Judge each distinct revision against a fixed collection and store the verdict."""
 
     def classify(batch: DataFrame, batch_id: int) -> None:

@@ -1,14 +1,14 @@
-"""Starting streaming jobs, and feeding them from stored tables."""
+"""Starting streaming jobs, feeding them from stored tables and storing their batches."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from citemill.session import defaults
+from citemill.sinks.parquet import KeyedTable
 from citemill.workspace import new_folder
 
 REPLAY_BATCHES = 3
@@ -21,17 +21,13 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def merge_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch of a stateful stream into ``table``, unless an earlier attempt has done so."""
+    if batch_id > table.version():
+        table.merge(batch, batch_id)
+    else:
+        # The stream's state only advances when the batch is computed.
+        batch.write.format("noop").mode("append").save()
 
 
 def start(
@@ -40,13 +36,13 @@ def start(
     """Start or resume ``job``: for ever at the interval ``every``, else for the data there is."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # State is never repartitioned and each partition costs a commit per batch, hence one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**_STATE_DEFAULTS, **partitions}):
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with defaults(spark, {**_STATE_DEFAULTS, **partitions}):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def drain(spark: SparkSession, job: DataStreamWriter, checkpoint: str | None = None) -> None:
-    """Run ``job`` until it has processed all that has arrived. Name a checkpoint to resume later."""
+    """Run ``job`` until it has processed all that has arrived. Name a checkpoint to resume it."""
     start(spark, job, checkpoint or new_folder(spark, "stream")).awaitTermination()
 
 
@@ -60,5 +56,5 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
         path = new_folder(spark, "feed")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
