@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from citemill.operators.completeness import RuleOrder
+from citemill.operators.completeness import RuleOrder, claims, legacy_claims
 from citemill.plans.convert import migrate_legacy
 from citemill.plans.ingest import IngestReport, ingest
 from citemill.plans.load import load_full_records, run_load
-from citemill.plans.publish import Sink, drop_withdrawn, publish, publish_legacy
+from citemill.plans.publish import Sink, drop_withdrawn, publish_claims
 from citemill.plans.unpack import unpack_archives
 from citemill.queries.catalog import all_queries
 from citemill.session import build_session
@@ -55,9 +55,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
 
 def _publish(spark: SparkSession, args: Namespace) -> int:
     """Publish the completeness table from staged rows."""
-    read, write = (read_legacy, publish_legacy) if args.legacy else (read_staged, publish)
-    rows = read(spark, args.staged)
-    write(drop_withdrawn(rows, args.source) if args.source else rows, args.sink, args.order)
+    staging = Staging(spark, args.staged)
+    if args.legacy:
+        rows = legacy_claims(read_legacy(spark, args.staged))
+    else:
+        rows = staging.claims() if staging.exists() else claims(read_staged(spark, args.staged))
+    if args.source:
+        rows = drop_withdrawn(rows, args.source)
+    publish_claims(rows, args.sink, args.order)
     return 0
 
 

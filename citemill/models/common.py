@@ -23,9 +23,9 @@ def is_held_out() -> Column:
     return F.col("pmid") % _HOLD_OUT_EVERY == 0
 
 
-def text_words() -> Column:
-    """All words of the title and the abstract."""
-    return words(F.concat_ws(" ", "title", "abstract"))
+def distinct_words() -> Column:
+    """Every word of the title and the abstract, once."""
+    return F.array_distinct(words(F.concat_ws(" ", "title", "abstract")))
 
 
 def with_probability(rows: DataFrame, training: DataFrame, n_training: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citemill.functions.citation import has, headings
-from citemill.models.common import Estimates, is_held_out, text_words
+from citemill.models.common import Estimates, distinct_words, is_held_out
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import top_per_group
 from citemill.operators.skew import lookup, spread
@@ -80,7 +80,7 @@ def suggest_headings(citations: DataFrame, k: int = 5) -> Estimates:
     """
     latest = articles(citations, "title", "abstract", headings().alias("headings"))
     texts = latest.where(has("title") | has("abstract")).select(
-        "pmid", F.array_distinct(text_words()).alias("terms"), "headings"
+        "pmid", distinct_words().alias("terms"), "headings"
     )
     texts = spread(pin(texts, "texts"))
     is_indexed = F.size("headings") > 0

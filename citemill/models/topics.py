@@ -5,13 +5,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citemill.functions.citation import MEASURED_FIELDS, flag_totals, flags, has_all, headings
-from citemill.models.common import text_words
+from citemill.models.common import distinct_words
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import commonest
 from citemill.operators.skew import spread
@@ -26,26 +25,6 @@ _MAX_ARTICLE_SHARE = 0.2
 _LABEL_TERMS = 8
 
 
-def _vocabulary(texts: DataFrame, n_articles: int, size: int) -> dict[str, float]:
-    """The ``size`` commonest useful words, each with its inverse document frequency."""
-    usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    useful = usage.where(F.col("count").between(2, max(_MAX_ARTICLE_SHARE * n_articles, 2)))
-    top = useful.orderBy(F.desc("count"), "word").take(size)
-    return {word: float(np.log((n_articles + 1) / count)) for word, count in top}
-
-
-def _with_features(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Add ``features``, the unit TF-IDF vector of ``words``; each word counts once per text."""
-    scale = Vectors.dense(list(weights.values()))
-    for step in (
-        CountVectorizerModel.from_vocabulary(list(weights), "words", "counts", binary=True),
-        ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ):
-        texts = step.transform(texts)
-    return texts
-
-
 def _label(centre: np.ndarray, terms: list[str]) -> str:
     strongest = np.argsort(-centre, kind="stable")[:_LABEL_TERMS]
     return " ".join(terms[index] for index in strongest if centre[index] > 0)
@@ -59,19 +38,33 @@ def assign_topics(
     Topics are the clusters that spherical k-means finds among TF-IDF vectors of the whole texts.
     The model is ``k`` centres of ``vocabulary_size`` numbers, whatever the number of articles.
     """
-    texts, n_articles = pin_measured(texts, "words", F.count("*"))
-    unplaced = texts.withColumns({"topic": F.lit(NO_TOPIC), "top_terms": F.lit("")})
-    weights = _vocabulary(texts, n_articles, vocabulary_size)
-    if not weights:
-        return unplaced.drop("words")
+    kept = [name for name in texts.columns if name != "words"]
+
+    def unplaced(rows: DataFrame) -> DataFrame:
+        return rows.select(*kept, F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("top_terms"))
 
-    terms = list(weights)
-    has_terms = F.exists("words", lambda word: word.isin(terms))
-    vectors = _with_features(spread(texts).where(has_terms), weights)
-    model = KMeans(k=k, predictionCol="topic", distanceMeasure="cosine", seed=seed).fit(vectors)
-    labels = F.lit([_label(centre, terms) for centre in model.clusterCenters()])
-    placed = model.transform(vectors).withColumn("top_terms", labels[F.col("topic")])
-    return placed.select(*unplaced.columns).union(unplaced.where(~has_terms)).drop("words")
+    texts, n_articles = pin_measured(texts, "words", F.count("*"))
+    texts = spread(texts)
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="counts",
+        vocabSize=vocabulary_size,
+        minDF=2,
+        maxDF=max(_MAX_ARTICLE_SHARE * n_articles, 2),
+    ).fit(texts)
+    if not (terms := counter.vocabulary):
+        return unplaced(texts)
+
+    counted = counter.transform(texts)
+    has_terms = F.size(F.unwrap_udt("counts")["indices"]) > 0
+    weighting = IDF(inputCol="counts", outputCol="features")
+    clustering = KMeans(k=k, predictionCol="topic", distanceMeasure="cosine", seed=seed)
+    model = Pipeline(stages=[weighting, clustering]).fit(counted.where(has_terms))
+
+    labels = F.lit([_label(centre, terms) for centre in model.stages[-1].clusterCenters()])
+    placed = model.transform(counted.where(has_terms))
+    labelled = placed.select(*kept, "topic", labels[F.col("topic")].alias("top_terms"))
+    return labelled.union(unplaced(counted.where(~has_terms)))
 
 
 def topic_completeness(citations: DataFrame, k: int = 24, seed: int = 0) -> DataFrame:
@@ -81,7 +74,7 @@ def topic_completeness(citations: DataFrame, k: int = 24, seed: int = 0) -> Data
     """
     measured = (headings().alias("headings"), *flags(MEASURED_FIELDS))
     latest = articles(citations, "title", "abstract", *measured)
-    texts = latest.withColumn("words", text_words()).drop("title", "abstract")
+    texts = latest.withColumn("words", distinct_words()).drop("title", "abstract")
     placed = pin(assign_topics(texts, k, seed=seed), "topics")
 
     coverage = placed.groupBy("topic", "top_terms").agg(

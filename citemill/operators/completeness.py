@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from citemill.functions.citation import doi_key, presence_flags
 from citemill.functions.legacy import legacy_has
+from citemill.functions.text import or_empty
 from citemill.operators.dedup import REVISION_KEY, keep_greatest
 from citemill.operators.skew import lookup
 from citemill.schemas import FLAGS
+from citemill.workspace import pin
 
 # The greater claim is the newer. The columns after the date only make ties deterministic.
 CLAIM_ORDER = ("date_revised", "source_file", "pmid", "doi", *FLAGS)
@@ -105,8 +107,9 @@ def row_fates(citations: DataFrame) -> DataFrame:
     """For every revision, whether it is published and otherwise which rule removed it."""
     staged = claims(citations, "record_no")
     revisions = staged.groupBy(*staged.columns).agg(F.count("*").alias("n_rows"))
+    revisions = pin(revisions, "revisions")
 
-    holders = one_per_doi(staged)
+    holders = one_per_doi(revisions)
     published = one_per_pmid(holders).select("doi", F.lit(True).alias("is_published"))
     outcomes = holders.select("doi", F.struct(*REVISION_KEY).alias("holder")).join(
         published, "doi", "left"
@@ -121,7 +124,7 @@ def row_fates(citations: DataFrame) -> DataFrame:
         .when(F.col("is_published"), "published")
         .otherwise("older_other_doi")
     )
-    return lookup(revisions, outcomes, ["doi"], skew_of=staged).select(
+    return lookup(revisions, outcomes, ["doi"]).select(
         *REVISION_KEY,
         "doi",
         "n_rows",
@@ -130,6 +133,23 @@ def row_fates(citations: DataFrame) -> DataFrame:
     )
 
 
+def unpublished_articles(citations: DataFrame) -> DataFrame:
+    """The articles that the published table lacks altogether, each with the reason."""
+    rows = claims(citations).drop(*FLAGS)
+    ever = rows.groupBy("pmid").agg(F.max(F.col("doi") != "").alias("had_doi"))
+    held = one_per_doi(rows).groupBy("pmid").agg(
+        F.max(F.col("doi") != "").alias("holds_doi"),
+        F.max(F.struct(*_order_of(rows)))["doi"].alias("newest_doi"),
+    )
+    reason = (
+        F.when(~F.col("had_doi"), "never_had_doi")
+        .when(F.col("holds_doi"), "newest_without_doi")
+        .otherwise("dois_taken")
+    )
+    absent = ever.join(held, "pmid", "left").where(or_empty("newest_doi") == "")
+    return absent.select("pmid", reason.alias("reason"))
+
+
 def rule_order_difference(citations: DataFrame) -> DataFrame:
     """The articles that the two rule orders publish differently, with the DOI each gives them."""
     rows = claims(citations).drop(*FLAGS)

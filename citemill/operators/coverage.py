@@ -25,7 +25,9 @@ def with_grand_total(counts: DataFrame, **labels: str | bool) -> DataFrame:
     total = counts.sparkSession.range(0, 1, 1, 1).select(
         *[F.lit(label).alias(name) for name, label in labels.items()]
     )
-    return counts.join(total, list(labels), "full").fillna(0)
+    measures = [name for name in counts.columns if name not in labels]
+    rows = counts.unionByName(total, allowMissingColumns=True).groupBy(*labels)
+    return rows.agg(*[F.zeroifnull(F.max(name)).alias(name) for name in measures])
 
 
 def completeness_patterns(published: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which article ids and DOIs stand for the same work, beyond what deduplication can see."""
+"""Which identifiers belong together, beyond what deduplication can see."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from citemill.functions.citation import doi_key, has
 from citemill.functions.text import non_empty, words
 from citemill.operators.dedup import REVISION_KEY, REVISION_ORDER, articles
 from citemill.operators.graph import connected_components, greedy_matching
+from citemill.operators.sequence import commonest
 from citemill.operators.skew import lookup
 from citemill.workspace import pin
 
@@ -101,6 +102,25 @@ def match_pmid_doi(citations: DataFrame) -> DataFrame:
     return greedy_matching(claims, "pmid", "doi", ("date_revised", "source_file", "pmid", "doi"))
 
 
+def recover_missing_issns(citations: DataFrame) -> DataFrame:
+    """For articles that name a journal but no ISSN: the ISSN most often given with that name.
+
+    Names are compared by their words. ``share`` is the part of the name's articles with an ISSN
+    that have this one, so it is low where several journals bear the name.
+    """
+    name = F.concat_ws(" ", words("journal_title")).alias("name")
+    latest = articles(citations, name, non_empty("journal_issn").alias("issn"))
+    named = pin(latest.where(F.col("name") != ""), "journal-names")
+    usage = named.dropna(subset="issn").groupBy("name", "issn").count()
+    usual = usage.groupBy("name").agg(
+        commonest("issn", "count").alias("recovered_issn"),
+        F.max("count").alias("n_supporting"),
+        (F.max("count") / F.sum("count")).alias("share"),
+    )
+    lacking = named.where(F.col("issn").isNull()).select("pmid", "name")
+    return lookup(lacking, usual, ["name"], "inner").drop("name")
+
+
 class KnownArticles:
     """What is needed of a collection to judge new revisions, computed once and stored."""
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache, reduce
+from operator import getitem
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citemill.functions.fields import CITATION_FIELDS, RECORD_TAG, Field
@@ -17,27 +19,31 @@ MALFORMED_XML = "malformed_xml"
 BAD_PMID = "bad_pmid"
 
 
+@lru_cache(maxsize=32)
+def _expressions(fields: tuple[tuple[str, Field], ...]) -> tuple[Column, dict[str, Column]]:
+    """The parse of ``xml``, and each field of its result ``parsed``.
+
+    Building them takes thousands of calls into the JVM, which no batch of a stream should repeat.
+    """
+    shape = struct_of({field.path: field.shape for _, field in fields})
+    record = F.get(F.col("parsed")[RECORD_TAG], 0)
+    values = {
+        name: field.read(reduce(getitem, field.path.split("/"), record)) for name, field in fields
+    }
+    return parse_element(F.col("xml"), RECORD_TAG, shape), values
+
+
 def parse_records(records: DataFrame, fields: Mapping[str, Field] = CITATION_FIELDS) -> DataFrame:
     """Replace the ``xml`` column by ``pmid``, the given fields, ``reason`` and ``raw``.
 
     ``reason`` and ``raw`` are null for a valid record; otherwise they say why it is rejected and
     hold its text. Every input row gives one output row, and nothing is shuffled.
     """
-    fields = {"pmid": CITATION_FIELDS["pmid"], **fields}
+    parse, values = _expressions(tuple({"pmid": CITATION_FIELDS["pmid"], **fields}.items()))
     kept = [name for name in records.columns if name != "xml"]
-    shape = struct_of({field.path: field.shape for field in fields.values()})
 
     # Behind a generator, the parse is not copied into the filters and projections that follow.
-    once = F.explode(F.array(parse_element(F.col("xml"), RECORD_TAG, shape)))
-    parsed = records.select(*kept, "xml", once.alias("parsed"))
-    record = F.get(F.col("parsed")[RECORD_TAG], 0)
-
-    values = {}
-    for name, field in fields.items():
-        element = record
-        for step in field.path.split("/"):
-            element = element[step]
-        values[name] = field.read(element)
+    parsed = records.withColumn("parsed", F.explode(F.array(parse)))
 
     well_formed = is_sole_element(F.col("parsed"), RECORD_TAG)
     reason = (

@@ -98,13 +98,13 @@ class DoiFilter:
     BITS_PER_DOI = 6
 
     def build(self, citations: DataFrame) -> DoiFilter:
-        """Store the filter of all DOIs in ``citations``, sized to their number."""
+        """Store the filter of all DOIs in ``citations``, sized to their number, in a new folder."""
         dois = _dois(citations)
         estimate = dois.agg(F.approx_count_distinct("doi")).first()[0]
         n_words = estimate // self.DOIS_PER_WORD + 64
         words = dois.groupBy(self._slot(n_words)).agg(F.bit_or(self._mask()).alias("bits"))
         sized = words.withColumn("n_words", F.lit(n_words).cast("bigint"))
-        sized.sortWithinPartitions("slot").write.mode("overwrite").parquet(self.path)
+        sized.sortWithinPartitions("slot").write.parquet(self.path)
         return self
 
     def screen(self, incoming: DataFrame) -> DataFrame:

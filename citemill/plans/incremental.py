@@ -16,7 +16,7 @@ from citemill.operators.completeness import (
 )
 from citemill.operators.dedup import REVISION_ORDER, latest_per_pmid
 from citemill.operators.skew import lookup
-from citemill.schemas import COMPLETENESS, REVISION
+from citemill.schemas import CLAIM, COMPLETENESS, REVISION
 from citemill.sinks.parquet import DELETED, KeyedTable
 from citemill.workspace import pin
 
@@ -70,8 +70,7 @@ class LiveCompleteness:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        claim = f"{COMPLETENESS}, date_revised DATE, source_file STRING"
-        self._holders = KeyedTable(spark, f"{path}/doi_holders", claim, ["doi"])
+        self._holders = KeyedTable(spark, f"{path}/doi_holders", CLAIM, ["doi"])
         self._published = KeyedTable(spark, f"{path}/published", COMPLETENESS, ["pmid"])
 
     def start(self, citations: DataFrame) -> None:

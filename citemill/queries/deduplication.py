@@ -19,6 +19,11 @@ def dedup_by_doi(spark: SparkSession, tables: str) -> DataFrame:
     return lists_as_text(dedup.dedup_by_doi(inputs.citations(spark, tables)))
 
 
+def presence_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """The metadata flags of every staged row, as they enter deduplication."""
+    return completeness.claims(inputs.citations(spark, tables))
+
+
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The rows left after each stage of a publication."""
     return completeness.stage_counts(inputs.citations(spark, tables))
@@ -29,6 +34,11 @@ def row_fates(spark: SparkSession, tables: str) -> DataFrame:
     return completeness.row_fates(inputs.citations(spark, tables))
 
 
+def unpublished_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The staged articles that are missing from the published table, and why."""
+    return completeness.unpublished_articles(inputs.citations(spark, tables))
+
+
 def dedup_order_difference(spark: SparkSession, tables: str) -> DataFrame:
     """The articles whose publication depends on which deduplication rule comes first."""
     return completeness.rule_order_difference(inputs.citations(spark, tables))
@@ -54,6 +64,11 @@ def match_pmid_doi(spark: SparkSession, tables: str) -> DataFrame:
     return identity.match_pmid_doi(inputs.citations(spark, tables))
 
 
+def recover_missing_issns(spark: SparkSession, tables: str) -> DataFrame:
+    """The likely ISSN of each article that gives only its journal's name."""
+    return identity.recover_missing_issns(inputs.citations(spark, tables))
+
+
 def revision_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each article's revisions in order, with their periods and the fields they changed."""
     return history.revision_history(inputs.citations(spark, tables))

@@ -53,9 +53,9 @@ def download_folder(spark: SparkSession, tables: str) -> str:
     return folder
 
 
-def feed(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table ``name`` as a stream of several batches."""
-    return replay(spark, table_path(tables, name), TABLE_SCHEMAS[name])
+def feed(spark: SparkSession, tables: str, name: str, schema: str | None = None) -> DataFrame:
+    """The table ``name``, or its columns in ``schema``, as a stream of several batches."""
+    return replay(spark, table_path(tables, name), schema or TABLE_SCHEMAS[name])
 
 
 def new_staging(spark: SparkSession) -> Staging:

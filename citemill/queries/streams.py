@@ -14,9 +14,8 @@ from citemill.operators.manifest import is_xml_file
 from citemill.plans.convert import RecordStore
 from citemill.plans.incremental import LiveCompleteness
 from citemill.queries import inputs
-from citemill.schemas import SENT_REVISION
+from citemill.schemas import ARRIVAL, SENT_REVISION
 from citemill.sinks.parquet import read_if_present
-from citemill.sources.folder import snapshot_listing
 from citemill.streaming import arrivals, revisions
 from citemill.streaming.runner import REPLAY_BATCHES, drain
 from citemill.workspace import new_folder
@@ -50,7 +49,7 @@ def stream_flatten_records(spark: SparkSession, tables: str) -> DataFrame:
 def stream_overdue_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Match arriving XML files with arriving outputs; a file without one in a day is overdue."""
     table = arrivals.overdue_table(spark, new_folder(spark, "overdue"))
-    downloads = snapshot_listing(inputs.feed(spark, tables, "landing_files"))
+    downloads = inputs.feed(spark, tables, "landing_files", ARRIVAL)
     outputs = inputs.feed(spark, tables, "staged_files")
     drain(spark, arrivals.track_overdue(downloads, outputs, table))
     return table.read()

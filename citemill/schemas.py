@@ -28,7 +28,8 @@ XML_RECORD = "record_id BIGINT, source_file STRING, sent_at TIMESTAMP, xml STRIN
 ACCEPTED_RECORD = f"record_id BIGINT, {CITATION}"
 REJECTED_RECORD = "record_id BIGINT, source_file STRING, reason STRING, raw STRING"
 
-# A folder, as names only and with the bytes of each file.
+# The files of a folder: their arrival, their listing, and with their bytes.
+ARRIVAL = "file_name STRING, modified_at TIMESTAMP"
 LISTING = "file_name STRING, size_bytes BIGINT, modified_at TIMESTAMP"
 FOLDER_SNAPSHOT = "file_name STRING, modified_at TIMESTAMP, content BINARY"
 
@@ -36,3 +37,6 @@ FOLDER_SNAPSHOT = "file_name STRING, modified_at TIMESTAMP, content BINARY"
 COMPLETENESS = (
     "pmid BIGINT, doi STRING, has_abstract INT, has_title INT, has_mesh INT, has_year INT"
 )
+
+# All that a publication needs to know of a staged row.
+CLAIM = f"{COMPLETENESS}, date_revised DATE, source_file STRING"

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citemill.schemas import CITATION, LEGACY_CITATION
-from citemill.sinks.staging import Staging
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """The citations in ``path``: a staging area, or any Parquet files with the staged columns."""
-    staging = Staging(spark, path)
-    return staging.citations() if staging.exists() else _read_files(spark, path, CITATION)
+    """The citations of the Parquet files in ``path``."""
+    return _read_files(spark, path, CITATION)
 
 
 def read_legacy(spark: SparkSession, path: str) -> DataFrame:

@@ -340,6 +340,7 @@ def _sources(tables):
             "broken": content is None,
             "rows": [{**fields, "source_file": stem} for _, fields in judged if fields],
             "reasons": Counter(reason for reason, _ in judged if reason),
+            "rejects": [(why, raw) for (why, _), raw in zip(judged, records) if why],
             "n_books": text.count("<PubmedBookArticle>"),
             "deletions": [
                 _own(node) for xml in lists
@@ -362,6 +363,10 @@ def ingest_archives(tables):
     return _select(_staged(tables), *FIELDS, "source_file")
 
 
+def ingest_rejects(tables):
+    return [(stem, *reject) for stem, s in _sources(tables).items() for reject in s["rejects"]]
+
+
 def archives_to_completeness(tables):
     return publish(_staged(tables))
 

@@ -1,6 +1,7 @@
 """Staging, unpacking and migrating: restarts, stops midway, broken files and untouched outputs."""
 
 import gzip
+import shutil
 
 import pytest
 
@@ -81,6 +82,17 @@ def test_a_stop_between_rows_and_ledger_loses_and_doubles_nothing(
     assert staging.rejects().count() == 6
 
 
+def test_a_source_whose_output_is_lost_is_converted_again(tmp_path, downloads, staging):
+    for pmid, name in enumerate(["lost.xml", ".no stem.xml", "a=b%20c.xml"]):
+        folder = deliver(downloads, name, record(pmid))
+    ingest(folder, staging)
+    shutil.rmtree(tmp_path / "staging/citations/source_file=lost")
+
+    report = ingest(folder, staging)
+    assert (report.n_converted, report.n_skipped) == (1, 2)
+    assert column(staging.citations(), "pmid") == [0, 1, 2]
+
+
 def test_a_changed_source_is_replaced_as_a_whole_unless_it_is_broken(tmp_path, downloads, staging):
     for pmid, stem in enumerate(["same", "shrunk", "emptied", "damaged"]):
         folder = deliver(downloads, f"{stem}.xml.gz", record(pmid), record(10 + pmid), MALFORMED)
