@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
+# The characters with the Unicode White_Space property, as a pattern and one by one.
+SPACE = r"\p{IsWhite_Space}"
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
     "\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -32,6 +33,11 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether the text is null or holds nothing but Unicode white space."""
+    return matches(or_empty(text), f"{SPACE}*")
+
+
 def whole_number(text: Column | str) -> Column:
     """ASCII digits as a BIGINT; null for signs, other characters and overflow."""
     return F.when(matches(text, "[0-9]+"), or_empty(text).try_cast("bigint"))

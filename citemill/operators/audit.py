@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citemill.functions.citation import has, plausible_year
-from citemill.functions.text import WHITE_SPACE, matches
+from citemill.functions.text import SPACE, is_blank, matches
 from citemill.operators.dedup import REVISION_KEY
 from citemill.operators.manifest import OUTPUT_SUFFIX
 
-_DOI = rf"10\.[0-9]{{4,9}}/[^{WHITE_SPACE}]+"
+_DOI = rf"10\.[0-9]{{4,9}}/[^{SPACE}]+"
 _ISSN = "[0-9]{4}-[0-9]{3}[0-9X]"
-_BLANK = f"[{WHITE_SPACE}]+"
 
 
 def _issn_sum() -> Column:
@@ -32,8 +31,8 @@ def validate_citations(citations: DataFrame) -> DataFrame:
         "issn_format": ("journal_issn", ~issn_is_formed),
         "issn_check": ("journal_issn", issn_is_formed & (_issn_sum() % 11 != 0)),
         "year_range": ("year", plausible_year().isNull()),
-        "blank_title": ("title", matches("title", _BLANK)),
-        "blank_abstract": ("abstract", matches("abstract", _BLANK)),
+        "blank_title": ("title", is_blank("title")),
+        "blank_abstract": ("abstract", is_blank("abstract")),
     }
     offending = [
         F.when(has(field) & broken, F.col(field)).alias(rule)

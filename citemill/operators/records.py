@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citemill.functions.fields import CITATION_FIELDS, RECORD_TAG, Field
-from citemill.functions.text import WHITE_SPACE, matches, or_empty
+from citemill.functions.text import is_blank
 from citemill.functions.xml import is_sole_element, parse_element, struct_of
 
 # Why a record is rejected, in order of precedence.
@@ -48,7 +48,7 @@ def parse_records(records: DataFrame, fields: Mapping[str, Field] = CITATION_FIE
     well_formed = is_sole_element(F.col("parsed"), RECORD_TAG)
     reason = (
         F.when(well_formed, F.when(F.col("pmid").isNull(), BAD_PMID))
-        .when(matches(or_empty("xml"), f"[{WHITE_SPACE}]*"), EMPTY)
+        .when(is_blank("xml"), EMPTY)
         .otherwise(MALFORMED_XML)
     )
     raw = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("xml"))

@@ -36,16 +36,18 @@ def stage_arrivals(arrivals: DataFrame, folder: str, staging: Staging) -> DataSt
 
     The folder decides which file that is, not the order of arrival: an archive is passed over if
     its plain twin is there, and a plain file that comes later replaces the archive's rows. The
-    ledger makes a repeated batch convert nothing twice.
+    ledger makes a repeated batch convert nothing twice. A file that has changed since it was read,
+    such as a download that was still in progress, is read again with the next batch.
     """
     # Spark's file stream never reports these, so every batch looks for them itself.
     unreported = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
 
     def stage(batch: DataFrame, _batch_id: int) -> None:
-        names = batch.distinct().withColumn("reported", F.lit(True))
+        ledger = staging.ledger()
+        names = batch.union(ledger.select("file_name")).distinct().withColumn("seen", F.lit(True))
         sources = choose_sources(list_folder(staging.spark, folder))
-        arrived = sources.join(names, "file_name", "left").where(F.col("reported") | unreported)
-        unread = pin(arrived.join(staging.ledger(), FINGERPRINT, "left_anti"), "sources")
+        arrived = sources.join(names, "file_name", "left").where(F.col("seen") | unreported)
+        unread = pin(arrived.join(ledger, FINGERPRINT, "left_anti"), "sources")
         IngestReport.of(stage_sources(unread, folder, staging, clear_broken=True))
 
     return arrivals.writeStream.foreachBatch(stage)

@@ -61,9 +61,11 @@ def test_a_folder_is_overwritten_with_few_files(spark, staged, tmp_path):
     assert bag(sink.read(spark)) == bag(completeness(staged))
 
 
-def test_nothing_staged_publishes_an_empty_table(spark, staged, tmp_path):
+@pytest.mark.parametrize("order", RuleOrder)
+@pytest.mark.parametrize("kept", ["false", "pmid < 0", "pmid = 5"])
+def test_an_empty_table_can_be_published(spark, staged, tmp_path, kept, order):
     sink = FolderSink(str(tmp_path / "out"))
-    assert set(publish(staged.limit(0), sink).values()) == {0}
+    assert publish(staged.where(kept), sink, order)["with_doi"] == 0
     assert sink.read(spark).isEmpty()
 
 

@@ -42,7 +42,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(
         assert bag(STREAMS[name](spark, awkward_tables)) == bag(expected_rows(name, awkward_tables))
 
 
-def test_the_plain_file_wins_in_either_order_of_arrival(spark, tmp_path):
+def test_the_plain_file_wins_in_any_order_and_slow_downloads_are_read_again(spark, tmp_path):
     downloads, staging = tmp_path / "downloads", Staging(spark, str(tmp_path / "staging"))
 
     def catch_up():
@@ -53,12 +53,14 @@ def test_the_plain_file_wins_in_either_order_of_arrival(spark, tmp_path):
     deliver(downloads, "a.xml.gz", record(1), record(2))
     deliver(downloads, "b.xml", record(3))
     folder = deliver(downloads, "c.xml.gz", record(4))
+    (downloads / "slow.xml.gz").write_bytes((downloads / "c.xml.gz").read_bytes()[:20])
     assert catch_up() == [1, 2, 3, 4]
 
     deliver(downloads, "a.xml", record(11))
     deliver(downloads, "b.xml.gz", record(13))
     (downloads / "c.xml").write_bytes(b"")
-    assert catch_up() == [3, 11]
+    deliver(downloads, "slow.xml.gz", record(5))
+    assert catch_up() == [3, 5, 11]
 
 
 def test_the_table_is_a_full_publication_after_every_delivery(spark, awkward_tables, tmp_path):
