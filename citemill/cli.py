@@ -113,6 +113,7 @@ def _add_database(command: ArgumentParser) -> None:
     group.add_argument("--url", help="JDBC URL")
     group.add_argument("--table", help="TABLE or SCHEMA.TABLE")
     group.add_argument("--user")
+    group.add_argument("--option", nargs=2, action="append", default=[], help="JDBC name and value")
     group.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="at most")
 
 
@@ -163,7 +164,8 @@ def build_parser() -> ArgumentParser:
 
 def _sink(args: Namespace) -> Sink:
     if getattr(args, "output", None) is None:
-        database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
+        password = os.environ.get(PASSWORD_VARIABLE)
+        database = Database(args.url, args.user, password, dict(args.option))
         return DatabaseSink(database, args.table, args.connections)
     if args.url or args.table:
         raise ValueError("give either --output or a database, not both")
@@ -187,7 +189,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         try:
             args.sink = _sink(args)
         except ValueError as error:
-            parser.error(f"nowhere to write: {error}")
+            parser.error(f"cannot write the result: {error}")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citemill").setLevel(logging.INFO)

@@ -16,7 +16,7 @@ from citemill.models.common import Estimates, distinct_words, is_held_out
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import top_per_group
 from citemill.operators.skew import lookup, spread
-from citemill.workspace import pin
+from citemill.workspace import pin, pin_measured
 
 # A word predicts a heading if they meet this often, in this share of the word's articles, this
 # many times more often than by chance, and this many standard deviations above it.
@@ -28,6 +28,9 @@ _MIN_DEVIATIONS = 3.0
 # Small enough that the commonest headings only fill positions that no word has voted for.
 _FALLBACK_VOTE = 1e-9
 
+# A vote is a hashed word, a heading id and a number, so this many are about 100 MB.
+MAX_BROADCAST_VOTES = 2_000_000
+
 
 def learn_votes(training: DataFrame, priors: DataFrame, commonest: list[str]) -> DataFrame:
     """(term, heading, vote) from ``training`` rows of terms and headings.
@@ -60,8 +63,13 @@ def learn_votes(training: DataFrame, priors: DataFrame, commonest: list[str]) ->
 
 def count_votes(texts: DataFrame, model: DataFrame, fallback: Column, k: int) -> DataFrame:
     """(pmid, position, heading): the ``k`` headings with the most votes from each text's terms."""
+    model, n_votes = pin_measured(model, "votes", F.count("*"))
     terms = texts.select("pmid", F.explode("terms").alias("term"))
-    votes = lookup(terms, model, ["term"], "inner").select("pmid", "heading", "vote")
+    if n_votes <= MAX_BROADCAST_VOTES:
+        # Each text stays in its task, so its votes are added up before anything is shuffled.
+        votes = terms.join(F.broadcast(model), "term").drop("term")
+    else:
+        votes = lookup(terms, model, ["term"], "inner").drop("term")
     filling = texts.select("pmid", F.posexplode(fallback).alias("rank", "heading")).select(
         "pmid", "heading", _FALLBACK_VOTE / (F.col("rank") + 1)
     )
@@ -79,9 +87,8 @@ def suggest_headings(citations: DataFrame, k: int = 5) -> Estimates:
     always suggesting the ``k`` commonest headings.
     """
     latest = articles(citations, "title", "abstract", headings().alias("headings"))
-    texts = latest.where(has("title") | has("abstract")).select(
-        "pmid", distinct_words().alias("terms"), "headings"
-    )
+    terms = F.transform(distinct_words(), lambda word: F.xxhash64(word)).alias("terms")
+    texts = latest.where(has("title") | has("abstract")).select("pmid", terms, "headings")
     texts = spread(pin(texts, "texts"))
     is_indexed = F.size("headings") > 0
     trains = is_indexed & ~is_held_out()
@@ -92,7 +99,7 @@ def suggest_headings(citations: DataFrame, k: int = 5) -> Estimates:
     commonest = [row.heading for row in priors.orderBy(F.desc("prior"), "heading").take(k)]
     fallback = F.lit(commonest).cast("array<string>")
 
-    model = pin(learn_votes(training, priors, commonest), "votes")
+    model = learn_votes(training, priors, commonest)
     judged = count_votes(scored, model, fallback, k).join(scored.drop("terms"), "pmid").select(
         "pmid",
         "position",

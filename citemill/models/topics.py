@@ -55,7 +55,7 @@ def assign_topics(
     if not (terms := counter.vocabulary):
         return unplaced(texts)
 
-    counted = counter.transform(texts)
+    counted = pin(counter.transform(texts).drop("words"), "term-counts")
     has_terms = F.size(F.unwrap_udt("counts")["indices"]) > 0
     weighting = IDF(inputCol="counts", outputCol="features")
     clustering = KMeans(k=k, predictionCol="topic", distanceMeasure="cosine", seed=seed)

@@ -7,7 +7,7 @@ lost executor repeats one step at most. Joins that meet a hub go through ``looku
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from citemill.operators.dedup import keep_greatest
 from citemill.operators.skew import SALT, HotKeys, lookup
 from citemill.workspace import pin, pin_measured
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each batch by edges to the least node that the batch connects to."""
@@ -140,7 +142,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     Once no node has more than ``tolerance`` left to pass on, no score can grow by more than that
     fraction, so the stopping rule bounds the relative error of every score.
     """
-    edges = pin(edges.toDF("node", "target"), "edges")
+    edges, n_edges = pin_measured(edges.toDF("node", "target"), "edges", F.count("*"))
     ends = edges.select(F.posexplode(F.array("node", "target")).alias("is_target", "node"))
     degrees = ends.groupBy("node").agg(
         F.sum("is_target").alias("n_in"), F.count_if(F.col("is_target") == 0).alias("n_out")
@@ -149,9 +151,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
     # The edges are salted, partitioned and sorted once; each hop shuffles only the amounts.
     hubs, key = HotKeys.of(edges, ["node"]), ["node", SALT]
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     shares = (
         hubs.scatter(edges)
-        .repartition(hubs.partitions, *key)
+        .repartition(max(cores, n_edges // _EDGES_PER_TASK), *key)
         .join(hubs.replicate(degrees), key, "left")
         .select(*key, "target", (damping / F.col("n_out")).alias("share"))
         .sortWithinPartitions(*key)

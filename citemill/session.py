@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load or batch generates more than the default 100 classes, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

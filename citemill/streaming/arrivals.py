@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from citemill.operators.manifest import choose_sources, is_output_file, is_xml_file, stem
 from citemill.operators.skew import spread
 from citemill.plans.convert import RecordStore
-from citemill.plans.ingest import FINGERPRINT, IngestReport, stage_sources
+from citemill.plans.ingest import FINGERPRINT, report_on, stage_sources
 from citemill.sinks.parquet import KeyedTable
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import list_folder
@@ -48,7 +48,7 @@ def stage_arrivals(arrivals: DataFrame, folder: str, staging: Staging) -> DataSt
         sources = choose_sources(list_folder(staging.spark, folder))
         arrived = sources.join(names, "file_name", "left").where(F.col("seen") | unreported)
         unread = pin(arrived.join(ledger, FINGERPRINT, "left_anti"), "sources")
-        IngestReport.of(stage_sources(unread, folder, staging, clear_broken=True))
+        report_on(stage_sources(unread, folder, staging, clear_broken=True))
 
     return arrivals.writeStream.foreachBatch(stage)
 

@@ -1,10 +1,12 @@
 """Staging, unpacking and migrating: restarts, stops midway, broken files and untouched outputs."""
 
 import gzip
+import re
 import shutil
 
 import pytest
 
+from citemill.operators.completeness import claims
 from citemill.operators.manifest import choose_sources
 from citemill.plans.convert import RecordStore, migrate_legacy
 from citemill.plans.ingest import ingest, restage_stale, stage_sources
@@ -14,7 +16,17 @@ from citemill.schemas import LEGACY_CITATION, LISTING
 from citemill.sinks.parquet import FolderSink
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import list_folder
-from tests.helpers import bag, column, deliver, document, file_states, record, revision, revisions
+from tests.helpers import (
+    bag,
+    column,
+    deliver,
+    document,
+    file_states,
+    plan_of,
+    record,
+    revision,
+    revisions,
+)
 
 # A deliberately corrupted record, made up for these tests.
 MALFORMED = record(2, citation="<Unclosed>")
@@ -82,6 +94,32 @@ def test_a_stop_between_rows_and_ledger_loses_and_doubles_nothing(
     assert staging.rejects().count() == 6
 
 
+def test_losing_caches_and_shuffle_output_midway_changes_nothing(
+    spark, downloads, staging, monkeypatch
+):
+    folder = deliver(downloads, "a.xml.gz", record(1), MALFORMED, record(3))
+    commit = Staging.commit
+
+    def commit_after_loss(self, *results):
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        commit(self, *results)
+
+    monkeypatch.setattr(Staging, "commit", commit_after_loss)
+    assert ingest(folder, staging).n_rows == 2
+    assert (column(staging.citations(), "pmid"), staging.rejects().count()) == ([1, 3], 1)
+
+
+def test_stored_flags_spare_reading_the_texts(spark, staging):
+    rows = [revision(1, "A"), revision(2, None, title=None, abstract=" ", mesh=[], year="")]
+    staging.replace_rows(revisions(spark, rows))
+    expected = claims(staging.citations())
+    assert bag(staging.claims().select(*expected.columns)) == bag(expected)
+    assert not re.search(r"\b(abstract|title|mesh)#", plan_of(staging.claims()))
+
+
 def test_a_source_whose_output_is_lost_is_converted_again(tmp_path, downloads, staging):
     for pmid, name in enumerate(["lost.xml", ".no stem.xml", "a=b%20c.xml"]):
         folder = deliver(downloads, name, record(pmid))

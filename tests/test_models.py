@@ -16,7 +16,7 @@ from citemill.models.topics import NO_TOPIC, topic_completeness
 from citemill.models.years import impute_year
 from citemill.queries import inputs
 from tests.brute_force import histories
-from tests.helpers import bag, column, revision, revisions
+from tests.helpers import bag, column, revision, revisions, settings
 
 
 def latest(tables):
@@ -53,6 +53,14 @@ def test_held_out_headings_do_not_influence_suggestions(spark, sample_tables):
     assert bag(suggest_headings(other).rows) == bag(suggest_headings(citations).rows)
 
 
+def test_a_model_too_large_to_broadcast_suggests_the_same(spark, sample_tables, monkeypatch):
+    citations = inputs.citations(spark, sample_tables)
+    broadcast = bag(suggest_headings(citations).rows)
+    monkeypatch.setattr("citemill.models.headings.MAX_BROADCAST_VOTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(suggest_headings(citations).rows) == broadcast
+
+
 def test_few_training_headings_give_few_suggestions(spark):
     rows = [revision(1, mesh=["B", "A"]), revision(2, mesh=["B"]), revision(3, mesh=[None])]
     suggestions = suggest_headings(revisions(spark, rows)).rows

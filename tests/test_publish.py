@@ -4,6 +4,8 @@ import random
 import uuid
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
@@ -52,6 +54,24 @@ def test_rules(staged, order, expected):
     assert bag(surviving(once, order)) == bag(once)
 
 
+ANY_REVISION = st.builds(
+    revision,
+    st.integers(1, 4),
+    st.sampled_from([None, "", "a", "A", "b", "c"]),
+    st.sampled_from([None, 2020, 2021]),
+    source_file=st.sampled_from(["f1", "f2"]),
+    abstract=st.sampled_from([None, "", " "]),
+)
+
+
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@given(rows=st.lists(ANY_REVISION, min_size=4, max_size=12))
+def test_any_rows_give_unique_ids_and_the_brute_force_table(spark, rows):
+    table = completeness(revisions(spark, rows)).collect()
+    assert len({row.pmid for row in table}) == len({row.doi for row in table} - {""}) == len(table)
+    assert bag(table) == bag(brute_force.publish(rows))
+
+
 def test_a_folder_is_overwritten_with_few_files(spark, staged, tmp_path):
     sink = FolderSink(str(tmp_path / "out"), files=2)
     publish(revisions(spark, [revision(pmid, f"x{pmid}") for pmid in range(100, 200)]), sink)
