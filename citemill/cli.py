@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from citemill.operators.completeness import RuleOrder, claims, legacy_claims
+from citemill.operators.manifest import verify_checksums
 from citemill.plans.convert import migrate_legacy
 from citemill.plans.ingest import IngestReport, ingest
 from citemill.plans.load import load_full_records, run_load
@@ -22,9 +22,11 @@ from citemill.sinks.database import DEFAULT_CONNECTIONS, Database, DatabaseSink
 from citemill.sinks.parquet import DEFAULT_FILES, FolderSink
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import Folder
+from citemill.sources.snapshot import take_snapshot
 from citemill.sources.staged import read_legacy, read_staged
 from citemill.streaming.arrivals import stage_arrivals, watch_folder
 from citemill.streaming.runner import start
+from citemill.workspace import pin
 
 # An argument would show the password to everyone who can list processes.
 PASSWORD_VARIABLE = "CITEMILL_DB_PASSWORD"
@@ -73,11 +75,14 @@ def _export(spark: SparkSession, args: Namespace) -> int:
 
 def _unpack(spark: SparkSession, args: Namespace) -> int:
     """Unpack the archives that have no output yet."""
-    broken = unpack_archives(spark, args.source, args.target).where("status = 'broken'")
-    if broken.isEmpty():
-        return 0
-    broken.select("file_name", "packed_bytes", "status").show(truncate=False)
-    return SOME_BROKEN
+    results = unpack_archives(spark, args.source, args.target)
+    return _show_failures(results.where("status = 'broken'").select("file_name", "packed_bytes"))
+
+
+def _verify(spark: SparkSession, args: Namespace) -> int:
+    """Check the downloaded files against their checksum files."""
+    results = verify_checksums(take_snapshot(spark, args.source))
+    return _show_failures(pin(results.where("status = 'mismatch'"), "mismatches"))
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> int:
@@ -108,6 +113,14 @@ def _status(report: IngestReport) -> int:
     return SOME_BROKEN if report.n_remaining else 0
 
 
+def _show_failures(files: DataFrame) -> int:
+    n_files = files.count()
+    if n_files:
+        print(f"{n_files} files are damaged:")
+        files.show(truncate=False)
+    return SOME_BROKEN if n_files else 0
+
+
 def _add_database(command: ArgumentParser) -> None:
     group = command.add_argument_group("database", f"The password comes from {PASSWORD_VARIABLE}.")
     group.add_argument("--url", help="JDBC URL")
@@ -149,6 +162,7 @@ def build_parser() -> ArgumentParser:
 
     _add_database(add(_export, "source"))
     add(_unpack, "source", "target")
+    add(_verify, "source")
     add(_migrate, "staged", "staging")
 
     command = add(_watch, "source", "staging", "checkpoint")
@@ -157,7 +171,7 @@ def build_parser() -> ArgumentParser:
     command, queries = add(_query, "tables"), all_queries()
     command.add_argument("name", choices=queries, metavar="NAME")
     command.add_argument("--save-to", help="new Parquet folder for the result")
-    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.formatter_class = RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
     return parser
 

@@ -25,6 +25,11 @@ def stem() -> Column:
     return F.substring_index("file_name", ".", 1).alias("source_file")
 
 
+def without_suffix(suffix: str) -> Column:
+    """A ``file_name`` that ends in ``suffix``, without it."""
+    return F.left("file_name", F.length("file_name") - len(suffix))
+
+
 def is_xml_file() -> Column:
     """Whether ``file_name`` is a plain or gzipped XML file rather than a stray."""
     return F.col("file_name").endswith(".xml") | F.col("file_name").endswith(".xml" + GZIP_SUFFIX)
@@ -96,20 +101,25 @@ def stale_sources(sources: DataFrame, outputs: DataFrame) -> DataFrame:
 def verify_checksums(files: DataFrame) -> DataFrame:
     """Compare the MD5 of each XML file's ``content`` with the one in its checksum file.
 
-    Contents are digested where they are read; only names and digests are shuffled.
+    Contents are read once and digested on the spot; only names and digests are shuffled.
     """
-    actual = files.where(is_xml_file()).select("file_name", F.md5("content").alias("actual_md5"))
-    digest = F.regexp_extract(F.decode("content", "ISO-8859-1"), "[0-9A-Fa-f]{32}", 0)
-    expected = files.where(F.col("file_name").endswith(CHECKSUM_SUFFIX)).select(
-        F.left("file_name", F.length("file_name") - len(CHECKSUM_SUFFIX)).alias("file_name"),
-        non_empty(F.lower(digest)).alias("expected_md5"),
+    is_checksum = F.col("file_name").endswith(CHECKSUM_SUFFIX)
+    about = F.when(is_checksum, without_suffix(CHECKSUM_SUFFIX)).otherwise(F.col("file_name"))
+    stated = F.regexp_extract(F.decode("content", "ISO-8859-1"), "[0-9A-Fa-f]{32}", 0)
+    digests = files.select(
+        about.alias("file_name"),
+        F.when(is_xml_file(), F.md5("content")).alias("actual_md5"),
+        F.when(is_checksum, F.lower(stated)).alias("expected_md5"),
+    )
+    paired = digests.groupBy("file_name").agg(
+        *[non_empty(F.max(name)).alias(name) for name in ("actual_md5", "expected_md5")]
     )
     status = (
         F.when(F.col("expected_md5").isNull(), "unchecked")
         .when(F.col("expected_md5") == F.col("actual_md5"), "ok")
         .otherwise("mismatch")
     )
-    return actual.join(expected, "file_name", "left").withColumn("status", status)
+    return paired.where(F.col("actual_md5").isNotNull()).withColumn("status", status)
 
 
 def sequence_gaps(stems: DataFrame) -> DataFrame:

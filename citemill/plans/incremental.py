@@ -18,7 +18,7 @@ from citemill.operators.dedup import REVISION_ORDER, latest_per_pmid
 from citemill.operators.skew import lookup
 from citemill.schemas import CLAIM, COMPLETENESS, REVISION
 from citemill.sinks.parquet import DELETED, KeyedTable
-from citemill.workspace import pin
+from citemill.workspace import pin, temporary_pins
 
 
 def _newer_than_stored(
@@ -47,6 +47,7 @@ class CurrentCitations:
         """Write the starting table, unless that has been done."""
         self._table.replace(latest_per_pmid(citations).withColumn("action", F.lit("kept")), 0)
 
+    @temporary_pins()
     def merge(self, revisions: DataFrame) -> None:
         """Insert unknown articles, and replace known ones by strictly newer revisions."""
         stored = self.read()
@@ -78,6 +79,7 @@ class LiveCompleteness:
         self._holders.replace(one_per_doi(claims(citations)), 0)
         self._published.replace(self._decide(self._holders.read(0)), 0)
 
+    @temporary_pins()
     def apply(self, revisions: DataFrame, version: int | None = None) -> int:
         """Bring the table up to date with ``revisions``, as ``version`` or else the next one.
 

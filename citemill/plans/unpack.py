@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citemill.operators.manifest import without_suffix
 from citemill.sources.archives import CHUNK_BYTES, DAMAGE, GZIP_SUFFIX, read_chunks
-from citemill.sources.folder import Folder, list_folder
+from citemill.sources.folder import Folder, deal_out, list_folder
 from citemill.workspace import pin
 
-_PACKED_BYTES_PER_TASK = 256 << 20
-
 _RESULT = (
     "file_name STRING, size_bytes BIGINT, xml_name STRING, xml_bytes BIGINT, xml_sha256 STRING"
 )
@@ -55,20 +53,14 @@ def unpack_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
     The two folders may be the same; the archives are kept.
     """
     folders = Folder.at(spark, source), Folder.at(spark, target).create()
-    xml_name = F.left("file_name", F.length("file_name") - len(GZIP_SUFFIX))
     archives = list_folder(spark, source).where(F.col("file_name").endswith(GZIP_SUFFIX))
     outputs = list_folder(spark, target).select(
         F.col("file_name").alias("xml_name"), F.lit(True).alias("has_output")
     )
-    work = archives.select("file_name", "size_bytes", xml_name.alias("xml_name"))
+    named = archives.withColumn("xml_name", without_suffix(GZIP_SUFFIX)).drop("modified_at")
+    work = deal_out(named.join(outputs, "xml_name", "left"))
+    results = work.mapInArrow(partial(_unpack_batches, *folders), _RESULT)
 
-    packed_bytes = archives.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = math.ceil(packed_bytes / _PACKED_BYTES_PER_TASK)
-    results = (
-        work.join(outputs, "xml_name", "left")
-        .repartition(max(tasks, spark.sparkContext.defaultParallelism))
-        .mapInArrow(partial(_unpack_batches, *folders), _RESULT)
-    )
     intact = F.col("xml_bytes").isNotNull()
     return pin(results, "unpacked").select(
         "file_name",

@@ -8,7 +8,7 @@ from citemill.operators.skew import spread
 from citemill.sinks.database import Database, embedded_database
 from citemill.sinks.parquet import FolderSink
 from citemill.sinks.staging import Staging
-from citemill.sources.folder import restore_snapshot, snapshot_listing
+from citemill.sources.snapshot import restore_snapshot, snapshot_listing
 from citemill.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from citemill.streaming.runner import replay
 from citemill.workspace import new_folder

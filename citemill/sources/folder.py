@@ -7,9 +7,10 @@ are listed, and single files opened, through Arrow's file systems.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from citemill.schemas import LISTING
 
+_BYTES_PER_TASK = 256 << 20
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -84,21 +87,8 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(listing, LISTING)
 
 
-def snapshot_listing(snapshot: DataFrame) -> DataFrame:
-    """The listing of a folder that is held as a table of names, times and contents."""
-    size = F.octet_length("content").cast("bigint")
-    return snapshot.select("file_name", size.alias("size_bytes"), "modified_at")
-
-
-def restore_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Write each row of such a table back as a file in the folder ``path``."""
-    folder = Folder.at(snapshot.sparkSession, path).create()
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                folder.write(name.as_py(), [content.as_buffer()])
-            yield batch.select(["file_name"])
-
-    written = snapshot.select("file_name", "content").mapInArrow(write_files, "file_name STRING")
-    written.write.format("noop").mode("append").save()
+def deal_out(listing: DataFrame) -> DataFrame:
+    """Partition a listing for work on its files: by their bytes, and at least once per core."""
+    total = listing.agg(F.sum("size_bytes")).first()[0] or 0
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(math.ceil(total / _BYTES_PER_TASK), cores))

@@ -16,7 +16,7 @@ from citemill.sinks.parquet import KeyedTable
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import list_folder
 from citemill.streaming.runner import merge_batch
-from citemill.workspace import pin
+from citemill.workspace import pin, temporary_pins
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -42,6 +42,7 @@ def stage_arrivals(arrivals: DataFrame, folder: str, staging: Staging) -> DataSt
     # Spark's file stream never reports these, so every batch looks for them itself.
     unreported = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
 
+    @temporary_pins()
     def stage(batch: DataFrame, _batch_id: int) -> None:
         ledger = staging.ledger()
         names = batch.union(ledger.select("file_name")).distinct().withColumn("seen", F.lit(True))

@@ -19,7 +19,7 @@ from citemill.plans.incremental import LiveCompleteness
 from citemill.schemas import FLAGS
 from citemill.sinks.parquet import BatchedTable, KeyedTable
 from citemill.streaming.runner import merge_batch
-from citemill.workspace import pin
+from citemill.workspace import pin, temporary_pins
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
@@ -97,6 +97,7 @@ def classify_updates(
 ) -> DataStreamWriter:
     """Judge each distinct revision against a fixed collection and store the verdict."""
 
+    @temporary_pins()
     def classify(batch: DataFrame, batch_id: int) -> None:
         table.append(known.classify(pin(batch, "revisions")), batch_id)
 

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from citemill.session import is_local
+from citemill.sources.folder import Folder
+
+# The folders that ``pin`` has created inside the innermost ``temporary_pins`` block.
+_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_pins", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,15 +36,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def pin(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared root and read them back.
+    """Write ``rows`` to a new folder under the shared root and read them back.
 
     This cuts the lineage, so a lost executor costs one re-read instead of a recomputation, and it
     gives the optimizer the true size of the rows when it chooses the next join.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = new_folder(spark, label)
+    rows.write.mode("errorifexists").parquet(path)
+    if (created := _temporary.get()) is not None:
+        created.append(Folder.at(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def pin_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
@@ -45,3 +54,20 @@ def pin_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFram
     observation = Observation()
     pinned = pin(rows.observe(observation, measure.alias("value")), label)
     return pinned, observation.get["value"]
+
+
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """Remove, at the end of a block or decorated function, the folders that ``pin`` created in it.
+
+    It is for steps that store their result elsewhere, so that a stream does not fill the shared
+    root batch by batch.
+    """
+    created: list[Folder] = []
+    token = _temporary.set(created)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in created:
+            folder.files.delete_dir(folder.path)

@@ -1,5 +1,6 @@
 """The command line, from arguments to stored tables."""
 
+import hashlib
 import uuid
 
 import pyarrow as pa
@@ -57,6 +58,17 @@ def test_unpack_in_place_then_ingest(spark, run, downloads, tmp_path):
     assert column(Staging(spark, f"{tmp_path}/staging").finished(), "file_name") == ["f1.xml"]
 
 
+def test_verify(run, downloads, capsys):
+    digest = hashlib.md5((downloads / "f1.xml.gz").read_bytes()).hexdigest()
+    (downloads / "f1.xml.gz.md5").write_text(f"MD5(f1.xml.gz)= {digest}")
+    assert run("verify --source @in") == 0
+
+    (downloads / "_empty.xml").write_bytes(b"")
+    (downloads / "_empty.xml.md5").write_bytes(b"\xff " + digest.encode())
+    assert run("verify --source @in") == SOME_BROKEN
+    assert "_empty.xml" in capsys.readouterr().out
+
+
 def test_all_text_files_named_after_their_sources(spark, run, tmp_path):
     (tmp_path / "old").mkdir()
     for stem, pmid in (("f1", 1), ("f2", 2)):

@@ -13,6 +13,7 @@ from citemill.operators.completeness import completeness
 from citemill.operators.sequence import top_per_group, with_neighbours
 from citemill.operators.skew import lookup
 from citemill.queries import deduplication, extraction, inputs
+from citemill.sources.folder import Folder
 from tests.helpers import bag, plan_of, settings
 
 AS_ON_A_CLUSTER = {
@@ -99,6 +100,14 @@ def test_pinned_rows_lie_under_the_shared_root(spark):
     assert all(root in path for path in pinned.inputFiles())
 
 
+def test_only_the_pins_of_a_temporary_block_are_removed(spark):
+    lasting = workspace.pin(spark.range(3), "lasting")
+    with workspace.temporary_pins():
+        files = workspace.pin(lasting, "passing").inputFiles()
+    assert files and not any(Folder.at(spark, path).exists() for path in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_root_is_refused():
     spark = Mock()
     spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None
