@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame
@@ -14,14 +13,20 @@ from citemill.models.common import distinct_words
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import commonest
 from citemill.operators.skew import spread
+from citemill.session import shuffle_partitions
 from citemill.workspace import pin, pin_measured
 
-# The area of the articles that have no word of the vocabulary.
+# The area of the articles that have no word which sets them apart.
 NO_TOPIC = -1
 
 # A word is of no use if it is in one article only, or in more than this share of them.
 _MAX_ARTICLE_SHARE = 0.2
 
+_CLUSTERS_PER_TOPIC = 3
+
+# Clusters whose centres have this cosine or more are one topic, even if fewer than asked remain.
+_SAME_TOPIC = 0.7
+
 _LABEL_TERMS = 8
 
 
@@ -30,21 +35,9 @@ def _label(centre: np.ndarray, terms: list[str]) -> str:
     return " ".join(terms[index] for index in strongest if centre[index] > 0)
 
 
-def assign_topics(
-    texts: DataFrame, k: int = 24, vocabulary_size: int = 20_000, seed: int = 0
-) -> DataFrame:
-    """Replace ``words`` by a ``topic`` number and its ``top_terms``.
-
-    Topics are the clusters that spherical k-means finds among TF-IDF vectors of the whole texts.
-    The model is ``k`` centres of ``vocabulary_size`` numbers, whatever the number of articles.
-    """
-    kept = [name for name in texts.columns if name != "words"]
-
-    def unplaced(rows: DataFrame) -> DataFrame:
-        return rows.select(*kept, F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("top_terms"))
-
+def _vectorized(texts: DataFrame, vocabulary_size: int) -> tuple[DataFrame, list[str]]:
+    """Replace ``words`` by their TF-IDF vector, ``features``; also return the vocabulary."""
     texts, n_articles = pin_measured(texts, "words", F.count("*"))
-    texts = spread(texts)
     counter = CountVectorizer(
         inputCol="words",
         outputCol="counts",
@@ -52,19 +45,65 @@ def assign_topics(
         minDF=2,
         maxDF=max(_MAX_ARTICLE_SHARE * n_articles, 2),
     ).fit(texts)
-    if not (terms := counter.vocabulary):
-        return unplaced(texts)
-
-    counted = pin(counter.transform(texts).drop("words"), "term-counts")
-    has_terms = F.size(F.unwrap_udt("counts")["indices"]) > 0
-    weighting = IDF(inputCol="counts", outputCol="features")
-    clustering = KMeans(k=k, predictionCol="topic", distanceMeasure="cosine", seed=seed)
-    model = Pipeline(stages=[weighting, clustering]).fit(counted.where(has_terms))
-
-    labels = F.lit([_label(centre, terms) for centre in model.stages[-1].clusterCenters()])
-    placed = model.transform(counted.where(has_terms))
-    labelled = placed.select(*kept, "topic", labels[F.col("topic")].alias("top_terms"))
-    return labelled.union(unplaced(counted.where(~has_terms)))
+    counted = counter.transform(spread(texts)).drop("words")
+    terms = counter.vocabulary
+    if not terms:
+        return counted.withColumnRenamed("counts", "features"), terms
+    weighting = IDF(inputCol="counts", outputCol="features").fit(counted)
+    return weighting.transform(counted).drop("counts"), terms
+
+
+def _merged(centres: np.ndarray, sizes: list[int], k: int) -> tuple[list[int], np.ndarray]:
+    """Merge the likest clusters until at most ``k`` distinct topics remain.
+
+    Returns each cluster's topic and each topic's summed vector.
+    """
+    topics, sums = np.arange(len(centres)), centres * np.maximum(sizes, 1)[:, None]
+    while len(sums) > 1:
+        unit = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        likeness = unit @ unit.T - 2 * np.tri(len(sums))
+        keep, drop = np.unravel_index(likeness.argmax(), likeness.shape)
+        if len(sums) <= k and likeness[keep, drop] < _SAME_TOPIC:
+            break
+        sums[keep] += sums[drop]
+        sums = np.delete(sums, drop, axis=0)
+        topics = np.where(topics == drop, keep, topics - (topics > drop))
+    return topics.tolist(), sums
+
+
+def _clustered(vectors: DataFrame, terms: list[str], k: int, seed: int) -> DataFrame:
+    """Add ``topic`` and ``top_terms`` to rows whose ``features`` are not all zero."""
+    k_means = KMeans(k=_CLUSTERS_PER_TOPIC * k, distanceMeasure="cosine", maxIter=10, seed=seed)
+    # The starting centres are drawn by position, so a fixed order makes the topics repeatable.
+    ordered = vectors.repartition(shuffle_partitions(vectors.sparkSession), "pmid")
+    model = k_means.fit(ordered.sortWithinPartitions("pmid"))
+
+    centres = np.array(model.clusterCenters())
+    topics, sums = _merged(centres, model.summary.clusterSizes[:len(centres)], k)
+    topic = F.lit(topics)[F.col("prediction")]
+    label = F.lit([_label(total, terms) for total in sums])[topic]
+    placed = model.transform(vectors).withColumns({"topic": topic, "top_terms": label})
+    return placed.drop("prediction")
+
+
+def assign_topics(
+    texts: DataFrame, k: int = 24, vocabulary_size: int = 20_000, seed: int = 0
+) -> DataFrame:
+    """Replace each article's ``words`` by one of at most ``k`` topics and its ``top_terms``.
+
+    Spherical k-means clusters the TF-IDF vectors of the whole texts. Asked for just ``k`` clusters
+    it tends to split some subjects and lump others, so it makes more, and like ones are merged. The
+    model is their centres, of ``vocabulary_size`` numbers each, whatever the number of articles.
+    """
+    vectors, terms = _vectorized(texts, vocabulary_size)
+    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    vectors, n_placeable = pin_measured(vectors, "vectors", F.count_if(has_direction))
+
+    nowhere = {"topic": F.lit(NO_TOPIC), "top_terms": F.lit("")}
+    rows = vectors.where(~has_direction).withColumns(nowhere)
+    if n_placeable:
+        rows = rows.unionByName(_clustered(vectors.where(has_direction), terms, k, seed))
+    return rows.drop("features")
 
 
 def topic_completeness(citations: DataFrame, k: int = 24, seed: int = 0) -> DataFrame:

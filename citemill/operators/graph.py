@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citemill.operators.dedup import keep_greatest
-from citemill.operators.skew import SALT, HotKeys, lookup
+from citemill.operators.skew import HotKeys, lookup
+from citemill.session import overridden
 from citemill.workspace import pin, pin_measured
 
 _EDGES_PER_TASK = 1_000_000
@@ -131,6 +132,23 @@ def greedy_matching(
     return matched
 
 
+def cached_shares(edges: DataFrame, degrees: DataFrame, hubs: HotKeys, tasks: int) -> DataFrame:
+    """Cache each edge with its ``share`` of its node, partitioned and sorted for ``hop``."""
+    partitioned = hubs.scatter(edges).repartition(tasks, *hubs.key)
+    shares = partitioned.join(hubs.replicate(degrees), hubs.key, "left").select(
+        *hubs.key, "target", (1 / F.col("n_out")).alias("share")
+    )
+    # A cache forgets its partitioning if it is planned adaptively.
+    with overridden(edges.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return shares.sortWithinPartitions(*hubs.key).persist()
+
+
+def hop(shares: DataFrame, amounts: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
+    """Pass each node's damped ``amount`` along its edges. The edges are not shuffled again."""
+    passed = shares.join(hubs.replicate(amounts), hubs.key).groupBy("target")
+    return passed.agg(damping * F.sum(F.col("amount") * F.col("share"))).toDF("node", "amount")
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """(node, n_in, n_out, score) for distinct (source, target) ``edges``. Scores sum to 1.
 
@@ -149,23 +167,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     )
     degrees = pin(degrees, "degrees")
 
-    # The edges are salted, partitioned and sorted once; each hop shuffles only the amounts.
-    hubs, key = HotKeys.of(edges, ["node"]), ["node", SALT]
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    shares = (
-        hubs.scatter(edges)
-        .repartition(max(cores, n_edges // _EDGES_PER_TASK), *key)
-        .join(hubs.replicate(degrees), key, "left")
-        .select(*key, "target", (damping / F.col("n_out")).alias("share"))
-        .sortWithinPartitions(*key)
-        .persist()
-    )
+    hubs = HotKeys.of(edges, ["node"])
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_TASK)
+    shares = cached_shares(edges, degrees, hubs, tasks)
     arriving = received = degrees.select("node", F.lit(1.0).alias("amount"))
     largest = 1.0
     try:
         while largest is not None and largest > tolerance:
-            passed = shares.join(hubs.replicate(arriving), key).groupBy("target")
-            amounts = passed.agg(F.sum(F.col("amount") * F.col("share"))).toDF("node", "amount")
+            amounts = hop(shares, arriving, hubs, damping)
             arriving, largest = pin_measured(amounts, "arrivals", F.max("amount"))
             received = received.union(arriving)
     finally:

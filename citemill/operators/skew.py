@@ -6,7 +6,8 @@ cannot split a skewed partition when the other side was just aggregated on the j
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from citemill.session import shuffle_partitions
 MIN_HOT_ROWS = 500
 MAX_HOT_KEYS = 1000
 
+# A hot key is split into pieces of about an eighth of an even partition.
+_SALTS_PER_SHARE = 8
+
 SALT = "_salt"
 
 
@@ -40,11 +44,10 @@ def frequent_items(item: Column, k: int) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the values of ``on`` that are too frequent for one task to join."""
+    """The values of ``on`` that are too frequent for one task: by hash, their number of salts."""
 
     on: Sequence[str]
-    hashes: Sequence[int]
-    partitions: int
+    salts: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
@@ -52,23 +55,39 @@ class HotKeys:
         partitions = shuffle_partitions(rows.sparkSession)
         sketch = frequent_items(F.xxhash64(*on), min(4 * partitions, MAX_HOT_KEYS))
         total, top = for_sketching(rows).agg(F.count("*"), sketch).first()
-        threshold = max(total / (2 * partitions), MIN_HOT_ROWS)
-        return cls(on, [key for key, count in top if count > threshold], partitions)
+        even_share = total / partitions
+        hot = [(key, count) for key, count in top if count > max(even_share / 2, MIN_HOT_ROWS)]
+        return cls(on, {key: math.ceil(_SALTS_PER_SHARE * n / even_share) for key, n in hot})
+
+    @property
+    def key(self) -> list[str]:
+        """The columns to join or partition by after ``scatter`` and ``replicate``."""
+        return [*self.on, SALT] if self.salts else list(self.on)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add ``SALT``: for a hot key, the partition that a row is in; for any other, 0.
+        """Add ``SALT``: 0, or for a hot key a hash of the row and of the partition it is in.
 
-        Unlike a hash of the row, that also splits exact copies. Unlike a random number, it is the
-        same when a lost task is run again.
+        The partition splits even exact copies. Unlike a random number, the salt is the same when a
+        lost task is run again. It reads all columns, so select the ones you need first.
         """
-        return rows.withColumn(SALT, F.spark_partition_id() % self._salts())
+        if not self.salts:
+            return rows
+        lot = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._n_salts())
+        return rows.withColumn(SALT, F.when(self._is_hot(), lot).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every ``SALT`` that its key can have."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
+        if not self.salts:
+            return table
+        last = F.when(self._is_hot(), self._n_salts() - 1).otherwise(0)
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
-    def _salts(self) -> Column:
-        return F.when(F.xxhash64(*self.on).isin(list(self.hashes)), self.partitions).otherwise(1)
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self.on).isin(list(self.salts))
+
+    def _n_salts(self) -> Column:
+        hashes = F.lit(list(self.salts)).cast("array<bigint>")
+        return F.map_from_arrays(hashes, F.lit(list(self.salts.values())))[F.xxhash64(*self.on)]
 
 
 def lookup(
@@ -80,6 +99,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows for each key.
 
+    The key columns must have the same types on both sides.
+
     Only hot keys are salted, so the table barely grows. They are looked for in ``skew_of`` if that
     is given, a frame with the same skew that is cheaper to scan; this affects the balance of the
     join, never its result. Whether to broadcast the table is left to Spark's check of its size.
@@ -87,6 +108,4 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     hot = HotKeys.of(rows if skew_of is None else skew_of, on)
-    if not hot.hashes:
-        return rows.join(table, list(on), how)
-    return hot.scatter(rows).join(hot.replicate(table), [*on, SALT], how).drop(SALT)
+    return hot.scatter(rows).join(hot.replicate(table), hot.key, how).drop(SALT)

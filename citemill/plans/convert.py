@@ -38,8 +38,9 @@ def migrate_legacy(legacy: DataFrame, staging: Staging) -> int:
     The rows are counted per source file before and after; any difference raises an error.
     """
     # A small source is gathered into one file, and a large one is written by many tasks.
-    salted = HotKeys.of(legacy, ["source_file"]).scatter(legacy)
-    staging.replace_rows(from_legacy(salted.hint("rebalance", "source_file", SALT).drop(SALT)))
+    large = HotKeys.of(legacy, ["source_file"])
+    gathered = large.scatter(legacy).hint("rebalance", *large.key).drop(SALT)
+    staging.replace_rows(from_legacy(gathered))
 
     before, after = (
         rows.groupBy("source_file").agg(F.count("*").alias(name))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,13 +36,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply, for a while, those of ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``settings`` for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> AbstractContextManager:
+    """Apply, for a while, those of ``settings`` that the session leaves unset."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return overridden(spark, unset)

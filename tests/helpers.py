@@ -2,7 +2,6 @@
 
 import gzip
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date
 
 import duckdb
@@ -89,18 +88,3 @@ def column(frame, name):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

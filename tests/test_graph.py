@@ -7,8 +7,9 @@ import pytest
 
 from citemill.operators.graph import connected_components, greedy_matching, page_rank
 from citemill.queries.extraction import citation_rank
+from citemill.session import overridden
 from tests import brute_force
-from tests.helpers import bag, settings
+from tests.helpers import bag
 
 
 @pytest.mark.parametrize("edges_per_batch", [1, 10_000])
@@ -24,7 +25,7 @@ def test_components_of_long_chains_and_hubs(spark, edges_per_batch):
     ]
     expected = [(n, min(g)) for n, g in brute_force.components(edges).items() if n != min(g)]
     # With one edge per batch, tasks can merge nothing and the star steps do all the work.
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
         actual = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     assert bag(actual) == bag(expected)
 

@@ -15,8 +15,9 @@ from citemill.models.linkage import link_articles_without_doi
 from citemill.models.topics import NO_TOPIC, topic_completeness
 from citemill.models.years import impute_year
 from citemill.queries import inputs
+from citemill.session import overridden
 from tests.brute_force import histories
-from tests.helpers import bag, column, revision, revisions, settings
+from tests.helpers import bag, column, revision, revisions
 
 
 def latest(tables):
@@ -57,7 +58,7 @@ def test_a_model_too_large_to_broadcast_suggests_the_same(spark, sample_tables,
     citations = inputs.citations(spark, sample_tables)
     broadcast = bag(suggest_headings(citations).rows)
     monkeypatch.setattr("citemill.models.headings.MAX_BROADCAST_VOTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert bag(suggest_headings(citations).rows) == broadcast
 
 
@@ -145,6 +146,12 @@ def test_topics_recover_planted_subjects_also_without_headings(spark):
         assert {term[:2] for term in row.top_terms.split()} == {f"s{row.top_heading[1]}"}
 
 
+@pytest.mark.parametrize("n_articles", [1, 2])
+def test_articles_that_nothing_sets_apart_have_no_topic(spark, n_articles):
+    areas = topic_completeness(revisions(spark, map(revision, range(n_articles))))
+    assert areas.select("topic", "n_articles").collect() == [(NO_TOPIC, n_articles)]
+
+
 def test_every_article_counts_in_one_topic(spark, tables):
     areas = topic_completeness(inputs.citations(spark, tables)).collect()
     articles = latest(tables).values()

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from citemill import workspace
 from citemill.operators.completeness import completeness
+from citemill.operators.graph import cached_shares, hop
 from citemill.operators.sequence import top_per_group, with_neighbours
-from citemill.operators.skew import lookup
+from citemill.operators.skew import HotKeys, lookup
 from citemill.queries import deduplication, extraction, inputs
+from citemill.session import overridden
 from citemill.sources.folder import Folder
-from tests.helpers import bag, plan_of, settings
+from tests.helpers import bag, plan_of
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -26,7 +28,7 @@ AS_ON_A_CLUSTER = {
 
 @pytest.fixture(autouse=True)
 def cluster_settings(spark):
-    with settings(spark, AS_ON_A_CLUSTER):
+    with overridden(spark, AS_ON_A_CLUSTER):
         yield
 
 
@@ -93,6 +95,19 @@ def test_neighbours_equal_a_window_and_split_a_hot_key(spark):
     assert largest_task_share(actual) < 0.2
 
 
+@pytest.mark.parametrize("n_nodes", [3, 3000])
+def test_a_page_rank_hop_does_not_shuffle_the_edges(spark, n_nodes):
+    edges = spark.range(3000).selectExpr(f"id % {n_nodes} AS node", "id AS target")
+    degrees = workspace.pin(edges.groupBy("node").agg(F.count("*").alias("n_out")), "degrees")
+    hubs = HotKeys.of(edges, ["node"])
+    assert len(hubs.salts) == (3 if n_nodes == 3 else 0)
+
+    shares = cached_shares(edges, degrees, hubs, tasks=4)
+    plan = plan_of(hop(shares, degrees.toDF("node", "amount"), hubs, 0.85))
+    shares.unpersist()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin"):plan.index("InMemoryTableScan")]
+
+
 def test_pinned_rows_lie_under_the_shared_root(spark):
     pinned, total = workspace.pin_measured(spark.range(5), "numbers", F.sum("id"))
     assert total == 10

@@ -9,10 +9,11 @@ from citemill.plans.incremental import LiveCompleteness
 from citemill.queries import inputs, streams
 from citemill.queries.catalog import all_queries
 from citemill.schemas import SENT_REVISION
+from citemill.session import overridden
 from citemill.sinks.staging import Staging
 from citemill.streaming import arrivals, revisions, runner
 from tests import brute_force
-from tests.helpers import bag, column, deliver, record, settings, sql_result
+from tests.helpers import bag, column, deliver, record, sql_result
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -38,7 +39,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(
         assert Path(tmp_path, "commits", str(last)).exists()
 
     monkeypatch.setattr(streams, "drain", drain_with_crash)
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert bag(STREAMS[name](spark, awkward_tables)) == bag(expected_rows(name, awkward_tables))
 
 
