@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from citemill.operators.completeness import RuleOrder, claims, legacy_claims
-from citemill.operators.manifest import verify_checksums
+from citemill.operators.formats import from_legacy
+from citemill.operators.manifest import stems_of, verify_checksums
 from citemill.plans.convert import migrate_legacy
 from citemill.plans.ingest import IngestReport, ingest
-from citemill.plans.load import load_full_records, run_load
+from citemill.plans.load import EarlierLoad, load_full_records, run_load
 from citemill.plans.publish import Sink, drop_withdrawn, publish_claims
 from citemill.plans.unpack import unpack_archives
 from citemill.queries.catalog import all_queries
@@ -21,7 +22,7 @@ from citemill.session import build_session
 from citemill.sinks.database import DEFAULT_CONNECTIONS, Database, DatabaseSink
 from citemill.sinks.parquet import DEFAULT_FILES, FolderSink
 from citemill.sinks.staging import Staging
-from citemill.sources.folder import Folder
+from citemill.sources.folder import Folder, list_folder
 from citemill.sources.snapshot import take_snapshot
 from citemill.sources.staged import read_legacy, read_staged
 from citemill.streaming.arrivals import stage_arrivals, watch_folder
@@ -39,6 +40,7 @@ _FOLDERS = {
     "target": "folder for the unpacked files",
     "staging": "staging area; created if it is missing",
     "staged": "staging area, or folder of staged Parquet files",
+    "earlier": "STEM.parquet files of an earlier load, to publish too instead of converting again",
     "checkpoint": "folder in which the stream keeps its progress",
     "tables": "folder of Parquet tables",
 }
@@ -46,7 +48,13 @@ _FOLDERS = {
 
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Stage the unfinished sources, then publish the completeness table."""
-    report = run_load(args.source, Staging(spark, args.staging), args.sink, args.order)
+    earlier = None
+    if args.earlier:
+        read = read_legacy if args.legacy else read_staged
+        rows = read(spark, args.earlier)
+        stems = stems_of(list_folder(spark, args.earlier))
+        earlier = EarlierLoad(from_legacy(rows) if args.legacy else rows, stems)
+    report = run_load(args.source, Staging(spark, args.staging), args.sink, args.order, earlier)
     return _status(report.sources)
 
 
@@ -150,7 +158,10 @@ def build_parser() -> ArgumentParser:
             command.add_argument(f"--{name}", required=True, help=_FOLDERS[name])
         return command
 
-    _add_publication(add(_load, "source", "staging"))
+    command = add(_load, "source", "staging")
+    command.add_argument("--earlier", help=_FOLDERS["earlier"])
+    command.add_argument("--legacy", action="store_true", help="these are in the all-text format")
+    _add_publication(command)
 
     command = add(_ingest, "source", "staging")
     command.add_argument("--refresh", action="store_true", help="also convert changed sources")

@@ -80,21 +80,19 @@ class LiveCompleteness:
         self._published.replace(self._decide(self._holders.read(0)), 0)
 
     @temporary_pins()
-    def apply(self, revisions: DataFrame, version: int | None = None) -> int:
-        """Bring the table up to date with ``revisions``, as ``version`` or else the next one.
+    def apply(self, revisions: DataFrame) -> int:
+        """Bring the table up to date with ``revisions``, and return its new version.
 
-        Repeating a version finishes it if it was interrupted, and otherwise changes nothing.
+        Revisions that were applied before change nothing, so a batch can safely be repeated.
         """
-        version = self._published.version() + 1 if version is None else version
-        held = self._holders.read(version - 1)
+        version = self._holders.version() + 1
         contenders = one_per_doi(claims(revisions))
-        takeovers = _newer_than_stored(contenders, held, "doi", CLAIM_ORDER, carry="pmid")
+        takeovers = _newer_than_stored(contenders, self._holders.read(), "doi", CLAIM_ORDER, "pmid")
         self._holders.merge(takeovers, version)
 
-        parties = F.explode(F.array_compact(F.array("pmid", "replaces"))).alias("pmid")
-        affected = self._holders.changes(version).select(parties).distinct()
-        new = self._decide(lookup(self._holders.read(version), affected, ["pmid"], "left_semi"))
-        old = self._published.read(version - 1).join(affected, "pmid", "left_semi")
+        affected = self._affected(version)
+        new = self._decide(lookup(self._holders.read(), affected, ["pmid"], "left_semi"))
+        old = self._published.read().join(affected, "pmid", "left_semi")
         deleted = F.col("change") == "delete"
         self._published.merge(table_changes(old, new).withColumn(DELETED, deleted), version)
         return version
@@ -107,6 +105,12 @@ class LiveCompleteness:
         """The published table as of ``version``, by default the latest."""
         return self._published.read(version)
 
+    def _affected(self, version: int) -> DataFrame:
+        """The articles that won or lost a DOI since the last publication, also in a stopped run."""
+        unpublished = range(self._published.version() + 1, version + 1)
+        parties = F.explode(F.array_compact(F.array("pmid", "replaces")))
+        return self._holders.changes(*unpublished).select(parties.alias("pmid")).distinct()
+
     @staticmethod
     def _decide(holders: DataFrame) -> DataFrame:
         return with_doi(one_per_pmid(holders)).select(*PUBLISHED_COLUMNS)

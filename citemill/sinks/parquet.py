@@ -106,9 +106,9 @@ class KeyedTable:
         if len(self._layers(version)[1]) >= self.compact_after:
             self.replace(self.read(version), version)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that were merged as ``version``."""
-        return self.spark.read.parquet(f"{self.path}/changes-{version}")
+    def changes(self, *versions: int) -> DataFrame:
+        """The rows that were merged as these versions."""
+        return self.spark.read.parquet(*[f"{self.path}/changes-{number}" for number in versions])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest."""

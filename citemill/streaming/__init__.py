@@ -2,5 +2,6 @@
 
 Each job takes its streams and stored tables and returns a ``DataStreamWriter``; ``runner`` starts
 it. No job sets a watermark, because no row may be dropped for being late, and every job can be
-restarted from its checkpoint without losing or doubling rows.
+restarted from its checkpoint without losing or doubling rows. As with Spark's own file sink, stored
+batches are known by their number, so a table and its checkpoint must be kept or discarded together.
 """

@@ -79,11 +79,7 @@ def track_daily_completeness(
 
 def track_completeness(feed: DataFrame, table: LiveCompleteness) -> DataStreamWriter:
     """Bring a started completeness table up to date after each batch, deletions included."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, version=batch_id + 1)
-
-    return feed.writeStream.foreachBatch(apply)
+    return feed.writeStream.foreachBatch(lambda batch, _: table.apply(batch))
 
 
 def verdict_table(spark: SparkSession, path: str) -> BatchedTable:

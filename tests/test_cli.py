@@ -69,7 +69,7 @@ def test_verify(run, downloads, capsys):
     assert "_empty.xml" in capsys.readouterr().out
 
 
-def test_all_text_files_named_after_their_sources(spark, run, tmp_path):
+def test_all_text_files_named_after_their_sources(spark, run, downloads, tmp_path):
     (tmp_path / "old").mkdir()
     for stem, pmid in (("f1", 1), ("f2", 2)):
         row = {"PMID": pmid, "doi": "a", "date_revised": "2021-3-9", "mesh": "['D1']"}
@@ -80,6 +80,11 @@ def test_all_text_files_named_after_their_sources(spark, run, tmp_path):
     assert run("migrate --staged @old --staging @staging") == 0
     assert column(Staging(spark, f"{tmp_path}/staging").citations(), "source_file") == ["f1", "f2"]
 
+    deliver(downloads, "f3.xml", record(7, doi="c"))
+    assert run("load --source @in --staging @new --earlier @old --legacy --output @out") == 0
+    assert column(Staging(spark, f"{tmp_path}/new").finished(), "source_file") == ["f3"]
+    assert stored(tmp_path) == [2, 7]
+
 
 def test_query(run, sample_tables, tmp_path):
     assert run(f"query stage_counts --tables {sample_tables} --save-to @out") == 0

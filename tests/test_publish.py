@@ -190,6 +190,18 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
         assert bag(table.read().select("pmid", "doi", "action")) == bag(merged)
 
 
+def test_a_stopped_batch_is_completed_by_the_next_one(spark, staged, tmp_path, monkeypatch):
+    table = LiveCompleteness(spark, str(tmp_path))
+    table.start(staged)
+    first, second = [revision(20, "d3", 2023)], [revision(21, "d1", 2023)]
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_before_marker(patch, "/published")
+        table.apply(revisions(spark, first))
+    table.apply(revisions(spark, second))
+    assert bag(table.read()) == bag(brute_force.publish(staged.collect() + first + second))
+
+
 def test_changes_can_be_stopped_and_applied_twice(spark, staged, tmp_path, monkeypatch):
     table = LiveCompleteness(spark, str(tmp_path))
     table.start(staged)
