@@ -340,7 +340,7 @@ def _sources(tables):
             "broken": content is None,
             "rows": [{**fields, "source_file": stem} for _, fields in judged if fields],
             "reasons": Counter(reason for reason, _ in judged if reason),
-            "rejects": [(why, raw) for (why, _), raw in zip(judged, records) if why],
+            "rejects": [(n + 1, why, records[n]) for n, (why, _) in enumerate(judged) if why],
             "n_books": text.count("<PubmedBookArticle>"),
             "deletions": [
                 _own(node) for xml in lists

@@ -7,6 +7,7 @@ import shutil
 import pytest
 
 from citemill.operators.completeness import claims
+from citemill.operators.history import revision_history
 from citemill.operators.manifest import choose_sources
 from citemill.plans.convert import RecordStore, migrate_legacy
 from citemill.plans.ingest import ingest, restage_stale, stage_sources
@@ -56,7 +57,7 @@ def test_a_restart_converts_only_what_is_unfinished(tmp_path, downloads, staging
     first = ingest(folder, staging)
     assert (first.n_converted, first.n_remaining, first.n_rows, first.n_rejects) == (2, 1, 3, 1)
     assert column(first.broken(), "file_name") == ["cut.xml.gz"]
-    assert staging.rejects().collect() == [("a", "malformed_xml", MALFORMED)]
+    assert staging.rejects().collect() == [("a", 2, "malformed_xml", MALFORMED)]
     assert file_states(downloads) == inputs
     outputs = file_states(tmp_path / "staging")
 
@@ -70,6 +71,19 @@ def test_a_restart_converts_only_what_is_unfinished(tmp_path, downloads, staging
     assert file_states(tmp_path / "staging") == outputs
 
 
+def test_records_keep_their_position_when_many_tasks_share_a_file(downloads, staging, monkeypatch):
+    records = [record(n) if n % 100 else MALFORMED for n in range(1, 1001)]
+    deliver(downloads, "plain.xml", *records)
+    folder = deliver(downloads, "packed.xml.gz", *records)
+    monkeypatch.setattr("citemill.sources.documents.MAX_TASK_BYTES", 15_000)
+    ingest(folder, staging)
+
+    assert staging.citations().where("pmid = record_no").count() == 2 * 990
+    assert column(staging.rejects(), "record_no") == sorted([*range(100, 1001, 100)] * 2)
+    # The reports can therefore run on the staging area itself.
+    assert column(revision_history(staging.citations()), "revision_no") == [1] * 990 + [2] * 990
+
+
 def test_a_stop_between_rows_and_ledger_loses_and_doubles_nothing(
     spark, downloads, staging, monkeypatch
 ):
