@@ -99,13 +99,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows for each key.
 
-    The key columns must have the same types on both sides.
-
     Only hot keys are salted, so the table barely grows. They are looked for in ``skew_of`` if that
     is given, a frame with the same skew that is cheaper to scan; this affects the balance of the
     join, never its result. Whether to broadcast the table is left to Spark's check of its size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        raise TypeError(f"the keys {list(on)} must have the same types, or they hash differently")
     hot = HotKeys.of(rows if skew_of is None else skew_of, on)
     return hot.scatter(rows).join(hot.replicate(table), hot.key, how).drop(SALT)

@@ -21,8 +21,8 @@ class RecordStore:
         self.staged = BatchedTable(spark, f"{path}/staged", ACCEPTED_RECORD)
         self.quarantine = BatchedTable(spark, f"{path}/quarantine", REJECTED_RECORD)
 
-    def add(self, records: DataFrame, batch_id: int = 0) -> None:
-        """Parse each record once and store it in exactly one of the two tables."""
+    def add(self, records: DataFrame, batch_id: int) -> None:
+        """Store each record in exactly one table. Repeating a ``batch_id`` replaces that batch."""
         parsed = parse_records(records.select("record_id", "source_file", "xml")).persist()
         try:
             rows = accepted(parsed).select("record_id", *CITATION_FIELDS, "source_file")

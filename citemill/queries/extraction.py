@@ -58,7 +58,7 @@ def flatten_citations(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_records(spark: SparkSession, tables: str) -> DataFrame:
     """Store valid and unusable records apart, and list the unusable ones with their reason."""
     store = RecordStore(spark, new_folder(spark, "records"))
-    store.add(inputs.records(spark, tables))
+    store.add(inputs.records(spark, tables), batch_id=0)
     return store.quarantine.read()
 
 

@@ -83,7 +83,7 @@ class KeyedTable:
     rows, and it counts once its marker file exists. So a stop at any moment leaves the previous
     version readable, and repeating a version that is already marked does nothing. After
     ``compact_after`` merges a new snapshot bounds the work of readers. Nothing is ever deleted;
-    folders older than the last two snapshots are no longer read. There must be one writer at most.
+    folders before the last snapshot only serve reads of old versions. Only one job may write.
     """
 
     spark: SparkSession

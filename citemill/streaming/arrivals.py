@@ -15,7 +15,7 @@ from citemill.plans.ingest import FINGERPRINT, report_on, stage_sources
 from citemill.sinks.parquet import KeyedTable
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import list_folder
-from citemill.streaming.runner import merge_batch
+from citemill.streaming.runner import file_stream, merge_batch
 from citemill.workspace import pin, temporary_pins
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -26,9 +26,9 @@ _STEM_SALTS = 8
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the ``file_name`` of each XML file that appears in ``folder``. None is opened."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(pathGlobFilter="*.{xml,xml.gz}", maxFilesPerTrigger=files_per_batch)
-    return files.load(folder).select(F.substring_index("path", "/", -1).alias("file_name"))
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
+    files = reader.option("pathGlobFilter", "*.{xml,xml.gz}").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
 def stage_arrivals(arrivals: DataFrame, folder: str, staging: Staging) -> DataStreamWriter:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from citemill.session import defaults
 from citemill.sinks.parquet import KeyedTable
@@ -13,6 +13,9 @@ from citemill.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
+# By default, a file stream ignores files whose time is a week before that of the newest.
+_ANY_AGE = "36500d"
+
 # Without a watermark, state grows with the feed, so it belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -46,6 +49,13 @@ def drain(spark: SparkSession, job: DataStreamWriter, checkpoint: str | None = N
     start(spark, job, checkpoint or new_folder(spark, "stream")).awaitTermination()
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that drops none for being old."""
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+    )
+
+
 def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` micro-batches.
 
@@ -57,4 +67,4 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BA
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    return file_stream(spark, schema, per_batch).parquet(path)

@@ -221,7 +221,7 @@ def test_every_record_is_stored_in_exactly_one_table(spark, tmp_path):
     records = spark.createDataFrame(rows, "record_id BIGINT, source_file STRING, xml STRING")
     store = RecordStore(spark, str(tmp_path))
     for _ in range(2):
-        store.add(records)
+        store.add(records, batch_id=0)
     assert column(store.staged.read(), "record_id") == [0, 4]
     assert column(store.quarantine.read(), "record_id") == [1, 2, 3]
 

@@ -78,6 +78,14 @@ def test_lookup_equals_a_join_and_splits_copies_of_a_hot_row(spark, how):
     assert largest_task_share(joined) < 0.25
 
 
+def test_lookup_refuses_joins_that_salting_would_change(spark):
+    rows = spark.range(3)
+    with pytest.raises(ValueError):
+        lookup(rows, rows, ["id"], "full")
+    with pytest.raises(TypeError):
+        lookup(rows, rows.select(F.col("id").cast("int")), ["id"])
+
+
 def test_neighbours_equal_a_window_and_split_a_hot_key(spark):
     rng = random.Random(6)
     rows = spark.createDataFrame(

@@ -1,5 +1,6 @@
 """Every streaming job gives the same result when it is stopped and a batch is run twice."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,6 +65,24 @@ def test_the_plain_file_wins_in_any_order_and_slow_downloads_are_read_again(spar
     assert catch_up() == [3, 5, 11]
 
 
+def test_a_late_file_with_an_old_time_is_staged(spark, tmp_path):
+    staging = Staging(spark, str(tmp_path / "staging"))
+    for pmid, seconds in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        folder = deliver(tmp_path / "downloads", f"f{pmid}.xml", record(pmid))
+        os.utime(f"{folder}/f{pmid}.xml", (seconds, seconds))
+        job = arrivals.stage_arrivals(arrivals.watch_folder(spark, folder), folder, staging)
+        runner.drain(spark, job, str(tmp_path / "checkpoint"))
+    assert column(staging.citations(), "pmid") == [1, 2]
+
+
+def test_state_is_in_rocksdb_and_the_session_is_left_as_it_was(spark, awkward_tables, tmp_path):
+    before = spark.conf.getAll
+    feed = inputs.feed(spark, awkward_tables, "citation_updates")
+    runner.drain(spark, revisions.append_once(feed, f"{tmp_path}/rows"), f"{tmp_path}/checkpoint")
+    assert any(tmp_path.rglob("*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_the_table_is_a_full_publication_after_every_delivery(spark, awkward_tables, tmp_path):
     table = LiveCompleteness(spark, str(tmp_path / "table"))
     table.start(inputs.citations(spark, awkward_tables))
