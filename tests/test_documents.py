@@ -11,6 +11,7 @@ from citemill.operators.census import source_census, withdrawn_pmids
 from citemill.operators.manifest import choose_sources
 from citemill.sources.documents import BETWEEN, RECORD, cut_document, read_pieces
 from citemill.sources.folder import list_folder
+from citemill.sources.snapshot import restore_snapshot, take_snapshot
 from tests.helpers import column, deliver, record
 
 FRAGMENTS = [
@@ -46,6 +47,16 @@ def test_a_long_run_of_books_is_not_held_whole():
     assert max(len(xml) for _, _, xml in pieces) < 1000
 
 
+def test_a_snapshot_restores_a_folder_exactly(spark, tmp_path):
+    files = {"a.xml.gz": bytes(range(256)), "_empty": b"", ".hidden": b"x", "a b:c[1]%": b"y"}
+    (tmp_path / "from").mkdir()
+    for name, content in files.items():
+        (tmp_path / "from" / name).write_bytes(content)
+
+    restore_snapshot(take_snapshot(spark, f"{tmp_path}/from"), f"file:{tmp_path}/to here")
+    assert {path.name: path.read_bytes() for path in (tmp_path / "to here").iterdir()} == files
+
+
 def pieces_in(spark, folder, **options):
     return read_pieces(choose_sources(list_folder(spark, folder)), folder, **options)
 
