@@ -17,26 +17,39 @@ from pyspark.sql import functions as F
 from citemill.operators.dedup import keep_greatest
 from citemill.operators.skew import HotKeys, lookup
 from citemill.session import overridden
-from citemill.workspace import pin, pin_measured
+from citemill.workspace import drops_unread_pins, pin, pin_measured
 
 _EDGES_PER_TASK = 1_000_000
 
+# Bounds the memory of a task that gets more than its share.
+_EDGES_PER_MERGE = 1_000_000
 
-def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each batch by edges to the least node that the batch connects to."""
-    for batch in batches:
-        ends = np.concatenate([column.to_numpy() for column in batch.columns])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        ends, least = numbered.reshape(2, -1), np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
-            while (least[least] != least).any():
-                least = least[least]
-            ends = least[ends]
-        moved = nodes[least] != nodes
-        yield pa.record_batch([nodes[moved], nodes[least][moved]], names=["node", "parent"])
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(node, parent) edges that join each node to the least one that the given edges lead to."""
+    nodes, numbered = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, least = numbered.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+        ends = least[ends]
+    moved = nodes[least] != nodes
+    return nodes[moved], nodes[least][moved]
+
+
+def _merge_within_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by stars, about ``_EDGES_PER_MERGE`` of them at a time."""
+    for first in batches:
+        held, n_edges = [first], first.num_rows
+        while n_edges < _EDGES_PER_MERGE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            n_edges += batch.num_rows
+        ends = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+        yield pa.record_batch(list(spanning_stars(*ends)), names=["node", "parent"])
 
 
+@drops_unread_pins
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for ``edges`` of two BIGINT columns.
 
@@ -48,7 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     while True:
-        merged = links.distinct().mapInArrow(_merge_within_batches, "node BIGINT, parent BIGINT")
+        links = pin(links, "links")
+        shares = links.coalesce(links.count() // _EDGES_PER_TASK + 1)
+        merged = shares.mapInArrow(_merge_within_tasks, "node BIGINT, parent BIGINT")
         links = pin(merged.distinct(), "links")
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component")
@@ -149,6 +164,7 @@ def hop(shares: DataFrame, amounts: DataFrame, hubs: HotKeys, damping: float) ->
     return passed.agg(damping * F.sum(F.col("amount") * F.col("share"))).toDF("node", "amount")
 
 
+@drops_unread_pins
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """(node, n_in, n_out, score) for distinct (source, target) ``edges``. Scores sum to 1.
 

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from citemill.session import is_local
-from citemill.sources.folder import Folder
+from citemill.session import is_local, overridden
+
+_Arguments = ParamSpec("_Arguments")
 
 # The folders that ``pin`` has created inside the innermost ``temporary_pins`` block.
-_temporary: ContextVar[list[Folder] | None] = ContextVar("temporary_pins", default=None)
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("pins", default=None)
+
+# Nothing reads the shuffle files behind a table once it is written.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,9 +48,10 @@ def pin(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(path)
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.mode("errorifexists").parquet(path, compression="zstd")
     if (created := _temporary.get()) is not None:
-        created.append(Folder.at(spark, path))
+        created.append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,17 +63,36 @@ def pin_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFram
 
 
 @contextmanager
-def temporary_pins() -> Iterator[None]:
+def temporary_pins() -> Iterator[list[tuple[SparkSession, str]]]:
     """Remove, at the end of a block or decorated function, the folders that ``pin`` created in it.
 
     It is for steps that store their result elsewhere, so that a stream does not fill the shared
     root batch by batch.
     """
-    created: list[Folder] = []
+    created: list[tuple[SparkSession, str]] = []
     token = _temporary.set(created)
     try:
-        yield
+        yield created
     finally:
         _temporary.reset(token)
-        for folder in created:
-            folder.files.delete_dir(folder.path)
+        for spark, path in created:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def drops_unread_pins(step: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make ``step`` remove the tables that it pinned, except those that its result reads."""
+
+    @wraps(step)
+    def tidy_step(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        outer = _temporary.get()
+        with temporary_pins() as created:
+            result = step(*args, **kwargs)
+            read = {file.split("/")[-2] for file in result.inputFiles()}
+            needed = [entry for entry in created if entry[1].split("/")[-1] in read]
+            created[:] = [entry for entry in created if entry not in needed]
+        if outer is not None:
+            outer.extend(needed)
+        return result
+
+    return tidy_step

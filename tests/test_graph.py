@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from citemill.operators import graph
 from citemill.operators.graph import connected_components, greedy_matching, page_rank
 from citemill.queries.extraction import citation_rank
 from citemill.session import overridden
@@ -13,7 +14,7 @@ from tests.helpers import bag
 
 
 @pytest.mark.parametrize("edges_per_batch", [1, 10_000])
-def test_components_of_long_chains_and_hubs(spark, edges_per_batch):
+def test_components_of_long_chains_and_hubs(spark, monkeypatch, edges_per_batch):
     rng = random.Random(3)
     shuffled = rng.sample(range(1000, 1100), 100)
     edges = [
@@ -25,6 +26,7 @@ def test_components_of_long_chains_and_hubs(spark, edges_per_batch):
     ]
     expected = [(n, min(g)) for n, g in brute_force.components(edges).items() if n != min(g)]
     # With one edge per batch, tasks can merge nothing and the star steps do all the work.
+    monkeypatch.setattr(graph, "_EDGES_PER_MERGE", edges_per_batch)
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
         actual = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     assert bag(actual) == bag(expected)
