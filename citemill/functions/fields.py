@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citemill.functions.text import calendar_date, filled, joined, or_empty, whole_number
-from citemill.functions.xml import FRAGMENTS, own_text, text
+from citemill.functions.xml import FRAGMENTS, LEAF, own_text
 
 # Element names of the citation format: an article, a book, and a list of withdrawn articles.
 RECORD_TAG = "PubmedArticle"
@@ -41,13 +41,13 @@ def _first(values: Column) -> Column:
 
 
 def _doi_texts(ids: Column) -> Column:
-    typed = F.filter(ids, lambda item: F.lower(item["_IdType"]) == "doi")
+    typed = F.filter(ids, lambda item: F.lower(item["@IdType"]) == "doi")
     return F.transform(typed, lambda item: F.lower(own_text(item)))
 
 
 def pmid(element: Column) -> Column:
     """The article id; null unless it is ASCII digits that fit a BIGINT."""
-    return whole_number(text(element))
+    return whole_number(own_text(element))
 
 
 def doi(ids: Column) -> Column:
@@ -57,12 +57,12 @@ def doi(ids: Column) -> Column:
 
 def date_revised(date: Column) -> Column:
     """The revision date; a missing month or day counts as 1 and an impossible date is null."""
-    return calendar_date(F.concat_ws("-", *[text(date[part]) for part in _DATE_PARTS]))
+    return calendar_date(F.concat_ws("-", *[own_text(date[part]) for part in _DATE_PARTS]))
 
 
 def year(issue_date: Column) -> Column:
     """The first four consecutive digits of the issue date, which may be free text."""
-    parts = F.concat_ws(" ", *[issue_date[part] for part in _ISSUE_DATE_PARTS])
+    parts = F.concat_ws(" ", *[own_text(issue_date[part]) for part in _ISSUE_DATE_PARTS])
     return F.regexp_extract(parts, "[0-9]{4}", 0)
 
 
@@ -88,30 +88,30 @@ def abstract(sections: Column, separator: str = "") -> Column:
 
 def grants(items: Column) -> Column:
     """The grant ids, in order and with repeats."""
-    return filled(F.transform(items["GrantID"], text))
+    return filled(F.transform(items["GrantID"], own_text))
 
 
 def is_geographic(descriptor: Column) -> Column:
     """Whether a subject descriptor names a place."""
-    return descriptor["_Type"].eqNullSafe("Geographic")
+    return descriptor["@Type"].eqNullSafe("Geographic")
 
 
 def mesh(heading_list: Column) -> Column:
     """The ids of the subject descriptors that do not name a place."""
     descriptors = heading_list["MeshHeading"]["DescriptorName"]
-    return filled(F.filter(descriptors, lambda descriptor: ~is_geographic(descriptor))["_UI"])
+    return filled(F.filter(descriptors, lambda descriptor: ~is_geographic(descriptor))["@UI"])
 
 
 def chemicals(items: Column) -> Column:
     """The ids of supplementary substances, which begin with C in either case."""
-    return filled(F.filter(items["NameOfSubstance"]["_UI"], lambda ui: ui.rlike(r"\A[Cc]")))
+    return filled(F.filter(items["NameOfSubstance"]["@UI"], lambda ui: ui.rlike(r"\A[Cc]")))
 
 
 def location_doi(locations: Column) -> Column:
     """The first electronic location that is a DOI and not marked invalid; '' if there is none."""
     usable = F.filter(
         locations,
-        lambda item: (F.lower(item["_EIdType"]) == "doi") & ~item["_ValidYN"].eqNullSafe("N"),
+        lambda item: (F.lower(item["@EIdType"]) == "doi") & ~item["@ValidYN"].eqNullSafe("N"),
     )
     return F.lower(_first(filled(F.transform(usable, own_text))))
 
@@ -128,7 +128,7 @@ def descriptors(heading_list: Column) -> Column:
     found = F.transform(
         F.array_compact(heading_list["MeshHeading"]["DescriptorName"]),
         lambda descriptor: F.struct(
-            or_empty(descriptor["_UI"]).alias("heading"),
+            or_empty(descriptor["@UI"]).alias("heading"),
             own_text(descriptor).alias("name"),
             is_geographic(descriptor).alias("geographic"),
         ),
@@ -137,7 +137,7 @@ def descriptors(heading_list: Column) -> Column:
 
 
 def _leaves(names: tuple[str, ...]) -> str:
-    return "STRUCT<" + ", ".join(f"{name}: STRING" for name in names) + ">"
+    return "STRUCT<" + ", ".join(f"{name}: {LEAF}" for name in names) + ">"
 
 
 def _many(members: str) -> str:
@@ -150,25 +150,25 @@ def _heading_list(descriptor_members: str) -> str:
 
 _ARTICLE = "MedlineCitation/Article"
 _HEADINGS = "MedlineCitation/MeshHeadingList"
-_IDS = _many(f"{FRAGMENTS}, _IdType: STRING")
+_IDS = _many(f"{FRAGMENTS}, `@IdType`: STRING")
 _INLINE = _many(f"{FRAGMENTS}, i: {_many(FRAGMENTS)}")
 _TITLE = f"STRUCT<{FRAGMENTS}, " + ", ".join(f"{tag}: {_INLINE}" for tag in _TITLE_MARKUP) + ">"
 
 # The eleven staged fields, in the order of the staged table.
 CITATION_FIELDS = {
-    "pmid": Field("MedlineCitation/PMID", "STRING", pmid),
+    "pmid": Field("MedlineCitation/PMID", LEAF, pmid),
     "doi": Field("PubmedData/ArticleIdList/ArticleId", _IDS, doi),
     "date_revised": Field("MedlineCitation/DateRevised", _leaves(_DATE_PARTS), date_revised),
     "year": Field(f"{_ARTICLE}/Journal/JournalIssue/PubDate", _leaves(_ISSUE_DATE_PARTS), year),
-    "journal_issn": Field(f"{_ARTICLE}/Journal/ISSN", "STRING", text),
-    "journal_title": Field(f"{_ARTICLE}/Journal/Title", "STRING", text),
+    "journal_issn": Field(f"{_ARTICLE}/Journal/ISSN", LEAF, own_text),
+    "journal_title": Field(f"{_ARTICLE}/Journal/Title", LEAF, own_text),
     "title": Field(f"{_ARTICLE}/ArticleTitle", _TITLE, title),
     "abstract": Field(f"{_ARTICLE}/Abstract/AbstractText", _many(FRAGMENTS), abstract),
-    "grants": Field(f"{_ARTICLE}/GrantList/Grant", _many("GrantID: STRING"), grants),
-    "mesh": Field(_HEADINGS, _heading_list("_UI: STRING, _Type: STRING"), mesh),
+    "grants": Field(f"{_ARTICLE}/GrantList/Grant", _many(f"GrantID: {LEAF}"), grants),
+    "mesh": Field(_HEADINGS, _heading_list("`@UI`: STRING, `@Type`: STRING"), mesh),
     "chemical": Field(
         "MedlineCitation/ChemicalList/Chemical",
-        _many("NameOfSubstance: STRUCT<_UI: STRING>"),
+        _many("NameOfSubstance: STRUCT<`@UI`: STRING>"),
         chemicals,
     ),
 }
@@ -176,7 +176,7 @@ CITATION_FIELDS = {
 # Fields that are not staged and are read from the XML on demand.
 LOCATION_DOI = Field(
     f"{_ARTICLE}/ELocationID",
-    _many(f"{FRAGMENTS}, _EIdType: STRING, _ValidYN: STRING"),
+    _many(f"{FRAGMENTS}, `@EIdType`: STRING, `@ValidYN`: STRING"),
     location_doi,
 )
 CITED_DOIS = Field(
@@ -185,7 +185,7 @@ CITED_DOIS = Field(
     cited_dois,
 )
 DESCRIPTORS = Field(
-    _HEADINGS, _heading_list(f"{FRAGMENTS}, _UI: STRING, _Type: STRING"), descriptors
+    _HEADINGS, _heading_list(f"{FRAGMENTS}, `@UI`: STRING, `@Type`: STRING"), descriptors
 )
 
 

@@ -1,35 +1,48 @@
 """Strict parsing of one XML element with ``from_xml``, reading only the declared paths.
 
 ``from_xml`` alone is too forgiving for a loader. It stops at the first root's end tag and so misses
-what follows, and it drops white space that stands alone between two inline tags. ``parse_element``
-closes both gaps by preparing the text; ``text`` and ``own_text`` read the result.
+what follows, it drops white space that stands alone between two inline tags, and in most sessions
+it matches names in any case. ``parse_element`` closes these gaps by preparing the text, and
+``own_text`` reads the result. Attributes are declared with an ``@`` before their name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citemill.functions.text import joined, matches, or_empty, strip
+from citemill.functions.text import joined, matches, strip
 
 # The member that makes a struct collect the text between an element's children.
-FRAGMENTS = "_VALUE: ARRAY<STRING>"
+FRAGMENTS = "`#text`: ARRAY<STRING>"
 
-# A noncharacter, which Unicode reserves for use inside a program. Placed before each start tag, it
-# turns the white space there into text that the parser keeps.
-_KEEP = "\ufdd0"
+# The type of an element of which only the text is wanted.
+LEAF = f"STRUCT<{FRAGMENTS}>"
+
+# Two noncharacters, which Unicode reserves for use inside a program. Placed before each start tag,
+# they turn the white space there into text that the parser keeps.
+_KEEP = "\ufdd0\ufdd1"
 
 # A CDATA section, a comment, a processing instruction or a tag.
 _MARKUP = r"""(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
 
-_ENVELOPE = "citemill-envelope"
+_DECLARATION = (
+    r"""\A<\?xml\s+version\s*=\s*(["'])1\.[0-9]+\1"""
+    r"""(?:\s+encoding\s*=\s*(["'])[A-Za-z][\w.-]*\2)?"""
+    r"""(?:\s+standalone\s*=\s*(["'])(?:yes|no)\3)?\s*\?>"""
+).replace(r"\s", r"[ \t\r\n]")
+
+# No element or attribute can have any of these names.
 _OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_fault",
-    "wildcardColName": "_siblings",
+    "attributePrefix": "@",
+    "valueTag": "#text",
+    "columnNameOfCorruptRecord": "#fault",
+    "wildcardColName": "#siblings",
 }
 
 
@@ -56,17 +69,40 @@ def _has_legal_characters(xml: Column) -> Column:
     return F.is_valid_utf8(xml) & ~forbidden & ~stray_cdata_end
 
 
+def _in_another_case(names: Iterable[str]) -> str:
+    """A pattern for the names that differ from one of ``names`` in case only."""
+    choice = "|".join(sorted(names)) or "(?!)"
+    return rf"(?!(?:{choice})\b)(?i:{choice})"
+
+
+def _case_exact(xml: Column, declared: set[str]) -> Column:
+    """Rename the elements and attributes that the parser would take for ``declared`` ones."""
+    element = rf"</?{_in_another_case(n for n in declared if n[0] != '@')}(?=[\s/>])"
+    attribute = rf"\s{_in_another_case(n[1:] for n in declared if n[0] == '@')}(?=\s*=)"
+    outside_quotes = r"""(?=(?:[^"']++|"[^"]*+"|'[^']*+')*+\z)"""
+
+    def renamed(part: Column) -> Column:
+        changed = F.regexp_replace(part, rf"\A{element}|{attribute}{outside_quotes}", "$0.-case")
+        return F.when(part.rlike(r"\A<[^!?]"), changed).otherwise(part)
+
+    parts = F.regexp_extract_all(xml, F.lit(f"{_MARKUP}|[^<]+|.+"), 0)
+    affected = xml.rlike(element) | xml.rlike(attribute)
+    return F.when(affected, joined(F.transform(parts, renamed), "")).otherwise(xml)
+
+
 def parse_element(xml: Column, name: str, shape: str) -> Column:
     """Parse ``xml`` inside an envelope that exposes anything beside the element ``name``."""
-    undeclared = F.regexp_replace(xml, r"\A<\?xml\s[^>]*\?>", "")
-    body = F.when(xml.startswith("<?xml"), undeclared).otherwise(xml)
-    if FRAGMENTS in shape:
-        # Two plain replacements are faster than one regular expression.
-        body = F.replace(body, F.lit("<"), F.lit(f"{_KEEP}<"))
-        body = F.replace(body, F.lit(f"{_KEEP}</"), F.lit("</"))
-    enveloped = F.concat(F.lit(f"<{_ENVELOPE}>"), body, F.lit(f"</{_ENVELOPE}>"))
+    body = F.when(xml.startswith("<?xml"), F.regexp_replace(xml, _DECLARATION, "")).otherwise(xml)
+    body = _case_exact(body, {name, *re.findall(r"(?<![#\w])(@?\w+)`?:", shape)})
+    # Where the text has the marker itself, one is put into its middle and removed in its place.
+    # Plain replacements are faster than one regular expression.
+    for old, new in ((_KEEP, _KEEP.join(_KEEP)), ("<", f"{_KEEP}<"), (f"{_KEEP}</", "</")):
+        body = F.replace(body, F.lit(old), F.lit(new))
+    # Named after a hash of the text, the envelope cannot be closed from inside.
+    digest = F.hex(F.xxhash64(xml))
+    enveloped = F.concat(F.lit("<e"), digest, F.lit(">"), body, F.lit("</e"), digest, F.lit(">"))
     readable = xml.contains(f"<{name}") & _has_legal_characters(xml)
-    schema = f"`{name}` ARRAY<{shape}>, _siblings STRING, _VALUE ARRAY<STRING>, _fault STRING"
+    schema = f"STRUCT<`{name}`: ARRAY<{shape}>, `#siblings`: STRING, {FRAGMENTS}, `#fault`: STRING>"
     return F.from_xml(F.when(readable, enveloped), schema, _OPTIONS)
 
 
@@ -74,17 +110,16 @@ def is_sole_element(parsed: Column, name: str) -> Column:
     """Whether the parsed text was exactly one well-formed element ``name``. Never null."""
     return (
         F.size(parsed[name]).eqNullSafe(1)
-        & parsed["_fault"].isNull()
-        & parsed["_siblings"].isNull()
-        & matches(joined(parsed["_VALUE"], ""), rf"[\s{_KEEP}]*")
+        & parsed["#fault"].isNull()
+        & parsed["#siblings"].isNull()
+        & matches(_unmarked_text(parsed), r"\s*")
     )
 
 
-def text(leaf: Column) -> Column:
-    """The stripped text of an element declared as STRING; '' if it is absent."""
-    return strip(F.replace(or_empty(leaf), F.lit(_KEEP), F.lit("")))
+def _unmarked_text(element: Column) -> Column:
+    return F.replace(joined(element["#text"], ""), F.lit(_KEEP), F.lit(""))
 
 
 def own_text(element: Column) -> Column:
-    """The stripped text directly inside an element, without that of its children."""
-    return text(joined(element["_VALUE"], ""))
+    """The stripped text directly inside an element, without its children's; '' if it is absent."""
+    return strip(_unmarked_text(element))

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citemill.functions.fields import BOOK_TAG, DELETION_TAG, pmid
+from citemill.functions.xml import LEAF, parse_element
 from citemill.operators.records import BAD_PMID, MALFORMED_XML, parse_records
 from citemill.operators.skew import lookup
 from citemill.sources.documents import BROKEN, RECORD
+from citemill.workspace import pin
 
 # Comments and CDATA sections, inside which a tag is only text.
 _NOT_MARKUP = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
@@ -46,10 +48,14 @@ def source_census(pieces: DataFrame) -> DataFrame:
 
 
 def withdrawn_pmids(pieces: DataFrame) -> DataFrame:
-    """The distinct articles that the files' deletion lists withdraw. No record is parsed."""
-    entries = pieces.select(F.explode(_deletion_entries(F.col("xml"))).alias("entry"))
-    listed = F.from_xml(F.format_string("<list>%s</list>", "entry"), "PMID STRING")
-    return entries.select(pmid(listed["PMID"]).alias("pmid")).distinct().dropna()
+    """The distinct articles on the deletion lists of intact sources. No record is parsed."""
+    broken = F.col("kind") == BROKEN
+    entries = F.when(broken, F.array(F.lit(""))).otherwise(_deletion_entries(F.col("xml")))
+    found = pieces.select("source_file", "kind", F.explode(entries).alias("entry"))
+    listed = F.get(parse_element(F.col("entry"), "PMID", LEAF)["PMID"], 0)
+    found = pin(found.select("source_file", "kind", pmid(listed).alias("pmid")), "deletions")
+    intact = lookup(found, found.where(broken).select("source_file"), ["source_file"], "left_anti")
+    return intact.select("pmid").distinct().dropna()
 
 
 def without_withdrawn(citations: DataFrame, withdrawn: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from citemill.functions.fields import CITATION_FIELDS
 from citemill.functions.text import WHITE_SPACE
 from citemill.operators.records import extract
 
-_SECTION_PATH = CITATION_FIELDS["abstract"].path
+_SECTION_PATH = CITATION_FIELDS["abstract"].path.split("/")
 _SECTIONS = "ARRAY<STRUCT<label: STRING, full_text: STRING, loses_text: BOOLEAN>>"
 _ARROW_SECTIONS = pa.list_(
     pa.struct({"label": pa.string(), "full_text": pa.string(), "loses_text": pa.bool_()})
@@ -32,14 +32,22 @@ def _valid(records: DataFrame, *columns: str) -> DataFrame:
     return extract(records.select(*columns, "xml", F.col("xml").alias("text")), {})
 
 
-def _tree(text: str) -> Element:
+def _parses(parser: expat.XMLParserType, text: str) -> bool:
+    """Whether this parser accepts the record too. If not, it is left out and the job goes on."""
+    parser.buffer_text = True
+    try:
+        parser.Parse(text, True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
+def _tree(text: str) -> Element | None:
     """Parse without resolving namespaces, so that names stay as they are written."""
     builder, parser = TreeBuilder(), expat.ParserCreate()
-    parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler = builder.data
-    parser.Parse(text, True)
-    return builder.close()
+    return builder.close() if _parses(parser, text) else None
 
 
 def _has_content(texts: Iterable[str | None]) -> bool:
@@ -51,7 +59,8 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         measures = records, elements, repeats, mixed = Counter(), Counter(), Counter(), Counter()
         for text in batch["text"].to_pylist():
-            root = _tree(text)
+            if (root := _tree(text)) is None:
+                continue
             paths, parents = [root.tag], [(root.tag, root)]
             repeats[root.tag] = 1
             while parents:
@@ -87,18 +96,43 @@ def path_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def _sections(texts: pa.Array) -> pa.Array:
-    def describe(section: Element) -> tuple:
-        nested = (text for child in section for text in child.itertext())
-        full_text = "".join(section.itertext()).strip(WHITE_SPACE)
-        return section.get("Label"), full_text, _has_content(nested)
+def _sections_of(text: str) -> list[tuple[str | None, str, bool]]:
+    """Follow the tags of a record without building a tree, and take text only inside sections."""
+    parser, path, found = expat.ParserCreate(), [], []
+
+    def take(data: str) -> None:
+        _, texts, nested = found[-1]
+        texts.append(data)
+        if len(path) > len(_SECTION_PATH) + 1:
+            nested.append(data)
 
-    abstracts = (_tree(text).iterfind(_SECTION_PATH) for text in texts.to_pylist())
-    return pa.array([list(map(describe, sections)) for sections in abstracts], _ARROW_SECTIONS)
+    def enter(name: str, attributes: dict[str, str]) -> None:
+        path.append(name)
+        if name == _SECTION_PATH[-1] and path[1:] == _SECTION_PATH:
+            found.append((attributes.get("Label"), [], []))
+            parser.CharacterDataHandler = take
+
+    def leave(name: str) -> None:
+        if name == _SECTION_PATH[-1] and path[1:] == _SECTION_PATH:
+            parser.CharacterDataHandler = None
+        path.pop()
+
+    parser.StartElementHandler, parser.EndElementHandler = enter, leave
+    if not _parses(parser, text):
+        return []
+    return [
+        (label, "".join(texts).strip(WHITE_SPACE), _has_content(nested))
+        for label, texts, nested in found
+    ]
+
+
+def _sections(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_sections_of, texts.to_pylist()), _ARROW_SECTIONS)
 
 
 def abstract_sections(records: DataFrame) -> DataFrame:
     """Each abstract section with its label and full text, and whether staging loses some of it."""
     sections = F.arrow_udf(_sections, _SECTIONS)("text")
+    records = records.where(F.col("xml").contains(f"<{_SECTION_PATH[-1]}"))
     numbered = _valid(records, "record_id").select("record_id", "pmid", F.posexplode(sections))
     return numbered.select("record_id", (F.col("pos") + 1).alias("section_no"), "pmid", "col.*")

@@ -124,7 +124,11 @@ def random_record(rng):
         return rng.choices([f"<{opening}>{inner}</{name}>", f"<{opening}/>", ""], [18, 1, 1])[0]
 
     def leaf(name, texts, **attributes):
-        return tag(name, rng.choice(texts), **attributes)
+        extras = ["<!-- c -->", "<![CDATA[]]>", "<em>9</em>", "<I>9</I>", *[""] * 12]
+        content = rng.choice(extras) + rng.choice(texts) + rng.choice(extras)
+        unread = [*[None] * 9, "Geographic"]
+        lookalike = tag(name.swapcase(), "8") if rng.random() < 0.05 else ""
+        return tag(name, content, value=unread, type=unread, **attributes) + lookalike
 
     def many(make):
         return [make() for _ in range(rng.randrange(4))]
@@ -192,6 +196,7 @@ def _records(rng):
         None, "", " \u00a0\n", "text", good[:-5], good + good, good + "<x/>", good + "x",
         "x" + good, f"\n{good} <!-- c -->", f"<Set>{good}</Set>", "<PubmedArticle/>", good, good,
         '<?xml version="1.0"?>' + good, good.replace("PubmedArticle", "PubmedBookArticle"),
+        "<?xml junk?>" + good, good + "</citemill-envelope><junk",
     ]
     return [
         {"record_id": n, "source_file": rng.choice(_STEMS), "sent_at": _time(rng), "xml": text}
