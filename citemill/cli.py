@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citemill.operators.completeness import RuleOrder, claims, legacy_claims
 from citemill.operators.formats import from_legacy
-from citemill.operators.manifest import stems_of, verify_checksums
+from citemill.operators.manifest import CHECKSUM_SUFFIX, stems_of, verify_checksums
 from citemill.plans.convert import migrate_legacy
-from citemill.plans.ingest import IngestReport, ingest
+from citemill.plans.ingest import ingest, save_failures
 from citemill.plans.load import EarlierLoad, load_full_records, run_load
 from citemill.plans.publish import Sink, drop_withdrawn, publish_claims
 from citemill.plans.unpack import unpack_archives
@@ -23,7 +23,7 @@ from citemill.sinks.database import DEFAULT_CONNECTIONS, Database, DatabaseSink
 from citemill.sinks.parquet import DEFAULT_FILES, FolderSink
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import Folder, list_folder
-from citemill.sources.snapshot import take_snapshot
+from citemill.sources.snapshot import digest_folder
 from citemill.sources.staged import read_legacy, read_staged
 from citemill.streaming.arrivals import stage_arrivals, watch_folder
 from citemill.streaming.runner import start
@@ -42,6 +42,7 @@ _FOLDERS = {
     "staged": "staging area, or folder of staged Parquet files",
     "earlier": "STEM.parquet files of an earlier load, to publish too instead of converting again",
     "checkpoint": "folder in which the stream keeps its progress",
+    "failures": "Parquet table to add the names of all damaged files to",
     "tables": "folder of Parquet tables",
 }
 
@@ -54,13 +55,15 @@ def _load(spark: SparkSession, args: Namespace) -> int:
         rows = read(spark, args.earlier)
         stems = stems_of(list_folder(spark, args.earlier))
         earlier = EarlierLoad(from_legacy(rows) if args.legacy else rows, stems)
-    report = run_load(args.source, Staging(spark, args.staging), args.sink, args.order, earlier)
-    return _status(report.sources)
+    staging = Staging(spark, args.staging)
+    report = run_load(args.source, staging, args.sink, args.order, earlier, args.deletions)
+    return _report(report.sources.broken(), args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Stage the unfinished sources."""
-    return _status(ingest(args.source, Staging(spark, args.staging), refresh=args.refresh))
+    report = ingest(args.source, Staging(spark, args.staging), refresh=args.refresh)
+    return _report(report.broken(), args)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> int:
@@ -78,19 +81,20 @@ def _publish(spark: SparkSession, args: Namespace) -> int:
 
 def _export(spark: SparkSession, args: Namespace) -> int:
     """Append the full records of all sources to a database table."""
-    return _status(load_full_records(spark, args.source, args.sink))
+    return _report(load_full_records(spark, args.source, args.sink).broken(), args)
 
 
 def _unpack(spark: SparkSession, args: Namespace) -> int:
     """Unpack the archives that have no output yet."""
     results = unpack_archives(spark, args.source, args.target)
-    return _show_failures(results.where("status = 'broken'").select("file_name", "packed_bytes"))
+    return _report(results.where("status = 'broken'"), args)
 
 
 def _verify(spark: SparkSession, args: Namespace) -> int:
     """Check the downloaded files against their checksum files."""
-    results = verify_checksums(take_snapshot(spark, args.source))
-    return _show_failures(pin(results.where("status = 'mismatch'"), "mismatches"))
+    files = digest_folder(spark, args.source, CHECKSUM_SUFFIX)
+    results = verify_checksums(files, files["md5"])
+    return _report(pin(results.where("status = 'mismatch'"), "mismatches"), args)
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> int:
@@ -117,16 +121,14 @@ def _query(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
-def _status(report: IngestReport) -> int:
-    return SOME_BROKEN if report.n_remaining else 0
-
-
-def _show_failures(files: DataFrame) -> int:
-    n_files = files.count()
-    if n_files:
-        print(f"{n_files} files are damaged:")
-        files.show(truncate=False)
-    return SOME_BROKEN if n_files else 0
+def _report(damaged: DataFrame, args: Namespace) -> int:
+    """Name every damaged file, and return the exit status."""
+    save_failures(damaged, args.failures)
+    status = 0
+    for (name,) in damaged.select("file_name").toLocalIterator():
+        print(f"damaged: {name}")
+        status = SOME_BROKEN
+    return status
 
 
 def _add_database(command: ArgumentParser) -> None:
@@ -158,12 +160,18 @@ def build_parser() -> ArgumentParser:
             command.add_argument(f"--{name}", required=True, help=_FOLDERS[name])
         return command
 
-    command = add(_load, "source", "staging")
+    def add_checked(run: Callable, *folders: str) -> ArgumentParser:
+        command = add(run, *folders)
+        command.add_argument("--failures", help=_FOLDERS["failures"])
+        return command
+
+    command = add_checked(_load, "source", "staging")
+    command.add_argument("--deletions", action="store_true", help="apply the deletion lists")
     command.add_argument("--earlier", help=_FOLDERS["earlier"])
     command.add_argument("--legacy", action="store_true", help="these are in the all-text format")
     _add_publication(command)
 
-    command = add(_ingest, "source", "staging")
+    command = add_checked(_ingest, "source", "staging")
     command.add_argument("--refresh", action="store_true", help="also convert changed sources")
 
     command = add(_publish, "staged")
@@ -171,9 +179,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--deletions", dest="source", help="apply this folder's deletion lists")
     _add_publication(command)
 
-    _add_database(add(_export, "source"))
-    add(_unpack, "source", "target")
-    add(_verify, "source")
+    _add_database(add_checked(_export, "source"))
+    add_checked(_unpack, "source", "target")
+    add_checked(_verify, "source")
     add(_migrate, "staged", "staging")
 
     command = add(_watch, "source", "staging", "checkpoint")

@@ -98,17 +98,18 @@ def stale_sources(sources: DataFrame, outputs: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def verify_checksums(files: DataFrame) -> DataFrame:
+def verify_checksums(files: DataFrame, md5: Column | None = None) -> DataFrame:
     """Compare the MD5 of each XML file's ``content`` with the one in its checksum file.
 
-    Contents are read once and digested on the spot; only names and digests are shuffled.
+    Contents are read once and digested on the spot; only names and digests are shuffled. If the
+    ``md5`` of the XML files is given, only the checksum files need a content.
     """
     is_checksum = F.col("file_name").endswith(CHECKSUM_SUFFIX)
     about = F.when(is_checksum, without_suffix(CHECKSUM_SUFFIX)).otherwise(F.col("file_name"))
     stated = F.regexp_extract(F.decode("content", "ISO-8859-1"), "[0-9A-Fa-f]{32}", 0)
     digests = files.select(
         about.alias("file_name"),
-        F.when(is_xml_file(), F.md5("content")).alias("actual_md5"),
+        F.when(is_xml_file(), F.md5("content") if md5 is None else md5).alias("actual_md5"),
         F.when(is_checksum, F.lower(stated)).alias("expected_md5"),
     )
     paired = digests.groupBy("file_name").agg(

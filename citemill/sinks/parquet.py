@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -33,7 +34,7 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderSink:
-    """A Parquet folder that each publication overwrites with at most ``files`` files.
+    """A Parquet folder that each publication replaces by at most ``files`` files.
 
     With ``files=None`` every task writes its own file, which is the choice for a very large table.
     """
@@ -48,10 +49,30 @@ class FolderSink:
             raise ValueError("the number of files must be at least 1")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the only content of the folder."""
+        """Make ``rows`` the only content of the folder.
+
+        They are written beside it and swapped in once complete, so a failure leaves the previous
+        publication in place. After a swap, that one stays in a hidden ``.previous`` folder there.
+        """
+        spark = rows.sparkSession
+        path_of = spark._jvm.org.apache.hadoop.fs.Path
+        files = path_of(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        target = files.makeQualified(path_of(self.path))
+        beside = f"{target.getParent()}/.{target.getName()}-{uuid.uuid4().hex}"
+        new, previous = path_of(f"{beside}.new"), path_of(f"{beside}.previous")
+
         # A coalesce would also squeeze the last deduplication into that few tasks.
         sized = rows if self.files is None else rows.repartition(self.files)
-        sized.write.mode("overwrite").parquet(self.path)
+        try:
+            sized.write.parquet(str(new))
+            if files.exists(target) and not files.rename(target, previous):
+                raise OSError(f"cannot move {target} aside")
+            if not files.rename(new, target):
+                raise OSError(f"cannot move the new table to {target}")
+        finally:
+            if files.exists(previous) and not files.exists(target):
+                files.rename(previous, target)
+            files.delete(new, True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The published rows."""

@@ -25,13 +25,3 @@ def read_chunks(folder: Folder, name: str, start: int = 0) -> Iterator[bytes]:
         stream.seek(start)
         while chunk := stream.read(CHUNK_BYTES):
             yield chunk
-
-
-def is_intact_archive(folder: Folder, name: str) -> bool:
-    """Whether the file is complete gzip with right checksums in all its members."""
-    try:
-        for _ in read_chunks(folder, name):
-            pass
-    except DAMAGE:
-        return False
-    return True

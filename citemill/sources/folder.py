@@ -15,13 +15,16 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citemill.schemas import LISTING
 
 _BYTES_PER_TASK = 256 << 20
 
+# Files are packed in independent groups, each for at most this many tasks.
+_TASKS_PER_GROUP = 1024
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -75,10 +78,16 @@ class Folder:
         self.files.move(partial, f"{self.path}/{name}")
 
 
-def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Name, size and time of every file that lies in the folder now. No file is opened."""
+def list_folder(spark: SparkSession, path: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Name, size and time of every file that lies in the folder now. No file is opened.
+
+    With ``names``, only those are looked up, however large the folder is.
+    """
     folder = Folder.at(spark, path)
-    entries = [e for e in folder.files.get_file_info(fs.FileSelector(folder.path)) if e.is_file]
+    wanted = fs.FileSelector(folder.path)
+    if names is not None:
+        wanted = [f"{folder.path}/{name}" for name in names]
+    entries = [entry for entry in folder.files.get_file_info(wanted) if entry.is_file]
     listing = pa.table({
         "file_name": pa.array([entry.base_name for entry in entries], pa.string()),
         "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
@@ -87,8 +96,20 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(listing, LISTING)
 
 
+def pack_by_bytes(files: DataFrame, n_bytes: Column, tasks: int) -> DataFrame:
+    """Partition rows with a ``file_name`` so that all ``tasks`` get about the same ``n_bytes``."""
+    n_groups = math.ceil(tasks / _TASKS_PER_GROUP)
+    group, load = F.pmod(F.hash("file_name"), F.lit(n_groups)), n_bytes + 1
+    together = Window.partitionBy(group)
+    earlier = together.orderBy(*files.columns).rowsBetween(Window.unboundedPreceding, 0)
+    position = (F.sum(load).over(earlier) - load / 2) / F.sum(load).over(together)
+    task = F.floor((group + position) * tasks / n_groups).cast("int")
+    return files.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
+
+
 def deal_out(listing: DataFrame) -> DataFrame:
     """Partition a listing for work on its files: by their bytes, and at least once per core."""
     total = listing.agg(F.sum("size_bytes")).first()[0] or 0
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(math.ceil(total / _BYTES_PER_TASK), cores))
+    tasks = max(math.ceil(total / _BYTES_PER_TASK), cores)
+    return pack_by_bytes(listing, F.col("size_bytes"), tasks)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citemill.schemas import FOLDER_SNAPSHOT
+from citemill.sources.archives import CHUNK_BYTES
 from citemill.sources.folder import Folder, deal_out, list_folder
 
 
@@ -26,6 +28,28 @@ def take_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return entries.mapInArrow(read_files, FOLDER_SNAPSHOT)
 
 
+def digest_folder(spark: SparkSession, path: str, readable_suffix: str) -> DataFrame:
+    """(file_name, md5, content) for every file, of any size, in the folder ``path``.
+
+    Only files that end in ``readable_suffix`` have a ``content``: their first chunk.
+    """
+    folder = Folder.at(spark, path)
+
+    def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with folder.open(name) as file:
+                digest = hashlib.md5(first := file.read(CHUNK_BYTES))
+                while chunk := file.read(CHUNK_BYTES):
+                    digest.update(chunk)
+            content = first if name.endswith(readable_suffix) else b""
+            yield pa.RecordBatch.from_pylist(
+                [{"file_name": name, "md5": digest.hexdigest(), "content": content}]
+            )
+
+    names = deal_out(list_folder(spark, path)).select("file_name")
+    return names.mapInArrow(digest_files, "file_name STRING, md5 STRING, content BINARY")
+
+
 def snapshot_listing(snapshot: DataFrame) -> DataFrame:
     """The listing of the folder that a snapshot holds."""
     size = F.octet_length("content").cast("bigint")

@@ -38,6 +38,21 @@ def test_load_then_publish_with_deletions(run, downloads, tmp_path):
     assert stored(tmp_path) == [1, 2]
     assert run("publish --staged @staging --deletions @in --output @out --order latest-first") == 0
     assert stored(tmp_path) == [1]
+    assert run("load --source @in --staging @staging --deletions --output @out") == SOME_BROKEN
+    assert stored(tmp_path) == [1]
+
+
+def test_every_damaged_file_is_reported(spark, run, downloads, tmp_path, capsys, monkeypatch):
+    names = [f"bad{number:02}.xml.gz" for number in range(25)]
+    for name in names:
+        (downloads / name).write_bytes(b"")
+    database = embedded_database(spark)
+    monkeypatch.setenv(PASSWORD_VARIABLE, database.password)
+    target = f"--url {database.url} --user {database.user} --table t{uuid.uuid4().hex}"
+
+    assert run(f"export --source @in --failures @bad {target}") == SOME_BROKEN
+    assert sorted(pq.read_table(tmp_path / "bad")["file_name"].to_pylist()) == names
+    assert capsys.readouterr().out.count("damaged: ") == 25
 
 
 def test_database_commands(spark, run, downloads, monkeypatch):

@@ -1,6 +1,7 @@
 """Cutting files into records: any chunking, any byte ranges, and one very large file."""
 
 import re
+from itertools import repeat
 
 import pytest
 from hypothesis import given, settings
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from citemill.operators.census import source_census, withdrawn_pmids
 from citemill.operators.manifest import choose_sources
-from citemill.sources.documents import BETWEEN, RECORD, cut_document, read_pieces
-from citemill.sources.folder import list_folder
+from citemill.sources import documents
+from citemill.sources.documents import BETWEEN, INTACT, RECORD, cut_document, read_pieces
+from citemill.sources.folder import Folder, list_folder, pack_by_bytes
 from citemill.sources.snapshot import restore_snapshot, take_snapshot
 from tests.helpers import column, deliver, record
 
@@ -86,3 +88,31 @@ def test_a_record_without_end_tag_hides_no_sibling_and_quoted_tags_are_text(spar
     )
     assert source_census(pieces_in(spark, folder)).collect() == [("a", False, 1, 1, 0, 1, 1)]
     assert column(withdrawn_pmids(pieces_in(spark, folder)), "pmid") == [7]
+
+
+def test_foreign_xml_is_cut_into_small_pieces_and_later_ranges_stop_early():
+    chunk = b"<other>text</other>" * 50_000
+    sizes = [len(xml) for _, _, xml in cut_document(repeat(chunk, 64), hold=len(chunk))]
+    assert sum(sizes) == 64 * len(chunk) and max(sizes) <= 2 * len(chunk)
+    assert list(cut_document(repeat(chunk), start=1, stop=3 * len(chunk))) == []
+
+
+def test_a_deletion_list_or_comment_is_never_divided():
+    parts = [b"<DeleteCitation>" + b"<PMID>1</PMID>" * 99 + b"</DeleteCitation>", b"<!--<a><b>-->"]
+    pieces = [xml for _, _, xml in cut_document(chunked(b"<x/>".join(parts * 9), 7), hold=5)]
+    assert [sum(piece.count(part) for piece in pieces) for part in parts] == [9, 9]
+
+
+def test_an_archive_is_opened_once(spark, tmp_path, monkeypatch):
+    folder = Folder.at(spark, deliver(tmp_path, "a.xml.gz", record()))
+    opened, open_file = [], Folder.open
+    monkeypatch.setattr(Folder, "open", lambda *args: opened.append(args) or open_file(*args))
+    kinds = [piece[4] for piece in documents._pieces_of(folder, "a", "a.xml.gz", 0, 1)]
+    assert (len(opened), kinds.count(RECORD), kinds[-1]) == (1, 1, INTACT)
+
+
+def test_tasks_get_even_bytes_from_uneven_files(spark):
+    files = spark.range(400).selectExpr("string(id) file_name", "if(id % 10 = 0, 1000, 10) size")
+    packed = pack_by_bytes(files, F.col("size"), tasks=8)
+    loads = column(packed.groupBy(F.spark_partition_id()).agg(F.sum("size").alias("n")), "n")
+    assert len(loads) == 8 and max(loads) <= sum(loads) / 8 + 1000

@@ -235,3 +235,14 @@ def test_a_migration_that_loses_a_row_fails(spark, staging, monkeypatch):
     monkeypatch.setattr(Staging, "replace_rows", lambda self, rows: write_rows(self, rows.limit(1)))
     with pytest.raises(RuntimeError, match="changed the number of rows"):
         migrate_legacy(legacy, staging)
+
+
+def test_damage_at_the_end_of_a_long_archive_voids_all_of_it(spark, tmp_path, downloads, staging):
+    deletion = "<DeleteCitation><PMID>1</PMID></DeleteCitation>"
+    deliver(downloads, "cut.xml.gz", deletion, record(2, doi="b"), MALFORMED, " " * (9 << 20))
+    truncate(downloads / "cut.xml.gz")
+    folder, sink = deliver(downloads, "a.xml", record(1, doi="a")), FolderSink(f"{tmp_path}/out")
+
+    report = run_load(folder, staging, sink, deletions=True).sources
+    assert (report.n_remaining, report.n_rows, report.n_rejects) == (1, 1, 0)
+    assert column(staging.citations(), "pmid") == column(sink.read(spark), "pmid") == [1]
