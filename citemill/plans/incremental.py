@@ -15,7 +15,7 @@ from citemill.operators.completeness import (
     with_doi,
 )
 from citemill.operators.dedup import REVISION_ORDER, latest_per_pmid
-from citemill.operators.skew import lookup
+from citemill.operators.skew import HotKeys
 from citemill.schemas import CLAIM, COMPLETENESS, REVISION
 from citemill.sinks.parquet import DELETED, KeyedTable
 from citemill.workspace import pin, temporary_pins
@@ -73,6 +73,7 @@ class LiveCompleteness:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._holders = KeyedTable(spark, f"{path}/doi_holders", CLAIM, ["doi"])
         self._published = KeyedTable(spark, f"{path}/published", COMPLETENESS, ["pmid"])
+        self._hot: HotKeys | None = None
 
     def start(self, citations: DataFrame) -> None:
         """Publish ``citations`` as version 0, unless that has been done."""
@@ -91,7 +92,7 @@ class LiveCompleteness:
         self._holders.merge(takeovers, version)
 
         affected = self._affected(version)
-        new = self._decide(lookup(self._holders.read(), affected, ["pmid"], "left_semi"))
+        new = self._decide(self._held_by(affected, version))
         old = self._published.read().join(affected, "pmid", "left_semi")
         deleted = F.col("change") == "delete"
         self._published.merge(table_changes(old, new).withColumn(DELETED, deleted), version)
@@ -111,6 +112,15 @@ class LiveCompleteness:
         parties = F.explode(F.array_compact(F.array("pmid", "replaces")))
         return self._holders.changes(*unpublished).select(parties.alias("pmid")).distinct()
 
+    def _held_by(self, articles: DataFrame, version: int) -> DataFrame:
+        """The claims that ``articles`` hold. Which articles hold very many changes only slowly."""
+        holders = self._holders.read()
+        if self._hot is None or version % self._holders.compact_after == 0:
+            self._hot = HotKeys.of(holders, ["pmid"])
+        hot = self._hot
+        held = hot.scatter(holders).join(hot.replicate(articles), hot.key, "left_semi")
+        return held.select(*holders.columns)
+
     @staticmethod
     def _decide(holders: DataFrame) -> DataFrame:
         return with_doi(one_per_pmid(holders)).select(*PUBLISHED_COLUMNS)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from citemill.operators.dedup import keep_greatest
 from citemill.operators.manifest import choose_sources, is_output_file, is_xml_file, stem
 from citemill.operators.skew import spread
 from citemill.plans.convert import RecordStore
 from citemill.plans.ingest import FINGERPRINT, report_on, stage_sources
 from citemill.sinks.parquet import KeyedTable
-from citemill.sinks.staging import Staging
+from citemill.sinks.staging import BROKEN, Staging
+from citemill.sources.archives import GZIP_SUFFIX
 from citemill.sources.folder import list_folder
 from citemill.streaming.runner import file_stream, merge_batch
 from citemill.workspace import pin, temporary_pins
@@ -31,25 +34,47 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
-def stage_arrivals(arrivals: DataFrame, folder: str, staging: Staging) -> DataStreamWriter:
+def stage_arrivals(
+    arrivals: DataFrame, folder: str, staging: Staging, sweep_every: int = 100
+) -> DataStreamWriter:
     """Stage each arriving file of ``folder`` that is the source of its stem.
 
     The folder decides which file that is, not the order of arrival: an archive is passed over if
     its plain twin is there, and a plain file that comes later replaces the archive's rows. The
-    ledger makes a repeated batch convert nothing twice. A file that has changed since it was read,
-    such as a download that was still in progress, is read again with the next batch.
+    ledger makes a repeated batch convert nothing twice.
+
+    An ordinary batch looks up only its own stems and the broken ones, such as a download that was
+    still in progress. The first batch after a start, and one in ``sweep_every``, lists the whole
+    folder to find files that have changed and those that Spark's file stream never reports.
     """
-    # Spark's file stream never reports these, so every batch looks for them itself.
     unreported = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
+    batches_run = itertools.count()
 
-    @temporary_pins()
-    def stage(batch: DataFrame, _batch_id: int) -> None:
-        ledger = staging.ledger()
+    def sweep(batch: DataFrame, ledger: DataFrame) -> DataFrame:
         names = batch.union(ledger.select("file_name")).distinct().withColumn("seen", F.lit(True))
         sources = choose_sources(list_folder(staging.spark, folder))
-        arrived = sources.join(names, "file_name", "left").where(F.col("seen") | unreported)
-        unread = pin(arrived.join(ledger, FINGERPRINT, "left_anti"), "sources")
-        report_on(stage_sources(unread, folder, staging, clear_broken=True))
+        return sources.join(names, "file_name", "left").where(F.col("seen") | unreported)
+
+    def contenders(batch: DataFrame, ledger: DataFrame) -> set[str]:
+        """The batch's files and their plain twins, their stems' last sources, and broken ones."""
+        arrived = {row.file_name for row in batch.collect()}
+        same_stem = F.col("source_file").isin([name.partition(".")[0] for name in arrived])
+        last = keep_greatest(ledger, ["source_file"], ["load_no"])
+        known = last.where(same_stem | (F.col("outcome") == BROKEN)).select("file_name")
+        twins = {name.removesuffix(GZIP_SUFFIX) for name in arrived}
+        return arrived | twins | {row.file_name for row in known.collect()}
+
+    @temporary_pins()
+    def stage(batch: DataFrame, _batch_id: int) -> None:
+        ledger, stems = staging.ledger(), None
+        if next(batches_run) % sweep_every == 0:
+            sources = sweep(batch, ledger)
+        else:
+            names = contenders(batch, ledger)
+            stems = {name.partition(".")[0] for name in names}
+            sources = choose_sources(list_folder(staging.spark, folder, names))
+        unread = pin(sources.join(ledger, FINGERPRINT, "left_anti"), "sources")
+        report_on(stage_sources(unread, folder, staging, clear_broken=True, stems=stems))
 
     return arrivals.writeStream.foreachBatch(stage)
 

@@ -2,6 +2,8 @@
 
 import random
 import uuid
+from contextlib import nullcontext
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from citemill.operators.completeness import RuleOrder, claims, completeness, surviving
+from citemill.operators.skew import HotKeys
 from citemill.plans.incremental import CurrentCitations, LiveCompleteness
 from citemill.plans.load import load_full_records
 from citemill.plans.publish import publish
@@ -219,3 +222,42 @@ def test_changes_can_be_stopped_and_applied_twice(spark, staged, tmp_path, monke
     ])
     assert table.changes(table.apply(revisions(spark, updates))).isEmpty()
     assert bag(table.read()) == bag(brute_force.publish(staged.collect() + updates))
+
+
+def test_a_failed_publication_leaves_the_previous_one(spark, tmp_path):
+    sink = FolderSink(str(tmp_path / "published"), files=None)
+    sink.replace(spark.range(3))
+    with pytest.raises(Exception, match="full disk"):
+        sink.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('full disk')) id"))
+    assert column(sink.read(spark), "id") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("missing", ["42P01", "3F000"])
+def test_the_statements_for_postgresql(spark, monkeypatch, missing):
+    tables, statement = {"reports.flags"}, Mock()
+
+    def count(query):
+        if query.split()[3] not in tables:
+            raise Py4JJavaError("no such table", Mock(_target_id="", getSQLState=lambda: missing))
+        return Mock(getLong=lambda _: 1)
+
+    statement.executeQuery = count
+    statement.execute.side_effect = lambda command: tables.remove(command.split()[2])
+    monkeypatch.setattr(Database, "transaction", lambda *_: nullcontext(statement))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, table, *rest: tables.add(table))
+    # The address and the credentials are made up for the test; nothing connects.
+    database = Database("jdbc:postgresql://host.invalid/db", "someone", "made-up")
+    DatabaseSink(database, "reports.flags").replace(spark.range(1))
+
+    drop, rename = (call.args[0] for call in statement.execute.call_args_list)
+    assert drop == "DROP TABLE reports.flags"
+    assert rename.startswith("ALTER TABLE reports.load_") and rename.endswith(" RENAME TO flags")
+
+
+def test_batches_share_one_search_for_hot_articles(spark, tmp_path, monkeypatch):
+    table = LiveCompleteness(spark, str(tmp_path))
+    table.start(revisions(spark, [revision(1, "a")]))
+    monkeypatch.setattr(HotKeys, "of", Mock(wraps=HotKeys.of))
+    for pmid in (2, 3):
+        table.apply(revisions(spark, [revision(pmid, f"d{pmid}")]))
+    assert HotKeys.of.call_count == 1 and column(table.read(), "pmid") == [1, 2, 3]

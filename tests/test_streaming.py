@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from citemill.queries.catalog import all_queries
 from citemill.schemas import SENT_REVISION
 from citemill.session import overridden
 from citemill.sinks.staging import Staging
+from citemill.sources import folder as folders
 from citemill.streaming import arrivals, revisions, runner
 from tests import brute_force
 from tests.helpers import bag, column, deliver, record, sql_result
@@ -96,3 +98,16 @@ def test_the_table_is_a_full_publication_after_every_delivery(spark, awkward_tab
         known += updates.slice(start, 60).to_pylist()
         runner.drain(spark, revisions.track_completeness(feed, table), str(tmp_path / "checkpoint"))
         assert bag(table.read()) == bag(brute_force.publish(known))
+
+
+def test_only_the_first_batch_lists_the_downloads_and_the_outputs(spark, tmp_path, monkeypatch):
+    for pmid in range(3):
+        folder = deliver(tmp_path / "downloads", f"f={pmid}.xml", record(pmid))
+    staging, selector = Staging(spark, f"{tmp_path}/staging"), Mock(wraps=folders.fs.FileSelector)
+    monkeypatch.setattr(folders.fs, "FileSelector", selector)
+    files = arrivals.watch_folder(spark, folder, files_per_batch=1)
+    runner.drain(spark, arrivals.stage_arrivals(files, folder, staging))
+
+    listed = [Path(call.args[0]).name for call in selector.call_args_list]
+    assert (listed.count("downloads"), listed.count("citations")) == (1, 1)
+    assert column(staging.citations(), "pmid") == [0, 1, 2]
