@@ -6,12 +6,13 @@ lost executor repeats one step at most. Joins that meet a hub go through ``looku
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citemill.operators.dedup import keep_greatest
@@ -95,55 +96,73 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where((F.col("is_child") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def _accept_in_order(
-    sides: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    taken_left, taken_right = set(), set()
+def _sweep_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk down each chain and accept the edges whose greater neighbours have all been refused."""
+    chain, taken, refused = None, set(), Counter()
     for batch in batches:
         accepted = []
-        for left, right in zip(*[batch[side].to_pylist() for side in sides]):
-            accepted.append(left not in taken_left and right not in taken_right)
+        for number, ends in zip(batch["_chain"].to_pylist(), batch["_ends"].to_pylist()):
+            if number != chain:
+                chain, taken, refused = number, set(), Counter()
+            nodes = [end["node"] for end in ends]
+            accepted.append(all(refused[end["node"]] == end["n_greater"] for end in ends))
             if accepted[-1]:
-                taken_left.add(left)
-                taken_right.add(right)
+                taken.update(nodes)
+            elif not taken.isdisjoint(nodes):
+                refused.update(nodes)
         yield batch.filter(pa.array(accepted, pa.bool_()))
 
 
-def greedy_matching(
-    edges: DataFrame, left: str, right: str, order: Sequence[str], sweep_edges: int = 100_000
-) -> DataFrame:
-    """The edges that one pass from the greatest ``order`` down would accept as one-to-one pairs.
+def _dominant(edges: DataFrame, sides: list[str], order: Sequence[str]) -> DataFrame:
+    """The edges that are the greatest at both their ends."""
+    left, right = (keep_greatest(edges, [side], order) for side in sides)
+    return left.join(right.select(*sides), sides, "left_semi")
 
-    An edge that is the greatest at both its ends is accepted whatever happens elsewhere, so each
-    step accepts all such edges in parallel and removes their neighbours. That settles most edges at
-    once, but only one link of a long ascending chain. When such a step leaves few edges, or hardly
-    fewer than before, the next one walks through the ``sweep_edges`` greatest of them, which depend
-    on no others (Blelloch et al., 2012).
 
-    ``order`` must tell any two pairs apart.
+def _along_chains(edges: DataFrame, sides: list[str], order: Sequence[str]) -> DataFrame:
+    """The edges that can be accepted from looking at the two greatest edges of every node.
+
+    Edges that are among those at both ends form simple chains, to which a hub adds only two.
     """
 
-    def dominant(rows: DataFrame) -> DataFrame:
-        best_of_right = keep_greatest(rows, [right], order).select(left, right)
-        return keep_greatest(rows, [left], order).join(best_of_right, [left, right], "left_semi")
+    def leading(number: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(sides[number]).orderBy(*map(F.desc, order)))
+        node = F.xxhash64(F.lit(number), sides[number]).alias("node")
+        end = F.struct(node, (F.col("_place") - 1).alias("n_greater")).alias(f"_end{number}")
+        return edges.withColumn("_place", place).where("_place <= 2").select(*edges.columns, end)
+
+    links = pin(leading(0).join(leading(1).select(*sides, "_end1"), sides), "chains")
+    chains = connected_components(links.select("_end0.node", "_end1.node").toDF("from", "to"))
+    chains = chains.toDF("_node", "_chain")
+    placed = links.join(chains, F.col("_end0.node") == F.col("_node"), "left").select(
+        *edges.columns,
+        F.coalesce("_chain", "_end0.node").alias("_chain"),
+        F.array("_end0", "_end1").alias("_ends"),
+    )
+    ordered = placed.repartition("_chain").sortWithinPartitions("_chain", *map(F.desc, order))
+    return ordered.mapInArrow(_sweep_chains, placed.schema).select(*edges.columns)
+
 
-    def swept(rows: DataFrame) -> DataFrame:
-        greatest = rows.orderBy(*[F.desc(name) for name in order]).limit(sweep_edges)
-        return greatest.mapInArrow(partial(_accept_in_order, (left, right)), rows.schema)
+@drops_unread_pins
+def greedy_matching(edges: DataFrame, left: str, right: str, order: Sequence[str]) -> DataFrame:
+    """The edges that one pass from the greatest ``order`` down would accept as one-to-one pairs.
+
+    An edge that is the greatest at both its ends is accepted whatever happens elsewhere, so one
+    step accepts all such edges in parallel and removes their neighbours (Blelloch et al., 2012).
+    That settles most edges at once, but only one link of a long ascending chain, so every second
+    step walks down all chains side by side. The steps alternate until no edge is open.
 
-    pairs = keep_greatest(edges, [left, right], order)
-    remaining, n_open = pin_measured(pairs, "open", F.count("*"))
-    matched, sweep = remaining.limit(0), False
+    ``order`` must tell any two pairs apart.
+    """
+    sides = [left, right]
+    remaining, n_open = pin_measured(keep_greatest(edges, sides, order), "open", F.count("*"))
+    matched, steps = remaining.limit(0), cycle([_dominant, _along_chains])
     while n_open:
-        accepted = pin(swept(remaining) if sweep else dominant(remaining), "matched")
-        matched = matched.unionByName(accepted)
-        if sweep and n_open <= sweep_edges:
-            break
-        free, n_before = remaining, n_open
-        for side in (left, right):
+        accepted = pin(next(steps)(remaining, sides, order), "matched")
+        matched, free = matched.unionByName(accepted), remaining
+        for side in sides:
             free = lookup(free, accepted.select(side), [side], "left_anti", skew_of=remaining)
         remaining, n_open = pin_measured(free, "open", F.count("*"))
-        sweep = not sweep and (n_open <= sweep_edges or n_before - n_open < sweep_edges)
     return matched
 
 

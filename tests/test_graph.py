@@ -32,9 +32,9 @@ def test_components_of_long_chains_and_hubs(spark, monkeypatch, edges_per_batch)
     assert bag(actual) == bag(expected)
 
 
-@pytest.mark.parametrize("sweep_edges", [120, 100_000])
-def test_matching_equals_one_sequential_pass(spark, sweep_edges):
-    rng = random.Random(4)
+@pytest.mark.parametrize("seed", [4, 5])
+def test_matching_equals_one_sequential_pass(spark, seed):
+    rng = random.Random(seed)
     edges = [((n + 1) // 2, n // 2, n) for n in range(400)]
     edges += [(n, 5000, rng.randrange(50)) for n in range(1000, 2000)]
     edges += [(rng.randrange(1000, 1040), rng.randrange(40), rng.randrange(50)) for _ in range(90)]
@@ -47,7 +47,7 @@ def test_matching_equals_one_sequential_pass(spark, sweep_edges):
             rights.add(right)
 
     frame = spark.createDataFrame(edges, "a INT, b INT, rank INT")
-    assert bag(greedy_matching(frame, "a", "b", ["rank", "a", "b"], sweep_edges)) == bag(expected)
+    assert bag(greedy_matching(frame, "a", "b", ["rank", "a", "b"])) == bag(expected)
 
 
 def assert_ranks(rows, edges):
@@ -66,3 +66,11 @@ def test_page_rank_with_hubs_at_both_ends(spark):
 
 def test_citation_rank(spark, tables):
     assert_ranks(citation_rank(spark, tables).collect(), brute_force.citation_edges(tables))
+
+
+def test_only_the_tables_that_the_ranks_read_are_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("citemill.workspace.shared_root", lambda _: str(tmp_path))
+    edges = [(1, 2), (2, 3), (3, 4)]
+    ranks = page_rank(spark.createDataFrame(edges, "a INT, b INT"))
+    assert len(list((tmp_path / "citemill").iterdir())) == 2
+    assert_ranks(ranks.collect(), edges)
