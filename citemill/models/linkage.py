@@ -20,10 +20,12 @@ from citemill.operators.sequence import with_neighbours
 from citemill.operators.skew import lookup
 from citemill.workspace import pin
 
-# MinHash bands for each text, and hashes per band. Equal texts always meet in a band; long ones
-# that share 80% of their words do with a chance of 79%, and those that share 20%, of 0.5%.
-_BANDS = 3
-_BAND_HASHES = 4
+# In each band, texts with the same few least word hashes form a block, which the next ones sort.
+_BLOCK_HASHES = 4
+_SORT_HASHES = 12
+
+# Titles that differ in one word of ten meet in a band with a chance of about a third.
+_MIN_BANDS = 12
 
 # Agreement on a shorter text, such as the title "Erratum", counts for proportionally less.
 _TELLING_WORDS = 6
@@ -44,22 +46,35 @@ def _profiles(citations: DataFrame) -> DataFrame:
     )
 
 
-def _band(text: str, number: int) -> Column:
-    """The least few hashes of a text's words under hash function ``number``; null without words."""
-    hashes = F.sort_array(F.transform(text, lambda word: F.xxhash64(word, F.lit(number))))
-    return F.when(F.size(text) > 0, F.xxhash64(F.lit(text), F.slice(hashes, 1, _BAND_HASHES)))
+def _bands(text: str, n_bands: int) -> Column:
+    """A text's block and further least hashes under each hash function; none without words."""
+
+    def sorted_hashes(band: Column) -> Column:
+        return F.sort_array(F.transform(text, lambda word: F.hash(band, word)))
+
+    def place(hashes: Column) -> Column:
+        block = F.xxhash64(F.lit(text), F.slice(hashes, 1, _BLOCK_HASHES))
+        further = F.slice(hashes, _BLOCK_HASHES + 1, _SORT_HASHES)
+        return F.struct(block.alias("block"), further.alias("further"))
+
+    bands = F.transform(F.transform(F.lit(list(range(n_bands))), sorted_hashes), place)
+    return F.when(F.size(text) > 0, bands).otherwise(F.array())
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """(pmid, other) for articles that share a band and are adjacent when sorted by their content.
+    """(pmid, other) for articles that are neighbours in a MinHash forest (Bawa et al., 2005).
 
-    Copies of a work sort next to each other and form a chain, so a block of any size gives one pair
-    per member instead of all pairs.
+    Sorting a block by further hashes splits it as finely as its size requires: an article's
+    neighbours are those that agree with it longest, and copies form a chain. So a block gives one
+    pair per member, not all pairs. In a larger collection a pair has to agree a little longer,
+    which one more band for every doubling makes up for.
     """
-    bands = F.array(*[_band(text, number) for text in _TEXTS for number in range(_BANDS)])
-    digests = [F.xxhash64(F.sort_array(text)).alias(text) for text in _TEXTS]
-    content = F.struct(*digests, "year", "journal_issn").alias("content")
-    members = profiles.select("pmid", content, F.explode(F.array_compact(bands)).alias("block"))
+    n_bands = max(_MIN_BANDS, profiles.count().bit_length())
+    bands = F.inline(F.concat(*[_bands(text, n_bands) for text in _TEXTS]))
+    digests = [F.hash(F.sort_array(text)).alias(text) for text in _TEXTS]
+    whole = F.struct(*digests, "year", "journal_issn").alias("whole")
+    members = profiles.select("*", whole).select("pmid", "whole", bands)
+    members = members.select("pmid", "block", F.struct("further", "whole").alias("content"))
     chained = with_neighbours(members, "block", ["content", "pmid"], following=F.col("pmid"))
     ends = "pmid", "following"
     return (

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citemill.functions.citation import MEASURED_FIELDS, flag_totals, flags, has_all, headings
@@ -14,7 +14,7 @@ from citemill.operators.dedup import articles
 from citemill.operators.sequence import commonest
 from citemill.operators.skew import spread
 from citemill.session import shuffle_partitions
-from citemill.workspace import pin, pin_measured
+from citemill.workspace import drops_unread_pins, pin, pin_measured
 
 # The area of the articles that have no word which sets them apart.
 NO_TOPIC = -1
@@ -29,35 +29,32 @@ _SAME_TOPIC = 0.7
 
 _LABEL_TERMS = 8
 
+# K-means has converged when no centre turns by more than this cosine distance in a step.
+_TOLERANCE = 0.005
+_UNLIMITED = 2**31 - 1
 
-def _label(centre: np.ndarray, terms: list[str]) -> str:
-    strongest = np.argsort(-centre, kind="stable")[:_LABEL_TERMS]
-    return " ".join(terms[index] for index in strongest if centre[index] > 0)
 
+def _vectorized(texts: DataFrame, dimensions: int) -> DataFrame:
+    """Add ``features``, the TF-IDF vector into which all ``words`` are hashed."""
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions)
+    counted = hashing.transform(spread(texts))
+    weighting = IDF(inputCol="counts", outputCol="features", minDocFreq=2).fit(counted)
+    return weighting.transform(counted).drop("counts")
 
-def _vectorized(texts: DataFrame, vocabulary_size: int) -> tuple[DataFrame, list[str]]:
-    """Replace ``words`` by their TF-IDF vector, ``features``; also return the vocabulary."""
-    texts, n_articles = pin_measured(texts, "words", F.count("*"))
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        vocabSize=vocabulary_size,
-        minDF=2,
-        maxDF=max(_MAX_ARTICLE_SHARE * n_articles, 2),
-    ).fit(texts)
-    counted = counter.transform(spread(texts)).drop("words")
-    terms = counter.vocabulary
-    if not terms:
-        return counted.withColumnRenamed("counts", "features"), terms
-    weighting = IDF(inputCol="counts", outputCol="features").fit(counted)
-    return weighting.transform(counted).drop("counts"), terms
-
-
-def _merged(centres: np.ndarray, sizes: list[int], k: int) -> tuple[list[int], np.ndarray]:
-    """Merge the likest clusters until at most ``k`` distinct topics remain.
-
-    Returns each cluster's topic and each topic's summed vector.
-    """
+
+def _labels(placed: DataFrame, frequencies: DataFrame, n_articles: int) -> DataFrame:
+    """Each topic's ``top_terms``: the words with the most TF-IDF weight in its articles."""
+    uses = placed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    weight = F.col("count") * F.log((n_articles + 1) / (F.col("n") + 1))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(weight.desc(), "word"))
+    ranked = uses.join(frequencies, "word").withColumn("place", place)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    strongest = ranked.where(F.col("place") <= _LABEL_TERMS).groupBy("topic")
+    return strongest.agg(F.array_join(in_order, " ").alias("top_terms"))
+
+
+def _merged(centres: np.ndarray, sizes: list[int], k: int) -> list[int]:
+    """Each cluster's topic, after merging the likest until at most ``k`` distinct ones remain."""
     topics, sums = np.arange(len(centres)), centres * np.maximum(sizes, 1)[:, None]
     while len(sums) > 1:
         unit = sums / np.linalg.norm(sums, axis=1, keepdims=True)
@@ -68,44 +65,57 @@ def _merged(centres: np.ndarray, sizes: list[int], k: int) -> tuple[list[int], n
         sums[keep] += sums[drop]
         sums = np.delete(sums, drop, axis=0)
         topics = np.where(topics == drop, keep, topics - (topics > drop))
-    return topics.tolist(), sums
+    return topics.tolist()
 
 
-def _clustered(vectors: DataFrame, terms: list[str], k: int, seed: int) -> DataFrame:
-    """Add ``topic`` and ``top_terms`` to rows whose ``features`` are not all zero."""
-    k_means = KMeans(k=_CLUSTERS_PER_TOPIC * k, distanceMeasure="cosine", maxIter=10, seed=seed)
+def _clustered(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add ``topic`` to rows whose ``features`` are not all zero."""
+    k_means = KMeans(k=_CLUSTERS_PER_TOPIC * k, distanceMeasure="cosine", seed=seed)
+    k_means.setTol(_TOLERANCE).setMaxIter(_UNLIMITED)
     # The starting centres are drawn by position, so a fixed order makes the topics repeatable.
-    ordered = vectors.repartition(shuffle_partitions(vectors.sparkSession), "pmid")
+    tasks = shuffle_partitions(vectors.sparkSession)
+    ordered = vectors.select("pmid", "features").repartition(tasks, "pmid")
     model = k_means.fit(ordered.sortWithinPartitions("pmid"))
 
     centres = np.array(model.clusterCenters())
-    topics, sums = _merged(centres, model.summary.clusterSizes[:len(centres)], k)
-    topic = F.lit(topics)[F.col("prediction")]
-    label = F.lit([_label(total, terms) for total in sums])[topic]
-    placed = model.transform(vectors).withColumns({"topic": topic, "top_terms": label})
+    topics = _merged(centres, model.summary.clusterSizes[:len(centres)], k)
+    placed = model.transform(vectors).withColumn("topic", F.lit(topics)[F.col("prediction")])
     return placed.drop("prediction")
 
 
+@drops_unread_pins
 def assign_topics(
-    texts: DataFrame, k: int = 24, vocabulary_size: int = 20_000, seed: int = 0
+    texts: DataFrame, k: int = 24, dimensions: int = 8192, seed: int = 0
 ) -> DataFrame:
-    """Replace each article's ``words`` by one of at most ``k`` topics and its ``top_terms``.
+    """Replace each article's distinct ``words`` by one of at most ``k`` topics and its label.
 
-    Spherical k-means clusters the TF-IDF vectors of the whole texts. Asked for just ``k`` clusters
-    it tends to split some subjects and lump others, so it makes more, and like ones are merged. The
-    model is their centres, of ``vocabulary_size`` numbers each, whatever the number of articles.
+    Spherical k-means clusters TF-IDF vectors, into which every word is hashed however large the
+    vocabulary is. Asked for just ``k`` clusters it tends to split some subjects and lump others, so
+    it makes more, and like ones are merged. The model is their centres, of ``dimensions`` numbers.
     """
-    vectors, terms = _vectorized(texts, vocabulary_size)
+    texts, n_articles = pin_measured(texts, "words", F.count("*"))
+    nowhere = {"topic": F.lit(NO_TOPIC), "top_terms": F.lit("")}
+    if not n_articles:
+        return texts.withColumns(nowhere).drop("words")
+    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    frequencies = pin(frequencies.toDF("word", "n").where(F.col("n") > 1), "frequencies")
+
+    # There are at most five times as many of these as an average article has words.
+    common = frequencies.where(F.col("n") > max(_MAX_ARTICLE_SHARE * n_articles, 2)).collect()
+    telling = F.filter("words", lambda word: ~word.isin([row.word for row in common]))
+    vectors = _vectorized(texts.withColumn("words", telling), dimensions)
     has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
     vectors, n_placeable = pin_measured(vectors, "vectors", F.count_if(has_direction))
 
-    nowhere = {"topic": F.lit(NO_TOPIC), "top_terms": F.lit("")}
-    rows = vectors.where(~has_direction).withColumns(nowhere)
+    rows = vectors.where(~has_direction).withColumns(nowhere).drop("features")
     if n_placeable:
-        rows = rows.unionByName(_clustered(vectors.where(has_direction), terms, k, seed))
-    return rows.drop("features")
+        placed = pin(_clustered(vectors.where(has_direction), k, seed).drop("features"), "placed")
+        labels = F.broadcast(_labels(placed, frequencies, n_articles))
+        rows = rows.unionByName(placed.join(labels, "topic", "left").fillna("", ["top_terms"]))
+    return rows.drop("words")
 
 
+@drops_unread_pins
 def topic_completeness(citations: DataFrame, k: int = 24, seed: int = 0) -> DataFrame:
     """Per subject area: its words, its commonest heading and the coverage of its articles.
 

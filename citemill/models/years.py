@@ -15,8 +15,6 @@ from citemill.operators.dedup import articles
 from citemill.operators.skew import lookup
 from citemill.workspace import pin
 
-_MAX_RANGES = 10_000
-
 # A journal gets its own median in a range of ids once it has this many articles there.
 _MIN_JOURNAL_ARTICLES = 10
 
@@ -43,7 +41,7 @@ def impute_year(citations: DataFrame) -> Estimates:
     median = F.percentile_approx("known_year", 0.5, 1000)
     n_training, overall = latest.where(trains).agg(F.count("*"), median).first()
 
-    n_ranges = min(math.isqrt(n_training) + 1, _MAX_RANGES)
+    n_ranges = math.isqrt(n_training) + 1
     ranged = _id_ranges(latest.where(trains), n_ranges).transform(latest)
     training, scored = ranged.where(trains), ranged.where(~trains & F.lit(n_training > 0))
     by_range = training.groupBy("id_range").agg(median.alias("range_year"))
@@ -53,10 +51,8 @@ def impute_year(citations: DataFrame) -> Estimates:
 
     overall = F.lit(overall).cast("int")
     predicted = F.coalesce("journal_year", "range_year", overall).alias("predicted_year")
-    # There are at most ``_MAX_RANGES`` rows to broadcast.
-    matched = lookup(scored, by_journal.dropna(), ["id_range", "journal"]).join(
-        F.broadcast(by_range), "id_range", "left"
-    )
+    matched = lookup(scored, by_journal.dropna(), ["id_range", "journal"])
+    matched = lookup(matched, by_range, ["id_range"], skew_of=scored)
     rows = pin(matched.select("pmid", "known_year", predicted), "imputed-years")
     quality = rows.agg(
         F.avg(F.abs(F.col("known_year") - F.col("predicted_year"))).alias("mean_error"),

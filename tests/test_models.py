@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from citemill.models.headings import suggest_headings
 from citemill.models.indexing import predict_heading_gain
-from citemill.models.linkage import link_articles_without_doi
-from citemill.models.topics import NO_TOPIC, topic_completeness
+from citemill.models.linkage import candidate_pairs, link_articles_without_doi
+from citemill.models.topics import NO_TOPIC, assign_topics, topic_completeness
 from citemill.models.years import impute_year
 from citemill.queries import inputs
 from citemill.session import overridden
@@ -203,3 +203,21 @@ def test_a_work_with_a_third_of_all_articles_is_linked_whole(spark):
 
 def test_nothing_is_linked_without_examples(spark):
     assert link_articles_without_doi(revisions(spark, map(revision, (1, 2)))).rows.isEmpty()
+
+
+def test_every_article_gets_a_topic_however_large_the_vocabulary(spark):
+    words = "transform(sequence(0, 39), n -> concat(id div 2, '-', n)) AS words"
+    placed = assign_topics(spark.range(1200).selectExpr("id AS pmid", words), k=2)
+    assert placed.where(F.col("topic") != NO_TOPIC).count() == 1200
+
+
+@pytest.mark.parametrize("n_others", [300, 30_000])
+def test_near_copies_are_candidates_also_among_many_like_titles(spark, n_others):
+    rng = random.Random(9)
+    titles = [rng.sample(range(150), 11) for _ in range(300 + n_others)]
+    rows = [(n, title[:10]) for n, title in enumerate(titles, 1)]
+    rows += [(-n, title[1:]) for n, title in enumerate(titles[:300], 1)]
+    profiles = spark.createDataFrame(rows, "pmid BIGINT, title ARRAY<BIGINT>").selectExpr(
+        "*", "slice(title, 1, 0) AS abstract", "'2020' AS year", "'' AS journal_issn"
+    )
+    assert candidate_pairs(profiles).where("pmid = -other").count() >= 0.95 * 300
