@@ -41,6 +41,9 @@ _RIDGE = 1e-6
 # Each epoch hides this share of all term counts, so that a telling term also works by itself.
 _DROPOUT = 0.5
 
+# The prior is an estimate, so the risk may fall below zero by this share of it.
+_NEGATIVE_RISK_ALLOWED = 0.05
+
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     """The text and the number of each word, and for each kind of term, its value by number."""
@@ -90,11 +93,15 @@ def minimize_risk(
 
     model = np.append(np.zeros(width), math.log(prior / (1 - prior)))
     velocity, scale = np.zeros_like(model), np.zeros_like(model)
+
+    def scored(values: np.ndarray) -> np.ndarray:
+        return _sigmoid(np.bincount(rows, values * model[columns], len(toxic)) + model[-1])
+
     for _ in range(_EPOCHS):
         values = counts * (random.random(len(counts)) >= _DROPOUT)
-        scores = _sigmoid(np.bincount(rows, values * model[columns], len(toxic)) + model[-1])
+        scores = scored(values)
         # A negative risk on harmless text is a sign of overfitting, and is pushed back up.
-        overfitted = harmless_share @ scores < 0
+        overfitted = harmless_share @ scored(counts) < -_NEGATIVE_RISK_ALLOWED * prior
         slopes = -harmless_share if overfitted else harmless_share - toxic_share
         slopes = slopes * scores * (1 - scores)
         gradient = np.bincount(columns, values * slopes[rows], width) + _RIDGE * model[:-1]

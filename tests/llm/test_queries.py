@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -88,13 +89,15 @@ def test_document_quality(spark, sample_tables, rows, labels):
     assert (judged.kept == (judged.quality == 1))[~judged.base_failed].mean() > 0.98
 
 
-def test_toxicity_scores(spark, sample_tables, rows, labels):
-    scored = queries.toxicity_scores(spark, sample_tables).toArrow().to_pandas()
-    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id, _ in rows}
+def test_toxicity_scores(spark, sample_tables):
+    # Only the larger tables have enough confirmed examples in all their languages.
+    tables = Path(sample_tables).with_name("sf0.1")
+    scored = queries.toxicity_scores(spark, str(tables)).toArrow().to_pandas()
+    held_out = {n: zlib.crc32(str(n).encode()) % 5 == 0 for n, _ in sample_rows(tables)}
     assert dict(zip(scored.doc_id, scored.held_out)) == held_out
-    unseen = scored[scored.held_out].merge(labels)
-    assert (unseen.predicted == unseen.toxic).groupby(unseen.toxic).mean().min() > 0.7
-    assert (unseen.predicted == unseen.toxic).mean() > 0.95
+    unseen = scored[scored.held_out].merge(pq.read_table(tables / "labels.parquet").to_pandas())
+    assert (unseen.predicted == unseen.toxic).groupby(unseen.toxic).mean().min() > 0.9
+    assert (unseen.predicted == unseen.toxic).mean() > 0.98
 
 
 def test_packed_pieces(spark, sample_tables, rows):
