@@ -9,6 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The fraction of the golden ratio in 64 bits, the usual odd multiplier for hashing.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+
+def mixed(values: np.ndarray, multiplier: int) -> np.ndarray:
+    """One step of a hash function: unsigned 64-bit ``values``, scrambled one to one."""
+    values = values * np.uint64(multiplier)
+    values ^= values >> np.uint64(32)
+    return values
+
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""

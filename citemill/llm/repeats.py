@@ -24,7 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citemill.llm.arrays import changes, chunks, flat_bytes, offsets_of, ranges, run_offsets
+from citemill.llm.arrays import (
+    GOLDEN_RATIO,
+    changes,
+    chunks,
+    flat_bytes,
+    mixed,
+    offsets_of,
+    ranges,
+    run_offsets,
+)
 from citemill.llm.frames import box, unbox, utf8
 from citemill.llm.spans import gaps, merge_spans
 from citemill.llm.suffix_array import GRAM, grams, number_strings
@@ -37,7 +46,7 @@ _KEY_TYPES = "id BIGINT, variant BIGINT"
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 # Odd multipliers of two independent hash functions.
-_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
+_MULTIPLIERS = (GOLDEN_RATIO, 0xBF58476D1CE4E5B9)
 
 # Amounts of text that are worked on at a time, small enough to stay in a processor's cache.
 _HASHED_BYTES = 1 << 15
@@ -46,18 +55,12 @@ _SORTED_BYTES = 1 << 16
 
 def _gram_hashes(data: np.ndarray, length: int, multiplier: int) -> np.ndarray:
     """A hash of the ``length`` bytes at each position, made by doubling the length hashed."""
-
-    def mixed(values: np.ndarray, salt: int) -> np.ndarray:
-        values = values * np.uint64(multiplier + 2 * salt)
-        values ^= values >> np.uint64(32)
-        return values
-
     width = min(length, GRAM)
     hashes = grams(data)[: len(data) - width + 1] >> np.uint64(8 * (GRAM - width))
-    hashes = mixed(mixed(hashes, 0), 1)
+    hashes = mixed(mixed(hashes, multiplier), multiplier + 2)
     while width < length:
         step = min(width, length - width)
-        hashes = mixed(hashes[:-step], width) + hashes[step:]
+        hashes = mixed(hashes[:-step], multiplier + 2 * width) + hashes[step:]
         width += step
     return hashes.view(np.int64)
 

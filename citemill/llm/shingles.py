@@ -19,7 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from citemill.llm.arrays import changes, chunks, flat_bytes, listed, offsets_of, packed, run_offsets
+from citemill.llm.arrays import (
+    GOLDEN_RATIO,
+    changes,
+    chunks,
+    flat_bytes,
+    listed,
+    mixed,
+    offsets_of,
+    packed,
+    ranges,
+    run_offsets,
+)
 from citemill.llm.frames import utf8
 from citemill.workspace import pin, pin_measured
 
@@ -32,8 +43,9 @@ _SHINGLES_PER_TASK = 2_500_000
 _MIN_REPORTED = 4
 _MAX_HOT = 1 << 18
 
-# Says whose the next ``count`` packed shingles are. ``variant`` tells texts with one id apart.
+# Says whose the next ``count`` packed values are. ``variant`` tells texts with one id apart.
 _OWNER = np.dtype([("id", "<i8"), ("variant", "<i4"), ("size", "<i4"), ("count", "<i4")])
+_PARCEL = "task INT, owners BINARY, values BINARY"
 
 
 def _shingled(
@@ -83,38 +95,58 @@ class _HotShingles:
         return places[is_hot], self.counts[found[is_hot]]
 
 
+def _parcels(
+    tasks: np.ndarray, owners: np.ndarray, documents: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each of the ``tasks`` that ``values`` go to. ``owners`` index ``documents``."""
+    order = np.argsort(tasks.astype(np.min_scalar_type(tasks.max(initial=0))), kind="stable")
+    tasks, owners = tasks[order], owners[order]
+    runs, parcels = run_offsets(tasks, owners), run_offsets(tasks)
+    labels = documents.take(owners[runs[:-1]])
+    labels["count"] = np.diff(runs)
+    return pa.record_batch({
+        "task": tasks[parcels[:-1]].astype(np.int32),
+        "owners": packed(labels, runs.searchsorted(parcels)),
+        "values": packed(values[order], parcels),
+    })
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and the values in all parcels of a task."""
+    parcels = [(flat_bytes(each["owners"])[0], flat_bytes(each["values"])[0]) for each in batches]
+    owners, values = map(np.concatenate, zip([np.empty(0, np.uint8)] * 2, *parcels))
+    return owners.view(_OWNER), values.view(np.int64)
+
+
+def _home_tasks(documents: np.ndarray, n_tasks: int) -> np.ndarray:
+    mixture = mixed((documents["id"] ^ documents["variant"]).view(np.uint64), GOLDEN_RATIO)
+    return (mixture % n_tasks).astype(np.int32)
+
+
 def _deal(
     n_words: int, hot: _HotShingles, n_tasks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack shingles for the task that counts them. Hot ones are spread by document instead."""
-    for rows, shingles, sizes in _shingled(batches, n_words):
-        ids, variants = rows["id"].to_numpy(), rows["variant"].to_numpy()
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        tasks = (shingles % n_tasks).astype(np.min_scalar_type(n_tasks))
+    """Send shingles to the task that counts them. Hot ones are spread by document instead."""
+
+    def without_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
+        keys = np.column_stack([rows["id"], rows["variant"]])
+        firsts = np.unique(keys, axis=0, return_index=True)[1]
+        return rows if len(firsts) == len(keys) else rows.take(firsts)
+
+    for rows, shingles, sizes in _shingled(map(without_repeats, batches), n_words):
+        documents = np.rec.fromarrays([rows["id"], rows["variant"], sizes, sizes], _OWNER)
+        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        tasks = (shingles % n_tasks).astype(np.int32)
         places, _ = hot.among(shingles)
-        tasks[places] = ((ids ^ variants) % n_tasks)[owners[places]]
-
-        order = np.argsort(tasks, kind="stable")
-        tasks, owners = tasks[order], owners[order]
-        runs, parcels = run_offsets(tasks, owners), run_offsets(tasks)
-        owners = owners[runs[:-1]]
-        fields = [ids[owners], variants[owners], sizes[owners], np.diff(runs)]
-        yield pa.record_batch({
-            "task": tasks[parcels[:-1]].astype(np.int32),
-            "owners": packed(np.rec.fromarrays(fields, _OWNER), runs.searchsorted(parcels)),
-            "shingles": packed(shingles[order], parcels),
-        })
-
-
-def _count(hot: _HotShingles, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's shingles and return those of several documents to each, as tokens."""
-    parcels = [(flat_bytes(each["owners"])[0], flat_bytes(each["shingles"])[0]) for each in batches]
-    if not parcels:
-        return
-    owners, shingles = map(np.concatenate, zip(*parcels))
-    owners, shingles = owners.view(_OWNER), shingles.view(np.int64)
-    parcels.clear()
+        tasks[places] = _home_tasks(documents, n_tasks)[owners[places]]
+        yield _parcels(tasks, owners, documents, shingles)
 
+
+def _count(
+    hot: _HotShingles, n_tasks: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count a task's shingles and send those of several documents home to each, as tokens."""
+    documents, shingles = _unpacked(batches)
     order = np.argsort(shingles)
     sizes = np.diff(run_offsets(shingles[order])).astype(np.int32)
     counts = np.empty(len(shingles), np.float32)
@@ -122,13 +154,26 @@ def _count(hot: _HotShingles, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     places, reported = hot.among(shingles)
     counts[places] = reported
 
+    # There are three classes of frequency to every doubling.
     shared = counts > 1
     classes = np.frexp(counts[shared].astype(np.float64) ** 3)[1].astype(np.int64)
     tokens = shingles[shared] | classes << _HASH_BITS
-    n_shared = np.add.reduceat(shared, offsets_of(owners["count"])[:-1])
-    columns = {name: owners[name] for name in ("id", "variant", "size")}
-    returned = pa.record_batch({**columns, "tokens": listed(tokens, offsets_of(n_shared))})
-    yield returned.filter(n_shared > 0)
+    owners = np.repeat(np.arange(len(documents), dtype=np.int32), documents["count"])[shared]
+    yield _parcels(_home_tasks(documents, n_tasks)[owners], owners, documents, tokens)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document, with the tokens that have come home to it."""
+    owners, tokens = _unpacked(batches)
+    order = np.lexsort([owners["variant"], owners["id"]])
+    tokens = tokens[ranges(offsets_of(owners["count"])[order], owners["count"][order])]
+    owners = owners.take(order)
+    bounds = run_offsets(owners["id"], owners["variant"])
+    yield pa.record_batch({
+        "id": owners["id"][bounds[:-1]],
+        "size": owners["size"][bounds[:-1]],
+        "tokens": listed(tokens, offsets_of(owners["count"])[bounds]),
+    })
 
 
 def rank_shingles(documents: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
@@ -152,12 +197,13 @@ def rank_shingles(documents: DataFrame, n_words: int) -> tuple[DataFrame, DataFr
 
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, math.ceil((total or 0) / _SHINGLES_PER_TASK))
-    parcels = texts.where(F.col("id").isNotNull()).mapInArrow(
-        partial(_deal, n_words, hot, n_tasks), "task INT, owners BINARY, shingles BINARY"
-    )
-    counted = parcels.repartitionById(n_tasks, "task").mapInArrow(
-        partial(_count, hot), "id BIGINT, variant INT, size INT, tokens ARRAY<BIGINT>"
+    named = texts.where(F.col("id").isNotNull())
+    dealt = named.mapInArrow(partial(_deal, n_words, hot, n_tasks), _PARCEL)
+    count = partial(_count, hot, n_tasks)
+    counted = pin(dealt.repartitionById(n_tasks, "task").mapInArrow(count, _PARCEL), "tokens")
+    sets = (
+        counted.repartitionById(n_tasks, "task")
+        .mapInArrow(_gather, "id BIGINT, size INT, tokens ARRAY<BIGINT>")
+        .withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
     )
-    tokens = F.sort_array(F.flatten(F.collect_set("tokens"))).alias("tokens")
-    sets = pin(counted, "tokens").groupBy("id", "variant", "size").agg(tokens).drop("variant")
     return tally.where(is_size).select("id", F.col("n").alias("size")), sets
