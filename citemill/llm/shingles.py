@@ -12,12 +12,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from citemill.llm.arrays import (
     GOLDEN_RATIO,
@@ -36,6 +36,7 @@ from citemill.workspace import pin, pin_measured
 
 _HASH_BITS = 56
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_HASHED_BYTES = 1 << 16
 _SHINGLES_PER_TASK = 2_500_000
 
 # A task reports a shingle that this many of the documents before it share. The commonest reported
@@ -48,23 +49,44 @@ _OWNER = np.dtype([("id", "<i8"), ("variant", "<i4"), ("size", "<i4"), ("count",
 _PARCEL = "task INT, owners BINARY, values BINARY"
 
 
+def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """For each of the ``texts``, which end in white space, the hashes of its lower-cased words.
+
+    A word is read in blocks of eight bytes. Each is hashed with its distance from the word's end.
+    """
+    data, offsets = flat_bytes(texts)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    n_blocks = (ends - starts + 7) >> 3
+    firsts = offsets_of(n_blocks)
+    words = np.repeat(np.arange(len(starts)), n_blocks)
+    places = (starts - 8 * firsts[:-1])[words] + np.arange(0, 8 * len(words), 8)
+    to_end = (ends[words] - places).view(np.uint64)
+
+    lower_case = np.ndarray(len(data), "<u8", data.tobytes().lower() + bytes(8), strides=(1,))
+    blocks = lower_case[places] << (64 - 8 * np.minimum(to_end, 8))
+    hashes = mixed(mixed(mixed(blocks, GOLDEN_RATIO) + to_end, GOLDEN_RATIO), GOLDEN_RATIO)
+    sums = np.diff(np.cumsum(hashes)[firsts[1:] - 1], prepend=np.uint64(0))
+    return np.split(mixed(sums, GOLDEN_RATIO), starts.searchsorted(offsets[1:-1]))
+
+
 def _shingled(
     batches: Iterator[pa.RecordBatch], n_words: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some rows at a time, with their sets of shingles in one array and the sizes of the sets."""
-    weights = np.array([xxh3_64_intdigest(b"", place) | 1 for place in range(n_words)], np.uint64)
+    weights = np.random.PCG64(0).random_raw(n_words) | 1
 
-    def shingles_of(text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        if words:
-            hashes = np.correlate(hashes, weights[: len(words)]) >> np.uint64(64 - _HASH_BITS)
+    def shingles_of(hashes: np.ndarray) -> np.ndarray:
+        if len(hashes):
+            hashes = np.correlate(hashes, weights[: len(hashes)]) >> (64 - _HASH_BITS)
             hashes.sort()
         return hashes[changes(hashes)].view(np.int64)
 
     for batch in batches:
         for some in chunks(batch["bytes"], _TEXT_BYTES_AT_ONCE):
-            sets = [shingles_of(text) for text in batch["bytes"][some].to_pylist()]
+            texts = batch["bytes"][some]
+            hashed = (_word_hashes(texts[few]) for few in chunks(texts, _HASHED_BYTES))
+            sets = [shingles_of(words) for words in chain.from_iterable(hashed)]
             yield batch[some], np.concatenate(sets), np.array([len(each) for each in sets])
 
 
@@ -185,7 +207,7 @@ def rank_shingles(documents: DataFrame, n_words: int) -> tuple[DataFrame, DataFr
     texts = documents.select(
         F.col("doc_id").cast("bigint").alias("id"),
         F.hash("text").alias("variant"),
-        utf8("text").alias("bytes"),
+        F.concat(utf8("text"), F.lit(b" ")).alias("bytes"),
     )
     is_size = F.col("shingle").isNull()
     tallied = texts.mapInArrow(partial(_tally, n_words), "id BIGINT, shingle BIGINT, n BIGINT")
