@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of text columns, with the vocabulary files of ``tokenizers``.
 
-A task cuts its texts into pieces and numbers the distinct ones. Only pieces that are new to it are
-merged, all together in one flat array (``merges.py``), and the ids of whole texts are gathered from
+A task cuts a batch of texts into pieces and numbers the distinct ones. Only those are merged,
+thousands together in one flat array (``merges.py``), and the ids of whole texts are gathered from
 theirs. The ids equal those that ``tokenizers`` gives without added special tokens.
 """
 
@@ -12,29 +12,34 @@ import os
 import re
 import unicodedata
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, islice, pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citemill.llm.arrays import chunks, flat_bytes, listed, offsets_of, ranges
-from citemill.llm.frames import utf8
+from citemill.llm.arrays import chunks, flat_bytes, listed, offsets_of, packed
+from citemill.llm.frames import whole_text
 from citemill.llm.merges import Merges
 
-_TEXT_BYTES_AT_ONCE = 1 << 20
-_MAX_REMEMBERED_PIECES = 600_000
+# Distinct pieces are found in much text at a time, and all else is done in cache-sized steps.
+_NUMBERED_BYTES = 8 << 20
+_GATHERED_BYTES = 1 << 19
+_MERGED_WORDS = 4096
 
 # How the two supported kinds of vocabulary cut text into the words that are merged.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# Most pieces are Latin letters with a full stop or comma at most, which need no general splitting.
+_PLAIN_PIECE = "^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
+
 _BEYOND_LATIN = re.compile("[^\x00-\u036f]")
 
 
@@ -68,9 +73,9 @@ class Vocabulary(ABC):
         self._final_ids = np.array([ids[character + suffix] for character in _byte_characters()])
         self._pattern = regex.compile(pattern)
 
-        self.special_ids = {token["content"].encode(): token["id"] for token in added}
-        longest_first = map(re.escape, sorted(self.special_ids, key=len, reverse=True))
-        self._special = re.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
+        self._special_ids = {token["content"]: token["id"] for token in added}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = "(" + ("|".join(map(re.escape, longest_first)) or r"[^\s\S]") + ")"
 
         bare = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalizer, self._pre_tokenizer = bare.normalizer, bare.pre_tokenizer
@@ -85,20 +90,28 @@ class Vocabulary(ABC):
         """Keep what else is needed of the table of tokens."""
 
     @abstractmethod
-    def _cut(self, text: bytes) -> list:
-        """Pieces of a text without special tokens whose ids do not depend on their neighbours."""
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        """For each text, pieces whose ids do not depend on their neighbours; special tokens too."""
 
     @abstractmethod
-    def encode_pieces(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``pieces`` in one array, and their offsets."""
-
-    def pieces(self, text: bytes) -> list:
-        """The pieces of ``text``. A special token in it is a piece of its own."""
-        parts = self._special.split(text)
-        found = self._cut(parts[0])
-        for special, rest in zip(parts[1::2], parts[2::2]):
-            found += [special, *self._cut(rest)]
-        return found
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each ordinary piece, packed."""
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For some of the ``texts`` at a time: which ones, their ids and the offsets of those."""
+        specials = pa.array(list(self._special_ids), pa.string())
+        special_ids = np.fromiter(self._special_ids.values(), np.int32)
+        special_ids = packed(special_ids, np.arange(len(specials) + 1))
+        for many in chunks(texts, _NUMBERED_BYTES):
+            pieces = self._cut(texts[many])
+            bounds, pieces = pieces.offsets.to_numpy(), pieces.flatten().dictionary_encode()
+            fixed = special_ids.take(pc.index_in(pieces.dictionary, specials))
+            table = pc.coalesce(fixed, self._encode_pieces(pieces.dictionary))
+            for some in chunks(texts[many], _GATHERED_BYTES):
+                firsts = bounds[some.start : some.stop + 1]
+                ids, offsets = flat_bytes(table.take(pieces.indices[firsts[0] : firsts[-1]]))
+                rows = slice(many.start + some.start, many.start + some.stop)
+                yield rows, ids.view(np.int32), offsets[firsts - firsts[0]] // 4
 
     def _words(self, text: str) -> list[str]:
         # Regex engines disagree about very new characters, so there the vocabulary's own decides.
@@ -107,12 +120,18 @@ class Vocabulary(ABC):
             return [text[slice(*span)] for _, span in self._pre_tokenizer.pre_tokenize_str(text)]
         return self._pattern.findall(text)
 
-    def _merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(pa.array(words, pa.large_string()))
-        symbols, last = self._byte_ids[data], offsets[1:] - 1
-        symbols[last] = self._final_ids[data[last]]
-        ids, lengths = self._merges.apply(symbols, np.diff(offsets))
-        return ids, offsets_of(lengths)
+    def _merge_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed."""
+        merged = [pa.array([], pa.binary())]
+        for start in range(0, len(words), _MERGED_WORDS):
+            data, offsets = flat_bytes(words[start : start + _MERGED_WORDS])
+            lengths = np.diff(offsets)
+            filled = lengths > 0
+            symbols, last = self._byte_ids[data], offsets[1:][filled] - 1
+            symbols[last] = self._final_ids[data[last]]
+            ids, lengths[filled] = self._merges.apply(symbols, lengths[filled])
+            merged.append(packed(ids, offsets_of(lengths)))
+        return pa.concat_arrays(merged)
 
 
 class ReversibleVocabulary(Vocabulary):
@@ -126,17 +145,25 @@ class ReversibleVocabulary(Vocabulary):
 
     def _prepare(self, ids: dict[str, int]) -> None:
         to_byte = {ord(character): byte for byte, character in enumerate(_byte_characters())}
-        tokens = {number: token for token, number in self.special_ids.items()}
+        tokens = {number: token.encode() for token, number in self._special_ids.items()}
         for token, number in ids.items():
             if number not in tokens:
                 tokens[number] = token.translate(to_byte).encode("latin-1")
         # The extra, empty entry stands for all unknown ids.
         self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)])
 
-    def _cut(self, text: bytes) -> list[str]:
-        return self._words(text.decode(errors="replace"))
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        def pieces_of(text: pa.Scalar) -> list[str]:
+            first, *parts = re.split(self._special, text.as_py())
+            found = self._words(first)
+            for special, rest in zip(parts[::2], parts[1::2]):
+                found += [special, *self._words(rest)]
+            return found
+
+        each = [pa.array(pieces_of(text), pa.string()) for text in texts]
+        return listed(pa.concat_arrays(each), offsets_of([len(pieces) for pieces in each]))
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         return self._merge_words(pieces)
 
     def decode_lists(self, id_lists: pa.Array) -> pa.Array:
@@ -159,64 +186,34 @@ class WordVocabulary(Vocabulary):
         fits = steps == ["NFC", "Replace", "Lowercase"] and split == {"Regex": _SPACELESS_WORDS}
         return _SPACELESS_WORDS if fits else None
 
-    def _cut(self, text: bytes) -> list[bytes]:
-        return text.split()
-
-    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        def words_of(piece: bytes) -> list[str]:
-            text = piece.decode(errors="replace")
-            text = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
-            return [text] if text.isalpha() else self._words(text)
-
-        words = list(map(words_of, pieces))
-        ids, offsets = self._merge_words(list(chain.from_iterable(words)))
-        return ids, offsets[offsets_of(list(map(len, words)))]
-
-
-class Encoder:
-    """Encodes the texts of one task, remembering the ids of a bounded number of pieces."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._forget()
-
-    def _forget(self) -> None:
-        special = self._vocabulary.special_ids
-        self._numbers = defaultdict(count(len(special)).__next__, zip(special, count()))
-        self._ids = np.array(list(special.values()), np.int32)
-        self._offsets = np.arange(len(special) + 1)
-
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For some of the binary ``texts`` at a time: which, their ids and their offsets."""
-        for some in chunks(texts, _TEXT_BYTES_AT_ONCE):
-            if len(self._numbers) > _MAX_REMEMBERED_PIECES:
-                self._forget()
-            numbered = [
-                np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
-                for pieces in map(self._vocabulary.pieces, texts[some].to_pylist())
-            ]
-            n_new = len(self._numbers) + 1 - len(self._offsets)
-            new = list(islice(reversed(self._numbers), n_new))[::-1]
-            ids, offsets = self._vocabulary.encode_pieces(new)
-            self._offsets = np.append(self._offsets, offsets[1:] + len(self._ids))
-            self._ids = np.append(self._ids, ids)
-
-            numbers = np.concatenate(numbered)
-            starts = self._offsets[numbers]
-            lengths = self._offsets[numbers + 1] - starts
-            bounds = offsets_of(lengths)[offsets_of([len(each) for each in numbered])]
-            yield some, self._ids[ranges(starts, lengths)], bounds
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, self._special, r" \1 "))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        def spaced_words(piece: str) -> str:
+            normal = piece.lower() if piece.isascii() else self._normalizer.normalize_str(piece)
+            return " ".join(self._words(normal))
+
+        spaced = pc.utf8_lower(pieces)
+        for mark in ".,":
+            spaced = pc.replace_substring(spaced, mark, f" {mark}")
+        unusual = pc.invert(pc.match_substring_regex(pieces, _PLAIN_PIECE))
+        others = pa.array(map(spaced_words, np.asarray(pieces.filter(unusual))), pa.string())
+        split = pc.ascii_split_whitespace(pc.replace_with_mask(spaced, unusual, others))
+
+        words = split.flatten().dictionary_encode()
+        ids, offsets = flat_bytes(self._merge_words(words.dictionary).take(words.indices))
+        return packed(ids, offsets[split.offsets])
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of the whole ``text``; none for null. Special tokens in it get their own ids."""
 
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
         for texts in batches:
-            yield from (listed(ids, offsets) for _, ids, offsets in encoder.encode(texts))
+            yield from (listed(ids, offsets) for _, ids, offsets in vocabulary.encode_texts(texts))
 
-    return F.arrow_udf(token_ids, "ARRAY<INT>")(utf8(text))
+    return F.arrow_udf(token_ids, "ARRAY<INT>")(whole_text(text))
 
 
 def decode(ids: Column | str, vocabulary: ReversibleVocabulary) -> Column:
@@ -231,11 +228,10 @@ def encode_and_decode(text: Column | str, vocabulary: ReversibleVocabulary) -> C
     """A struct of the ``ids`` of ``text`` and the text ``decoded`` from them, in one pass."""
 
     def ids_and_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
         for texts in batches:
-            for _, ids, offsets in encoder.encode(texts):
+            for _, ids, offsets in vocabulary.encode_texts(texts):
                 id_lists = listed(ids, offsets)
                 fields = [id_lists, vocabulary.decode_lists(id_lists)]
                 yield pa.StructArray.from_arrays(fields, ["ids", "decoded"])
 
-    return F.arrow_udf(ids_and_text, "ids ARRAY<INT>, decoded STRING")(utf8(text))
+    return F.arrow_udf(ids_and_text, "ids ARRAY<INT>, decoded STRING")(whole_text(text))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citemill.llm.arrays import offsets_of, packed, ranges
-from citemill.llm.bpe import Encoder, Vocabulary
-from citemill.llm.frames import box, unbox, utf8
+from citemill.llm.bpe import Vocabulary
+from citemill.llm.frames import box, unbox, whole_text
 from citemill.llm.patterns import Plan, plan_sequences
 from citemill.session import shuffle_partitions
 from citemill.workspace import pin
@@ -31,9 +31,8 @@ _SLOT_FIELDS = ["length", "first_rank", "end_rank", "per_sequence", "first_seque
 def _cut_pieces(
     vocabulary: Vocabulary, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(vocabulary)
     for batch in batches:
-        for some, ids, offsets in encoder.encode(batch["bytes"]):
+        for some, ids, offsets in vocabulary.encode_texts(batch["text"]):
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
             n_pieces = (sizes + capacity - 1) // capacity
             owners = np.repeat(np.arange(len(sizes)), n_pieces)
@@ -60,7 +59,7 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    texts = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("bytes"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
     return texts.mapInArrow(partial(_cut_pieces, vocabulary, capacity, end_id), schema)
 

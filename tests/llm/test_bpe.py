@@ -29,7 +29,7 @@ def both(request):
 
 def assert_same_ids(both, texts):
     vocabulary, library = both
-    encoded = bpe.Encoder(vocabulary).encode(pa.array(texts, pa.binary()))
+    encoded = vocabulary.encode_texts(pa.array(texts, pa.string()))
     found = [ids[a:b].tolist() for _, ids, offsets in encoded for a, b in pairwise(offsets)]
     assert found == [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
 
@@ -46,9 +46,10 @@ def test_all_characters_of_the_first_two_planes(both):
     assert_same_ids(both, texts + [f"a{point}1{point}!{point} " for point in points[:0x3100]])
 
 
-def test_long_words_and_a_full_memory(both, monkeypatch):
-    monkeypatch.setattr(bpe, "_MAX_REMEMBERED_PIECES", 100)
-    monkeypatch.setattr(bpe, "_TEXT_BYTES_AT_ONCE", 500)
+def test_long_words_and_many_small_steps(both, monkeypatch):
+    monkeypatch.setattr(bpe, "_MERGED_WORDS", 100)
+    monkeypatch.setattr(bpe, "_GATHERED_BYTES", 500)
+    monkeypatch.setattr(bpe, "_NUMBERED_BYTES", 2000)
     long = ["a" * 100_001, "ab" * 999, " " * 999 + "x", prose(0, 2000).replace(" ", "")]
     assert_same_ids(both, [*long, *[prose(n % 5, 40) + "<|endoftext|>" for n in range(20)]])
 
