@@ -84,8 +84,9 @@ def list_folder(spark: SparkSession, path: str, names: Iterable[str] | None = No
     With ``names``, only those are looked up, however large the folder is.
     """
     folder = Folder.at(spark, path)
-    wanted = fs.FileSelector(folder.path)
-    if names is not None:
+    if names is None:
+        wanted = fs.FileSelector(folder.path)
+    else:
         wanted = [f"{folder.path}/{name}" for name in names]
     entries = [entry for entry in folder.files.get_file_info(wanted) if entry.is_file]
     listing = pa.table({
