@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citemill.llm.arrays import (
@@ -31,6 +31,7 @@ from citemill.llm.arrays import (
     flat_bytes,
     mixed,
     offsets_of,
+    packed,
     ranges,
     run_offsets,
 )
@@ -44,6 +45,11 @@ from citemill.workspace import drops_unread_pins, pin
 _KEY = ["id", "variant"]
 _KEY_TYPES = "id BIGINT, variant BIGINT"
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+_PLACE = [*_KEY, "start", "end"]
+_PLACE_TYPES = f"{_KEY_TYPES}, start BIGINT, end BIGINT"
+
+# A window of a sliced bucket: its place, and the 128-bit fingerprint by which it is matched.
+_MARK = np.dtype([(name, "<i8") for name in (*_PLACE, "high", "low")])
 
 # Odd multipliers of two independent hash functions.
 _MULTIPLIERS = (GOLDEN_RATIO, 0xBF58476D1CE4E5B9)
@@ -152,9 +158,10 @@ def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sort_segments(rows: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat among ``rows``, then one of each distinct window of sliced buckets.
+    """The spans that repeat among ``rows``, then ``marks`` for the windows of sliced buckets.
 
-    Only the latter have a fingerprint, by which they are matched with the other slices.
+    Each distinct window is marked once. Marks are packed by fingerprint into as many lots as their
+    bucket has slices, so a lot gathers about as many windows as one slice has.
     """
     distinct = rows["bytes"].dictionary_encode()
     data, offsets = flat_bytes(distinct.dictionary)
@@ -165,20 +172,19 @@ def _sort_segments(rows: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBa
     numbers = number_strings(data, windows, min_bytes)
     repeated = np.bincount(numbers, np.bincount(segment_of_row)[segments])[numbers] > 1
 
-    def located(owners: np.ndarray, first: np.ndarray, last: np.ndarray, marks: list):
+    def places(owners: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
         shift = rows["start"].to_numpy()[owners] - offsets[segments[first]]
-        keys = rows.select(_KEY).take(owners).columns
-        return pa.record_batch(
-            [*keys, windows[first] + shift, windows[last] + shift + min_bytes, *marks],
-            names=[*_KEY, "start", "end", "high", "low"],
-        )
+        keys = [rows[name].to_numpy()[owners] for name in _KEY]
+        return [*keys, windows[first] + shift, windows[last] + shift + min_bytes]
 
+    names = [*_PLACE, "lot", "marks"]
     bounds = run_offsets(segments, repeated)
     runs = np.flatnonzero(repeated[bounds[:-1]])
     n_runs = np.bincount(segments[bounds[runs]], minlength=len(n_windows))
     owners = np.repeat(np.arange(rows.num_rows), n_runs[segment_of_row])
     runs = runs[ranges(offsets_of(n_runs)[segment_of_row], n_runs[segment_of_row])]
-    yield located(owners, bounds[runs], bounds[runs + 1] - 1, [pa.nulls(len(runs), pa.int64())] * 2)
+    unmarked = [pa.nulls(len(runs), kind) for kind in (pa.int64(), pa.binary())]
+    yield pa.record_batch([*places(owners, bounds[runs], bounds[runs + 1] - 1), *unmarked], names)
 
     sliced = np.flatnonzero(rows["n_slices"].to_numpy() > 1)
     if len(sliced):
@@ -186,8 +192,27 @@ def _sort_segments(rows: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBa
         row_of_segment[segment_of_row[sliced]] = sliced
         chosen = np.flatnonzero(row_of_segment[segments] >= 0)
         chosen = chosen[np.unique(numbers[chosen], return_index=True)[1]]
-        marks = [_gram_hashes(data, min_bytes, factor)[windows[chosen]] for factor in _MULTIPLIERS]
-        yield located(row_of_segment[segments[chosen]], chosen, chosen, marks)
+        owners = row_of_segment[segments[chosen]]
+        high, low = (_gram_hashes(data, min_bytes, each)[windows[chosen]] for each in _MULTIPLIERS)
+        marks = np.rec.fromarrays([*places(owners, chosen, chosen), high, low], _MARK)
+        lots = rows["anchor"].to_numpy()[owners] ^ high % rows["n_slices"].to_numpy()[owners]
+        order = np.argsort(lots)
+        bounds = run_offsets(lots[order])
+        nowhere = [pa.nulls(len(bounds) - 1, pa.int64())] * len(_PLACE)
+        parcels = [lots[order[bounds[:-1]]], packed(marks.take(order), bounds)]
+        yield pa.record_batch([*nowhere, *parcels], names)
+
+
+def _match_marks(lot: pa.Table) -> pa.Table:
+    """The runs of windows in a ``lot`` that more than one slice has marked."""
+    marks = flat_bytes(lot["marks"].combine_chunks())[0].view(_MARK)
+    marks = marks.take(np.lexsort([marks["low"], marks["high"]]))
+    sizes = np.diff(run_offsets(marks["high"], marks["low"]))
+    marks = marks[np.repeat(sizes > 1, sizes)]
+    marks = marks.take(np.lexsort([marks["start"], marks["variant"], marks["id"]]))
+    bounds = run_offsets(marks["id"], marks["variant"], marks["start"] - np.arange(len(marks)))
+    firsts = {name: marks[name][bounds[:-1]] for name in (*_KEY, "start")}
+    return pa.table({**firsts, "end": marks["end"][bounds[1:] - 1]})
 
 
 def _sort_buckets(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,14 +230,11 @@ def _repeated_spans(suspects: DataFrame, min_bytes: int) -> DataFrame:
         .repartition("anchor", "slice")
         .sortWithinPartitions("anchor", "slice")
     )
-    schema = f"{_KEY_TYPES}, start BIGINT, end BIGINT, high BIGINT, low BIGINT"
+    schema = f"{_PLACE_TYPES}, lot BIGINT, marks BINARY"
     found = pin(buckets.mapInArrow(partial(_sort_buckets, min_bytes), schema), "windows")
-    across_slices = (
-        found.where(F.col("high").isNotNull())
-        .withColumn("n_slices", F.count("*").over(Window.partitionBy("high", "low")))
-        .where(F.col("n_slices") > 1)
-    )
-    spans = found.where(F.col("high").isNull()).union(across_slices.drop("n_slices"))
+    lots = found.where(F.col("lot").isNotNull()).select("lot", "marks").groupBy("lot")
+    within_slices = found.where(F.col("lot").isNull()).select(_PLACE)
+    spans = within_slices.union(lots.applyInArrow(_match_marks, _PLACE_TYPES))
     return spans.groupBy(_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
