@@ -54,7 +54,8 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark):
     library, expected = Tokenizer.from_file(str(path)), []
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
-        expected += [(doc_id, at // 64, at, tuple(ids[at : at + 64])) for at in range(0, len(ids), 64)]
+        for at in range(0, len(ids), 64):
+            expected.append((doc_id, at // 64, at, tuple(ids[at : at + 64])))
 
     pieces = token_pieces(documents(spark, rows), WordVocabulary(path), capacity=64, end_id=1)
     placed = place_pieces(pieces.withColumns({"rank": F.lit("x"), "offset": F.lit(-1)}), 64)
