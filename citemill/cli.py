@@ -15,6 +15,8 @@ from citemill.operators.manifest import CHECKSUM_SUFFIX, stems_of, verify_checks
 from citemill.plans.convert import migrate_legacy
 from citemill.plans.ingest import ingest, save_failures
 from citemill.plans.load import EarlierLoad, load_full_records, run_load
+from citemill.plans.mirror import Mirror
+from citemill.plans.normalize import RelatedTables
 from citemill.plans.publish import Sink, drop_withdrawn, publish_claims
 from citemill.plans.unpack import unpack_archives
 from citemill.queries.catalog import all_queries
@@ -24,7 +26,7 @@ from citemill.sinks.parquet import DEFAULT_FILES, FolderSink
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import Folder, list_folder
 from citemill.sources.snapshot import digest_folder
-from citemill.sources.staged import read_legacy, read_staged
+from citemill.sources.staged import read_legacy, read_revisions, read_staged
 from citemill.streaming.arrivals import stage_arrivals, watch_folder
 from citemill.streaming.runner import start
 from citemill.workspace import pin
@@ -41,6 +43,7 @@ _FOLDERS = {
     "staging": "staging area; created if it is missing",
     "staged": "staging area, or folder of staged Parquet files",
     "earlier": "STEM.parquet files of an earlier load, to publish too instead of converting again",
+    "mirror": "folder of the mirror and its state; created if it is missing",
     "checkpoint": "folder in which the stream keeps its progress",
     "failures": "Parquet table to add the names of all damaged files to",
     "tables": "folder of Parquet tables",
@@ -79,6 +82,18 @@ def _publish(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def _mirror(spark: SparkSession, args: Namespace) -> int:
+    """Update a table of each article's full record from revisions and deletion lists."""
+    base = _revisions(spark, args.staged) if args.staged else None
+    return _report(Mirror(spark, args.mirror).update(args.source, base).sources.broken(), args)
+
+
+def _normalize(spark: SparkSession, args: Namespace) -> int:
+    """Store the latest staged revisions as an article table and three link tables."""
+    RelatedTables(spark, args.output).replace(_revisions(spark, args.staged))
+    return 0
+
+
 def _export(spark: SparkSession, args: Namespace) -> int:
     """Append the full records of all sources to a database table."""
     return _report(load_full_records(spark, args.source, args.sink).broken(), args)
@@ -121,6 +136,11 @@ def _query(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def _revisions(spark: SparkSession, path: str) -> DataFrame:
+    staging = Staging(spark, path)
+    return staging.citations() if staging.exists() else read_revisions(spark, path)
+
+
 def _report(damaged: DataFrame, args: Namespace) -> int:
     """Name every damaged file, and return the exit status."""
     save_failures(damaged, args.failures)
@@ -179,6 +199,12 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--deletions", dest="source", help="apply this folder's deletion lists")
     _add_publication(command)
 
+    command = add_checked(_mirror, "source", "mirror")
+    command.add_argument("--base", dest="staged", help="staged rows that precede all deliveries")
+
+    command = add(_normalize, "staged")
+    command.add_argument("--output", required=True, help="folder of the four tables to replace")
+
     _add_database(add_checked(_export, "source"))
     add_checked(_unpack, "source", "target")
     add_checked(_verify, "source")

@@ -27,6 +27,16 @@ def _deletion_entries(xml: Column) -> Column:
     return _elements(F.concat_ws("", _elements(xml, DELETION_TAG)), "PMID")
 
 
+def _entry_pmid() -> Column:
+    return pmid(F.get(parse_element(F.col("entry"), "PMID", LEAF)["PMID"], 0)).alias("pmid")
+
+
+def deletion_lists(texts: DataFrame) -> DataFrame:
+    """(source_file, pmid) for each readable entry of the deletion lists in (source_file, xml)."""
+    entries = texts.select("source_file", F.explode(_deletion_entries(F.col("xml"))).alias("entry"))
+    return entries.select("source_file", _entry_pmid()).dropna()
+
+
 def source_census(pieces: DataFrame) -> DataFrame:
     """Per source: its valid, malformed and id-less records, books and deletions; null if broken."""
     tallied = pieces.withColumns({
@@ -52,8 +62,7 @@ def withdrawn_pmids(pieces: DataFrame) -> DataFrame:
     broken = F.col("kind") == BROKEN
     entries = F.when(broken, F.array(F.lit(""))).otherwise(_deletion_entries(F.col("xml")))
     found = pieces.select("source_file", "kind", F.explode(entries).alias("entry"))
-    listed = F.get(parse_element(F.col("entry"), "PMID", LEAF)["PMID"], 0)
-    found = pin(found.select("source_file", "kind", pmid(listed).alias("pmid")), "deletions")
+    found = pin(found.select("source_file", "kind", _entry_pmid()), "deletions")
     intact = lookup(found, found.where(broken).select("source_file"), ["source_file"], "left_anti")
     return intact.select("pmid").distinct().dropna()
 

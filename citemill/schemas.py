@@ -3,11 +3,14 @@
 FLAGS = ("has_abstract", "has_title", "has_mesh", "has_year")
 LIST_FIELDS = ("grants", "mesh", "chemical")
 
-_FIELDS = (
+# The fields of a citation that are not lists, and one entry of a list.
+ARTICLE = (
     "pmid BIGINT, doi STRING, date_revised DATE, year STRING, journal_issn STRING, "
-    "journal_title STRING, title STRING, abstract STRING, "
-    "grants ARRAY<STRING>, mesh ARRAY<STRING>, chemical ARRAY<STRING>"
+    "journal_title STRING, title STRING, abstract STRING"
 )
+LINK = "pmid BIGINT, item STRING, position INT"
+
+_FIELDS = f"{ARTICLE}, grants ARRAY<STRING>, mesh ARRAY<STRING>, chemical ARRAY<STRING>"
 
 # A citation and the file it came from.
 CITATION = f"{_FIELDS}, source_file STRING"

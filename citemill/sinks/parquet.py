@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,6 +33,30 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write to, which takes the place of ``path`` when the block succeeds.
+
+    A failure leaves the previous content in place. After a swap, that content stays beside ``path``
+    in a hidden ``.previous`` folder.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_of(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    target = files.makeQualified(path_of(path))
+    beside = f"{target.getParent()}/.{target.getName()}-{uuid.uuid4().hex}"
+    new, previous = path_of(f"{beside}.new"), path_of(f"{beside}.previous")
+    try:
+        yield str(new)
+        if files.exists(target) and not files.rename(target, previous):
+            raise OSError(f"cannot move {target} aside")
+        if not files.rename(new, target):
+            raise OSError(f"cannot move the new table to {target}")
+    finally:
+        if files.exists(previous) and not files.exists(target):
+            files.rename(previous, target)
+        files.delete(new, True)
+
+
 @dataclass(frozen=True)
 class FolderSink:
     """A Parquet folder that each publication replaces by at most ``files`` files.
@@ -49,30 +74,11 @@ class FolderSink:
             raise ValueError("the number of files must be at least 1")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the only content of the folder.
-
-        They are written beside it and swapped in once complete, so a failure leaves the previous
-        publication in place. After a swap, that one stays in a hidden ``.previous`` folder there.
-        """
-        spark = rows.sparkSession
-        path_of = spark._jvm.org.apache.hadoop.fs.Path
-        files = path_of(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        target = files.makeQualified(path_of(self.path))
-        beside = f"{target.getParent()}/.{target.getName()}-{uuid.uuid4().hex}"
-        new, previous = path_of(f"{beside}.new"), path_of(f"{beside}.previous")
-
+        """Make ``rows`` the only content of the folder, all at once; see ``replacing``."""
         # A coalesce would also squeeze the last deduplication into that few tasks.
         sized = rows if self.files is None else rows.repartition(self.files)
-        try:
-            sized.write.parquet(str(new))
-            if files.exists(target) and not files.rename(target, previous):
-                raise OSError(f"cannot move {target} aside")
-            if not files.rename(new, target):
-                raise OSError(f"cannot move the new table to {target}")
-        finally:
-            if files.exists(previous) and not files.exists(target):
-                files.rename(previous, target)
-            files.delete(new, True)
+        with replacing(rows.sparkSession, self.path) as folder:
+            sized.write.parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The published rows."""

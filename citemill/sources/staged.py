@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citemill.schemas import CITATION, LEGACY_CITATION
+from citemill.schemas import CITATION, LEGACY_CITATION, REVISION
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
@@ -13,6 +13,11 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     return _read_files(spark, path, CITATION)
 
 
+def read_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """The citations in ``path`` with their ``record_no``, which is null where a file has none."""
+    return _read_files(spark, path, REVISION)
+
+
 def read_legacy(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the all-text Parquet files in ``path``."""
     return _read_files(spark, path, LEGACY_CITATION)

@@ -338,7 +338,10 @@ def _sources(tables):
         sources[stem] = {
             "modified_at": row["modified_at"],
             "broken": content is None,
-            "rows": [{**fields, "source_file": stem} for _, fields in judged if fields],
+            "rows": [
+                {**fields, "source_file": stem, "record_no": number}
+                for number, (_, fields) in enumerate(judged, 1) if fields
+            ],
             "reasons": Counter(reason for reason, _ in judged if reason),
             "rejects": [(n + 1, why, records[n]) for n, (why, _) in enumerate(judged) if why],
             "n_books": text.count("<PubmedBookArticle>"),
@@ -380,6 +383,22 @@ def apply_deletions(tables):
     return publish(row for row in read(tables, "citations") if row["pmid"] not in withdrawn)
 
 
+def replay_deliveries(tables):
+    def recency(row):
+        return _day(row), row["source_file"], row["record_no"]
+
+    held = defaultdict(list)
+    for row in read(tables, "citations"):
+        lists = {n: "|".join(x for x in row[n] or () if x is not None) for n in FIELDS[-3:]}
+        held[row["pmid"]].append({**row, **lists})
+    for _, source in sorted(_sources(tables).items()):
+        for row in source["rows"]:
+            held[row["pmid"]].append(row)
+        for text in source["deletions"]:
+            held.pop(_number(text), None)
+    return _select((max(rows[::-1], key=recency) for rows in held.values()), *FIELDS, "source_file")
+
+
 def ingest_to_database(tables):
     for row in _staged(tables):
         grants, chemical, mesh = (row[n].replace("|", " ") for n in ("grants", "chemical", "mesh"))
