@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citemill.functions.citation import doi_key, has, presence_flags
@@ -14,9 +14,10 @@ from citemill.functions.text import non_empty, or_empty
 from citemill.operators.coverage import with_grand_total
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import top_per_group
-from citemill.operators.skew import for_sketching, frequent_items
+from citemill.operators.skew import frequent_items
 from citemill.schemas import FLAGS
-from citemill.workspace import pin
+from citemill.session import shuffle_partitions
+from citemill.workspace import pin, pin_measured
 
 # 2**14 registers give HyperLogLog a standard error below 1%.
 _HLL_BITS = 14
@@ -24,9 +25,14 @@ _HLL_BITS = 14
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
+def _lot(rows: DataFrame) -> Column:
+    """A key for the first of two merges, so that no task gets a sketch from every other."""
+    return (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("lot")
+
+
 def distinct_id_estimates(citations: DataFrame) -> DataFrame:
     """Estimated distinct articles and DOIs per year; the total merges the years' sketches."""
-    yearly = for_sketching(citations).groupBy(or_empty("year").alias("year")).agg(
+    yearly = citations.groupBy(or_empty("year").alias("year"), _lot(citations)).agg(
         F.count("*").alias("n_rows"),
         F.hll_sketch_agg("pmid", _HLL_BITS).alias("pmids"),
         F.hll_sketch_agg(non_empty(doi_key()), _HLL_BITS).alias("dois"),
@@ -40,15 +46,20 @@ def distinct_id_estimates(citations: DataFrame) -> DataFrame:
     return with_grand_total(merged.fillna("all", ["year"]), year="all", is_total=True)
 
 
-def abstract_length_quantiles(citations: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """The spread of abstract lengths per journal, which shows stubs that count as present."""
-    length = F.length("abstract")
-    quantiles = F.percentile_approx(length, list(_QUANTILES.values()), math.ceil(1 / rank_error))
-    journal = or_empty("journal_issn").alias("journal_issn")
-    return for_sketching(citations).where(has("abstract")).groupBy(journal).agg(
-        F.count("*").alias("n_abstracts"),
+def abstract_length_quantiles(citations: DataFrame) -> DataFrame:
+    """The spread of abstract lengths per journal, which shows stubs that count as present.
+
+    The summary is a count for each length, so a journal's window holds its distinct lengths only.
+    """
+    journal, length = or_empty("journal_issn").alias("journal_issn"), F.col("length")
+    lengths = citations.where(has("abstract")).select(journal, F.length("abstract").alias("length"))
+    in_journal = Window.partitionBy("journal_issn")
+    share = F.sum("count").over(in_journal.orderBy(length)) / F.sum("count").over(in_journal)
+    histogram = lengths.groupBy("journal_issn", length).count().withColumn("share", share)
+    return histogram.groupBy("journal_issn").agg(
+        F.sum("count").alias("n_abstracts"),
         F.min(length).alias("min_length"),
-        *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)],
+        *[F.min(F.when(F.col("share") >= q, length)).alias(name) for name, q in _QUANTILES.items()],
         F.max(length).alias("max_length"),
     )
 
@@ -56,16 +67,19 @@ def abstract_length_quantiles(citations: DataFrame, rank_error: float = 0.001) -
 def frequent_headings(citations: DataFrame, support: float = 0.002) -> DataFrame:
     """Every heading with ``support`` of all heading items, and none with less than half of that.
 
-    The frequent-items sketch errs by less than a quarter of the support, so cutting at three
-    quarters meets both bounds.
+    Each lot of tasks reports its most frequent headings, and their counts are added up. What the
+    sketches miscount and the lots leave out stays below a quarter of the support, so cutting at
+    three quarters meets both bounds.
     """
     items = citations.select(F.explode("mesh").alias("item")).where(F.col("item") != "")
-    top = frequent_items(F.col("item"), math.ceil(2 / support))
+    top = frequent_items(F.col("item"), math.ceil(8 / support))
+    lots = items.groupBy(_lot(items)).agg(top.alias("top"), F.count("*").alias("n_items"))
+    lots, n_items = pin_measured(lots, "frequent", F.zeroifnull(F.sum("n_items")))
     return (
-        for_sketching(items)
-        .agg(top.alias("top"), F.count("*").alias("n_items"))
-        .select(F.inline("top").alias("heading", "approx_count"), "n_items")
-        .where(F.col("approx_count") >= 0.75 * support * F.col("n_items"))
+        lots.select(F.inline("top").alias("heading", "count"))
+        .groupBy("heading")
+        .agg(F.sum("count").alias("approx_count"), F.lit(n_items).cast("bigint").alias("n_items"))
+        .where(F.col("approx_count") >= 0.75 * support * n_items)
     )
 
 

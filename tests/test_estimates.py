@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citemill.operators import coverage, sketches
 from citemill.queries import estimates
 from tests.brute_force import histories, read
-from tests.helpers import bag, column, revision, revisions
+from tests.helpers import bag, column, plan_of, revision, revisions
 
 
 def test_distinct_ids_are_within_five_percent(spark, tables):
@@ -34,6 +34,13 @@ def test_totals_exist_without_rows(spark):
     assert coverage.completeness_by_publisher(nothing).collect() == [("all", "all", 0, 0, 0, 0, 0)]
 
 
+def test_summaries_leave_the_scan_parallel(spark):
+    rows = revisions(spark, [revision(1)])
+    for summarize in (sketches.distinct_id_estimates, sketches.abstract_length_quantiles):
+        assert "Coalesce" not in plan_of(summarize(rows))
+    assert sketches.frequent_headings(revisions(spark, [])).collect() == []
+
+
 def test_length_quantiles_are_within_one_percent_of_rank(spark, tables):
     lengths = defaultdict(list)
     for row in read(tables, "citations"):
