@@ -38,7 +38,10 @@ _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Most pieces are Latin letters with a full stop or comma at most, which need no general splitting.
-_PLAIN_PIECE = "^[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
+_PLAIN_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]*[.,]?$"
+
+# The bytes with which a white-space character can begin in UTF-8.
+_WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 _BEYOND_LATIN = re.compile("[^\x00-\u036f]")
 
@@ -54,6 +57,12 @@ def _byte_characters() -> list[str]:
     return [chr(byte if byte in printable else next(spare)) for byte in range(256)]
 
 
+def _cut_at(data: np.ndarray, begins: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each text of the flat ``data``, its parts from one mark in ``begins`` to the next."""
+    bounds = np.flatnonzero(begins)
+    return listed(packed(data, bounds).view(pa.string()), bounds.searchsorted(offsets))
+
+
 class Vocabulary(ABC):
     """A byte-level vocabulary. It is read where the job starts and travels with the tasks."""
 
@@ -120,6 +129,12 @@ class Vocabulary(ABC):
             return [text[slice(*span)] for _, span in self._pre_tokenizer.pre_tokenize_str(text)]
         return self._pattern.findall(text)
 
+    def _merge_word_lists(self, lists: pa.Array) -> pa.Array:
+        """The ids of each list of words, packed. Equal words are merged once."""
+        words = lists.flatten().dictionary_encode()
+        ids, offsets = flat_bytes(self._merge_words(words.dictionary).take(words.indices))
+        return packed(ids, offsets[lists.offsets])
+
     def _merge_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word, packed."""
         merged = [pa.array([], pa.binary())]
@@ -153,18 +168,41 @@ class ReversibleVocabulary(Vocabulary):
         self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)])
 
     def _cut(self, texts: pa.Array) -> pa.Array:
-        def pieces_of(text: pa.Scalar) -> list[str]:
-            first, *parts = re.split(self._special, text.as_py())
-            found = self._words(first)
-            for special, rest in zip(parts[::2], parts[1::2]):
-                found += [special, *self._words(rest)]
-            return found
-
-        each = [pa.array(pieces_of(text), pa.string()) for text in texts]
-        return listed(pa.concat_arrays(each), offsets_of([len(pieces) for pieces in each]))
+        """Cut around special tokens, and before each space that more than white space follows."""
+        data, offsets = flat_bytes(texts)
+        specials = list(self._special_spans(texts, data, offsets))
+        borders = np.concatenate([offsets, np.array(specials, np.int64).ravel()])
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+
+        begins = np.zeros(len(data) + 1, bool)
+        begins[spaces] = ~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)
+        begins[borders - 1] = False
+        for start, end in specials:
+            begins[start:end] = False
+        begins[borders] = True
+        return _cut_at(data, begins, offsets)
+
+    def _special_spans(
+        self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        special = re.compile(self._special.encode())
+        for row in np.flatnonzero(pc.match_substring_regex(texts, self._special)):
+            yield from (found.span() for found in special.finditer(data, *offsets[row : row + 2]))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        return self._merge_words(pieces)
+        data, offsets = flat_bytes(pieces)
+        plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_PIECE))
+        begins = np.zeros(len(data) + 1, bool)
+
+        # The closing mark of a plain piece is a word of its own, unless a space leads it.
+        last = offsets[1:][plain] - 1
+        begins[last] = np.isin(data[last], list(b".,")) & (data[last - 1] != ord(" "))
+        begins[offsets] = True
+
+        words = [word for piece in pieces.filter(~plain).to_pylist() for word in self._words(piece)]
+        places = np.flatnonzero(np.repeat(~plain, np.diff(offsets)))
+        begins[places[flat_bytes(pa.array(words, pa.string()))[1][:-1]]] = True
+        return self._merge_word_lists(_cut_at(data, begins, offsets))
 
     def decode_lists(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -199,11 +237,8 @@ class WordVocabulary(Vocabulary):
             spaced = pc.replace_substring(spaced, mark, f" {mark}")
         unusual = pc.invert(pc.match_substring_regex(pieces, _PLAIN_PIECE))
         others = pa.array(map(spaced_words, np.asarray(pieces.filter(unusual))), pa.string())
-        split = pc.ascii_split_whitespace(pc.replace_with_mask(spaced, unusual, others))
-
-        words = split.flatten().dictionary_encode()
-        ids, offsets = flat_bytes(self._merge_words(words.dictionary).take(words.indices))
-        return packed(ids, offsets[split.offsets])
+        spaced = pc.replace_with_mask(spaced, unusual, others)
+        return self._merge_word_lists(pc.ascii_split_whitespace(spaced))
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:

@@ -1,6 +1,6 @@
 """Encoding and decoding, against the tokenizers library."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -40,6 +40,11 @@ def test_any_text(both, texts):
     assert_same_ids(both, texts)
 
 
+def test_spaces_beside_marks_special_tokens_and_the_next_text(both):
+    parts = [" ", "\n", "\u3000", "é", ".", "'s", "<|endoftext|>", "<|endof", "text|>"]
+    assert_same_ids(both, ["".join(chosen) for chosen in product(parts, repeat=4)])
+
+
 def test_all_characters_of_the_first_two_planes(both):
     points = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     texts = ["a".join(points[at : at + 8]) for at in range(0, len(points), 8)]
