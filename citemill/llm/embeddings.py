@@ -53,7 +53,11 @@ def _with_cells(distinct: DataFrame, index: MultiIndex, width: int, n_visits: in
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
-    """Each vector once for every tile that it visits, and once for every tile it resides in."""
+    """Each vector once for every tile that it ``visits``, ``resides`` in, or both.
+
+    A cell is a grid of tiles: a visitor goes to one row of it and a resident to one column. Only
+    residents bring all their ``cells``; of a visitor, the home cell is enough.
+    """
     visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
     at_home = F.col("rank") == 0
     shapes = visits.groupBy("cell").agg(
@@ -63,8 +67,8 @@ def _tiles(placed: DataFrame) -> DataFrame:
     crowded = pin(shapes.where(F.col("across") * F.col("down") > 1), "crowded")
     visits = lookup(visits, crowded, ["cell"]).fillna(1, ["across", "down"])
 
-    def tile(column: Column, row: Column, resides: bool) -> Column:
-        return F.struct(column.alias("column"), row.alias("row"), F.lit(resides).alias("resides"))
+    def tile(column: Column, row: Column) -> Column:
+        return F.struct(column.alias("column"), row.alias("row"))
 
     def all_of(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
@@ -72,27 +76,35 @@ def _tiles(placed: DataFrame) -> DataFrame:
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), count)
 
-    visited = F.transform(all_of("across"), lambda column: tile(column, one_of("down"), False))
-    inhabited = F.transform(all_of("down"), lambda row: tile(one_of("across"), row, True))
-    tiles = F.when(at_home, F.concat(visited, inhabited)).otherwise(visited)
-    return visits.select(*placed.columns, "cell", F.size("vector").alias("width"), F.inline(tiles))
+    visited = F.transform(all_of("across"), lambda column: tile(column, one_of("down")))
+    inhabited = F.transform(all_of("down"), lambda row: tile(one_of("across"), row))
+    tiles = F.when(at_home, F.array_union(visited, inhabited)).otherwise(visited)
+    resides = at_home & (F.col("column") == one_of("across"))
+    return visits.select("*", F.inline(tiles)).select(
+        *["node", "id", "copies", "vector", "cell", "column", "row"],
+        F.size("vector").alias("width"),
+        F.when(resides, F.col("cells")).otherwise(F.slice("cells", 1, 1)).alias("cells"),
+        (F.col("row") == one_of("down")).alias("visits"),
+        resides.alias("resides"),
+    )
 
 
 def _compare_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
     nodes, ids, copies = (tile[name].to_numpy() for name in ("node", "id", "copies"))
     units = unit_vectors(tile["vector"].combine_chunks(), tile["width"][0].as_py())
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    resides = tile["resides"].to_numpy()
-    residents = np.flatnonzero(resides)
-    resident_units, resident_cells = units[residents].T, cells[residents]
+    cells = tile["cells"].combine_chunks()
+    home_cells, n_cells = pc.list_element(cells, 0).to_numpy(), pc.max(cells.value_lengths())
+    residents = np.flatnonzero(tile["resides"].to_numpy())
+    resident_units = units[residents].T
+    resident_cells = cells.take(residents).flatten().to_numpy().reshape(-1, n_cells.as_py())
 
     n_links, parents = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for visitors in strips(np.flatnonzero(~resides)):
+    for visitors in strips(np.flatnonzero(tile["visits"].to_numpy())):
         linked = units[visitors] @ resident_units >= min_cosine
         linked &= nodes[visitors, None] != nodes[residents]
         visitors, linked = visitors[linked.any(axis=1)], linked[linked.any(axis=1)]
         # Two vectors that visit each other's cell meet twice, and the lesser one's visit counts.
-        homes, home_of = np.unique(cells[visitors, 0], return_inverse=True)
+        homes, home_of = np.unique(home_cells[visitors], return_inverse=True)
         mutual = (homes[:, None, None] == resident_cells).any(axis=2)[home_of]
         linked &= ~mutual | (nodes[visitors, None] < nodes[residents])
         n_links[visitors] += linked @ copies[residents]

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from citemill.llm.embeddings import measure_recall, similar_vectors
@@ -50,7 +51,9 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert measure_recall(embeddings, result, every=2) == found[::2].sum() / expected[::2].sum()
 
 
-def test_a_crowded_cell_counts_each_link_once(spark):
+@pytest.mark.parametrize("tile_visitors", [8192, 700])
+def test_a_crowded_cell_counts_each_link_once(spark, monkeypatch, tile_visitors):
+    monkeypatch.setattr("citemill.llm.embeddings._TILE_VISITORS", tile_visitors)
     random = np.random.default_rng(2)
     centres = random.normal(size=(300, 16))
     near = centres[[*range(300), *range(100), *[0] * 2500]] + random.normal(0, 0.002, (2900, 16))
