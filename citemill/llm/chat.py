@@ -22,6 +22,8 @@ _MARKER_FOLLOWS = r"(?=\\*+(?:/?turn|say)>)"
 _BLOCKS = "ARRAY<STRUCT<role: STRING, texts: ARRAY<STRING>>>"
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
+TURNS_PER_PART = 1024
+
 
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, f"<{_MARKER_FOLLOWS}", r"<\\")
@@ -73,8 +75,21 @@ def _trained_spans(fragments: Column) -> Column:
     return F.aggregate(fragments, start, advance)["spans"]
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn").cast("bigint") / turns_per_part).alias("part")
+
+
+def split_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """(conv_id, n_parts) for the conversations that are formatted in more than one part.
+
+    No text is read. Parts, and null ids and numbers, are as in ``format_conversations``.
+    """
+    parts = turns.select("conv_id", _part(turns_per_part)).distinct()
+    return parts.groupBy("conv_id").agg(F.count("*").alias("n_parts")).where(F.col("n_parts") > 1)
+
+
 def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """(conv_id, part, formatted, loss_spans) from rows of (conv_id, turn, role, text).
 
@@ -86,8 +101,7 @@ def format_conversations(
     with the same number are ordered by role and text, and repeated rows are all kept. The rows
     without a ``conv_id`` form one conversation.
     """
-    number = F.col("turn").cast("bigint")
-    part = F.floor(number / turns_per_part).alias("part")
+    number, part = F.col("turn").cast("bigint"), _part(turns_per_part)
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", part, F.struct(number, role, text).alias("turn"))
 

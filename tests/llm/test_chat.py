@@ -5,7 +5,13 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from citemill.llm.chat import format_conversations, read_trained_text, read_turns
+from citemill.llm.chat import (
+    format_conversations,
+    read_trained_text,
+    read_turns,
+    split_conversations,
+)
+from tests.helpers import bag
 from tests.llm.corpus import prose, runs_python
 
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -54,6 +60,8 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
         assert len(some) <= 1024
         found[conv_id] += some
     assert found == expected
+    n_parts = formatted.groupBy("conv_id").count().where("count > 1")
+    assert bag(split_conversations(turns)) == bag(n_parts)
 
 
 def test_no_conversations(spark):
