@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from citemill.operators.completeness import RuleOrder, claims, completeness, surviving
 from citemill.operators.skew import HotKeys
@@ -98,6 +99,16 @@ def test_a_database_table_is_replaced(spark, staged, table):
     assert bag(table.read(spark)) == bag([(2**40, "10.1/é'", 1, 1, 1, 1), (-1, "x", 1, 0, 1, 1)])
 
 
+def test_a_database_table_is_read_in_even_ranges_of_uneven_ids(spark, table):
+    pmids = [None, -5, *range(300), *[7] * 20, *range(2**40, 2**40 + 30)]
+    rows = spark.createDataFrame([(pmid,) for pmid in pmids], "pmid BIGINT")
+    table.replace(rows)
+    read = table.read(spark)
+    assert bag(read) == bag(rows)
+    sizes = column(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == table.connections and max(sizes) < 1.5 * len(pmids) / len(sizes)
+
+
 def test_full_records_are_appended_unchanged(spark, table, tmp_path):
     text = "it's \"long\"; \U0001d6fc " * 9000 + "end"
     abstract = f"<Abstract><AbstractText>{text}</AbstractText></Abstract>"
@@ -241,15 +252,21 @@ def test_the_statements_for_postgresql(spark, monkeypatch, missing):
             raise Py4JJavaError("no such table", Mock(_target_id="", getSQLState=lambda: missing))
         return Mock(getLong=lambda _: 1)
 
+    def execute(command):
+        if not command.startswith("CREATE INDEX"):
+            tables.remove(command.split()[2])
+
     statement.executeQuery = count
-    statement.execute.side_effect = lambda command: tables.remove(command.split()[2])
+    statement.execute.side_effect = execute
     monkeypatch.setattr(Database, "transaction", lambda *_: nullcontext(statement))
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, table, *rest: tables.add(table))
     # The address and the credentials are made up for the test; nothing connects.
     database = Database("jdbc:postgresql://host.invalid/db", "someone", "made-up")
     DatabaseSink(database, "reports.flags").replace(spark.range(1))
 
-    drop, rename = (call.args[0] for call in statement.execute.call_args_list)
+    index, drop, rename = (call.args[0] for call in statement.execute.call_args_list)
+    load = rename.split()[2]
+    assert index == f'CREATE INDEX {load.removeprefix("reports.")}_pmid ON {load} ("pmid")'
     assert drop == "DROP TABLE reports.flags"
     assert rename.startswith("ALTER TABLE reports.load_") and rename.endswith(" RENAME TO flags")
 
