@@ -73,6 +73,7 @@ def stage_arrivals(
             names = contenders(batch, ledger)
             stems = {name.partition(".")[0] for name in names}
             sources = choose_sources(list_folder(staging.spark, folder, names))
+            ledger = ledger.where(F.col("source_file").isin(stems))
         unread = pin(sources.join(ledger, FINGERPRINT, "left_anti"), "sources")
         report_on(stage_sources(unread, folder, staging, clear_broken=True, stems=stems))
 

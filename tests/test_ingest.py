@@ -246,3 +246,24 @@ def test_damage_at_the_end_of_a_long_archive_voids_all_of_it(spark, tmp_path, do
     report = run_load(folder, staging, sink, deletions=True).sources
     assert (report.n_remaining, report.n_rows, report.n_rejects) == (1, 1, 0)
     assert column(staging.citations(), "pmid") == column(sink.read(spark), "pmid") == [1]
+
+
+def test_the_ledger_is_read_from_packs_and_survives_a_lost_one(downloads, staging, monkeypatch):
+    def folders():
+        return {path.split("/")[-2] for path in staging.ledger().inputFiles()}
+
+    monkeypatch.setattr("citemill.sinks.staging._PACK_FACTOR", 2)
+    ingest(deliver(downloads, "a.xml", record(1)), staging)
+    entry = staging.ledger().drop("load_no")
+    monkeypatch.setattr(Staging, "replace_rows", lambda *_: None)
+    for _ in range(6):
+        staging.commit(staging.citations(), entry.limit(0), entry)
+
+    assert folders() == {"through=4", "through=6", "load_no=7"}
+    assert column(staging.ledger(), "load_no") == [1, 2, 3, 4, 5, 6, 7]
+    assert column(staging.ledger(3), "load_no") == [3, 4, 5, 6, 7]
+    assert column(staging.finished(), "load_no") == [7]
+
+    shutil.rmtree(f"{staging.path}/ledger/_packs/through=4")
+    assert folders() == {"through=2", "load_no=3", "load_no=4", "through=6", "load_no=7"}
+    assert column(staging.ledger(), "load_no") == [1, 2, 3, 4, 5, 6, 7]
