@@ -16,7 +16,7 @@ from citemill.models.common import Estimates, distinct_words, is_held_out
 from citemill.operators.dedup import articles
 from citemill.operators.sequence import top_per_group
 from citemill.operators.skew import lookup, spread
-from citemill.workspace import pin, pin_measured
+from citemill.workspace import drops_unread_pins, pin, pin_measured
 
 # A word predicts a heading if they meet this often, in this share of the word's articles, this
 # many times more often than by chance, and this many standard deviations above it.
@@ -80,6 +80,7 @@ def count_votes(texts: DataFrame, model: DataFrame, fallback: Column, k: int) ->
     return best.select("pmid", "position", "heading")
 
 
+@drops_unread_pins
 def suggest_headings(citations: DataFrame, k: int = 5) -> Estimates:
     """The ``k`` best headings for each article with text that is unindexed or held out.
 

@@ -18,7 +18,7 @@ from citemill.operators.dedup import articles, keep_greatest
 from citemill.operators.graph import connected_components
 from citemill.operators.sequence import with_neighbours
 from citemill.operators.skew import lookup
-from citemill.workspace import pin
+from citemill.workspace import drops_unread_pins, pin
 
 # In each band, texts with the same few least word hashes form a block, which the next ones sort.
 _BLOCK_HASHES = 4
@@ -135,6 +135,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
     return judged.withColumn("probability", F.least(F.col("probability") / ceiling, F.lit(1.0)))
 
 
+@drops_unread_pins
 def link_articles_without_doi(citations: DataFrame, threshold: float = 0.5) -> Estimates:
     """One row for each article without a DOI that is the same work as another article.
 

@@ -13,7 +13,7 @@ from citemill.functions.text import or_empty
 from citemill.models.common import Estimates, is_held_out
 from citemill.operators.dedup import articles
 from citemill.operators.skew import lookup
-from citemill.workspace import pin
+from citemill.workspace import drops_unread_pins, pin
 
 # A journal gets its own median in a range of ids once it has this many articles there.
 _MIN_JOURNAL_ARTICLES = 10
@@ -27,6 +27,7 @@ def _id_ranges(training: DataFrame, n_ranges: int) -> Bucketizer:
     return Bucketizer(splits=splits, inputCol="pmid", outputCol="id_range")
 
 
+@drops_unread_pins
 def impute_year(citations: DataFrame) -> Estimates:
     """A ``predicted_year`` for each article whose year is missing, impossible or held out.
 

@@ -11,7 +11,7 @@ from citemill.operators.dedup import REVISION_KEY, REVISION_ORDER, articles
 from citemill.operators.graph import connected_components, greedy_matching
 from citemill.operators.sequence import commonest
 from citemill.operators.skew import lookup
-from citemill.workspace import pin
+from citemill.workspace import drops_unread_pins, pin
 
 
 def doi_uses(citations: DataFrame, *columns: str) -> DataFrame:
@@ -62,6 +62,7 @@ def duplicate_title_groups(citations: DataFrame, min_words: int = 4) -> DataFram
     return grouped.select("pmid", "group_pmid", "group_size", "n_dois")
 
 
+@drops_unread_pins
 def identity_clusters(citations: DataFrame) -> DataFrame:
     """Each article's cluster: the articles linked to it through chains of DOIs they ever shared.
 

@@ -11,7 +11,7 @@ from citemill.operators.dedup import articles
 from citemill.operators.sequence import commonest, top_per_group
 from citemill.operators.skew import lookup
 from citemill.session import shuffle_partitions
-from citemill.workspace import pin
+from citemill.workspace import drops_unread_pins, pin
 
 # One row pairs at most this many headings of a list with the rest of it.
 _PAIRING_STRIDE = 32
@@ -41,6 +41,7 @@ def top_headings_per_year(citations: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+@drops_unread_pins
 def heading_cooccurrence(citations: DataFrame, min_articles: int = 3) -> DataFrame:
     """The pairs of headings that share at least ``min_articles`` articles, with their lift.
 

@@ -8,13 +8,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from typing import Any, ParamSpec
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from citemill.session import is_local, overridden
 
 _Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result")
 
 # The folders that ``pin`` has created inside the innermost ``temporary_pins`` block.
 _temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("pins", default=None)
@@ -80,15 +81,25 @@ def temporary_pins() -> Iterator[list[tuple[SparkSession, str]]]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def drops_unread_pins(step: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
-    """Make ``step`` remove the tables that it pinned, except those that its result reads."""
+def _folders_read(result: Any) -> set[str]:
+    """The names of the folders behind a DataFrame, or behind those among an object's fields."""
+    values = [result] if isinstance(result, DataFrame) else vars(result).values()
+    frames = [value for value in values if isinstance(value, DataFrame)]
+    return {file.split("/")[-2] for frame in frames for file in frame.inputFiles()}
+
+
+def drops_unread_pins(step: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Make ``step`` remove the tables that it pinned, except those that its result reads.
+
+    The result is a DataFrame, or a report that has DataFrames as fields.
+    """
 
     @wraps(step)
-    def tidy_step(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+    def tidy_step(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
         outer = _temporary.get()
         with temporary_pins() as created:
             result = step(*args, **kwargs)
-            read = {file.split("/")[-2] for file in result.inputFiles()}
+            read = _folders_read(result)
             needed = [entry for entry in created if entry[1].split("/")[-1] in read]
             created[:] = [entry for entry in created if entry not in needed]
         if outer is not None:

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from citemill import workspace
+from citemill.models.common import Estimates
 from citemill.operators.completeness import completeness
 from citemill.operators.graph import cached_shares, hop
 from citemill.operators.sequence import top_per_group, with_neighbours
@@ -131,6 +132,19 @@ def test_only_the_pins_of_a_temporary_block_are_removed(spark):
     assert lasting.count() == 3
 
 
+def test_a_report_keeps_only_the_pins_that_its_rows_read(spark):
+    passing = []
+
+    @workspace.drops_unread_pins
+    def estimate():
+        rows = workspace.pin(spark.range(3), "passing")
+        passing.extend(rows.inputFiles())
+        return Estimates(workspace.pin(rows, "lasting"), {})
+
+    assert estimate().rows.count() == 3
+    assert passing and not any(Folder.at(spark, path).exists() for path in passing)
+
+
 def test_a_cluster_without_a_shared_root_is_refused():
     spark = Mock()
     spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None
