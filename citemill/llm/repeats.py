@@ -1,6 +1,6 @@
 """Removing every long passage that occurs more than once in a corpus, with suffix arrays.
 
-A *window* is a string of ``min_bytes`` bytes inside one document. No machine could sort all
+A *window* is a number of bytes, or of words, inside one document. No machine could sort all
 suffixes of a corpus, so they are first dealt into q-gram buckets: a window belongs to the bucket of
 its *anchor*, the least hash among its long q-grams. Equal windows have the same anchor, and
 consecutive windows mostly do, so they travel together as one *segment* of text.
@@ -15,7 +15,7 @@ consecutive windows mostly do, so they travel together as one *segment* of text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,20 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citemill.llm.arrays import (
-    GOLDEN_RATIO,
-    changes,
-    chunks,
-    flat_bytes,
-    mixed,
-    offsets_of,
-    packed,
-    ranges,
-    run_offsets,
-)
+from citemill.llm.arrays import chunks, flat_bytes, offsets_of, packed, ranges, run_offsets
 from citemill.llm.frames import box, unbox, utf8
 from citemill.llm.spans import gaps, merge_spans
-from citemill.llm.suffix_array import GRAM, grams, number_strings
+from citemill.llm.windows import ByteWindows, Windows, WordWindows
 from citemill.operators.skew import HotKeys, lookup
 from citemill.workspace import drops_unread_pins, pin
 
@@ -51,53 +41,15 @@ _PLACE_TYPES = f"{_KEY_TYPES}, start BIGINT, end BIGINT"
 # A window of a sliced bucket: its place, and the 128-bit fingerprint by which it is matched.
 _MARK = np.dtype([(name, "<i8") for name in (*_PLACE, "high", "low")])
 
-# Odd multipliers of two independent hash functions.
-_MULTIPLIERS = (GOLDEN_RATIO, 0xBF58476D1CE4E5B9)
-
-# Amounts of text that are worked on at a time, small enough to stay in a processor's cache.
-_HASHED_BYTES = 1 << 15
+# The amount of text that is sorted at a time, small enough to stay in a processor's cache.
 _SORTED_BYTES = 1 << 16
 
 
-def _gram_hashes(data: np.ndarray, length: int, multiplier: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position, made by doubling the length hashed."""
-    width = min(length, GRAM)
-    hashes = grams(data)[: len(data) - width + 1] >> np.uint64(8 * (GRAM - width))
-    hashes = mixed(mixed(hashes, multiplier), multiplier + 2)
-    while width < length:
-        step = min(width, length - width)
-        hashes = mixed(hashes[:-step], multiplier + 2 * width) + hashes[step:]
-        width += step
-    return hashes.view(np.int64)
-
-
-def _anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, its anchor and whether its last q-gram is that anchor."""
-    length = max(1, min_bytes // 3)
-    least = hashes = _gram_hashes(data, length, _MULTIPLIERS[0])
-    covered, n_grams = 1, min_bytes - length + 1
-    while covered < n_grams:
-        step = min(covered, n_grams - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return least, hashes[n_grams - 1 :] == least
-
-
-def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_segments(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The segments of all documents. One ``recurs`` if it holds its anchor more than once."""
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
-        borders = np.sort(np.concatenate([offsets, offsets - min_bytes + 1]))
-        found = []
-        for base in range(0, len(data) - min_bytes + 1, _HASHED_BYTES):
-            anchors, again = _anchors(data[base : base + _HASHED_BYTES + min_bytes - 1], min_bytes)
-            first = changes(anchors)
-            first[borders[slice(*borders.searchsorted([base, base + len(anchors)]))] - base] = True
-            starts = np.flatnonzero(first)
-            sizes = np.diff(starts, append=len(anchors)) + min_bytes - 1
-            recurs = np.logical_or.reduceat(again & ~first, starts)
-            found.append((starts + base, sizes, anchors[starts], recurs))
-        if found:
+        if found := list(windows.segments(data, offsets)):
             starts, sizes, anchors, recurs = map(np.concatenate, zip(*found))
             owners = offsets.searchsorted(starts, "right") - 1
             keys = batch.select(_KEY).take(owners).columns
@@ -109,10 +61,10 @@ def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 @drops_unread_pins
-def _suspects(texts: DataFrame, hot: HotKeys, min_bytes: int, slice_bytes: int) -> DataFrame:
+def _suspects(texts: DataFrame, hot: HotKeys, windows: Windows, slice_bytes: int) -> DataFrame:
     """The texts with ``segments`` that may hold a repeat, and the slices of each one's bucket."""
     schema = f"{_KEY_TYPES}, start BIGINT, size BIGINT, anchor BIGINT, recurs BOOLEAN"
-    segments = pin(texts.mapInArrow(partial(_cut_segments, min_bytes), schema), "segments")
+    segments = pin(texts.mapInArrow(partial(_cut_segments, windows), schema), "segments")
     buckets = segments.groupBy("anchor").agg(
         ((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"),
         F.ceil(F.sum("size") / slice_bytes).alias("n_slices"),
@@ -157,7 +109,7 @@ def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield last
 
 
-def _sort_segments(rows: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _sort_segments(rows: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
     """The spans that repeat among ``rows``, then ``marks`` for the windows of sliced buckets.
 
     Each distinct window is marked once. Marks are packed by fingerprint into as many lots as their
@@ -166,21 +118,19 @@ def _sort_segments(rows: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBa
     distinct = rows["bytes"].dictionary_encode()
     data, offsets = flat_bytes(distinct.dictionary)
     segment_of_row = distinct.indices.to_numpy()
-    n_windows = np.diff(offsets) - min_bytes + 1
-    segments = np.repeat(np.arange(len(n_windows)), n_windows)
-    windows = ranges(offsets[:-1], n_windows)
-    numbers = number_strings(data, windows, min_bytes)
+    n_segments = len(distinct.dictionary)
+    segments, starts, ends, numbers = windows.numbered(data, offsets)
     repeated = np.bincount(numbers, np.bincount(segment_of_row)[segments])[numbers] > 1
 
     def places(owners: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
         shift = rows["start"].to_numpy()[owners] - offsets[segments[first]]
         keys = [rows[name].to_numpy()[owners] for name in _KEY]
-        return [*keys, windows[first] + shift, windows[last] + shift + min_bytes]
+        return [*keys, starts[first] + shift, ends[last] + shift]
 
     names = [*_PLACE, "lot", "marks"]
     bounds = run_offsets(segments, repeated)
     runs = np.flatnonzero(repeated[bounds[:-1]])
-    n_runs = np.bincount(segments[bounds[runs]], minlength=len(n_windows))
+    n_runs = np.bincount(segments[bounds[runs]], minlength=n_segments)
     owners = np.repeat(np.arange(rows.num_rows), n_runs[segment_of_row])
     runs = runs[ranges(offsets_of(n_runs)[segment_of_row], n_runs[segment_of_row])]
     unmarked = [pa.nulls(len(runs), kind) for kind in (pa.int64(), pa.binary())]
@@ -188,12 +138,12 @@ def _sort_segments(rows: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBa
 
     sliced = np.flatnonzero(rows["n_slices"].to_numpy() > 1)
     if len(sliced):
-        row_of_segment = np.full(len(n_windows), -1)
+        row_of_segment = np.full(n_segments, -1)
         row_of_segment[segment_of_row[sliced]] = sliced
         chosen = np.flatnonzero(row_of_segment[segments] >= 0)
         chosen = chosen[np.unique(numbers[chosen], return_index=True)[1]]
         owners = row_of_segment[segments[chosen]]
-        high, low = (_gram_hashes(data, min_bytes, each)[windows[chosen]] for each in _MULTIPLIERS)
+        high, low = windows.fingerprints(data, starts[chosen], ends[chosen])
         marks = np.rec.fromarrays([*places(owners, chosen, chosen), high, low], _MARK)
         lots = rows["anchor"].to_numpy()[owners] ^ high % rows["n_slices"].to_numpy()[owners]
         order = np.argsort(lots)
@@ -210,18 +160,23 @@ def _match_marks(lot: pa.Table) -> pa.Table:
     sizes = np.diff(run_offsets(marks["high"], marks["low"]))
     marks = marks[np.repeat(sizes > 1, sizes)]
     marks = marks.take(np.lexsort([marks["start"], marks["variant"], marks["id"]]))
-    bounds = run_offsets(marks["id"], marks["variant"], marks["start"] - np.arange(len(marks)))
+    n_gaps = np.cumsum(marks["start"] > np.roll(marks["end"], 1))
+    bounds = run_offsets(marks["id"], marks["variant"], n_gaps)
     firsts = {name: marks[name][bounds[:-1]] for name in (*_KEY, "start")}
     return pa.table({**firsts, "end": marks["end"][bounds[1:] - 1]})
 
 
-def _sort_buckets(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_slices(batches):
-        yield from _sort_segments(rows, min_bytes)
+        yield from _sort_segments(rows, windows)
 
 
-def _repeated_spans(suspects: DataFrame, min_bytes: int) -> DataFrame:
+@drops_unread_pins
+def _repeated_spans(
+    texts: DataFrame, hot: HotKeys, windows: Windows, slice_bytes: int
+) -> DataFrame:
     """For each text with repeats, their ``spans``, which may overlap."""
+    suspects = _suspects(texts, hot, windows, slice_bytes)
     schema = f"{_KEY_TYPES}, start BIGINT, anchor BIGINT, n_slices BIGINT, bytes BINARY"
     lot = F.xxhash64(F.spark_partition_id(), *_KEY, "start")
     buckets = (
@@ -231,11 +186,17 @@ def _repeated_spans(suspects: DataFrame, min_bytes: int) -> DataFrame:
         .sortWithinPartitions("anchor", "slice")
     )
     schema = f"{_PLACE_TYPES}, lot BIGINT, marks BINARY"
-    found = pin(buckets.mapInArrow(partial(_sort_buckets, min_bytes), schema), "windows")
+    found = pin(buckets.mapInArrow(partial(_sort_buckets, windows), schema), "windows")
     lots = found.where(F.col("lot").isNotNull()).select("lot", "marks").groupBy("lot")
     within_slices = found.where(F.col("lot").isNull()).select(_PLACE)
     spans = within_slices.union(lots.applyInArrow(_match_marks, _PLACE_TYPES))
-    return spans.groupBy(_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    listed = F.collect_set(F.struct("start", "end")).alias("spans")
+    return pin(spans.groupBy(_KEY).agg(listed), "repeats")
+
+
+def _all_spans(some: DataFrame, others: DataFrame) -> DataFrame:
+    listed = F.flatten(F.collect_list("spans")).alias("spans")
+    return some.union(others).groupBy(_KEY).agg(listed)
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -256,10 +217,16 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 @drops_unread_pins
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, slice_bytes: int = 1 << 20
+    documents: DataFrame,
+    min_bytes: int = 400,
+    slice_bytes: int = 1 << 20,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in a window which also starts anywhere else.
 
+    Any ``min_bytes`` bytes are a window. With ``min_words``, so are that many whole words and the
+    ASCII white space between them, however few bytes they have.
+
     All occurrences go, whether in other documents or the same one, and they may overlap. Windows
     are judged on the input and never cross documents. ``documents`` need an integer ``doc_id``;
     each of their rows is returned with
@@ -272,15 +239,16 @@ def remove_repeats(
     row is a document, so repeated rows are repeats of each other. ``slice_bytes`` bounds the text
     that is sorted at once and has no effect on the result.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
+    kinds = [ByteWindows(min_bytes), *([] if min_words is None else [WordWindows(min_words)])]
+    if any(windows.length < 1 for windows in kinds):
+        raise ValueError("min_bytes and min_words must be positive")
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))
     rows = box(documents, id=doc_id, variant=F.xxhash64("text"))
     content = utf8("row.text")
     hot = HotKeys.of(rows, _KEY)
 
-    suspects = _suspects(rows.select(*_KEY, content.alias("bytes")), hot, min_bytes, slice_bytes)
-    spans = pin(_repeated_spans(suspects, min_bytes), "repeats")
+    texts = rows.select(*_KEY, content.alias("bytes"))
+    spans = reduce(_all_spans, [_repeated_spans(texts, hot, kind, slice_bytes) for kind in kinds])
     cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, bytes BINARY, text STRING")
     cut = cut_out(F.when(F.col("spans").isNotNull(), content), "spans")
     return unbox(

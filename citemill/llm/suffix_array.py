@@ -24,10 +24,12 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of ``data``, ordered by at least the first ``depth`` bytes of their suffixes.
+    """The positions of ``data``, ordered by at least the first ``depth`` symbols from there on.
+
+    Symbols are bytes, or wider integers that are not negative.
 
     Suffixes start in the bucket of their q-gram, and ``pointer`` gives the place of each one's
-    bucket in the order. A bucket whose suffixes share ``d`` bytes is sorted by the pointers ``d``
+    bucket in the order. A bucket whose suffixes share ``d`` symbols is sorted by the pointers ``d``
     positions further on. Pointers are updated in place, so every refinement builds on all earlier
     ones: the new buckets gain the whole depth that the buckets pointed to have reached by then.
     """
@@ -47,7 +49,9 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
             starts = np.flatnonzero(first[tied])
             waves.extend(np.split(slots[tied], starts[run_offsets(starts // _WAVE)[1:-1]]))
 
-    refine(np.arange(size), np.arange(size), grams(data), np.full(size, GRAM))
+    width = data.itemsize
+    heads = grams(data.astype(f">u{width}", copy=False).view(np.uint8))[::width]
+    refine(np.arange(size), np.arange(size), heads, np.full(size, GRAM // width))
     while waves:
         slots = waves.popleft()
         suffixes = order[slots]
@@ -59,7 +63,7 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def number_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Number the strings of ``length`` bytes at ``starts`` from 0, equal ones alike.
+    """Number the strings of ``length`` symbols at ``starts`` from 0, equal ones alike.
 
     Equal strings are neighbours in the suffix array, and neighbours are compared byte by byte.
     """
@@ -71,7 +75,8 @@ def number_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
 
     spot_checks = np.linspace(0, length - 1, 5, dtype=int)
     differs = changes(*[data[positions + offset] for offset in spot_checks])
-    strings = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
+    width = data.itemsize
+    strings = np.ndarray(len(data) - length + 1, f"S{length * width}", data, strides=(width,))
     unsure = np.flatnonzero(~differs)
     for some in np.split(unsure, range(_WAVE, len(unsure), _WAVE)):
         differs[some] = strings[positions[some]] != strings[positions[some - 1]]

@@ -18,6 +18,9 @@ from citemill.llm.repeats import remove_repeats
 from citemill.llm.secrets import redact_secrets
 from citemill.workspace import drops_unread_pins, pin
 
+# A repeated passage of over 50 words is cut, however short its words are.
+MIN_PASSAGE_WORDS = 51
+
 
 def _with_text(boxed: DataFrame, text: str, changed: Column) -> DataFrame:
     """The boxed documents with the column ``text`` as their text, measured if it has ``changed``."""
@@ -42,12 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur twice, and drop the documents that consist of nothing else.
 
-    Null and empty texts stay as they are.
+    A passage has over 50 words or at least 400 bytes. Null and empty texts stay as they are.
     """
     boxed = box(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    cleaned = remove_repeats(boxed.withColumn("row", F.col("row").withField("text", F.lit(""))))
-    changed = F.size("repeat_spans") > 0
-    return _with_text(cleaned.where(~changed | (F.col("kept_text") != "")), "kept_text", changed)
+    boxed = boxed.withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = remove_repeats(boxed, min_words=MIN_PASSAGE_WORDS)
+    changed, has_words = F.size("repeat_spans") > 0, F.col("kept_text").rlike(r"\S")
+    return _with_text(cleaned.where(~changed | has_words), "kept_text", changed)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
