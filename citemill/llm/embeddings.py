@@ -8,6 +8,7 @@ tiles of bounded size, and a tile returns counts and a spanning forest instead o
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from citemill.llm.arrays import listed
 from citemill.llm.frames import fingerprint
-from citemill.llm.multi_index import MultiIndex, strips, unit_vectors
+from citemill.llm.multi_index import STRIP, MultiIndex, strips, unit_vectors
 from citemill.operators.graph import connected_components, spanning_stars
 from citemill.operators.skew import lookup
 from citemill.sources.tables import no_rows
@@ -29,6 +30,10 @@ _TILE_RESIDENTS = 1024
 _TILE_VISITORS = 8192
 _QUERIES_PER_SCAN = 8192
 
+# One row in this many has its true links found by brute force; more of them in a small table.
+_PROBE_EVERY = 100
+_MIN_PROBES = 2000
+
 # A vector's links within one tile, and another id of the same component.
 _FINDINGS = "node BIGINT, n_links BIGINT, id BIGINT, parent BIGINT"
 
@@ -43,6 +48,56 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _probe_links(
+    probes: pa.Table,
+    index: MultiIndex,
+    width: int,
+    min_cosine: float,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The ``weight`` of all true links of the ``probes``, by the ``n_visits`` that find them."""
+    nodes, sizes, weights = (probes[name].to_numpy() for name in ("node", "size", "weight"))
+    wanted = unit_vectors(probes["vector"].combine_chunks(), width)
+    for batch in batches:
+        for start in range(0, batch.num_rows, STRIP):
+            rows = batch[start : start + STRIP]
+            units = unit_vectors(rows["vector"], width)
+            linked = units @ wanted.T >= min_cosine
+            linked &= rows["size"].to_numpy()[:, None] == sizes
+            linked &= rows["node"].to_numpy()[:, None] != nodes
+            left, right = np.nonzero(linked)
+            if len(left):
+                n_visits = index.cells_to_meet(units, wanted, linked)
+                sums = np.bincount(n_visits, rows["copies"].to_numpy()[left] * weights[right])
+                yield pa.record_batch({"n_visits": np.flatnonzero(sums), "weight": sums[sums > 0]})
+
+
+def _cells_for_true_links(
+    distinct: DataFrame, count: int, index: MultiIndex, width: int, min_cosine: float, recall: float
+) -> int:
+    """How many cells each vector has to visit for ``recall`` of the links that really exist.
+
+    A group of near copies has links by the square of its size, and a large one is spread over many
+    cells. So probes are compared with all vectors, a bounded block of them for each scan. A vector
+    is drawn by its hash, in proportion to its copies, and weighs as the rows that it stands for.
+    """
+    every = min(max(count // _MIN_PROBES, 1), _PROBE_EVERY)
+    rows = distinct.select("node", "copies", "vector", "low", F.size("vector").alias("size"))
+    probes = rows.where(F.pmod(F.xxhash64("low"), F.lit(every)) < F.col("copies"))
+    weight = F.greatest("copies", F.lit(every)).cast("double")
+    probes, n_probes = pin_measured(probes.withColumn("weight", weight), "probes", F.count("*"))
+
+    n_blocks, weights = math.ceil(n_probes / _QUERIES_PER_SCAN), Counter({1: 0.0})
+    for number in range(n_blocks):
+        block = probes.where(F.pmod("low", F.lit(n_blocks)) == number).toArrow()
+        probe = partial(_probe_links, block, index, width, min_cosine)
+        links = rows.mapInArrow(probe, "n_visits BIGINT, weight DOUBLE")
+        weights.update(dict(links.groupBy("n_visits").sum("weight").collect()))
+    n_visits = sorted(weights)
+    found = np.cumsum([weights[each] for each in n_visits])
+    return n_visits[found.searchsorted(recall * found[-1])]
+
+
 def _with_cells(distinct: DataFrame, index: MultiIndex, width: int, n_visits: int) -> DataFrame:
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         cells = index.nearest_cells(unit_vectors(vectors, width), n_visits)
@@ -129,10 +184,10 @@ def similar_vectors(
     """(vec_id, n_links, component_id, kept) for each row of (vec_id, embedding).
 
     Pairs found with a cosine of ``min_cosine`` or more, in double precision, are linked, and no
-    others. ``recall`` is the share to find of the pairs that only just qualify; closer pairs are
-    found more surely. ``component_id`` is the least id that links lead to, and that row is
-    ``kept``. The index has a cell for every ``cell_size`` vectors and is fitted on at most
-    ``sample_size`` of them, but holds them all.
+    others. ``recall`` is the share to find, both of pairs that only just qualify and of the table's
+    true links, as brute force shows them for at least one row in a hundred. ``component_id`` is
+    the least id that links lead to, and that row is ``kept``. The index has a cell for every
+    ``cell_size`` vectors and is fitted on at most ``sample_size`` of them, but holds them all.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and so
     does a row without an id, which is kept with a null component. Vectors of different lengths are
@@ -156,7 +211,10 @@ def similar_vectors(
         drawn = drawn.orderBy("high").limit(sample_size).select("vector").toArrow()
         sample = unit_vectors(drawn["vector"].combine_chunks(), width)
         index = MultiIndex.fit(sample, math.ceil(count / cell_size))
-        n_visits = index.cells_for_recall(sample, min_cosine, recall)
+        n_visits = max(
+            index.cells_for_recall(sample, min_cosine, recall),
+            _cells_for_true_links(distinct, count, index, width, min_cosine, recall),
+        )
         placed = pin(_with_cells(distinct, index, width, n_visits), "placed")
         tiles = _tiles(placed).groupBy("cell", "column", "row", "width")
         compared = tiles.applyInArrow(lambda tile: _compare_tile(min_cosine, tile), _FINDINGS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +94,21 @@ class MultiIndex:
         found = [np.column_stack([*islice(self.traverse(some), count)]) for some in strips(vectors)]
         return np.concatenate(found)
 
+    def cells_to_meet(self, ones: np.ndarray, others: np.ndarray, linked: np.ndarray) -> np.ndarray:
+        """How many cells have to be visited to find each pair in ``np.nonzero(linked)``."""
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        left, right = np.nonzero(linked[rows][:, columns])
+        counts, pending = np.zeros(len(left), np.int64), np.arange(len(left))
+        walks = zip(self.traverse(ones[rows]), self.traverse(others[columns]))
+        homes = next(walks)
+        for count, cells in enumerate(chain([homes], walks), start=1):
+            met = (cells[0][left] == homes[1][right]) | (cells[1][right] == homes[0][left])
+            counts[pending[met]] = count
+            pending, left, right = pending[~met], left[~met], right[~met]
+            if not len(pending):
+                break
+        return counts
+
     def cells_for_recall(self, sample: np.ndarray, min_cosine: float, recall: float) -> int:
         """How many cells each vector has to visit for ``recall`` of the hardest links.
 

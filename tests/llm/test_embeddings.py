@@ -64,6 +64,17 @@ def test_a_crowded_cell_counts_each_link_once(spark, monkeypatch, tile_visitors)
     assert bag(similar_vectors(table(spark, vectors), cell_size=1000)) == bag(expected)
 
 
+def test_recall_in_a_group_that_is_spread_over_many_cells(spark):
+    random = np.random.default_rng(3)
+    vectors = unit(random.normal(size=(10_000, 64)))
+    vectors[:1500] = vectors[0] + random.normal(0, 0.015, (1500, 64))
+    result = similar_vectors(table(spark, vectors), cell_size=1)
+    found = result.toArrow().sort_by("vec_id")["n_links"].to_numpy()[:1500]
+    expected = true_links(vectors[:1500]).sum(axis=1)
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() >= 0.97
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
