@@ -105,7 +105,7 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
     sides = profiles.select("pmid", F.struct("*"))
     similarities = F.array(*map(overlap, _TEXTS), *map(agreement, ("year", "journal_issn")))
-    # An article is in two pairs per band at most, so neither join is skewed.
+    # An article is in four pairs per band at most, so neither join is skewed.
     both = pairs.join(sides.toDF("pmid", "a"), "pmid").join(sides.toDF("other", "b"), "other")
     return both.select(
         "pmid",
@@ -135,6 +135,41 @@ def _scored(pairs: DataFrame) -> DataFrame:
     return judged.withColumn("probability", F.least(F.col("probability") / ceiling, F.lit(1.0)))
 
 
+def _copies(profiles: DataFrame) -> DataFrame:
+    """Each article's DOI, and the ``head`` that stands for all articles with the same profile.
+
+    The head is one without a DOI if there is any, so that it can be linked with every article.
+    """
+    texts = [F.sort_array(text).alias(text) for text in _TEXTS]
+    digest = F.sha2(F.to_json(F.struct(*texts, "year", "journal_issn")), 256)
+    members = profiles.select("pmid", "doi", digest.alias("profile"))
+    ranked = F.struct(F.col("doi").alias("head_doi"), F.col("pmid").alias("head"))
+    heads = members.groupBy("profile").agg(F.min(ranked).alias("least"))
+    return lookup(members, heads.select("profile", "least.*"), ["profile"]).drop("profile")
+
+
+def _between_heads(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """(head, other, other_doi, probability) in both directions, for the profiles of each pair."""
+    heads = copies.select("pmid", F.struct("head", "head_doi"))
+    both = pairs.join(heads.toDF("pmid", "a"), "pmid").join(heads.toDF("other", "b"), "other")
+    forth = both.select("a.head", "b.*", "probability")
+    back = both.select("b.head", "a.*", "probability")
+    names = "head", "other", "other_doi", "probability"
+    return forth.toDF(*names).union(back.toDF(*names)).distinct()
+
+
+def _sharing_a_doi(partners: DataFrame, copies: DataFrame) -> DataFrame:
+    """(pmid, holder) that connect the holders of one DOI whose profiles were paired."""
+    holders = copies.dropna(subset="doi").groupBy("head", "doi").agg(F.min("pmid"))
+    shared = lookup(
+        partners.select("pmid", "other", "doi").dropna(subset="doi"),
+        holders.toDF("other", "doi", "holder"),
+        ["other", "doi"],
+        "inner",
+    )
+    return shared.where(F.col("pmid") != F.col("holder")).select("pmid", "holder")
+
+
 @drops_unread_pins
 def link_articles_without_doi(citations: DataFrame, threshold: float = 0.5) -> Estimates:
     """One row for each article without a DOI that is the same work as another article.
@@ -143,9 +178,15 @@ def link_articles_without_doi(citations: DataFrame, threshold: float = 0.5) -> E
     with it, and ``suggested_doi`` the least DOI among those, if any has one. The quality is taken
     on held-out pairs with two DOIs, judged as if they had none. Its precision is a lower bound,
     since it counts one work under two DOIs as a mistake.
+
+    What is found for a pair holds for all exact copies of its two articles. Paired articles that
+    share a DOI are one work too, so a work does not fall apart where they meet.
     """
     profiles = pin(_profiles(citations), "profiles")
-    pairs = _scored(pin(_compared(candidate_pairs(profiles), profiles), "pairs"))
+    # Articles without a DOI are also paired across the DOI holders that are sorted between them.
+    without_doi = candidate_pairs(profiles.where(F.col("doi").isNull()))
+    candidates = candidate_pairs(profiles).union(without_doi).distinct()
+    pairs = _scored(pin(_compared(candidates, profiles), "pairs"))
 
     is_link, is_same = F.col("probability") >= threshold, F.col("label") == 1
     quality = pairs.where(F.col("label").isNotNull() & is_held_out()).agg(
@@ -153,11 +194,16 @@ def link_articles_without_doi(citations: DataFrame, threshold: float = 0.5) -> E
         F.try_divide(F.count_if(is_link & is_same), F.count_if(is_same)).alias("recall"),
     )
 
-    links = pin(pairs.where(F.col("label").isNull() & is_link), "same-work")
+    copies = pin(_copies(profiles), "copies")
+    partners = lookup(copies, pin(_between_heads(pairs, copies), "heads"), ["head"], "inner")
+    lacks_doi = F.col("doi").isNull() | F.col("other_doi").isNull()
+    links = partners.where(lacks_doi & is_link & (F.col("pmid") != F.col("other")))
+    links = pin(links, "same-work")
     ends = links.select("pmid", "doi", F.col("other").alias("linked_pmid"), "probability").union(
         links.select("other", "other_doi", "pmid", "probability")
     )
-    works = connected_components(links.select("pmid", "other")).toDF("pmid", "work_pmid")
+    edges = links.select("pmid", "other").union(_sharing_a_doi(partners, copies))
+    works = connected_components(edges).toDF("pmid", "work_pmid")
     members = (
         keep_greatest(ends, ["pmid"], ["probability"])
         .join(works, "pmid", "left")

@@ -201,6 +201,33 @@ def test_a_work_with_a_third_of_all_articles_is_linked_whole(spark):
     assert links.select("work_pmid", "suggested_doi").distinct().collect() == [(2000, "known")]
 
 
+def test_doi_holders_do_not_split_a_work(spark):
+    rng = random.Random(10)
+
+    def copies(first, *dois):
+        text = {"title": made_up_text(rng, first, 9), "abstract": made_up_text(rng, first, 30)}
+        return [(pmid, doi, text) for pmid, doi in enumerate(dois, first)]
+
+    articles = [
+        *copies(2000, "", "x", "x", ""),
+        *copies(3000, "", "z", "w", "y", "", "z", "z", ""),
+        *[(p, d, text | {"year": str(p - 2000)}) for p, d, text in copies(4000, "v", "v", "v", "")],
+    ]
+    for n in range(100):
+        twins, errata = copies(2 * n, f"d{n}", f"d{n}"), copies(1000 + n, f"e{n}")
+        articles += [(p, d, text | {"year": str(1900 + p * (n % 2))}) for p, d, text in twins]
+        articles += [(p, d, text | {"title": "Erratum"}) for p, d, text in errata]
+
+    rows = [revision(pmid, doi, **text) for pmid, doi, text in articles]
+    links = link_articles_without_doi(revisions(spark, rows)).rows.collect()
+    assert all(row.linked_pmid != row.pmid for row in links)
+    assert sorted((row.pmid, row.work_pmid, row.suggested_doi) for row in links) == [
+        *[(pmid, 2000, "x") for pmid in (2000, 2003)],
+        *[(pmid, 3000, "w") for pmid in (3000, 3004, 3007)],
+        (4003, 4000, "v"),
+    ]
+
+
 def test_nothing_is_linked_without_examples(spark):
     assert link_articles_without_doi(revisions(spark, map(revision, (1, 2)))).rows.isEmpty()
 
