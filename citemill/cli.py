@@ -27,8 +27,7 @@ from citemill.sinks.staging import Staging
 from citemill.sources.folder import Folder, list_folder
 from citemill.sources.snapshot import digest_folder
 from citemill.sources.staged import read_legacy, read_revisions, read_staged
-from citemill.streaming.arrivals import stage_arrivals, watch_folder
-from citemill.streaming.runner import start
+from citemill.streaming.arrivals import follow_folder
 from citemill.workspace import pin
 
 # An argument would show the password to everyone who can list processes.
@@ -120,9 +119,7 @@ def _migrate(spark: SparkSession, args: Namespace) -> int:
 
 def _watch(spark: SparkSession, args: Namespace) -> int:
     """Stage sources as they arrive."""
-    arrivals = watch_folder(spark, args.source)
-    job = stage_arrivals(arrivals, args.source, Staging(spark, args.staging))
-    start(spark, job, args.checkpoint, args.every).awaitTermination()
+    follow_folder(args.source, Staging(spark, args.staging), args.checkpoint, args.every)
     return 0
 
 

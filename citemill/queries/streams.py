@@ -31,6 +31,7 @@ def stream_ingest_archives(spark: SparkSession, tables: str) -> DataFrame:
     n_files = inputs.download_listing(spark, tables).where(is_xml_file()).count()
     files = arrivals.watch_folder(spark, folder, max(math.ceil(n_files / REPLAY_BATCHES), 1))
     drain(spark, arrivals.stage_arrivals(files, folder, staging))
+    arrivals.sweep_folder(folder, staging)
     return staging.citations().groupBy("source_file").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("pmid").alias("n_pmids"),

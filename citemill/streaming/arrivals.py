@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from citemill.sinks.parquet import KeyedTable
 from citemill.sinks.staging import BROKEN, Staging
 from citemill.sources.archives import GZIP_SUFFIX
 from citemill.sources.folder import list_folder
-from citemill.streaming.runner import file_stream, merge_batch
+from citemill.streaming.runner import file_stream, merge_batch, start
 from citemill.workspace import pin, temporary_pins
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -34,8 +35,30 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
+def _swept(spark: SparkSession, folder: str, seen: DataFrame) -> DataFrame:
+    """The sources in ``folder`` whose names were ``seen``, or that no file stream reports."""
+    unreported = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
+    names = seen.distinct().withColumn("seen", F.lit(True))
+    sources = choose_sources(list_folder(spark, folder))
+    return sources.join(names, "file_name", "left").where(F.col("seen") | unreported)
+
+
+@temporary_pins()
+def sweep_folder(folder: str, staging: Staging) -> None:
+    """Stage what has changed in ``folder`` since it was read, and what no file stream reports."""
+    ledger = staging.ledger()
+    sources = _swept(staging.spark, folder, ledger.select("file_name"))
+    unread = pin(sources.join(ledger, FINGERPRINT, "left_anti"), "sources")
+    if not unread.isEmpty():
+        report_on(stage_sources(unread, folder, staging, clear_broken=True))
+
+
 def stage_arrivals(
-    arrivals: DataFrame, folder: str, staging: Staging, sweep_every: int = 100
+    arrivals: DataFrame,
+    folder: str,
+    staging: Staging,
+    sweep_every: int = 100,
+    writing: threading.Lock | None = None,
 ) -> DataStreamWriter:
     """Stage each arriving file of ``folder`` that is the source of its stem.
 
@@ -46,14 +69,9 @@ def stage_arrivals(
     An ordinary batch looks up only its own stems and the broken ones, such as a download that was
     still in progress. The first batch after a start, and one in ``sweep_every``, lists the whole
     folder to find files that have changed and those that Spark's file stream never reports.
+    Changes after the last batch are left to ``sweep_folder``. A batch holds the lock ``writing``.
     """
-    unreported = (F.col("size_bytes") == 0) | F.col("file_name").rlike(r"\A[._]")
-    batches_run = itertools.count()
-
-    def sweep(batch: DataFrame, ledger: DataFrame) -> DataFrame:
-        names = batch.union(ledger.select("file_name")).distinct().withColumn("seen", F.lit(True))
-        sources = choose_sources(list_folder(staging.spark, folder))
-        return sources.join(names, "file_name", "left").where(F.col("seen") | unreported)
+    batches_run, writing = itertools.count(), writing or threading.Lock()
 
     def contenders(batch: DataFrame, ledger: DataFrame) -> set[str]:
         """The batch's files and their plain twins, their stems' last sources, and broken ones."""
@@ -65,10 +83,10 @@ def stage_arrivals(
         return arrived | twins | {row.file_name for row in known.collect()}
 
     @temporary_pins()
-    def stage(batch: DataFrame, _batch_id: int) -> None:
+    def stage(batch: DataFrame) -> None:
         ledger, stems = staging.ledger(), None
         if next(batches_run) % sweep_every == 0:
-            sources = sweep(batch, ledger)
+            sources = _swept(staging.spark, folder, batch.union(ledger.select("file_name")))
         else:
             names = contenders(batch, ledger)
             stems = {name.partition(".")[0] for name in names}
@@ -77,7 +95,43 @@ def stage_arrivals(
         unread = pin(sources.join(ledger, FINGERPRINT, "left_anti"), "sources")
         report_on(stage_sources(unread, folder, staging, clear_broken=True, stems=stems))
 
-    return arrivals.writeStream.foreachBatch(stage)
+    def stage_alone(batch: DataFrame, _batch_id: int) -> None:
+        with writing:
+            stage(batch)
+
+    return arrivals.writeStream.foreachBatch(stage_alone)
+
+
+def follow_folder(
+    folder: str,
+    staging: Staging,
+    checkpoint: str,
+    every: str | None = None,
+    sweep_after: timedelta = timedelta(minutes=10),
+) -> None:
+    """Run ``stage_arrivals`` until it is drained, stopped or interrupted, and then sweep.
+
+    A file that merely grows starts no batch, so the folder is also swept whenever ``sweep_after``
+    has passed. ``checkpoint`` and ``every`` are as for ``start``.
+    """
+    spark, writing = staging.spark, threading.Lock()
+    job = stage_arrivals(watch_folder(spark, folder), folder, staging, writing=writing)
+
+    def sweep() -> None:
+        with writing:
+            sweep_folder(folder, staging)
+
+    query = start(spark, job, checkpoint, every)
+    try:
+        while not query.awaitTermination(sweep_after.total_seconds()):
+            sweep()
+    except KeyboardInterrupt:
+        query.stop()
+        sweep()
+        raise
+    finally:
+        query.stop()
+    sweep()
 
 
 def flatten_records(feed: DataFrame, store: RecordStore) -> DataStreamWriter:

@@ -1,12 +1,15 @@
 """Every streaming job gives the same result when it is stopped and a batch is run twice."""
 
 import os
+from argparse import Namespace
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from citemill import cli
 from citemill.plans.incremental import LiveCompleteness
 from citemill.queries import inputs, streams
 from citemill.queries.catalog import all_queries
@@ -67,6 +70,45 @@ def test_the_plain_file_wins_in_any_order_and_slow_downloads_are_read_again(spar
     assert catch_up() == [3, 5, 11]
 
 
+@pytest.fixture
+def growing_folder(tmp_path, monkeypatch):
+    """A folder whose file gets its second record, and a hidden sibling, once it has been read."""
+    downloads, report_on = tmp_path / "downloads", arrivals.report_on
+
+    def finish_download(outcomes):
+        report = report_on(outcomes)
+        if not (downloads / "_b.xml").exists():
+            deliver(downloads, "a.xml", record(1), record(2))
+            deliver(downloads, "_b.xml", record(3))
+        return report
+
+    monkeypatch.setattr(arrivals, "report_on", finish_download)
+    return deliver(downloads, "a.xml", record(1))
+
+
+def test_watching_ends_with_a_sweep(spark, tmp_path, growing_folder):
+    paths = {name: str(tmp_path / name) for name in ("staging", "checkpoint")}
+    cli._watch(spark, Namespace(source=growing_folder, every=None, **paths))
+    assert column(Staging(spark, paths["staging"]).citations(), "pmid") == [1, 2, 3]
+
+
+def test_an_idle_stream_is_swept_in_time(spark, tmp_path, growing_folder, monkeypatch):
+    staging, sweep_folder = Staging(spark, str(tmp_path / "staging")), arrivals.sweep_folder
+    staged = []
+
+    def sweep_and_interrupt(*args):
+        sweep_folder(*args)
+        if Path(growing_folder, "_b.xml").exists():
+            staged.append((bool(spark.streams.active), column(staging.citations(), "pmid")))
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(arrivals, "sweep_folder", sweep_and_interrupt)
+    checkpoint = str(tmp_path / "checkpoint")
+    with pytest.raises(KeyboardInterrupt):
+        arrivals.follow_folder(growing_folder, staging, checkpoint, "1 hour", timedelta(seconds=1))
+    assert staged == [(True, [1, 2, 3]), (False, [1, 2, 3])]
+
+
 def test_a_late_file_with_an_old_time_is_staged(spark, tmp_path):
     staging = Staging(spark, str(tmp_path / "staging"))
     for pmid, seconds in ((1, 1_700_000_000), (2, 1_000_000_000)):
