@@ -11,10 +11,12 @@ and one more if it has some already. Nothing else is changed, so the turns can b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citemill.llm.frames import let
+from citemill.operators.sequence import with_neighbours
+from citemill.workspace import drops_unread_pins, pin
 
 _OPEN, _SAY, _CLOSE = "<turn>", "<say>", "</turn>\n"
 _MARKER_FOLLOWS = r"(?=\\*+(?:/?turn|say)>)"
@@ -75,39 +77,81 @@ def _trained_spans(fragments: Column) -> Column:
     return F.aggregate(fragments, start, advance)["spans"]
 
 
-def _part(turns_per_part: int) -> Column:
-    return F.floor(F.col("turn").cast("bigint") / turns_per_part).alias("part")
-
-
 def split_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """(conv_id, n_parts) for the conversations that are formatted in more than one part.
 
     No text is read. Parts, and null ids and numbers, are as in ``format_conversations``.
     """
-    parts = turns.select("conv_id", _part(turns_per_part)).distinct()
-    return parts.groupBy("conv_id").agg(F.count("*").alias("n_parts")).where(F.col("n_parts") > 1)
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    return turns.groupBy("conv_id").agg(n_parts).where(F.col("n_parts") > 1)
+
 
+def _ranked_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``, and whether it ``resumes`` or ``suspends`` a block at its edge.
 
+    Turns are ranked without their texts, which only order those that share a ``place``.
+    """
+    role, slot = F.col("place.role"), ["conversation", "place"]
+    places = rows.select(*slot, F.monotonically_increasing_id().alias("copy"))
+    ranked = with_neighbours(places, "conversation", ["place", "copy"], role, role)
+    slots = ranked.groupBy(slot).agg(
+        (F.min("position") - 1).alias("first"),
+        (F.max("position") - 1).alias("last"),
+        F.min_by("preceding", "position").alias("before"),
+        F.max_by("following", "position").alias("after"),
+    )
+    tied = F.row_number().over(Window.partitionBy(*slot).orderBy("text")) - 1
+    rank, offset = F.col("rank"), F.col("rank") % turns_per_part
+    same_before = (rank > F.col("first")) | role.eqNullSafe(F.col("before"))
+    same_after = (rank < F.col("last")) | role.eqNullSafe(F.col("after"))
+    return rows.join(pin(slots, "slots"), slot).withColumn("rank", F.col("first") + tied).select(
+        *rows.columns,
+        F.floor(rank / turns_per_part).alias("part"),
+        ((offset == 0) & same_before).alias("resumes"),
+        ((offset == turns_per_part - 1) & same_after).alias("suspends"),
+    )
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """All turns with the columns of ``_ranked_parts``. Only long conversations need ranks."""
+    number = F.col("turn").cast("bigint")
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    # Inside a struct, a null joins like any other value.
+    conversation = F.struct("conv_id").alias("conversation")
+    place = F.struct(number.isNull().alias("is_last"), number.alias("number"), role)
+    rows = turns.select(conversation, place.alias("place"), text)
+    uncut = {"part": F.lit(0).cast("bigint"), "resumes": F.lit(False), "suspends": F.lit(False)}
+
+    split = pin(split_conversations(turns, turns_per_part).select(conversation), "split")
+    if split.isEmpty():
+        return rows.withColumns(uncut)
+    short, long = (rows.join(split, "conversation", how) for how in ("left_anti", "left_semi"))
+    return short.withColumns(uncut).unionByName(_ranked_parts(long, turns_per_part))
+
+
+@drops_unread_pins
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """(conv_id, part, formatted, loss_spans) from rows of (conv_id, turn, role, text).
 
     ``loss_spans`` cover each text of ``trained_role`` and nothing else, in code points from 0 with
-    exclusive ends. So that an endless conversation does not end up in one task, each range of
-    ``turns_per_part`` turn numbers is a ``part`` with a row of its own; most have only part 0.
+    exclusive ends. So that an endless conversation does not end up in one task, every
+    ``turns_per_part`` turns are a ``part`` with a row and spans of its own; most have only part 0.
+    A block continues across parts: joined in order, they are the text of the uncut conversation.
 
-    A null role or text is empty. Turns without a number come last, in a part that is null. Turns
-    with the same number are ordered by role and text, and repeated rows are all kept. The rows
-    without a ``conv_id`` form one conversation.
+    A null role or text is empty. Turns without a number come last. Turns with the same number are
+    ordered by role and text, and repeated rows are all kept. The rows without a ``conv_id`` form
+    one conversation.
     """
-    number, part = F.col("turn").cast("bigint"), _part(turns_per_part)
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", part, F.struct(number, role, text).alias("turn"))
-
-    ordered = F.sort_array(F.collect_list("turn"))
-    fragments = _fragments(_merge_adjacent(ordered), trained_role).alias("fragments")
-    return rows.groupBy("conv_id", "part").agg(fragments).select(
+    rows = _in_parts(turns, turns_per_part).withColumn("conv_id", F.col("conversation.conv_id"))
+    ordered = F.sort_array(F.collect_list(F.struct("place.*", "text")))
+    no_head, no_close = (F.bool_or(edge).cast("int") for edge in ("resumes", "suspends"))
+    fragments = let(
+        _fragments(_merge_adjacent(ordered), trained_role),
+        lambda closed: F.slice(closed, 1 + no_head, F.size(closed) - no_head - no_close),
+    )
+    return rows.groupBy("conv_id", "part").agg(fragments.alias("fragments")).select(
         "conv_id",
         "part",
         F.array_join("fragments.text", "").alias("formatted"),
@@ -116,15 +160,20 @@ def format_conversations(
 
 
 def read_turns(formatted: Column | str) -> Column:
-    """The array of (role, text) that a ``formatted`` text was made from."""
+    """The array of (role, text) that a ``formatted`` text was made from.
+
+    A part that begins inside a block does not name that block's role, which is then null. Read the
+    joined parts to have every role.
+    """
 
     def of_fields(fields: Column) -> Column:
-        role = _unescape(fields[0]).alias("role")
+        named = F.when(fields[0] != "", F.substr(fields[0], F.lit(len(_OPEN) + 1)))
+        role = _unescape(named).alias("role")
         texts = F.slice(fields, 2, F.size(fields))
         return F.transform(texts, lambda text: F.struct(role, _unescape(text).alias("text")))
 
     def of_block(block: Column) -> Column:
-        return let(F.split(F.substr(block, F.lit(len(_OPEN) + 1)), _SAY), of_fields)
+        return let(F.split(block, _SAY), of_fields)
 
     return F.flatten(F.transform(F.split(formatted, _CLOSE), of_block))
 

@@ -64,5 +64,20 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert bag(split_conversations(turns)) == bag(n_parts)
 
 
+def test_parts_go_by_count_and_blocks_continue_across_them(spark):
+    rows = [(1, number, "user", text) for number, text in ((0, "a"), (5000, "b"))]
+    numbers, roles = [0, 1, 2, 3, 3, 9000, None], ["user", *["assistant"] * 5, "user"]
+    rows += [(None, *turn) for turn in zip(numbers, roles, "abcdefg")]
+    turns = spark.createDataFrame(rows[::-1], SCHEMA)
+    parts = format_conversations(turns, turns_per_part=2).orderBy("conv_id", "part").collect()
+    assert [(*row[:3], [row.formatted[a:b] for a, b in row.loss_spans]) for row in parts] == [
+        (None, 0, "<turn>user<say>a</turn>\n<turn>assistant<say>b", ["b"]),
+        (None, 1, "<say>c<say>d", ["c", "d"]),
+        (None, 2, "<say>e<say>f</turn>\n", ["e", "f"]),
+        (None, 3, "<turn>user<say>g</turn>\n", []),
+        (1, 0, "<turn>user<say>a<say>b</turn>\n", []),
+    ]
+
+
 def test_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
