@@ -13,16 +13,18 @@ already connected, without enumerating them. The components are exactly those of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citemill.llm.arrays import listed, offsets_of
+from citemill.llm.arrays import flat_bytes, listed, offsets_of
 from citemill.llm.frames import box, fingerprint, unbox
-from citemill.llm.shingles import rank_shingles
+from citemill.llm.shingles import frequency_classes, rank_shingles
 from citemill.operators.graph import connected_components
 from citemill.operators.skew import HotKeys, lookup
 from citemill.workspace import drops_unread_pins, pin
@@ -32,6 +34,27 @@ from citemill.workspace import drops_unread_pins, pin
 _PARITIES = [f"parity{word}" for word in range(4)]
 _PREFIX_FIELDS = ["token", *_PARITIES]
 
+_TOKEN_BYTES = 8
+
+
+def _unpacked(token_lists: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted tokens of each set."""
+    data, offsets = flat_bytes(token_lists)
+    tokens = data.view(np.int64)
+    return (tokens[begin:end] for begin, end in pairwise((offsets // _TOKEN_BYTES).tolist()))
+
+
+def _rarities(sizes: pa.Array, token_lists: pa.Array) -> pa.Array:
+    """How rare each set's shingles are on average. Among near copies, the original's are least."""
+    sums = [frequency_classes(tokens).sum() for tokens in _unpacked(token_lists)]
+    return pa.array((-np.array(sums) / sizes.to_numpy()).astype(np.float32))
+
+
+def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The number of tokens that each pair of sets has in common."""
+    pairs = zip(_unpacked(left), _unpacked(right))
+    return pa.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], pa.int64())
+
 
 @dataclass(frozen=True)
 class _Threshold:
@@ -50,8 +73,7 @@ class _Threshold:
         The shingles that a set has to itself come first in its order and use up part of the prefix.
         """
         found = [np.empty((0, len(_PREFIX_FIELDS)), np.int64)]
-        for size, tokens in zip(sizes.to_pylist(), token_lists):
-            tokens = tokens.values.to_numpy()
+        for size, tokens in zip(sizes.to_pylist(), _unpacked(token_lists)):
             length = len(tokens) - (size * self.percent + 99) // 100 + 1
             bits = np.zeros((len(tokens), len(_PARITIES)), np.int64)
             bits[np.arange(len(tokens)), tokens >> 6 & 3] = 1 << (tokens & 63)
@@ -60,6 +82,10 @@ class _Threshold:
         entries = pa.StructArray.from_arrays(list(np.concatenate(found).T), _PREFIX_FIELDS)
         return listed(entries, offsets_of([len(prefix) for prefix in found[1:]]))
 
+    def reaches(self, posting: Column, size: Column) -> Column:
+        """Whether enough tokens are left from this ``posting`` on to match a set of ``size``."""
+        return posting["rest"] + 1 >= self.overlap(posting["size"], size)
+
     def passes_filters(self, left: Column, right: Column) -> Column:
         """Whether two postings of a token can belong to similar sets that share no earlier one."""
         overlap = self.overlap(left["size"], right["size"])
@@ -73,7 +99,7 @@ class _Threshold:
 
 def _collapse(ranked: DataFrame, threshold: _Threshold) -> tuple[DataFrame, DataFrame]:
     """The distinct sets that share enough to match anything, and links from their copies."""
-    n_shared = F.size("tokens").cast("bigint")
+    n_shared = F.call_function("div", F.length("tokens"), F.lit(_TOKEN_BYTES))
     own_shingles = F.when(n_shared < F.col("size"), F.monotonically_increasing_id())
     eligible = ranked.where(n_shared * 100 >= F.col("size").cast("bigint") * threshold.percent)
     eligible = pin(eligible.select("*", *fingerprint("size", "tokens", own_shingles)), "eligible")
@@ -83,7 +109,12 @@ def _collapse(ranked: DataFrame, threshold: _Threshold) -> tuple[DataFrame, Data
     )
     entry = ", ".join(f"{field}: BIGINT" for field in _PREFIX_FIELDS)
     prefix = F.arrow_udf(threshold.prefixes, f"ARRAY<STRUCT<{entry}>>")("size", "tokens")
-    added = {"set": F.monotonically_increasing_id(), "n_shared": F.size("tokens"), "prefix": prefix}
+    added = {
+        "set": F.monotonically_increasing_id(),
+        "n_shared": n_shared.cast("int"),
+        "rarity": F.arrow_udf(_rarities, "FLOAT")("size", "tokens"),
+        "prefix": prefix,
+    }
     sets = pin(distinct.withColumns(added), "sets")
 
     originals = sets.select("high", "low", F.col("id").alias("original"))
@@ -92,13 +123,10 @@ def _collapse(ranked: DataFrame, threshold: _Threshold) -> tuple[DataFrame, Data
 
 
 def _postings(sets: DataFrame, *carried: str) -> DataFrame:
-    """A row for each prefix token of each set.
-
-    ``own`` is the share of the set that no other document has; ``rest`` counts the later tokens.
-    """
-    rows = sets.select("set", "size", "n_shared", *carried, F.posexplode("prefix"))
+    """A row for each prefix token of each set. ``rest`` counts the later tokens."""
+    rows = sets.select("rarity", "set", "size", "n_shared", *carried, F.posexplode("prefix"))
     posting = F.struct(
-        (1 - F.col("n_shared") / F.col("size")).cast("float").alias("own"),
+        "rarity",
         "set",
         "size",
         (F.col("n_shared") - F.col("pos") - 1).alias("rest"),
@@ -115,30 +143,46 @@ def _central_pairs(postings: DataFrame, hot: HotKeys, threshold: _Threshold) ->
     met = hot.scatter(postings).join(hot.replicate(lists.where(F.col("n") > 1)), hot.key)
     met = met.where((posting["set"] != centre["set"]) & threshold.passes_filters(posting, centre))
     partners = F.array(
-        F.min_by(centre["set"], centre["own"]), F.max_by(centre["set"], posting["rest"])
+        F.min_by(centre["set"], centre["rarity"]), F.max_by(centre["set"], posting["rest"])
     )
     chosen = met.groupBy(posting["set"].alias("one")).agg(partners.alias("partners"))
     return _unordered(chosen.select("one", F.explode("partners")))
 
 
+def _contested(postings: DataFrame, hot: HotKeys, threshold: _Threshold) -> DataFrame:
+    """The postings that may link components, and whether each is from its token's commonest one.
+
+    A posting that is too late in its set for even the smallest possible partner would fail the
+    positional filter against every holder. The remote copies in a large group are of that kind.
+    """
+    posting = F.col("posting")
+    as_partner = F.when(threshold.reaches(posting, posting["size"]), posting["size"])
+    votes = postings.groupBy("token", "posting.component").agg(
+        F.count("*").alias("count"), F.min(as_partner).alias("smallest")
+    )
+    mixed = votes.groupBy("token").agg(
+        F.max_by("component", "count").alias("commonest"),
+        F.min("smallest").alias("smallest"),
+        F.count("*").alias("n"),
+    )
+    met = hot.scatter(postings).join(hot.replicate(mixed.where(F.col("n") > 1)), hot.key)
+    met = met.where(threshold.reaches(posting, F.col("smallest")))
+    majority = (posting["component"] == F.col("commonest")).alias("majority")
+    return met.select("token", "posting", majority)
+
+
 def _unconnected_pairs(postings: DataFrame, hot: HotKeys, threshold: _Threshold) -> DataFrame:
     """All pairs of sets from different components that share a prefix token and pass the filters.
 
     The holders of a token from its commonest component are its *majority*. They are filed under a
     join key of their own, which only the other holders probe.
     """
-    votes = postings.groupBy("token", "posting.component").count()
-    mixed = votes.groupBy("token").agg(
-        F.max_by("component", "count").alias("commonest"), F.count("*").alias("n")
-    )
-    contested = hot.scatter(postings).join(hot.replicate(mixed.where(F.col("n") > 1)), hot.key)
-    majority = (F.col("posting.component") == F.col("commonest")).alias("majority")
-    contested = pin(contested.select("token", "posting", majority), "contested")
+    contested = pin(_contested(postings, hot, threshold), "contested")
 
     # The smaller set of a pair needs a larger overlap, so a shorter prefix of it is filed.
     small, large = F.col("small"), F.col("large")
     filed = contested.withColumnRenamed("posting", "small")
-    filed = filed.where(small["rest"] + 1 >= threshold.overlap(small["size"], small["size"]))
+    filed = filed.where(threshold.reaches(small, small["size"]))
     sides = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("majority"))))
     probes = contested.select("token", F.col("posting").alias("large"), sides.alias("majority"))
 
@@ -164,7 +208,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataF
         side = sets.select(F.col("set").alias(end), content)
         compared = lookup(compared, side, [end], "inner", skew_of=pairs)
     one, other = F.col("one_set"), F.col("other_set")
-    overlap = F.size(F.array_intersect(one["tokens"], other["tokens"]))
+    overlap = F.arrow_udf(_overlaps, "BIGINT")(one["tokens"], other["tokens"])
     similar = compared.where(overlap >= threshold.overlap(one["size"], other["size"]))
     return similar.select(one["id"], other["id"])
 
@@ -189,9 +233,9 @@ def similar_groups(documents: DataFrame, n_words: int = 5, percent: int = 75) ->
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("n_words must be positive and percent between 1 and 100")
     threshold = _Threshold(percent)
-    sizes, ranked = rank_shingles(documents, n_words)
+    sizes, ranked = rank_shingles(documents, n_words, as_bytes=True)
     sets, copies = _collapse(ranked, threshold)
-    prefixes = sets.select("id", "set", "size", "n_shared", "prefix")
+    prefixes = sets.select("id", "set", "size", "n_shared", "rarity", "prefix")
     hot = HotKeys.of(prefixes.select(F.explode("prefix.token").alias("token")), ["token"])
 
     central = pin(_central_pairs(_postings(prefixes), hot, threshold), "pairs")

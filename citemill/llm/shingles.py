@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +44,20 @@ _SHINGLES_PER_TASK = 2_500_000
 _MIN_REPORTED = 4
 _MAX_HOT = 1 << 18
 
+# A few chance reports can stand for thousands of documents. Taken as its count, they would put a
+# common shingle among the rarest, so a hot one needs this many, and one for every counting task.
+_MIN_HOT = 500
+
 # Says whose the next ``count`` packed values are. ``variant`` tells texts with one id apart.
 _OWNER = np.dtype([("id", "<i8"), ("variant", "<i4"), ("size", "<i4"), ("count", "<i4")])
 _PARCEL = "task INT, owners BINARY, values BINARY"
 
 
+def frequency_classes(tokens: np.ndarray) -> np.ndarray:
+    """The class of each token, which rises by three with every doubling of its frequency."""
+    return tokens >> _HASH_BITS
+
+
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """For each of the ``texts``, which end in white space, the hashes of its lower-cased words.
 
@@ -184,25 +193,33 @@ def _count(
     yield _parcels(_home_tasks(documents, n_tasks)[owners], owners, documents, tokens)
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document, with the tokens that have come home to it."""
+def _gather(as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document, with the distinct tokens that have come home to it, sorted."""
     owners, tokens = _unpacked(batches)
     order = np.lexsort([owners["variant"], owners["id"]])
     tokens = tokens[ranges(offsets_of(owners["count"])[order], owners["count"][order])]
     owners = owners.take(order)
     bounds = run_offsets(owners["id"], owners["variant"])
+    offsets = offsets_of(owners["count"])[bounds]
+    for begin, end in pairwise(offsets.tolist()):
+        tokens[begin:end].sort()
+    distinct = changes(tokens)
+    distinct[offsets[:-1]] = True
     yield pa.record_batch({
         "id": owners["id"][bounds[:-1]],
         "size": owners["size"][bounds[:-1]],
-        "tokens": listed(tokens, offsets_of(owners["count"])[bounds]),
+        "tokens": (packed if as_bytes else listed)(tokens[distinct], offsets_of(distinct)[offsets]),
     })
 
 
-def rank_shingles(documents: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+def rank_shingles(
+    documents: DataFrame, n_words: int, as_bytes: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(id, size) for every row, and (id, size, tokens) for the texts that share any shingle.
 
     ``size`` is the number of distinct shingles, and ``tokens`` are the shared ones, sorted. Rows
-    without an id share nothing, and repeated rows are listed once in the second table.
+    without an id share nothing, and repeated rows are listed once in the second table. With
+    ``as_bytes``, the tokens are one binary value, which is much cheaper to move than an array.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint").alias("id"),
@@ -213,19 +230,18 @@ def rank_shingles(documents: DataFrame, n_words: int) -> tuple[DataFrame, DataFr
     tallied = texts.mapInArrow(partial(_tally, n_words), "id BIGINT, shingle BIGINT, n BIGINT")
     tally, total = pin_measured(tallied, "shingle-counts", F.sum(F.when(is_size, F.col("n"))))
 
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil((total or 0) / _SHINGLES_PER_TASK))
+
     common = tally.where(~is_size).groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = common.where(F.col("n") >= max(_MIN_HOT, n_tasks))
     common = common.orderBy(F.desc("n"), "shingle").limit(_MAX_HOT).toArrow().sort_by("shingle")
     hot = _HotShingles(common["shingle"].to_numpy(), common["n"].to_numpy())
 
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil((total or 0) / _SHINGLES_PER_TASK))
     named = texts.where(F.col("id").isNotNull())
     dealt = named.mapInArrow(partial(_deal, n_words, hot, n_tasks), _PARCEL)
     count = partial(_count, hot, n_tasks)
     counted = pin(dealt.repartitionById(n_tasks, "task").mapInArrow(count, _PARCEL), "tokens")
-    sets = (
-        counted.repartitionById(n_tasks, "task")
-        .mapInArrow(_gather, "id BIGINT, size INT, tokens ARRAY<BIGINT>")
-        .withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
-    )
+    schema = f"id BIGINT, size INT, tokens {'BINARY' if as_bytes else 'ARRAY<BIGINT>'}"
+    sets = counted.repartitionById(n_tasks, "task").mapInArrow(partial(_gather, as_bytes), schema)
     return tally.where(is_size).select("id", F.col("n").alias("size")), sets

@@ -1,14 +1,18 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from citemill.llm import jaccard
 from citemill.llm.jaccard import similar_groups
 from citemill.llm.shingles import rank_shingles
+from citemill.workspace import pin
 from tests.helpers import bag
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, edited, prose
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -56,3 +60,37 @@ def test_rare_shingles_come_first_and_unique_ones_are_left_out(spark):
     tokens = {row.id: row.tokens for row in ranked.collect()}
     assert len(tokens[0]) == 3
     assert (tokens[0][1:], tokens[0][2:]) == (tokens[5], tokens[59])
+
+
+def test_a_common_shingle_that_is_seldom_seen_twice_in_a_task_is_not_taken_for_rare(spark):
+    rows = [(n, "common" * (n < 4 or n % 10 < 3) + " rare" * (n < 8)) for n in range(80)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), DOCUMENTS)
+    tokens = {row.id: row.tokens for row in rank_shingles(table, n_words=1)[1].collect()}
+    assert tokens[0] == tokens[7] + tokens[70]
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows that the join stores under each label."""
+    counts = Counter()
+
+    def counted(rows, label):
+        stored = pin(rows, label)
+        counts[label] += stored.count()
+        return stored
+
+    monkeypatch.setattr(jaccard, "pin", counted)
+    return counts
+
+
+def test_close_and_remote_copies_of_one_text_are_not_compared_with_each_other(spark, stored_rows):
+    draw, original = random.Random(2), prose("original", 204)
+    texts = [
+        edited(original, draw.sample(range(5, 200, 5), 4 if n < 100 else 8), n) for n in range(200)
+    ]
+    rows = list(enumerate([original, *texts, *texts[:100]]))
+    groups = similar_groups(documents(spark, rows))
+    assert bag(groups) == bag((n, 200, n if 100 < n <= 200 else 0) for n, _ in rows)
+    assert stored_rows["pairs"] == 100
+    # The original can meet a partner on its first 29 tokens; a close copy has 20 of its own.
+    assert stored_rows["contested"] <= 29 + 100 * 9
