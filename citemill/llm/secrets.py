@@ -114,10 +114,13 @@ def _signed_tokens(text: str) -> Iterator[Secret]:
                 yield Secret("signed_token", starts[first], starts[first + 3] - 1)
 
 
-def scan(text: str) -> list[Secret]:
-    """The secrets of one text, by start and then by kind. Different kinds may overlap."""
+def scan(text: str, with_names: bool = False) -> list[Secret]:
+    """The secrets of one text, by start and then by kind. Different kinds may overlap.
+
+    An assigned secret spans its value or, ``with_names``, the whole assignment.
+    """
     found = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(0 if with_names else 1))
         for kind, (pattern, min_length) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= min_length
@@ -126,17 +129,17 @@ def scan(text: str) -> list[Secret]:
     return sorted(found, key=lambda secret: secret.start)
 
 
-def _scan_all(texts: pa.Array) -> pa.Array:
-    suspect = pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist()
-    found = [scan(texts[row].as_py()) if flag else [] for row, flag in enumerate(suspect)]
-    secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-    return pa.array(found, pa.list_(secret))
+def find_secrets(text: Column | str, with_names: bool = False) -> Column:
+    """The array of (kind, start, end) that ``scan`` gives; empty for a null text."""
 
+    def scan_suspects(texts: pa.Array) -> pa.Array:
+        suspect = enumerate(pc.match_substring_regex(texts, _ANY_CANDIDATE).to_pylist())
+        found = [scan(texts[row].as_py(), with_names) if flag else [] for row, flag in suspect]
+        secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+        return pa.array(found, pa.list_(secret))
 
-def find_secrets(text: Column | str) -> Column:
-    """The array of (kind, start, end) that ``scan`` gives; empty for a null text."""
     schema = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
-    return F.arrow_udf(_scan_all, schema)(whole_text(text))
+    return F.arrow_udf(scan_suspects, schema)(whole_text(text))
 
 
 def redact_secrets(text: Column | str, placeholder: str = "[SECRET]") -> Column:

@@ -59,7 +59,7 @@ def test_secret_spans(spark, sample_tables, rows):
     expected = []
     for doc_id, text in rows:
         spans = sorted(
-            (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
             for number, (kind, pattern, least) in enumerate(kinds)
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
@@ -70,6 +70,20 @@ def test_secret_spans(spark, sample_tables, rows):
     assert bag(queries.secret_spans(spark, sample_tables)) == bag(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "😀 API_Key' : \"0123456789abcdef\"": (1, 0, 1, "assign:2:30,hex:14:30"),
+        f"token=AKIA{'X' * 14}": (1, 1, 0, "assign:0:24,access:6:24"),
+        "password=12345678901": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    table = spark.createDataFrame(list(enumerate(cases)), "doc_id BIGINT, text STRING")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, *case[:3], digest(case[3]), case[3]) for n, case in enumerate(cases.values())]
+    assert bag(queries.secret_spans(spark, str(tmp_path))) == bag(expected)
+
+
 def test_similar_embeddings(spark, sample_tables):
     table = pq.read_table(f"{sample_tables}/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
