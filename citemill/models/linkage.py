@@ -7,22 +7,25 @@ decides the pairs in which a DOI is missing.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citemill.functions.citation import doi_key
 from citemill.functions.text import non_empty, words
 from citemill.models.common import Estimates, is_held_out, with_probability
+from citemill.models.word_sets import CROWD, block_members, coded, sortable_members
 from citemill.operators.dedup import articles, keep_greatest
 from citemill.operators.graph import connected_components
 from citemill.operators.sequence import with_neighbours
 from citemill.operators.skew import lookup
 from citemill.workspace import drops_unread_pins, pin
 
-# In each band, texts with the same few least word hashes form a block, which the next ones sort.
-_BLOCK_HASHES = 4
-_SORT_HASHES = 12
+# The commonest words get a 16-bit code. All others keep their hash, so no word is lost.
+_CODED_WORDS = 1 << 16
 
 # Titles that differ in one word of ten meet in a band with a chance of about a third.
 _MIN_BANDS = 12
@@ -46,55 +49,90 @@ def _profiles(citations: DataFrame) -> DataFrame:
     )
 
 
-def _bands(text: str, n_bands: int) -> Column:
-    """A text's block and further least hashes under each hash function; none without words."""
-
-    def sorted_hashes(band: Column) -> Column:
-        return F.sort_array(F.transform(text, lambda word: F.hash(band, word)))
+def _neighbours(profiles: DataFrame) -> DataFrame:
+    """The ids of each two articles that follow each other in a block, once for every such block.
 
-    def place(hashes: Column) -> Column:
-        block = F.xxhash64(F.lit(text), F.slice(hashes, 1, _BLOCK_HASHES))
-        further = F.slice(hashes, _BLOCK_HASHES + 1, _SORT_HASHES)
-        return F.struct(block.alias("block"), further.alias("further"))
+    Most blocks have one member or two, so they are counted first, by ids alone. Only the members
+    of the crowded ones travel with the hashes that sort them.
+    """
+    n_bands = max(_MIN_BANDS, profiles.count().bit_length())
+    members = profiles.select(F.col("pmid").cast("bigint"), *_TEXTS).mapInArrow(
+        partial(block_members, _TEXTS, n_bands),
+        "pmid BIGINT, band SMALLINT, block BIGINT, surplus BOOLEAN",
+    )
+    block = Window.partitionBy("block")
+    counted = members.select(
+        "pmid",
+        "band",
+        (F.col("surplus") | (F.count("*").over(block) >= CROWD)).alias("crowded"),
+        F.max("pmid").over(block).alias("last"),
+    )
+    following = F.when(~F.col("crowded"), F.col("last")).alias("following")
+    shared = counted.where(F.col("crowded") | (F.col("pmid") < F.col("last")))
+    shared = pin(shared.select("pmid", "band", following), "blocks")
 
-    bands = F.transform(F.transform(F.lit(list(range(n_bands))), sorted_hashes), place)
-    return F.when(F.size(text) > 0, bands).otherwise(F.array())
+    crowded = shared.where(F.col("following").isNull())
+    wanted = crowded.groupBy("pmid").agg(F.collect_list("band").alias("bands"))
+    digests = [F.hash(F.sort_array(text)).alias(text) for text in _TEXTS]
+    whole = F.struct(*digests, "year", "journal_issn").alias("whole")
+    unsorted = wanted.join(profiles.select("pmid", whole, *_TEXTS), "pmid")
+    members = unsorted.mapInArrow(
+        partial(sortable_members, _TEXTS, n_bands),
+        f"pmid BIGINT, whole {dict(unsorted.dtypes)['whole']}, block BIGINT, further ARRAY<INT>",
+    )
+    order = ["further", "whole", "pmid"]
+    chained = with_neighbours(members, "block", order, following=F.col("pmid"))
+    return chained.select("pmid", "following").union(shared.drop("band")).dropna()
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
+def candidate_pairs(*profiles: DataFrame) -> DataFrame:
     """(pmid, other) for articles that are neighbours in a MinHash forest (Bawa et al., 2005).
 
     Sorting a block by further hashes splits it as finely as its size requires: an article's
     neighbours are those that agree with it longest, and copies form a chain. So a block gives one
     pair per member, not all pairs. In a larger collection a pair has to agree a little longer,
-    which one more band for every doubling makes up for.
+    which one more band for every doubling makes up for. Each table has a forest of its own.
     """
-    n_bands = max(_MIN_BANDS, profiles.count().bit_length())
-    bands = F.inline(F.concat(*[_bands(text, n_bands) for text in _TEXTS]))
-    digests = [F.hash(F.sort_array(text)).alias(text) for text in _TEXTS]
-    whole = F.struct(*digests, "year", "journal_issn").alias("whole")
-    members = profiles.select("*", whole).select("pmid", "whole", bands)
-    members = members.select("pmid", "block", F.struct("further", "whole").alias("content"))
-    chained = with_neighbours(members, "block", ["content", "pmid"], following=F.col("pmid"))
     ends = "pmid", "following"
     return (
-        chained.dropna(subset="following")
+        reduce(DataFrame.union, map(_neighbours, profiles))
         .select(F.least(*ends).alias("pmid"), F.greatest(*ends).alias("other"))
+        .repartition("pmid")
         .distinct()
     )
 
 
+def _shortened(profiles: DataFrame) -> DataFrame:
+    """``profiles`` with two bytes for each common word, since they travel once for every pair."""
+    counts = profiles.select(F.explode(F.concat(*_TEXTS)).alias("word")).groupBy("word").count()
+    commonest = counts.orderBy(F.desc("count"), "word").limit(_CODED_WORDS)
+    vocabulary = commonest.toArrow()["word"].combine_chunks()
+
+    @F.arrow_udf("common ARRAY<SMALLINT>, rare ARRAY<BIGINT>")
+    def shorten(texts: pa.Array) -> pa.Array:
+        return coded(vocabulary, texts)
+
+    return profiles.withColumns({text: shorten(text) for text in _TEXTS})
+
+
 def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each pair's DOIs and its similarities: positive for agreement, 0 where a value is missing."""
+    """Each pair's ``similarities``: positive for agreement, 0 where a value is missing.
+
+    Its ``label`` is 1 or 0 where both DOIs are known, and it is ``copied`` if either article is.
+    """
     a, b = F.col("a"), F.col("b")
+    parts = "common", "rare"
 
     def telling(n_words: Column) -> Column:
         return F.least(n_words / _TELLING_WORDS, F.lit(1.0))
 
-    shared = {text: F.size(F.array_intersect(a[text], b[text])) for text in _TEXTS}
+    shared = {
+        text: sum(F.size(F.array_intersect(a[text][part], b[text][part])) for part in parts)
+        for text in _TEXTS
+    }
 
     def overlap(text: str) -> Column:
-        sizes = F.size(a[text]), F.size(b[text])
+        sizes = [sum(F.size(side[text][part]) for part in parts) for side in (a, b)]
         jaccard = F.try_divide(shared[text], sum(sizes) - shared[text])
         return F.zeroifnull(2 * jaccard - 1) * telling(F.least(*sizes))
 
@@ -103,27 +141,26 @@ def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         support = telling(sum(shared.values()))
         return F.when(a[field] == b[field], support).when(a[field] != b[field], -1.0).otherwise(0.0)
 
-    sides = profiles.select("pmid", F.struct("*"))
+    sides = profiles.select("pmid", F.struct(*profiles.drop("pmid").columns))
     similarities = F.array(*map(overlap, _TEXTS), *map(agreement, ("year", "journal_issn")))
     # An article is in four pairs per band at most, so neither join is skewed.
     both = pairs.join(sides.toDF("pmid", "a"), "pmid").join(sides.toDF("other", "b"), "other")
     return both.select(
         "pmid",
         "other",
-        a["doi"].alias("doi"),
-        b["doi"].alias("other_doi"),
+        (a["doi"] == b["doi"]).cast("double").alias("label"),
+        (a["copied"] | b["copied"]).alias("copied"),
         similarities.alias("similarities"),
     )
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
-    """Add ``label``, 1 or 0 where both DOIs are known, and the ``probability`` of being one work.
+    """Add the ``probability`` of being one work.
 
     Some copies of a work have different DOIs, so the classifier gives even identical articles less
     than certainty. Dividing by its mean for pairs that share a DOI corrects that (Elkan and Noto,
     2008).
     """
-    pairs = pairs.withColumn("label", (F.col("doi") == F.col("other_doi")).cast("double"))
     examples = pairs.withColumn("features", array_to_vector(F.col("similarities")))
     trains = F.col("label").isNotNull() & ~is_held_out()
     n_same, n_training = examples.where(trains).agg(F.sum("label"), F.count("*")).first()
@@ -139,13 +176,17 @@ def _copies(profiles: DataFrame) -> DataFrame:
     """Each article's DOI, and the ``head`` that stands for all articles with the same profile.
 
     The head is one without a DOI if there is any, so that it can be linked with every article.
+    An article is ``copied`` if another has its profile.
     """
     texts = [F.sort_array(text).alias(text) for text in _TEXTS]
-    digest = F.sha2(F.to_json(F.struct(*texts, "year", "journal_issn")), 256)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*texts, "year", "journal_issn")), 256))
     members = profiles.select("pmid", "doi", digest.alias("profile"))
     ranked = F.struct(F.col("doi").alias("head_doi"), F.col("pmid").alias("head"))
-    heads = members.groupBy("profile").agg(F.min(ranked).alias("least"))
-    return lookup(members, heads.select("profile", "least.*"), ["profile"]).drop("profile")
+    heads = members.groupBy("profile").agg(
+        F.min(ranked).alias("least"), (F.count("*") > 1).alias("copied")
+    )
+    heads = heads.select("profile", "least.*", "copied")
+    return lookup(members, heads, ["profile"]).drop("profile")
 
 
 def _between_heads(pairs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -183,10 +224,11 @@ def link_articles_without_doi(citations: DataFrame, threshold: float = 0.5) -> E
     share a DOI are one work too, so a work does not fall apart where they meet.
     """
     profiles = pin(_profiles(citations), "profiles")
+    copies = pin(_copies(profiles), "copies")
     # Articles without a DOI are also paired across the DOI holders that are sorted between them.
-    without_doi = candidate_pairs(profiles.where(F.col("doi").isNull()))
-    candidates = candidate_pairs(profiles).union(without_doi).distinct()
-    pairs = _scored(pin(_compared(candidates, profiles), "pairs"))
+    candidates = candidate_pairs(profiles, profiles.where(F.col("doi").isNull()))
+    sides = _shortened(profiles).join(copies.select("pmid", "copied"), "pmid")
+    pairs = _scored(pin(_compared(candidates, sides), "pairs"))
 
     is_link, is_same = F.col("probability") >= threshold, F.col("label") == 1
     quality = pairs.where(F.col("label").isNotNull() & is_held_out()).agg(
@@ -194,8 +236,9 @@ def link_articles_without_doi(citations: DataFrame, threshold: float = 0.5) -> E
         F.try_divide(F.count_if(is_link & is_same), F.count_if(is_same)).alias("recall"),
     )
 
-    copies = pin(_copies(profiles), "copies")
-    partners = lookup(copies, pin(_between_heads(pairs, copies), "heads"), ["head"], "inner")
+    # Two articles that are neither alike nor share a DOI can only be connected by their copies.
+    connecting = pairs.where(is_link | is_same | F.col("copied"))
+    partners = lookup(copies, pin(_between_heads(connecting, copies), "heads"), ["head"], "inner")
     lacks_doi = F.col("doi").isNull() | F.col("other_doi").isNull()
     links = partners.where(lacks_doi & is_link & (F.col("pmid") != F.col("other")))
     links = pin(links, "same-work")

@@ -9,6 +9,7 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
+from citemill.models import linkage
 from citemill.models.headings import suggest_headings
 from citemill.models.indexing import predict_heading_gain
 from citemill.models.linkage import candidate_pairs, link_articles_without_doi
@@ -248,3 +249,37 @@ def test_near_copies_are_candidates_also_among_many_like_titles(spark, n_others)
         "*", "slice(title, 1, 0) AS abstract", "'2020' AS year", "'' AS journal_issn"
     )
     assert candidate_pairs(profiles).where("pmid = -other").count() >= 0.95 * 300
+
+
+def test_only_crowded_blocks_are_sorted_and_no_neighbour_is_lost(spark, monkeypatch):
+    rng = random.Random(11)
+    titles = [rng.sample(range(-30, 30), rng.randrange(20)) for _ in range(400)] + [[1, 2]] * 60
+    profiles = spark.createDataFrame(list(enumerate(titles)), "pmid BIGINT, title ARRAY<BIGINT>")
+    profiles = profiles.selectExpr(
+        "*", "slice(title, 1, 0) AS abstract", "'2020' AS year", "'' AS journal_issn"
+    )
+    bands = "transform(sequence(0, 11), b -> sort_array(transform(title, w -> hash(b, w))))"
+    blocks = defaultdict(list)
+    for pmid, whole, each in profiles.selectExpr("pmid", "hash(sort_array(title))", bands).collect():
+        for hashes in filter(None, each):
+            blocks[tuple(hashes[:4])].append((hashes[4:16], whole, pmid))
+    chains = [[pmid for *_, pmid in sorted(members)] for members in blocks.values()]
+    expected = {(min(pair), max(pair)) for chain in chains for pair in zip(chain, chain[1:])}
+
+    n_sorted, with_neighbours = [], linkage.with_neighbours
+
+    def counted(rows, *args, **kwargs):
+        n_sorted.append(rows.count())
+        return with_neighbours(rows, *args, **kwargs)
+
+    monkeypatch.setattr(linkage, "with_neighbours", counted)
+    assert bag(candidate_pairs(profiles)) == bag(expected)
+    assert n_sorted == [sum(len(chain) for chain in chains if len(chain) > 2)]
+
+
+def test_words_beyond_the_coded_ones_keep_their_hashes(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_CODED_WORDS", 2)
+    rows = [([70, 80, 90], [70]), ([], [80, -5, 70])]
+    texts = spark.createDataFrame(rows, "title ARRAY<BIGINT>, abstract ARRAY<BIGINT>")
+    shortened = [(([0, 1], [90]), ([0], [])), (([], []), ([1, 0], [-5]))]
+    assert linkage._shortened(texts).collect() == shortened
