@@ -20,8 +20,11 @@ _WORD = r"[^\x20\x09-\x0D]+"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _n_repeat_words(words: Column) -> Column:
-    """The number of words that lie in a run of three which the text has more than once."""
+def _n_repeat_words(words: Column, above: Column | int = 0) -> Column:
+    """The number of words that lie in a run of three which the text has more than once.
+
+    A number that is not ``above`` the given one may come out as 0, which spares sorting the runs.
+    """
 
     def run_at(place: Column) -> Column:
         return F.xxhash64(words[place], words[place + 1], words[place + 2])
@@ -36,8 +39,9 @@ def _n_repeat_words(words: Column) -> Column:
 
     def repeated(runs: Column) -> Column:
         placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("place")))
-        all_distinct = F.size(F.array_distinct(runs)) == F.size(runs)
-        return F.when(all_distinct, 0).otherwise(let(F.sort_array(placed), covered))
+        # A repetition covers its own three words and those of the first occurrence.
+        at_most = 6 * (F.size(runs) - F.size(F.array_distinct(runs))).cast("bigint")
+        return F.when(at_most <= above, 0).otherwise(let(F.sort_array(placed), covered))
 
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at)
     return F.when(F.size(words) < 4, 0).otherwise(let(runs, repeated))
@@ -48,7 +52,8 @@ class Signals:
     """What rules can ask about a text. A signal is only computed when a rule that reads it runs.
 
     Words are separated by ASCII white space, and lines are those with a word. Characters are code
-    points, and symbols are ``#*$%&|<>``. A duplicate line equals an earlier one.
+    points, and symbols are ``#*$%&|<>``. A duplicate line equals an earlier one. A text
+    ``mostly_repeats`` if ``n_repeat_words`` is over half of its words.
     """
 
     text: Column
@@ -60,6 +65,7 @@ class Signals:
     n_lines: Column
     n_dup_lines: Column
     n_repeat_words: Column
+    mostly_repeats: Column
 
     @classmethod
     def of(cls, text: Column, words: Column) -> Signals:
@@ -75,7 +81,9 @@ class Signals:
             "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
             "n_repeat_words": _n_repeat_words(words),
         }
-        return cls(text, **{name: count.cast("bigint") for name, count in counts.items()})
+        counts = {name: count.cast("bigint") for name, count in counts.items()}
+        half = F.size(words) / 2
+        return cls(text, **counts, mostly_repeats=_n_repeat_words(words, above=half) > half)
 
 
 @dataclass(frozen=True)
@@ -88,7 +96,7 @@ class Rule:
 
 BASE_RULES = (
     Rule("too_short", lambda text: text.n_words < 50),
-    Rule("repeated_phrases", lambda text: 2 * text.n_repeat_words > text.n_words),
+    Rule("repeated_phrases", lambda text: text.mostly_repeats),
 )
 RULES = (
     *BASE_RULES,
@@ -183,6 +191,7 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     def report(signals: Signals) -> Column:
         def with_verdict(measures: Column) -> Column:
             known = replace(signals, **{name: measures[name] for name in MEASURES})
+            known = replace(known, mostly_repeats=2 * known.n_repeat_words > known.n_words)
             base_failed = _first_objection(BASE_RULES, known).isNotNull()
             judged = measures.withField("base_failed", base_failed)
             return judged.withField("rejected_by", _first_objection(cascade, known))

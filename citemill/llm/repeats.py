@@ -14,7 +14,7 @@ consecutive windows mostly do, so they travel together as one *segment* of text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -45,34 +45,43 @@ _MARK = np.dtype([(name, "<i8") for name in (*_PLACE, "high", "low")])
 _SORTED_BYTES = 1 << 16
 
 
-def _cut_segments(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_segments(
+    kinds: Sequence[Windows], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The segments of all documents. One ``recurs`` if it holds its anchor more than once."""
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
-        if found := list(windows.segments(data, offsets)):
+        for kind, windows in enumerate(kinds):
+            if not (found := list(windows.segments(data, offsets))):
+                continue
             starts, sizes, anchors, recurs = map(np.concatenate, zip(*found))
             owners = offsets.searchsorted(starts, "right") - 1
-            keys = batch.select(_KEY).take(owners).columns
+            keys = [*batch.select(_KEY).take(owners).columns, np.full(len(owners), kind, np.int8)]
             segments = pa.record_batch(
                 [*keys, starts - offsets[owners], sizes, anchors, recurs],
-                names=[*_KEY, "start", "size", "anchor", "recurs"],
+                names=[*_KEY, "kind", "start", "size", "anchor", "recurs"],
             )
             yield segments.filter(starts + sizes <= offsets[owners + 1])
 
 
 @drops_unread_pins
-def _suspects(texts: DataFrame, hot: HotKeys, windows: Windows, slice_bytes: int) -> DataFrame:
-    """The texts with ``segments`` that may hold a repeat, and the slices of each one's bucket."""
-    schema = f"{_KEY_TYPES}, start BIGINT, size BIGINT, anchor BIGINT, recurs BOOLEAN"
-    segments = pin(texts.mapInArrow(partial(_cut_segments, windows), schema), "segments")
+def _suspects(
+    texts: DataFrame, hot: HotKeys, kinds: Sequence[Windows], slice_bytes: int
+) -> DataFrame:
+    """The texts with ``segments`` that may hold a repeat, and the slices of each one's bucket.
+
+    There is a list of segments for each of the ``kinds``, which share one pass over the texts.
+    """
+    schema = f"{_KEY_TYPES}, kind TINYINT, start BIGINT, size BIGINT, anchor BIGINT, recurs BOOLEAN"
+    segments = pin(texts.mapInArrow(partial(_cut_segments, kinds), schema), "segments")
     buckets = segments.groupBy("anchor").agg(
         ((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"),
         F.ceil(F.sum("size") / slice_bytes).alias("n_slices"),
     )
     shared = lookup(segments, buckets.where("shared"), ["anchor"], "inner")
-    wanted = shared.groupBy(_KEY).agg(
-        F.collect_set(F.struct("start", "size", "anchor", "n_slices")).alias("segments")
-    )
+    segment = F.struct("start", "size", "anchor", "n_slices")
+    lists = [F.collect_set(F.when(F.col("kind") == kind, segment)) for kind in range(len(kinds))]
+    wanted = shared.groupBy(_KEY).agg(F.array(*lists).alias("segments"))
     suspects = hot.scatter(texts).join(hot.replicate(wanted), hot.key)
     return pin(suspects.select(*_KEY, "bytes", "segments"), "suspects")
 
@@ -171,16 +180,14 @@ def _sort_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield from _sort_segments(rows, windows)
 
 
-@drops_unread_pins
-def _repeated_spans(
-    texts: DataFrame, hot: HotKeys, windows: Windows, slice_bytes: int
-) -> DataFrame:
-    """For each text with repeats, their ``spans``, which may overlap."""
-    suspects = _suspects(texts, hot, windows, slice_bytes)
+def _repeated_windows(suspects: DataFrame, kind: int, windows: Windows) -> DataFrame:
+    """The places of the runs of repeated ``windows``, from the segments of that ``kind``."""
+    suspects = suspects.withColumn("segments", F.col("segments")[kind])
     schema = f"{_KEY_TYPES}, start BIGINT, anchor BIGINT, n_slices BIGINT, bytes BINARY"
     lot = F.xxhash64(F.spark_partition_id(), *_KEY, "start")
     buckets = (
-        suspects.mapInArrow(_copy_segments, schema)
+        suspects.where(F.size("segments") > 0)
+        .mapInArrow(_copy_segments, schema)
         .withColumn("slice", F.pmod(lot, "n_slices"))
         .repartition("anchor", "slice")
         .sortWithinPartitions("anchor", "slice")
@@ -189,14 +196,18 @@ def _repeated_spans(
     found = pin(buckets.mapInArrow(partial(_sort_buckets, windows), schema), "windows")
     lots = found.where(F.col("lot").isNotNull()).select("lot", "marks").groupBy("lot")
     within_slices = found.where(F.col("lot").isNull()).select(_PLACE)
-    spans = within_slices.union(lots.applyInArrow(_match_marks, _PLACE_TYPES))
-    listed = F.collect_set(F.struct("start", "end")).alias("spans")
-    return pin(spans.groupBy(_KEY).agg(listed), "repeats")
+    return within_slices.union(lots.applyInArrow(_match_marks, _PLACE_TYPES))
 
 
-def _all_spans(some: DataFrame, others: DataFrame) -> DataFrame:
-    listed = F.flatten(F.collect_list("spans")).alias("spans")
-    return some.union(others).groupBy(_KEY).agg(listed)
+@drops_unread_pins
+def _repeated_spans(
+    texts: DataFrame, hot: HotKeys, kinds: Sequence[Windows], slice_bytes: int
+) -> DataFrame:
+    """For each text with repeats, their ``spans``, which may overlap."""
+    suspects = _suspects(texts, hot, kinds, slice_bytes)
+    found = [_repeated_windows(suspects, kind, windows) for kind, windows in enumerate(kinds)]
+    listed = F.collect_set(F.struct("start", "end")).alias("spans")
+    return pin(reduce(DataFrame.union, found).groupBy(_KEY).agg(listed), "repeats")
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -248,7 +259,7 @@ def remove_repeats(
     hot = HotKeys.of(rows, _KEY)
 
     texts = rows.select(*_KEY, content.alias("bytes"))
-    spans = reduce(_all_spans, [_repeated_spans(texts, hot, kind, slice_bytes) for kind in kinds])
+    spans = _repeated_spans(texts, hot, kinds, slice_bytes)
     cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, bytes BINARY, text STRING")
     cut = cut_out(F.when(F.col("spans").isNotNull(), content), "spans")
     return unbox(

@@ -42,6 +42,13 @@ def test_each_rule_rejects_its_junk_and_good_text_stays(spark):
     assert column(quality.drop_low_quality(table), "doc_id") == [10, 11]
 
 
+def test_few_repetitions_of_many_different_runs_can_still_be_most_of_a_text(spark):
+    runs = " ".join(f"{prose(n % 10, 3)} gap{n}" for n in range(20))
+    rows = [(n_words, f"{runs} {prose('rest', n_words - 80)}") for n_words in (119, 120)]
+    assert [quality_measures(text)[4] for _, text in rows] == [60, 60]
+    assert column(quality.drop_low_quality(documents(spark, rows)), "doc_id") == [120]
+
+
 def test_rules_are_ordered_by_new_rejections_per_cost():
     verdicts = {
         (True, True, False, False): 50,
