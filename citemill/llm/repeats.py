@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citemill.llm.arrays import chunks, flat_bytes, offsets_of, packed, ranges, run_offsets
@@ -64,6 +64,11 @@ def _cut_segments(
             yield segments.filter(starts + sizes <= offsets[owners + 1])
 
 
+def _lists_by_kind(item: Column, kinds: Sequence[Windows]) -> Column:
+    """Aggregate to a list of the distinct items for each of the ``kinds``."""
+    return F.array(*[F.collect_set(F.when(F.col("kind") == n, item)) for n in range(len(kinds))])
+
+
 @drops_unread_pins
 def _suspects(
     texts: DataFrame, hot: HotKeys, kinds: Sequence[Windows], slice_bytes: int
@@ -80,8 +85,7 @@ def _suspects(
     )
     shared = lookup(segments, buckets.where("shared"), ["anchor"], "inner")
     segment = F.struct("start", "size", "anchor", "n_slices")
-    lists = [F.collect_set(F.when(F.col("kind") == kind, segment)) for kind in range(len(kinds))]
-    wanted = shared.groupBy(_KEY).agg(F.array(*lists).alias("segments"))
+    wanted = shared.groupBy(_KEY).agg(_lists_by_kind(segment, kinds).alias("segments"))
     suspects = hot.scatter(texts).join(hot.replicate(wanted), hot.key)
     return pin(suspects.select(*_KEY, "bytes", "segments"), "suspects")
 
@@ -203,10 +207,13 @@ def _repeated_windows(suspects: DataFrame, kind: int, windows: Windows) -> DataF
 def _repeated_spans(
     texts: DataFrame, hot: HotKeys, kinds: Sequence[Windows], slice_bytes: int
 ) -> DataFrame:
-    """For each text with repeats, their ``spans``, which may overlap."""
+    """For each text with repeats, their ``spans``, which may overlap, in a list for each kind."""
     suspects = _suspects(texts, hot, kinds, slice_bytes)
-    found = [_repeated_windows(suspects, kind, windows) for kind, windows in enumerate(kinds)]
-    listed = F.collect_set(F.struct("start", "end")).alias("spans")
+    found = [
+        _repeated_windows(suspects, kind, windows).withColumn("kind", F.lit(kind))
+        for kind, windows in enumerate(kinds)
+    ]
+    listed = _lists_by_kind(F.struct("start", "end"), kinds).alias("spans")
     return pin(reduce(DataFrame.union, found).groupBy(_KEY).agg(listed), "repeats")
 
 
@@ -226,12 +233,24 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(results, pa.struct(fields))
 
 
+def _without(text: str, spans: Column) -> Column:
+    """``repeat_spans``, ``kept_bytes`` and ``kept_text`` of a ``text`` that loses its ``spans``."""
+    cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, bytes BINARY, text STRING")
+    cut = cut_out(F.when(F.size(spans) > 0, utf8(text)), spans)
+    return F.struct(
+        F.coalesce(cut["spans"], F.array().cast(_SPANS)).alias("repeat_spans"),
+        F.coalesce(cut["bytes"], utf8(text)).alias("kept_bytes"),
+        F.coalesce(cut["text"], text).alias("kept_text"),
+    )
+
+
 @drops_unread_pins
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 400,
     slice_bytes: int = 1 << 20,
     min_words: int | None = None,
+    with_bytes_only: bool = False,
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in a window which also starts anywhere else.
 
@@ -246,6 +265,9 @@ def remove_repeats(
     - ``kept_bytes``: the remaining bytes;
     - ``kept_text``: the same without the characters that lost some of their bytes.
 
+    ``with_bytes_only`` adds the struct ``bytes_only``: these three as they would be without
+    ``min_words``. It shows what the windows of words add, and takes no second search.
+
     A null text has no bytes, and its ``kept_text`` stays null. Ids may be null or shared: every
     row is a document, so repeated rows are repeats of each other. ``slice_bytes`` bounds the text
     that is sorted at once and has no effect on the result.
@@ -255,16 +277,13 @@ def remove_repeats(
         raise ValueError("min_bytes and min_words must be positive")
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))
     rows = box(documents, id=doc_id, variant=F.xxhash64("text"))
-    content = utf8("row.text")
     hot = HotKeys.of(rows, _KEY)
 
-    texts = rows.select(*_KEY, content.alias("bytes"))
+    texts = rows.select(*_KEY, utf8("row.text").alias("bytes"))
     spans = _repeated_spans(texts, hot, kinds, slice_bytes)
-    cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, bytes BINARY, text STRING")
-    cut = cut_out(F.when(F.col("spans").isNotNull(), content), "spans")
-    return unbox(
-        hot.scatter(rows).join(hot.replicate(spans), hot.key, "left").withColumn("cut", cut),
-        repeat_spans=F.coalesce("cut.spans", F.array().cast(_SPANS)),
-        kept_bytes=F.coalesce("cut.bytes", content),
-        kept_text=F.coalesce("cut.text", "row.text"),
-    )
+    found = hot.scatter(rows).join(hot.replicate(spans), hot.key, "left")
+    found = found.withColumn("cut", _without("row.text", F.flatten("spans")))
+    added = {name: F.col("cut")[name] for name in ("repeat_spans", "kept_bytes", "kept_text")}
+    if with_bytes_only:
+        added["bytes_only"] = _without("row.text", F.col("spans")[0])
+    return unbox(found, **added)

@@ -13,14 +13,16 @@ from citemill.llm.frames import box, unbox
 from citemill.llm.jaccard import drop_similar
 from citemill.llm.packing import place_pieces
 from citemill.llm.quality import drop_low_quality
-from citemill.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, read_corpus_table
+from citemill.llm.queries import (
+    MIN_PASSAGE_WORDS,
+    SEQUENCE_TOKENS,
+    checksummed_pieces,
+    read_corpus_table,
+)
 from citemill.llm.repeats import remove_repeats
 from citemill.llm.secrets import redact_secrets
 from citemill.workspace import drops_unread_pins, pin
 
-# A repeated passage of over 50 words is cut, however short its words are.
-MIN_PASSAGE_WORDS = 51
-
 
 def _with_text(boxed: DataFrame, text: str, changed: Column) -> DataFrame:
     """The boxed documents with the column ``text`` as their text, measured if it has ``changed``."""

@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -29,6 +29,20 @@ def repeat_masks(texts, length):
         yield mask
 
 
+def word_repeat_masks(texts, length):
+    """For each text, which of its bytes lie in a run of ``length`` words that occurs twice."""
+    texts = [(text or "").encode() for text in texts]
+    masks, places = [np.zeros(len(text), bool) for text in texts], defaultdict(list)
+    for text, mask in zip(texts, masks):
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        for (start, _), (_, end) in zip(words, words[length - 1 :]):
+            places[text[start:end]].append(mask[start:end])
+    for found in places.values():
+        for covered in found:
+            covered |= len(found) > 1
+    return masks
+
+
 def components(nodes, links):
     """The least node that each node is connected to."""
     parents = {node: node for node in nodes}

@@ -16,7 +16,7 @@ from citemill.llm import queries
 from citemill.llm.bpe import vocabulary_path
 from tests.helpers import bag
 from tests.llm import brute_force
-from tests.llm.corpus import sample_rows
+from tests.llm.corpus import documents, sample_rows
 
 
 @pytest.fixture(scope="module")
@@ -40,14 +40,49 @@ def library_ids(name, rows):
 
 
 def test_repeated_passages(spark, sample_tables, rows):
-    expected = []
-    for (doc_id, text), mask in zip(rows, brute_force.repeat_masks([t for _, t in rows], 400)):
+    def cut(text, mask):
         kept = sha256(np.frombuffer(text.encode(), np.uint8)[~mask]).hexdigest()
         n_spans = np.diff(mask, prepend=False, append=False).sum() // 2
-        expected.append((doc_id, len(mask), mask.sum(), n_spans, kept))
+        return mask.sum(), n_spans, kept
+
+    texts = [text for _, text in rows]
+    masks = brute_force.repeat_masks(texts, 400), brute_force.word_repeat_masks(texts, 51)
+    expected = [
+        (doc_id, len(by_bytes), *cut(text, by_bytes), *cut(text, by_bytes | by_words))
+        for (doc_id, text), by_bytes, by_words in zip(rows, *masks)
+    ]
     assert bag(queries.repeated_passages(spark, sample_tables)) == bag(expected)
 
 
+def test_passages_of_over_50_short_words_are_reported(spark, tmp_path):
+    def words(letter, n):
+        return " ".join(f"{letter}{at:03}" for at in range(n))
+
+    # These texts are made up for the test; the passages have 254, 249 and 400 bytes.
+    over_50, only_50, long = words("a", 51), words("b", 50), words("c", 80).replace(" ", "-") + "-"
+    rows = [
+        (1, f"x {over_50} x"),
+        (2, f"y {over_50} <{long}>"),
+        (3, f"[{long}]"),
+        (4, f"x {only_50} x"),
+        (5, f"y {only_50} y"),
+        (6, None),
+    ]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    whole = {doc_id: (0, 0, digest(text or "")) for doc_id, text in rows}
+    expected = [
+        (1, 258, *whole[1], 254, 1, digest("x  x")),
+        (2, 659, 400, 1, digest(f"y {over_50} <>"), 654, 2, digest("y  <>")),
+        (3, 402, 400, 1, digest("[]"), 400, 1, digest("[]")),
+        (4, 253, *whole[4], *whole[4]),
+        (5, 253, *whole[5], *whole[5]),
+        (6, 0, *whole[6], *whole[6]),
+    ]
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert bag(found) == bag(expected)
+    assert found.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+
+
 def test_similar_documents(spark, sample_tables, rows):
     expected = brute_force.similar_groups(rows)
     assert bag(queries.similar_documents(spark, sample_tables)) == bag(expected)
