@@ -28,16 +28,28 @@ def replayed(delivered: DataFrame, withdrawals: DataFrame, base: DataFrame | Non
 
     ``withdrawals`` are rows of (source_file, pmid). The rows of ``base`` precede every delivery,
     whatever their ``source_file``: any withdrawal removes them, and they lose ties.
+
+    ``base`` is read once and never joined. Instead, each withdrawn article gets an empty marker row
+    that outranks its rows in ``base`` and loses to those that reinstate it.
     """
-    rows = delivered.withColumn("delivered", F.lit(True))
-    if base is not None:
-        rows = rows.union(base.select(*delivered.columns, F.lit(False)))
     last = withdrawals.groupBy("pmid").agg(F.max("source_file").alias("withdrawn_by"))
-    rows = lookup(rows, pin(last, "withdrawn"), ["pmid"])
+    last = pin(last.dropna(), "withdrawn")
+
+    yes, no, was_withdrawn = F.lit(True), F.lit(False), F.col("withdrawn_by").isNotNull()
+    rows = (
+        lookup(delivered, last, ["pmid"])
+        .where(~was_withdrawn | (F.col("source_file") > F.col("withdrawn_by")))
+        .withColumns({"was_withdrawn": was_withdrawn, "delivered": yes})
+        .drop("withdrawn_by")
+    )
+    if base is not None:
+        older = base.select(*delivered.columns).withColumns({"was_withdrawn": no, "delivered": no})
+        markers = last.select("pmid", yes.alias("was_withdrawn"))
+        rows = rows.unionByName(older).unionByName(markers, allowMissingColumns=True)
 
-    reinstated = F.col("delivered") & (F.col("source_file") > F.col("withdrawn_by"))
-    surviving = rows.where(F.col("withdrawn_by").isNull() | reinstated).drop("withdrawn_by")
-    return keep_greatest(surviving, ["pmid"], [*REVISION_ORDER, "delivered"]).drop("delivered")
+    newest = keep_greatest(rows, ["pmid"], ["was_withdrawn", *REVISION_ORDER, "delivered"])
+    is_marker = F.col("delivered").isNull()
+    return newest.where(~is_marker).drop("was_withdrawn", "delivered")
 
 
 @dataclass(frozen=True)

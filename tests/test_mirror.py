@@ -3,7 +3,10 @@
 import pytest
 
 from citemill.cli import SOME_BROKEN, main
-from citemill.plans.mirror import Mirror
+from citemill.operators.formats import lists_as_text
+from citemill.plans.mirror import Mirror, replayed
+from citemill.schemas import REVISION
+from citemill.session import overridden
 from tests.helpers import bag, column, deliver, record, revision, revisions
 
 
@@ -15,6 +18,10 @@ def revised(pmid, year):
     return record(pmid, citation=f"<DateRevised><Year>{year}</Year></DateRevised>")
 
 
+def withdrawals(spark, entries):
+    return spark.createDataFrame(entries, "source_file STRING, pmid BIGINT")
+
+
 @pytest.fixture
 def mirror(spark, tmp_path):
     return Mirror(spark, str(tmp_path / "mirror"))
@@ -64,3 +71,38 @@ def test_a_late_plain_file_displaces_its_archive(tmp_path, mirror):
     (downloads / "b.xml").write_bytes(b"")
     mirror.update(deliver(downloads, "a.xml", record(2)))
     assert column(mirror.read(), "pmid") == [2]
+
+
+def test_a_replay_reads_the_base_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        n_read.add(1)
+        return row
+
+    base = revisions(spark, map(revision, range(5))).rdd.map(counted).toDF(REVISION)
+    rows = replayed(revisions(spark, [revision(7)]), withdrawals(spark, [("a", 2)]), base)
+    assert column(rows, "pmid") == [0, 1, 3, 4, 7]
+    assert n_read.value == 5
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_replay_copes_with_nulls_copies_and_hot_articles(spark, broadcast_limit):
+    blank = dict.fromkeys(revision(0))
+    kept = [revision(None, "no id", 2020), {**blank, "pmid": 1}, revision(2, None, title=None)]
+    reinstated = [{**blank, "pmid": 3, "source_file": "c"}, revision(5, source_file="c")]
+    base = [*kept, *kept, blank, revision(4), *[revision(3, revised=2030, source_file="z")] * 900]
+    delivered = [*reinstated, *reinstated, *[revision(5, revised=2030, source_file="b")] * 900]
+    entries = [("b", None), (None, 2), ("a", 3), ("b", 3), ("b", 3), ("", 4), ("b", 5), ("b", 6)]
+
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        lists = withdrawals(spark, entries)
+        rows = replayed(revisions(spark, delivered), lists, revisions(spark, base))
+        assert bag(lists_as_text(rows)) == bag(lists_as_text(revisions(spark, kept + reinstated)))
+
+
+def test_withdrawals_alone_leave_no_rows(spark):
+    nothing = revisions(spark, [])
+    rows = replayed(nothing, withdrawals(spark, [("a", 1)]), nothing)
+    assert rows.dtypes == nothing.dtypes
+    assert rows.isEmpty()
