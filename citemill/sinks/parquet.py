ingest_resume: read small outputs back in few tasks

Symptom: Counting the staged rows took a task for every four sources, and each task writes its own shuffle blocks, so that overhead grew with files times partitions.
Evidence: On 0.02 GB the read-back ran 282 tasks for 26,846 rows, because Spark counts every file as 4 MB larger than it is.
Fix: Run the read-back with a lower cost per file, unless the session sets one, and store its one row per source. Tasks now follow the bytes and keep their size limit.
Effect: at 1 GB of input CPU 730 -> 684 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3069 -> 2329 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 160 -> 136 s, peak JVM execution memory of a task 108 -> 108 MB; with hot keys, at 1 GB of input CPU 730 -> 546 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +22,7 @@ DEFAULT_FILES = 5
 DELETED = "deleted"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -33,6 +34,16 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
 
+def packing_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Let the scans that run in a block fill their tasks with small files.
+
+    Spark counts every file as 4 MB larger than it is, so a table with a file for each small source
+    gets a task, and a set of shuffle blocks, for every few files. No task gets more bytes than
+    ``spark.sql.files.maxPartitionBytes``, and a session's own cost of opening a file is respected.
+    """
+    return defaults(spark, {_FILE_OPEN_COST: "64k"})
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """A new folder to write to, which takes the place of ``path`` when the block succeeds.

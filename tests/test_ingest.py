@@ -13,10 +13,13 @@ from citemill.plans.convert import RecordStore, migrate_legacy
 from citemill.plans.ingest import ingest, restage_stale, stage_sources
 from citemill.plans.load import EarlierLoad, run_load
 from citemill.plans.unpack import unpack_archives
+from citemill.queries.loading import ingest_resume
 from citemill.schemas import LEGACY_CITATION, LISTING
+from citemill.session import overridden
 from citemill.sinks.parquet import FolderSink
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import list_folder
+from citemill.sources.tables import TABLE_SCHEMAS, table_path
 from tests.helpers import (
     bag,
     column,
@@ -47,6 +50,14 @@ def truncate(path):
     path.write_bytes(path.read_bytes()[:-10])
 
 
+def stopped_conversion(spark, tables, contents, output_names):
+    landed = [(name, None, content) for name, content in contents.items()]
+    staged = [(name, 0, None) for name in output_names]
+    for table, rows in (("landing_files", landed), ("staged_files", staged)):
+        spark.createDataFrame(rows, TABLE_SCHEMAS[table]).write.parquet(table_path(tables, table))
+    return str(tables)
+
+
 def test_a_restart_converts_only_what_is_unfinished(tmp_path, downloads, staging):
     deliver(downloads, "a.xml.gz", record(1), MALFORMED, record(3), record(3))
     deliver(downloads, "empty.xml")
@@ -267,3 +278,41 @@ def test_the_ledger_is_read_from_packs_and_survives_a_lost_one(downloads, stagin
     shutil.rmtree(f"{staging.path}/ledger/_packs/through=4")
     assert folders() == {"through=2", "load_no=3", "load_no=4", "through=6", "load_no=7"}
     assert column(staging.ledger(), "load_no") == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_small_outputs_are_read_back_in_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    n_sources = 4 * max(context.defaultParallelism, 8)
+    contents = {f"f{pmid}.xml": document(record(pmid)) for pmid in range(n_sources)}
+    tables = stopped_conversion(spark, tmp_path, contents, [])
+
+    tracker = context.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert column(ingest_resume(spark, tables), "min_pmid") == list(range(n_sources))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= n_sources / 2
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_restart_accounts_for_empty_repeated_and_nameless_input(spark, tmp_path):
+    contents = {
+        ".xml": document(record(7)),
+        "repeats.xml": document(record(3), record(3), MALFORMED, record(1)),
+        "no records.xml": document(),
+        "no id.xml": document(record("")),
+        "no bytes.xml": b"",
+        "done.xml": document(record(9)),
+    }
+    tables = stopped_conversion(spark, tmp_path, contents, ["done.parquet", "done.parquet", None])
+    assert bag(ingest_resume(spark, tables)) == bag([
+        ("", "converted", 1, 0, 7, 7),
+        ("repeats", "converted", 3, 1, 1, 3),
+        ("no records", "converted", 0, 0, None, None),
+        ("no id", "converted", 0, 1, None, None),
+        ("no bytes", "broken", None, None, None, None),
+        ("done", "skipped", None, None, None, None),
+    ])
