@@ -20,7 +20,7 @@ from citemill.plans.timing import StageTimes
 from citemill.sinks.parquet import FolderSink
 from citemill.sinks.staging import Staging
 from citemill.sources.folder import list_folder
-from citemill.workspace import pin, temporary_pins
+from citemill.workspace import pin, pin_measured, temporary_pins
 
 
 def replayed(delivered: DataFrame, withdrawals: DataFrame, base: DataFrame | None) -> DataFrame:
@@ -80,11 +80,13 @@ class Mirror:
         with times.stage("staging"):
             sources = self._stage(folder)
         with times.stage("replaying"), temporary_pins():
-            displaced = pin(self._displaced(), "displaced")
-            delivered, withdrawals = (
-                rows.join(displaced, "source_file", "left_anti").select(*rows.columns)
-                for rows in (self.staging.citations(), self.staging.withdrawals())
-            )
+            displaced, n_displaced = pin_measured(self._displaced(), "displaced", F.count("*"))
+            delivered, withdrawals = self.staging.citations(), self.staging.withdrawals()
+            if n_displaced:
+                delivered, withdrawals = (
+                    rows.join(displaced, "source_file", "left_anti").select(*rows.columns)
+                    for rows in (delivered, withdrawals)
+                )
             self._table.replace(replayed(delivered, withdrawals, base))
         return MirrorReport(sources, times.seconds)
 

@@ -7,6 +7,7 @@ from citemill.operators.formats import lists_as_text
 from citemill.plans.mirror import Mirror, replayed
 from citemill.schemas import REVISION
 from citemill.session import overridden
+from citemill.sinks.parquet import FolderSink
 from tests.helpers import bag, column, deliver, record, revision, revisions
 
 
@@ -106,3 +107,16 @@ def test_withdrawals_alone_leave_no_rows(spark):
     rows = replayed(nothing, withdrawals(spark, [("a", 1)]), nothing)
     assert rows.dtypes == nothing.dtypes
     assert rows.isEmpty()
+
+
+def test_an_empty_list_of_displaced_archives_is_not_joined(tmp_path, mirror, monkeypatch):
+    files = []
+    monkeypatch.setattr(FolderSink, "replace", lambda _, rows: files.extend(rows.inputFiles()))
+    mirror.update(deliver(tmp_path / "in", "a.xml.gz", record(1), withdrawal(2)))
+    assert files and not any("/displaced-" in path for path in files)
+
+
+def test_without_deliveries_the_mirror_is_its_base(spark, tmp_path, mirror):
+    (tmp_path / "in").mkdir()
+    mirror.update(str(tmp_path / "in"), revisions(spark, [revision(1), revision(1), revision(2)]))
+    assert column(mirror.read(), "pmid") == [1, 2]
